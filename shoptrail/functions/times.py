@@ -1,5 +1,7 @@
 """Days and times. Everything here is UTC, whatever the session's time zone."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(rf"{_DAY_SHAPE} {_CLOCK_SHAPE}\z"), F.timestamp_seconds(since_epoch.cast("bigint")))
 
 
+def date_literal(text: str) -> Column:
+    """Turn a parameter such as '2019-06-24' into a date, raising ValueError if it is none."""
+    return F.lit(datetime.date.fromisoformat(text).isoformat()).cast("date")
+
+
 def interval_number(time: Column | str, seconds: int) -> Column:
     """Number the epoch-aligned intervals of the given length, and return the one that holds `time`."""
     return F.floor(F.unix_seconds(time) / seconds)

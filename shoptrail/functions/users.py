@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 
 def demographic_groups(users: DataFrame) -> DataFrame:
-    """Give each user a `gender` of F, M or unknown, an `age_band` of ten years (-1 if implausible) and a `trade`."""
+    """Give each user a `gender` of F, M or unknown, and an `age_band` of ten years, or -1 for an implausible age."""
     return users.selectExpr(
         "user_id",
         "CASE WHEN gender IN ('F', 'f') THEN 'F' WHEN gender IN ('M', 'm') THEN 'M' ELSE 'unknown' END AS gender",
         "if(age BETWEEN 1 AND 99, age div 10 * 10, -1) AS age_band",
-        "nullif(lower(trim(professional)), '') AS trade",
     )

@@ -31,3 +31,21 @@ def pair_in_blocks(rows: DataFrame, group: Sequence[str], member: str, blocks: C
     right = rows.select(*group, every_block.alias("block_a"), block.alias("block_b"), F.struct(*rows.columns).alias("b"))
     pairs = left.join(right, [*group, "block_a", "block_b"])
     return pairs.where(f"a.{member} < b.{member}").select(*group, "a", "b")
+
+
+def flag_followed(rows: DataFrame, others: DataFrame, key: Sequence[str], position: str, reach: int) -> DataFrame:
+    """Add `followed`: whether one of `others` has the row's key and a whole `position` from 0 to `reach` after its own.
+
+    `others` are reduced to their first and last position per stretch of that length. Those two decide the question,
+    so each row meets one summary row and not every event within reach.
+    """
+    stretch = f"floor(({position}) / {max(reach, 1)})"
+    ends = f"stack(2, {stretch}, {position}, NULL, {stretch} - 1, NULL, {position}) AS (_stretch, here, ahead)"
+    summary = (
+        others.selectExpr(*key, ends)
+        .groupBy(*key, "_stretch")
+        .agg(F.expr("max(here) AS _last_here"), F.expr("min(ahead) AS _first_ahead"))
+    )
+    joined = skewed_join(rows.selectExpr("*", f"{stretch} AS _stretch"), summary, [*key, "_stretch"], "left")
+    followed = f"coalesce(_last_here >= {position} OR _first_ahead <= {position} + {reach}, false) AS followed"
+    return joined.selectExpr(*rows.columns, followed)

@@ -21,3 +21,23 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], limit: int) -> D
     """Keep the first `limit` rows, with `rank` from 1. Only those rows reach the task that numbers them."""
     first = rows.orderBy(*order).limit(limit)
     return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], shard: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number all rows of each group from 1, by the `shard` columns and then by `order`; adds `number` and `group_size`.
+
+    Each shard is sorted on its own and offset by the sizes of those before it. Choose shards that are many and small.
+    """
+    whole = Window.partitionBy(*group)
+    offsets = (
+        rows.groupBy(*group, *shard)
+        .agg(F.expr("count(*) AS _size"))
+        .select(
+            *group,
+            *shard,
+            F.sum("_size").over(whole).alias("group_size"),
+            (F.sum("_size").over(whole.orderBy(*shard)) - F.col("_size")).alias("number"),
+        )
+    )
+    in_shard = F.row_number().over(Window.partitionBy(*group, *shard).orderBy(*order))
+    return rows.join(offsets, [*group, *shard]).withColumn("number", F.col("number") + in_shard)

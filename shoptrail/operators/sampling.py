@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A stratum is numbered in 2 ** 10 shards, by the leading bits of each row's lot.
@@ -19,23 +19,6 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, percent:
         raise ValueError(f"percent must lie between 0 and 100, got {percent}")
     lots = rows.selectExpr("*", f"xxhash64(bigint({seed}), {key}) AS _lot")
     lots = lots.selectExpr("*", f"shiftright(_lot, {64 - SHARD_BITS}) AS _shard")
-
-    stratum = Window.partitionBy(*strata)
-    shards = (
-        lots.groupBy(*strata, "_shard")
-        .count()
-        .select(
-            *strata,
-            "_shard",
-            F.sum("count").over(stratum).alias("stratum_size"),
-            (F.sum("count").over(stratum.orderBy("_shard")) - F.col("count")).alias("_before"),
-        )
-    )
-    quota = f"(stratum_size * {percent} + 99) div 100"
-    in_shard = F.row_number().over(Window.partitionBy(*strata, "_shard").orderBy("_lot", key))
-    return (
-        lots.join(shards.where(f"_before < {quota}"), [*strata, "_shard"])
-        .withColumn("slot", F.col("_before") + in_shard)
-        .where(f"slot <= {quota}")
-        .drop("_lot", "_shard", "_before")
-    )
+    numbered = number_rows(lots, strata, ["_shard"], ["_lot", key])
+    drawn = numbered.where(f"number <= (group_size * {percent} + 99) div 100")
+    return drawn.selectExpr(*rows.columns, "number AS slot", "group_size AS stratum_size")

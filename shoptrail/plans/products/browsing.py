@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import in_sequence, product_clicks
+from shoptrail.operators.communities import find_communities
 from shoptrail.operators.random_walks import page_rank
 from shoptrail.operators.timelines import sliced, with_following
 from shoptrail.sources.tables import read_actions
@@ -24,3 +25,11 @@ def product_moves(actions: DataFrame) -> DataFrame:
 def product_click_rank(spark: SparkSession, source: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score products by how much browsing leads to them: weighted PageRank over the moves between products."""
     return page_rank(product_moves(read_actions(spark, source)), iterations, damping).toDF("product_id", "score")
+
+
+def product_communities(spark: SparkSession, source: str) -> DataFrame:
+    """Group products that shoppers browse between into communities, to compare with the category tree.
+
+    `moves` counts the moves to and from a product, and a community is named after its smallest product.
+    """
+    return find_communities(product_moves(read_actions(spark, source))).toDF("product_id", "moves", "community_id")
