@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.lists import parse_ids
+from shoptrail.functions.nulls import where_present
 from shoptrail.functions.times import parse_date, parse_time
 
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
@@ -25,11 +26,11 @@ def decode_actions(raw: DataFrame, *extra: Column) -> DataFrame:
     computed from the raw row and come last.
     """
     return raw.select(
-        parse_date(raw["date"]).alias("date"),
+        parse_date("date").alias("date"),
         "user_id",
         "session_id",
         "page_id",
-        parse_time(raw["action_time"]).alias("action_time"),
+        parse_time("action_time").alias("action_time"),
         F.expr(f"{_KIND} AS kind"),
         "search_keyword",
         F.expr("nullif(click_category_id, -1) AS click_category_id"),
@@ -50,14 +51,19 @@ def filed_between(start_date: str | None, end_date: str | None) -> Column:
     return within
 
 
+def timed(actions: DataFrame) -> DataFrame:
+    """Keep the actions that have a valid time."""
+    return where_present(actions, "action_time")
+
+
 def in_sequence(actions: DataFrame) -> DataFrame:
     """Keep the actions that have a place in some session's order: those with a session and a time."""
-    return actions.where("session_id IS NOT NULL AND action_time IS NOT NULL")
+    return timed(actions.where("session_id IS NOT NULL"))
 
 
 def dated(actions: DataFrame) -> DataFrame:
     """Keep the actions that are filed under a real day."""
-    return actions.where("date IS NOT NULL")
+    return where_present(actions, "date")
 
 
 def category_clicks(actions: DataFrame) -> DataFrame:

@@ -10,18 +10,18 @@ DAY_S = 24 * HOUR_S
 
 # Casts also accept short and padded forms, so the exact shape is checked first. The cast then rules out June 31.
 _DAY_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK_SHAPE = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TIME_SHAPE = _DAY_SHAPE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def parse_date(text: Column) -> Column:
-    """Read a real day written exactly as yyyy-MM-dd; anything else gives null."""
-    return F.when(text.rlike(rf"{_DAY_SHAPE}\z"), text.try_cast("date"))
+def parse_date(column: str) -> Column:
+    """Read a real day of the years 1 to 9999 written exactly as yyyy-MM-dd; anything else gives null."""
+    return F.expr(rf"if({column} RLIKE r'{_DAY_SHAPE}\z', try_cast({column} AS date), NULL)")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(column: str) -> Column:
     """Read a real second written exactly as yyyy-MM-dd HH:mm:ss; anything else gives null."""
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    return F.when(text.rlike(rf"{_DAY_SHAPE} {_CLOCK_SHAPE}\z"), F.timestamp_seconds(since_epoch.cast("bigint")))
+    seconds = f"bigint(try_cast({column} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01')"
+    return F.expr(rf"if({column} RLIKE r'{_TIME_SHAPE}\z', timestamp_seconds({seconds}), NULL)")
 
 
 def date_literal(text: str) -> Column:
@@ -35,7 +35,7 @@ def interval_number(time: Column | str, seconds: int) -> Column:
 
 
 def interval_start(time: Column | str, seconds: int) -> Column:
-    """Round `time` down to a multiple of `seconds` since the epoch."""
+    """Return the last multiple of `seconds` since the epoch that is not after `time`."""
     return F.timestamp_seconds(interval_number(time, seconds) * seconds)
 
 

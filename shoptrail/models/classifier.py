@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import checkpointed_with
+from shoptrail.workspace import checkpointed_with, output_folder
 
 FEATURE_SLOTS = 2**14
 MAX_ITERATIONS = 30
@@ -24,8 +24,8 @@ def predict_probability(training: DataFrame, scoring: DataFrame, features: Seque
     """
     examples, (total, positives) = checkpointed_with(
         training.groupBy(*features, F.expr(f"double({label}) AS _label")).agg(F.expr("count(*) AS _weight")),
-        F.expr("coalesce(sum(_weight), 0)"),
-        F.expr("coalesce(sum(if(_label > 0, _weight, 0)), 0)"),
+        "coalesce(sum(_weight), 0)",
+        "coalesce(sum(if(_label > 0, _weight, 0)), 0)",
     )
     if positives in (0, total):
         return scoring.withColumn("probability", F.lit((positives + 1) / (total + 2)))
@@ -39,5 +39,10 @@ def predict_probability(training: DataFrame, scoring: DataFrame, features: Seque
         regParam=PRIOR_STRENGTH / total,
         standardization=False,
     ).fit(hasher.transform(examples))
-    scored = model.transform(hasher.transform(scoring))
+
+    # A fresh model refers to its session through its training summary, and cannot always be sent to executors. The
+    # stored one has no summary.
+    path = f"{output_folder(scoring.sparkSession, None)}/model"
+    model.save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(scoring))
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -10,7 +10,7 @@ from shoptrail.plans.ads.abuse import click_intervals, shared_occasions
 from shoptrail.plans.ads.counts import count_by_user
 from shoptrail.sources.schemas import BANNED_USERS
 from shoptrail.sources.tables import read_ad_clicks, read_ad_impressions, read_table
-from shoptrail.workspace import checkpointed, checkpointed_with
+from shoptrail.workspace import checkpointed_with
 
 RAPID_MS = 5_000
 NEARBY_MS = 600_000
@@ -48,7 +48,7 @@ def score_signals(signals: DataFrame) -> DataFrame:
     A signal's usual rate is its mean over users, so that one heavy clicker cannot set the norm. An excess over that
     rate is weighed by its Poisson deviance, and the score, the root of their sum, reads like standard deviations.
     """
-    signals, usual_rates = checkpointed_with(signals, *[F.expr(f"coalesce(avg({n} / clicks), 0)") for n in SIGNALS])
+    signals, usual_rates = checkpointed_with(signals, *[f"coalesce(avg({name} / clicks), 0)" for name in SIGNALS])
     deviances = []
     for name, rate in zip(SIGNALS, usual_rates):
         usual = f"(clicks * {rate!r}D)"

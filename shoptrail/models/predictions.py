@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.defaults import CHECKOUT_FLOW, LEARN_BEFORE
-from shoptrail.functions.actions import dated, in_sequence
+from shoptrail.functions.actions import dated
 from shoptrail.functions.times import date_literal, plus_seconds, start_of_day
 from shoptrail.functions.users import demographic_groups
 from shoptrail.models.classifier import predict_probability
 from shoptrail.operators.joins import flag_followed, skewed_join
+from shoptrail.operators.timelines import Timelines
 from shoptrail.sources.schemas import USERS
 from shoptrail.sources.tables import read_actions, read_ad_clicks, read_ad_impressions, read_table
 from shoptrail.workspace import checkpointed
@@ -21,13 +22,13 @@ CLICK_WITHIN_S = 600
 
 # Counts become categories, because the fifth click of a minute says less than the second.
 _OPENING_FEATURES = {
-    "steps": "string(least(count(*), 4))",
-    "clicks": "string(least(count_if(kind = 'click'), 3))",
+    "steps": "string(least(sum(copies), 4))",
+    "clicks": "string(least(sum(if(kind = 'click', copies, 0)), 3))",
     "searched": "bool_or(kind = 'search')",
-    "entry_page": "string(min(struct(action_time, page_id)).page_id)",
-    "latest_page": "string(max(struct(action_time, page_id)).page_id)",
+    "entry_page": "string(min(struct(second, page_id)).page_id)",
+    "latest_page": "string(max(struct(second, page_id)).page_id)",
     "checkout_stage": f"string(max(array_position(array{CHECKOUT_FLOW}, page_id)))",
-    "active_share": f"(unix_seconds(max(action_time)) - unix_seconds(min(action_time))) / {OPENING_S}",
+    "active_share": f"(max(second) - min(second)) / {OPENING_S}",
 }
 
 
@@ -37,26 +38,22 @@ def _with_demographics(spark: SparkSession, source: str, rows: DataFrame) -> Dat
 
 
 def session_openings(actions: DataFrame) -> DataFrame:
-    """Describe the first minute of each session that places no order in it, with the time of its `first_order`."""
-    rows = in_sequence(actions).select("session_id", "user_id", "action_time", "page_id", "kind")
-    sessions = rows.groupBy("session_id").agg(
-        F.expr("min(action_time) AS start_time"),
-        plus_seconds(F.min("action_time"), OPENING_S).alias("opening_end"),
-        F.expr("min(if(kind = 'order', action_time, NULL)) AS first_order"),
-    )
-    undecided = sessions.where("first_order IS NULL OR first_order >= opening_end")
-    opening = skewed_join(rows, undecided, ["session_id"]).where("action_time < opening_end")
+    """Describe the first minute of each session that places no order in it, with its `start` and `first_order`."""
+    rows = actions.selectExpr("session_id", "user_id", "unix_seconds(action_time) AS second", "page_id", "kind")
+    milestones = {"start": "second", "first_order": "if(kind = 'order', second, NULL)"}
+    marked = Timelines.of(rows, "session_id", "second").with_group_min(milestones).rows()
+    opening = marked.where(f"second < start + {OPENING_S} AND (first_order < start + {OPENING_S}) IS NOT TRUE")
     features = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _OPENING_FEATURES.items()]
-    return opening.groupBy(sessions.columns).agg(F.expr("min(user_id) AS user_id"), *features)
+    return opening.groupBy("session_id", *milestones).agg(F.expr("min(user_id) AS user_id"), *features)
 
 
 def session_order_model(spark: SparkSession, source: str, learn_before: str = LEARN_BEFORE) -> DataFrame:
     """Predict from a session's first minute whether it will place an order, for the sessions from the cut-off on."""
-    cutoff = start_of_day(date_literal(learn_before))
+    cutoff = F.unix_seconds(start_of_day(date_literal(learn_before)))
     sessions = checkpointed(_with_demographics(spark, source, session_openings(read_actions(spark, source))))
-    past = sessions.where(F.col("opening_end") <= cutoff)
+    past = sessions.where(F.col("start") + OPENING_S <= cutoff)
     past = past.withColumn("ordered", F.coalesce(F.col("first_order") < cutoff, F.lit(False)))
-    future = sessions.where(F.col("start_time") >= cutoff).selectExpr("*", "first_order IS NOT NULL AS ordered")
+    future = sessions.where(F.col("start") >= cutoff).selectExpr("*", "first_order IS NOT NULL AS ordered")
     scored = predict_probability(past, future, [*_OPENING_FEATURES, "age_band"], "ordered")
     return scored.select("session_id", "ordered", "probability")
 

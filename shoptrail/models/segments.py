@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import category_clicks
+from shoptrail.session import shuffle_partitions
 from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import checkpointed
 
@@ -27,8 +28,7 @@ def user_segments(spark: SparkSession, source: str, segments: int = 8, min_click
         .where(f"clicks >= {min_clicks}")
     )
     # The first centres are drawn by position, so a rerun gives the same segments only if each user has a fixed place.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    users = checkpointed(counts.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
+    users = checkpointed(counts.repartition(shuffle_partitions(spark), "user_id").sortWithinPartitions("user_id"))
 
     dimensions = sorted(row[0] for row in users.selectExpr("explode(map_keys(counts))").distinct().collect())
     if not dimensions:

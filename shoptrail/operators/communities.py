@@ -4,6 +4,8 @@ Nodes join the neighbouring community that raises modularity most; then each com
 graph, on which the same is done. Weights are whole numbers and ties go by id, so every run gives the same grouping.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,47 +14,63 @@ from shoptrail.operators.joins import skewed_join
 from shoptrail.workspace import checkpointed, checkpointed_with
 
 SWEEPS_PER_LEVEL = 3
-
-
-def _merge_parallel(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
-
-
-def _singletons(edges: DataFrame) -> tuple[DataFrame, int, float]:
-    """Put each node in a community of its own. Returns the nodes, their total degree, and the modularity."""
-    degrees = edges.groupBy(F.expr("src AS node")).agg(
-        F.expr("sum(weight) AS degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
-    )
-    nodes, (total, inside, squares) = checkpointed_with(
-        degrees, F.sum("degree"), F.sum("inside"), F.expr("sum(cast(degree AS decimal(18)) * degree)")
-    )
-    modularity = inside / total - int(squares) / total**2 if total else 0.0
-    return nodes.selectExpr("node", "degree", "node AS label", "degree AS volume"), total or 0, modularity
-
-
-def _sweep(edges: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """Move every node to its best community. `volume` is the summed degree of a node's community.
-
-    A node may move only to a larger community, which keeps two neighbours from swapping places for ever.
-    """
-    offers = skewed_join(edges.where("src != dst"), nodes.selectExpr("node AS dst", "label", "volume"), ["dst"])
-    offers = offers.selectExpr("src AS node", "label AS target", "volume AS target_volume", "weight")
-    options = (
-        offers.union(nodes.selectExpr("node", "label", "volume", "0L"))
-        .groupBy("node", "target", "target_volume")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
-    gain = f"weight - degree / {total}D * (target_volume - if(target = label, degree, 0))"
-    return (
-        skewed_join(options, nodes, ["node"])
-        .where("target_volume > volume OR (target_volume = volume AND target >= label)")
-        .groupBy("node", "degree")
-        .agg(F.expr(f"max(struct({gain} AS gain, target)).target AS label"))
-    )
-
-
-def _with_volumes(nodes: DataFrame) -> DataFrame:
-    return skewed_join(nodes, nodes.groupBy("label").agg(F.expr("sum(degree) AS volume")), ["label"])
+# A level ends early when the nodes that a sweep moves hold less than this share of all weight.
+SETTLED_SHARE = 0.02
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A graph with each edge in both directions, and the modularity that it has with every node on its own."""
+
+    edges: DataFrame
+    nodes: DataFrame
+    node_count: int
+    total_degree: int
+    modularity: float
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Level":
+        edges = checkpointed(edges.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
+        degrees = edges.groupBy(F.expr("src AS node")).agg(
+            F.expr("sum(weight) AS degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
+        )
+        nodes, (count, total, inside, squares) = checkpointed_with(
+            degrees, "count(*)", "sum(degree)", "sum(inside)", "sum(cast(degree AS decimal(18)) * degree)"
+        )
+        modularity = inside / total - int(squares) / total**2 if count else 0.0
+        return cls(edges, nodes.selectExpr("node", "degree", "node AS label"), count, total, modularity)
+
+    def _sweep(self, nodes: DataFrame) -> DataFrame:
+        """Move every node to its best community, given as `volume` the summed degree of its present one.
+
+        A node may move only to a larger community, which keeps two neighbours from swapping places for ever.
+        """
+        neighbours = nodes.selectExpr("node AS dst", "label AS target", "volume AS target_volume")
+        offers = skewed_join(self.edges.where("src != dst"), neighbours, ["dst"], lookup_rows=self.node_count)
+        options = (
+            offers.selectExpr("src AS node", "target", "target_volume", "weight")
+            .union(nodes.selectExpr("node", "label", "volume", "0L"))
+            .groupBy("node", "target", "target_volume")
+            .agg(F.expr("sum(weight) AS weight"))
+        )
+        gain = f"weight - degree / {self.total_degree}D * (target_volume - if(target = label, degree, 0))"
+        return (
+            skewed_join(options, nodes, ["node"], lookup_rows=self.node_count)
+            .where("target_volume > volume OR (target_volume = volume AND target >= label)")
+            .groupBy("node", "degree", F.expr("label AS former"))
+            .agg(F.expr(f"max(struct({gain} AS gain, target)).target AS label"))
+        )
+
+    def group_nodes(self) -> DataFrame:
+        """Return each `node` with the `label` of the community in which a few sweeps leave it."""
+        nodes = self.nodes.selectExpr("*", "degree AS volume")
+        for _ in range(SWEEPS_PER_LEVEL):
+            placed, (moved,) = checkpointed_with(self._sweep(nodes), "sum(if(label = former, 0, degree))")
+            if moved < SETTLED_SHARE * self.total_degree:
+                break
+            volumes = placed.groupBy("label").agg(F.expr("sum(degree) AS volume"))
+            nodes = skewed_join(placed.drop("former"), volumes, ["label"], lookup_rows=self.node_count)
+        return placed.select("node", "label")
 
 
 def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -61,17 +79,15 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     `edges` has `src`, `dst` and a whole `weight`; direction does not matter. Levels are added until one raises
     modularity by less than `min_gain`.
     """
-    edges = _merge_parallel(both_ways(edges))
-    nodes, total, modularity = _singletons(edges)
-    degrees, labels = nodes.select("node", "degree"), nodes.select("node", "label")
-    gain = 1.0 if total else 0.0
-    while gain >= min_gain:
-        for _ in range(SWEEPS_PER_LEVEL):
-            moved = checkpointed(_sweep(edges, nodes, total))
-            nodes = _with_volumes(moved)
-        edges = _merge_parallel(relabel_edges(edges, moved))
-        nodes, _, reached = _singletons(edges)
-        gain, modularity = reached - modularity, reached
+    level = _Level.of(both_ways(edges))
+    degrees, labels = level.nodes.select("node", "degree"), level.nodes.select("node", "label")
+    while level.node_count:
+        grouping = level.group_nodes()
+        coarser = _Level.of(relabel_edges(level.edges, grouping, level.node_count))
+        gain = coarser.modularity - level.modularity
         if gain > 0:
-            labels = compose_labels(labels, moved)
+            labels = compose_labels(labels, grouping, level.node_count)
+        if gain < min_gain:
+            break
+        level = coarser
     return degrees.join(label_by_smallest_node(checkpointed(labels)), "node")

@@ -47,7 +47,7 @@ def _breadth_first_in_memory(edges: DataFrame, start: int) -> DataFrame:
 
 def breadth_first(edges: DataFrame, start: int, small_graph: int = SMALL_GRAPH) -> DataFrame:
     """Return each `node` that `start` leads to, its `depth`, and `via`, its smallest predecessor one level up."""
-    edges, (edge_count,) = checkpointed_with(edges, F.count("*"))
+    edges, (edge_count,) = checkpointed_with(edges, "count(*)")
     if edge_count <= small_graph:
         return _breadth_first_in_memory(edges, start)
 
@@ -74,17 +74,17 @@ def _components_in_memory(edges: DataFrame) -> DataFrame:
     return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "label": nodes[root]}))
 
 
-def relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel_edges(edges: DataFrame, labels: DataFrame, label_rows: int | None = None) -> DataFrame:
     """Replace both ends of every edge by the `label` of that `node`."""
     for end in ("src", "dst"):
-        joined = skewed_join(edges, labels.selectExpr(f"node AS {end}", "label"), [end])
+        joined = skewed_join(edges, labels.selectExpr(f"node AS {end}", "label"), [end], lookup_rows=label_rows)
         edges = joined.drop(end).withColumnRenamed("label", end)
     return edges
 
 
-def compose_labels(fine: DataFrame, coarse: DataFrame) -> DataFrame:
+def compose_labels(fine: DataFrame, coarse: DataFrame, coarse_rows: int | None = None) -> DataFrame:
     """Give each node of `fine` the label that `coarse` gives its label, or keep that where it gives none."""
-    joined = skewed_join(fine, coarse.selectExpr("node AS label", "label AS merged"), ["label"], "left")
+    joined = skewed_join(fine, coarse.selectExpr("node AS label", "label AS merged"), ["label"], "left", coarse_rows)
     return joined.selectExpr("node", "coalesce(merged, label) AS label")
 
 
@@ -100,7 +100,7 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
     nodes of one name merge. With a fresh hash each time, that removes a steady share of the nodes whatever the shape
     of the graph, so even one long chain takes only logarithmically many iterations.
     """
-    edges, (edge_count,) = checkpointed_with(edges.select("src", "dst"), F.count("*"))
+    edges, (edge_count,) = checkpointed_with(edges.select("src", "dst"), "count(*)")
     merges = []
     while edge_count > small_graph:
         offers = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, name)")
@@ -108,7 +108,7 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
         merges.append(checkpointed(offers.groupBy("node").agg(lowest)))
         between = relabel_edges(edges, merges[-1]).where("src != dst")
         merged = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        edges, (edge_count,) = checkpointed_with(merged, F.count("*"))
+        edges, (edge_count,) = checkpointed_with(merged, "count(*)")
 
     labels = _components_in_memory(edges)
     for finer in reversed(merges):

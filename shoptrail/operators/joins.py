@@ -5,14 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# This many rows of a few numbers take some tens of megabytes.
+BROADCAST_ROWS = 500_000
 
-def skewed_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+
+def skewed_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_rows: int | None = None
+) -> DataFrame:
     """Join rows, among which one key may be very frequent, with a lookup that has few rows per key.
 
     Adaptive execution broadcasts the lookup if its size allows, and otherwise splits hot keys over several tasks.
     It does not split them when the lookup arrives already partitioned, as an aggregate does, or when the next step
     would reuse the join's partitioning. Rebalancing prevents the first, and joining on a copy of the key the second.
+
+    A caller that has counted a narrow lookup can pass `lookup_rows`, which spares a small one the shuffles.
     """
+    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
     copies = {name: f"_join_{name}" for name in on}
     left = rows.selectExpr("*", *[f"{name} AS {copy}" for name, copy in copies.items()])
     right = lookup.withColumnsRenamed(copies).hint("rebalance")

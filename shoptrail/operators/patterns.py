@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.timelines import Timelines
 from shoptrail.workspace import checkpointed_with
 
 # Sequences up to this length are cheaper to mine as they are than to condense.
@@ -26,7 +27,7 @@ def _with_support(patterns: DataFrame, total: int) -> DataFrame:
 
 def frequent_sets(baskets: DataFrame, min_count: int, min_share: float) -> DataFrame:
     """Find the sets contained in enough arrays of distinct `items`; returns `items` (sorted), `freq` and `support`."""
-    baskets, (total,) = checkpointed_with(baskets.select("items"), F.count("*"))
+    baskets, (total,) = checkpointed_with(baskets.select("items"), "count(*)")
     support = _min_support(total, min_count, min_share)
     if support is None:
         return _with_support(baskets.selectExpr("items", "0L AS freq").limit(0), total)
@@ -37,7 +38,7 @@ def frequent_sets(baskets: DataFrame, min_count: int, min_share: float) -> DataF
 def frequent_sequences(sequences: DataFrame, max_length: int, min_count: int, min_share: float) -> DataFrame:
     """Find the subsequences, gaps allowed, of enough arrays of `items`; returns `items`, `freq` and `support`."""
     singletons = sequences.selectExpr("transform(items, item -> array(item)) AS sequence")
-    singletons, (total,) = checkpointed_with(singletons, F.count("*"))
+    singletons, (total,) = checkpointed_with(singletons, "count(*)")
     support = _min_support(total, min_count, min_share)
     if support is None:
         found = singletons.selectExpr("sequence", "0L AS freq").limit(0)
@@ -70,19 +71,22 @@ def condense(items: str, max_length: int) -> Column:
     """)
 
 
-def condensed_sequences(steps: DataFrame, group: str, position: str, item: str, max_length: int) -> DataFrame:
+def condensed_sequences(steps: Timelines, position: str, item: str, max_length: int) -> DataFrame:
     """Gather each group's items, ordered by `position` and then by item, into one array `items` of bounded size.
 
-    The array holds exactly the group's subsequences of up to `max_length`. It is built per `slice`, then per run of
-    slices, then per group, and condensed at each level, so no task ever sees all the steps of a huge group.
+    The array holds exactly the group's subsequences of up to `max_length`. That of a hot group is built per slice,
+    then per run of slices, then as a whole, and condensed at each level, so no task ever sees all its steps.
     """
     shortened = F.when(F.size("items") > SHORT_SEQUENCE, condense("items", max_length)).otherwise(F.col("items"))
-    pieces = steps.selectExpr(group, "slice AS parent", f"{position} AS place", f"array({item}) AS items")
-    for next_parent in (f"floor(parent / {SLICES_PER_MERGE})", "0", "0"):
-        joined = pieces.groupBy(group, "parent").agg(
-            F.expr("flatten(sort_array(collect_list(struct(place, items))).items) AS items")
-        )
-        pieces = joined.select(
-            group, F.expr(next_parent).alias("parent"), F.col("parent").alias("place"), shortened.alias("items")
-        )
-    return pieces.select(group, "items")
+    from_steps = f"sort_array(collect_list(struct({position}, {item}))).{item}"
+
+    def gather(rows: DataFrame, items: str, *part: str) -> DataFrame:
+        gathered = rows.groupBy(*steps.group, *map(F.expr, part)).agg(F.expr(f"{items} AS items"))
+        return gathered.withColumn("items", shortened)
+
+    def gather_in_levels(rows: DataFrame) -> DataFrame:
+        from_pieces = "flatten(sort_array(collect_list(struct(slice, items))).items)"
+        runs = gather(gather(rows, from_steps, "slice"), from_pieces, f"floor(slice / {SLICES_PER_MERGE}) AS slice")
+        return gather(runs, from_pieces)
+
+    return steps.apply(lambda rows: gather(rows, from_steps), gather_in_levels).rows()

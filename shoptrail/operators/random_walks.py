@@ -1,33 +1,66 @@
 """Random walks over graphs given as edges `src`, `dst` and `weight`."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import skewed_join
+from shoptrail.operators.skew import hot_keys
 from shoptrail.workspace import checkpointed, checkpointed_with
 
 # A system of this many equations is a matrix of 8 MB, and is solved directly.
 SMALL_SYSTEM = 1000
+STEPS_PER_CHECKPOINT = 5
+
+
+def _walk_masses(links: DataFrame, start: DataFrame, steps: int) -> tuple[DataFrame, list[float]]:
+    """Carry the `mass` that each node has at the start along the links. Returns it after each `step`, and its totals."""
+    has_hubs = bool(hot_keys(links, "src"))
+
+    def move(masses: DataFrame) -> DataFrame:
+        # Without hubs to split, masses are joined where the previous step summed them, and a step is one shuffle.
+        joined = skewed_join(links, masses, ["src"]) if has_hubs else links.join(masses.hint("shuffle_hash"), "src")
+        return joined.groupBy(F.expr("dst AS src")).agg(F.expr("sum(mass * share) AS mass"))
+
+    history, totals, current = start.selectExpr("*", "0 AS step"), [], start
+    for first in range(1, steps + 1, STEPS_PER_CHECKPOINT):
+        stretch = {}
+        for step in range(first, min(first + STEPS_PER_CHECKPOINT, steps + 1)):
+            current = move(current)
+            stretch[step] = current.selectExpr("*", f"{step} AS step")
+        sums = [f"coalesce(sum(if(step = {step}, mass, 0)), 0)" for step in stretch]
+        stored, stretch_totals = checkpointed_with(reduce(DataFrame.union, stretch.values()), *sums)
+        history, totals = history.union(stored), [*totals, *stretch_totals]
+        current = stored.where(f"step = {step}").drop("step")
+    return history, totals
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Return each `node` with its weighted PageRank `score` after a fixed number of iterations from equal scores.
 
-    A node without outgoing edges spreads its score over all nodes, so the scores always add up to 1.
+    In each iteration the scores move along the edges, and what damping and dead ends take away is handed out evenly
+    again. Waiting for that amount would cost a job per iteration. But all handouts spread alike, so this follows
+    a single one, of 1 per node, and adds up its stages afterwards, each scaled to the handout that it stands for.
     """
     edges = checkpointed(edges)
     ends = edges.selectExpr("stack(2, src, weight, dst, 0L) AS (src, weight)")
-    nodes, (node_count,) = checkpointed_with(ends.groupBy("src").agg(F.expr("sum(weight) AS leaving")), F.count("*"))
-    links = skewed_join(edges, nodes, ["src"]).selectExpr("src", "dst", f"{damping}D * weight / leaving AS share")
-    links = checkpointed(links.union(nodes.selectExpr("src", "src", "0D")))
-    scores = nodes.selectExpr("src", f"try_divide(1D, {node_count}) AS score")
-    for _ in range(iterations if node_count else 0):
-        received = links.join(scores, "src").groupBy("dst").agg(F.expr("sum(score * share) AS received"))
-        received, (total,) = checkpointed_with(received, F.sum("received"))
-        scores = received.select(F.expr("dst AS src"), (F.col("received") + (1 - total) / node_count).alias("score"))
-    return scores.toDF("node", "score")
+    nodes, (node_count,) = checkpointed_with(ends.groupBy("src").agg(F.expr("sum(weight) AS leaving")), "count(*)")
+    if not node_count:
+        return nodes.selectExpr("src AS node", "0D AS score")
+
+    links = skewed_join(edges, nodes, ["src"], lookup_rows=node_count)
+    links = checkpointed(links.selectExpr("src", "dst", f"{damping}D * weight / leaving AS share"))
+    masses, left_after = _walk_masses(links, nodes.selectExpr("src", "1D AS mass"), iterations)
+
+    newest_first = [1 / node_count]
+    for _ in range(iterations):
+        still_moving = sum(handout * left for handout, left in zip(newest_first, left_after))
+        newest_first.insert(0, (1 - still_moving) / node_count)
+    scaled = F.col("mass") * F.lit(newest_first)[F.col("step")]
+    return masses.groupBy(F.expr("src AS node")).agg(F.sum(scaled).alias("score"))
 
 
 def _solve_directly(outcomes: DataFrame) -> DataFrame:
@@ -50,12 +83,12 @@ def _solve_directly(outcomes: DataFrame) -> DataFrame:
     return outcomes.sparkSession.createDataFrame(solved)
 
 
-def _solve_by_iteration(outcomes: DataFrame, tolerance: float, steps_per_checkpoint: int = 5) -> DataFrame:
+def _solve_by_iteration(outcomes: DataFrame, tolerance: float) -> DataFrame:
     """Follow all walks one more step at a time. `undecided`, the chance of still walking, bounds the error."""
     state = outcomes.selectExpr("src AS dst", "0D AS probability", "1D AS undecided").distinct()
     undecided = 1.0
     while undecided > tolerance:
-        for _ in range(steps_per_checkpoint):
+        for _ in range(STEPS_PER_CHECKPOINT):
             # Staying on a node only delays a walk, so such moves are left out of the means.
             moves = skewed_join(outcomes, state.drop("weight"), ["dst"], "left")
             moves = moves.selectExpr("*", "if(src <=> dst, 0, weight) AS leaving")
@@ -64,7 +97,7 @@ def _solve_by_iteration(outcomes: DataFrame, tolerance: float, steps_per_checkpo
                 F.expr("sum(leaving * coalesce(probability, double(succeeds))) / sum(leaving) AS probability"),
                 F.expr("sum(leaving * coalesce(undecided, 0)) / sum(leaving) AS undecided"),
             )
-        state, (undecided,) = checkpointed_with(state, F.max("undecided"))
+        state, (undecided,) = checkpointed_with(state, "max(undecided)")
     return state.selectExpr("dst AS node", "weight", "probability")
 
 
@@ -74,5 +107,5 @@ def success_probability(outcomes: DataFrame, tolerance: float = 1e-12, small_sys
     A row of `outcomes` is a move from `src` to `dst` or, where `dst` is null, an end of the walk, which `succeeds`
     or not. Every node must have a way to some end.
     """
-    outcomes, (node_count,) = checkpointed_with(outcomes, F.count_distinct("src"))
+    outcomes, (node_count,) = checkpointed_with(outcomes, "count(DISTINCT src)")
     return _solve_directly(outcomes) if node_count <= small_system else _solve_by_iteration(outcomes, tolerance)

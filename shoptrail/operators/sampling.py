@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from shoptrail.operators.ranking import number_rows
 
 # A stratum is numbered in 2 ** 10 shards, by the leading bits of each row's lot.
 SHARD_BITS = 10

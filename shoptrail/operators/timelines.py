@@ -1,59 +1,117 @@
-"""Window functions over groups that may be too large for one task.
+"""Window functions over sessions or users, any of which may be too large for one task.
 
-A plain window sorts each session or user in a single task. Here the rows carry a `slice` column, a coarse clock that
-never decreases along the order. Each slice of a group is sorted on its own, and only what its neighbours need to
-know about it, a row or two, is gathered per group.
+Ordinary groups take a plain window, at the price of one shuffle. Hot groups take a longer way to the same result:
+their equal rows are counted into one, and they are cut into slices of time. Each slice is sorted on its own, and only
+what its neighbours need to know about it, a row or two, is gathered per group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Long enough that most sessions fit in one slice, short enough that a busy one fills many.
-SLICE_S = 1800
-
-
-def sliced(rows: DataFrame, seconds: str = "second") -> DataFrame:
-    """Add the `slice` column, given an expression for each row's time in epoch seconds."""
-    return rows.selectExpr("*", f"floor(({seconds}) / {SLICE_S}) AS slice")
-
-
-def with_following(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], fields: Sequence[str], depth: int = 1
-) -> DataFrame:
-    """Add the `fields` of the next `depth` rows of the group, as structs `next_1`, `next_2`, ... or null at its end.
-
-    `order` must leave no ties within a group.
-    """
+from shoptrail.functions.nulls import where_present
+from shoptrail.operators.joins import skewed_join
+from shoptrail.operators.skew import hot_keys
 
-    def leads(window: WindowSpec) -> dict[str, Column]:
-        return {f"next_{step}": F.lead(F.struct(*fields), step).over(window) for step in range(1, depth + 1)}
-
-    in_slice = Window.partitionBy(*group, "slice").orderBy(*order)
-    local = rows.withColumns({**leads(in_slice), "_opens": F.row_number().over(in_slice) <= depth})
-    local = local.selectExpr("*", f"next_{depth} IS NULL AS _closes")
-
-    rims = local.where("_opens OR _closes").withColumns(leads(Window.partitionBy(*group).orderBy(*order)))
-    return local.where("NOT _closes").unionByName(rims.where("_closes")).drop("_opens", "_closes")
-
-
-def with_earlier_max(
-    rows: DataFrame, group: Sequence[str], position: str, values: Mapping[str, Column], inclusive: bool = False
-) -> DataFrame:
-    """Add, under each name in `values`, the largest such value among the group's rows at a lower whole `position`.
+SLICE_S = 1800
 
-    With `inclusive`, rows at the same position count too.
-    """
-    in_slice = Window.partitionBy(*group, "slice").orderBy(position)
-    in_slice = in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    earlier_slices = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-
-    slices = rows.groupBy(*group, "slice").agg(*[F.max(value).alias(name) for name, value in values.items()])
-    carried = slices.select(*group, "slice", *[F.max(name).over(earlier_slices).alias(name) for name in values])
-    return rows.join(carried, [*group, "slice"]).withColumns(
-        {name: F.greatest(F.col(name), F.max(value).over(in_slice)) for name, value in values.items()}
-    )
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Timelines:
+    """Rows in groups. Each has a `slice` of time, and stands for `copies` equal rows that follow one another."""
+
+    group: tuple[str, ...]
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, time: str, per_second: int = 1) -> "Timelines":
+        """Group `rows` by `key`. Their `time` column counts `per_second` ticks a second. Rows need both to take part.
+
+        Select only the columns that matter first: rows count as equal if they agree in all.
+        """
+        keys = hot_keys(rows, key)
+        timed = where_present(rows.where(f"{key} IS NOT NULL"), time)
+        timed = timed.selectExpr("*", f"floor({time} / {SLICE_S * per_second}) AS slice")
+        if not keys:
+            return cls((key,), timed.selectExpr("*", "1L AS copies"), None)
+        is_hot = F.col(key).isin(keys)
+        counted = timed.where(is_hot).groupBy(timed.columns).agg(F.expr("count(*) AS copies"))
+        return cls((key,), timed.where(~is_hot).selectExpr("*", "1L AS copies"), counted)
+
+    def rows(self) -> DataFrame:
+        """Return the rows of all groups."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def apply(self, step: Step, hot_step: Step | None = None) -> "Timelines":
+        """Transform the rows; those of hot groups by `hot_step`, if they need a way of their own."""
+        hot = None if self.hot is None else (hot_step or step)(self.hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot)
+
+    def split_by(self, *columns: str) -> "Timelines":
+        """Divide each group into smaller ones, each with an order of its own."""
+        return replace(self, group=(*self.group, *columns))
+
+    def join(self, lookup: DataFrame, on: Sequence[str]) -> "Timelines":
+        """Inner-join a lookup that has few rows per group."""
+        return self.apply(lambda rows: rows.join(lookup, list(on)), lambda rows: skewed_join(rows, lookup, on))
+
+    def with_following(self, order: Sequence[str], fields: Sequence[str], depth: int = 1) -> "Timelines":
+        """Add the `fields` of the next `depth` rows of the group, as structs `next_1`, `next_2`, ... or null at its end.
+
+        `order` must begin with the time, and may leave ties only between equal rows.
+        """
+        whole = Window.partitionBy(*self.group).orderBy(*order)
+
+        def leads(window: WindowSpec) -> dict[str, Column]:
+            return {f"next_{step}": F.lead(F.struct(*fields), step).over(window) for step in range(1, depth + 1)}
+
+        def stitch_slices(rows: DataFrame) -> DataFrame:
+            in_slice = Window.partitionBy(*self.group, "slice").orderBy(*order)
+            local = rows.withColumns({**leads(in_slice), "_opens": F.row_number().over(in_slice) <= depth})
+            local = local.selectExpr("*", f"next_{depth} IS NULL AS _closes")
+            rims = local.where("_opens OR _closes").withColumns(leads(whole))
+            return local.where("NOT _closes").unionByName(rims.where("_closes")).drop("_opens", "_closes")
+
+        return self.apply(lambda rows: rows.withColumns(leads(whole)), stitch_slices)
+
+    def with_earlier_max(self, position: str, values: Mapping[str, str], inclusive: bool = False) -> "Timelines":
+        """Add, under each name in `values`, that expression's maximum over the group's rows at a lower `position`.
+
+        The position is a whole number that rises with the time. With `inclusive`, rows at the same position count too.
+        """
+
+        def maxima(*partition: str) -> dict[str, Column]:
+            earlier = Window.partitionBy(*partition).orderBy(position)
+            earlier = earlier.rangeBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+            return {name: F.expr(f"max({value})").over(earlier) for name, value in values.items()}
+
+        def carry_over_slices(rows: DataFrame) -> DataFrame:
+            before = Window.partitionBy(*self.group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+            carried = self._across_slices(rows, F.max, values, before)
+            return carried.withColumns({n: F.greatest(n, local) for n, local in maxima(*self.group, "slice").items()})
+
+        return self.apply(lambda rows: rows.withColumns(maxima(*self.group)), carry_over_slices)
+
+    def with_group_min(self, values: Mapping[str, str]) -> "Timelines":
+        """Add, under each name in `values`, that expression's minimum over the whole group."""
+        whole = Window.partitionBy(*self.group)
+        minima = {name: F.expr(f"min({value})").over(whole) for name, value in values.items()}
+        return self.apply(
+            lambda rows: rows.withColumns(minima), lambda rows: self._across_slices(rows, F.min, values, whole)
+        )
+
+    def _across_slices(
+        self, rows: DataFrame, extreme: Callable[..., Column], values: Mapping[str, str], slices: WindowSpec
+    ) -> DataFrame:
+        """Give each row the extreme of each value over a window of its group's slices."""
+        key = [*self.group, "slice"]
+        per_slice = rows.groupBy(key).agg(*[extreme(F.expr(value)).alias(name) for name, value in values.items()])
+        return rows.join(per_slice.select(*key, *[extreme(name).over(slices).alias(name) for name in values]), key)
 
 
 def number_runs(pieces: DataFrame, group: str, start: str, end: str, max_pause_s: int) -> DataFrame:

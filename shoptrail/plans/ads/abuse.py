@@ -7,30 +7,32 @@ from shoptrail.functions.times import day_of
 from shoptrail.operators.cooccurrence import frequent_pairs
 from shoptrail.operators.graphs import both_ways, connected_components
 from shoptrail.operators.joins import skewed_join
-from shoptrail.operators.timelines import SLICE_S, sliced, with_following
+from shoptrail.operators.timelines import SLICE_S, Timelines
 from shoptrail.sources.tables import read_ad_clicks
 from shoptrail.workspace import checkpointed
 
 
 def click_loads(clicks: DataFrame, span_s: int) -> DataFrame:
-    """Give each `ms` at which a user clicked its `clicks` and its `load`: all their clicks in the span that it ends.
+    """Give each user's `clicks` at time `ms` their `load`: all the user's clicks in the span that ends there.
 
     A click raises the load when it happens and lowers it one span later, so a running sum gives the load in linear
-    time. Each slice of a user is summed on its own, with a copy of the clicks whose span reaches into it.
+    time. Each slice of a hot user is summed on its own, with a copy of the clicks whose span reaches into it.
     """
-    span_ms, slice_ms = span_s * 1000, max(span_s, SLICE_S) * 1000
-    moments = clicks.groupBy("user_id", F.expr("unix_millis(ts) AS clicked")).count()
-    reached = f"explode(sequence(clicked div {slice_ms}, (clicked + {span_ms - 1}) div {slice_ms})) AS slice"
-    own = f"if(clicked div {slice_ms} = slice, count, 0)"
-    changes = f"stack(2, clicked, count, {own}, clicked + {span_ms}, -count, 0L) AS (ms, change, clicks)"
-    return (
-        moments.selectExpr("*", reached)
-        .repartition("user_id", "slice")
-        .selectExpr("user_id", "slice", changes)
-        .withColumn("load", F.sum("change").over(Window.partitionBy("user_id", "slice").orderBy("ms")))
-        .where("clicks > 0")
-        .select("user_id", "ms", "clicks", "load")
-    )
+    span_ms = span_s * 1000
+
+    def running_load(rows: DataFrame, *part: str) -> DataFrame:
+        changes = f"stack(2, clicked, copies, own, clicked + {span_ms}, -copies, 0L) AS (ms, change, clicks)"
+        events = rows.repartition(*part).selectExpr(*part, changes)
+        loads = events.withColumn("load", F.sum("change").over(Window.partitionBy(*part).orderBy("ms")))
+        return loads.where("clicks > 0").select("user_id", "ms", "clicks", "load")
+
+    def slice_by_slice(rows: DataFrame) -> DataFrame:
+        last_reached = f"(clicked + {span_ms - 1}) div {SLICE_S * 1000}"
+        spread = rows.selectExpr("*", f"explode(sequence(slice, {last_reached})) AS reached")
+        return running_load(spread.selectExpr("*", "if(reached = slice, copies, 0) AS own"), "user_id", "reached")
+
+    users = Timelines.of(clicks.selectExpr("user_id", "unix_millis(ts) AS clicked"), "user_id", "clicked", 1000)
+    return users.apply(lambda rows: running_load(rows.selectExpr("*", "copies AS own"), "user_id"), slice_by_slice).rows()
 
 
 def ad_rapid_clickers(spark: SparkSession, source: str, span_s: int = 60, min_clicks: int = 20) -> DataFrame:
@@ -48,9 +50,9 @@ def click_intervals(clicks: DataFrame) -> DataFrame:
 
     Clicks are ordered by time and then by area; those that agree in both count once.
     """
-    sightings = clicks.selectExpr("user_id", "unix_millis(ts) AS ms", "area").distinct()
-    linked = with_following(sliced(sightings, "ms / 1000"), ["user_id"], ["ms", "area"], ["ms", "area"])
-    return linked.where("next_1 IS NOT NULL").selectExpr(
+    users = Timelines.of(clicks.selectExpr("user_id", "unix_millis(ts) AS ms", "area"), "user_id", "ms", 1000)
+    linked = users.with_following(["ms", "area"], ["ms", "area"]).rows()
+    return linked.where("next_1 != struct(ms, area)").selectExpr(
         "user_id", "timestamp_millis(next_1.ms) AS ts", "next_1.ms - ms AS gap_ms", "next_1.area != area AS changes_area"
     )
 

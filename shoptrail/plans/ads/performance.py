@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_S
 from shoptrail.operators.joins import pair_in_blocks
-from shoptrail.operators.timelines import sliced, with_earlier_max
+from shoptrail.operators.timelines import Timelines
 from shoptrail.sources.schemas import BANNED_USERS
 from shoptrail.sources.tables import read_actions, read_ad_clicks, read_ad_impressions, read_table
 from shoptrail.workspace import checkpointed
@@ -41,20 +41,18 @@ def ad_click_through_rate(spark: SparkSession, source: str) -> DataFrame:
 
 def attribute_orders(actions: DataFrame, clicks: DataFrame, lookback_s: int = DAY_S) -> DataFrame:
     """Total per ad the orders whose user clicked it last, at most `lookback_s` before. Ties go to the smaller id."""
-    orders = actions.where("kind = 'order' AND action_time IS NOT NULL")
+    orders = actions.where("kind = 'order'")
     events = clicks.select("user_id", "ts", "ad_id").union(orders.selectExpr("user_id", "action_time", "NULL"))
-    moments = events.groupBy("user_id", F.expr("unix_millis(ts) AS ms")).agg(
-        F.expr("min(ad_id) AS ad_id"), F.expr("count_if(ad_id IS NULL) AS orders")
-    )
-    last_click = {"click": F.expr("if(ad_id IS NULL, NULL, struct(ms, ad_id))")}
-    matched = with_earlier_max(sliced(moments, "ms / 1000"), ["user_id"], "ms", last_click, inclusive=True)
+    moments = Timelines.of(events.selectExpr("user_id", "unix_millis(ts) AS ms", "ad_id"), "user_id", "ms", 1000)
+    last_click = {"click": "if(ad_id IS NULL, NULL, struct(ms, -ad_id AS priority, ad_id))"}
+    matched = moments.with_earlier_max("ms", last_click, inclusive=True).rows()
     return (
-        matched.where(f"orders > 0 AND ms - click.ms <= {lookback_s * 1000}")
+        matched.where(f"ad_id IS NULL AND ms - click.ms <= {lookback_s * 1000}")
         .groupBy(F.expr("click.ad_id AS ad_id"))
         .agg(
-            F.expr("sum(orders) AS orders"),
+            F.expr("sum(copies) AS orders"),
             F.expr("count(DISTINCT user_id) AS buyers"),
-            F.expr("sum(orders * double(ms - click.ms)) / sum(orders) / 1000 AS avg_lag_s"),
+            F.expr("sum(copies * double(ms - click.ms)) / sum(copies) / 1000 AS avg_lag_s"),
         )
     )
 

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.defaults import CHECKOUT_FLOW, END_DATE, START_DATE
 from shoptrail.functions.actions import in_sequence
 from shoptrail.functions.times import interval_number
 from shoptrail.operators.timelines import SLICE_S
-from shoptrail.plans.pages.hops import page_hops
+from shoptrail.plans.pages.hops import page_hops, page_steps
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sinks.results import Destination, ResultStore
 from shoptrail.sources.tables import read_actions
@@ -28,16 +28,20 @@ def on_flow(flow: Sequence[int]) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
-def hop_rates(hops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Total the output of `page_hops` per pair of pages, as a share of all views of the first page."""
-    pairs = hops.groupBy(*by, "from_page", "to_page").agg(F.expr("sum(views) AS hops"))
-    views = F.sum("hops").over(Window.partitionBy(*by, "from_page"))
-    return pairs.withColumn("views", views).selectExpr("*", "hops / views AS rate")
+def conversion_rates(hops: DataFrame, views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total the `hops` of each pair of pages, and divide by the total `views` of its `from_page`."""
+    pairs = hops.groupBy(*by, "from_page", "to_page").agg(F.expr("sum(hops) AS hops"))
+    pages = views.groupBy(*by, "from_page").agg(F.expr("sum(views) AS views"))
+    return pairs.join(pages, [*by, "from_page"]).selectExpr(*pairs.columns, "views", "hops / views AS rate")
 
 
 def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
-    """Return the rate of each pair of the flow that has a hop. Any page in between, on the flow or not, breaks a hop."""
-    return hop_rates(page_hops(actions)).where(on_flow(flow))
+    """Return the rate of each pair of the flow that has a hop.
+
+    Any page in between, on the flow or not, breaks a hop. Every row is a view, even one without a session or a time.
+    """
+    views = actions.selectExpr("page_id AS from_page", "1L AS views")
+    return conversion_rates(page_hops(page_steps(actions)).where(on_flow(flow)), views)
 
 
 def flow_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.defaults import END_DATE, START_DATE
-from shoptrail.plans.pages.hops import page_hops
+from shoptrail.plans.pages.hops import page_hops, page_steps
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sinks.results import Destination, ResultStore
 from shoptrail.sources.tables import read_actions
@@ -17,7 +17,7 @@ PAGE_DWELL_TIME = TableSpec(
 
 
 def _dwells(actions: DataFrame) -> DataFrame:
-    return page_hops(actions).where("gap_s IS NOT NULL").withColumnRenamed("from_page", "page_id")
+    return page_hops(page_steps(actions)).withColumnRenamed("from_page", "page_id")
 
 
 def mean_dwell(actions: DataFrame) -> DataFrame:
@@ -26,8 +26,8 @@ def mean_dwell(actions: DataFrame) -> DataFrame:
         _dwells(actions)
         .groupBy("page_id")
         .agg(
-            F.expr("sum(views) AS dwell_count"),
-            F.expr("cast(sum(gap_s * views) AS decimal(30)) * 1000 div sum(views) AS avg_dwell_ms"),
+            F.expr("sum(hops) AS dwell_count"),
+            F.expr("cast(sum(gap_s * hops) AS decimal(30)) * 1000 div sum(hops) AS avg_dwell_ms"),
         )
     )
 
@@ -37,7 +37,7 @@ def dwell_percentiles(actions: DataFrame) -> DataFrame:
 
     Dwells are whole seconds, so a page's histogram stays small however many it has, and gives the percentiles exactly.
     """
-    histogram = _dwells(actions).groupBy("page_id", "gap_s").agg(F.expr("sum(views) AS dwells"))
+    histogram = _dwells(actions).groupBy("page_id", "gap_s").agg(F.expr("sum(hops) AS dwells"))
     page = Window.partitionBy("page_id")
     running = histogram.withColumns(
         {"dwell_count": F.sum("dwells").over(page), "so_far": F.sum("dwells").over(page.orderBy("gap_s"))}

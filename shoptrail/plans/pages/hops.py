@@ -1,42 +1,32 @@
 """The order of pages within a session, on which all page analyses rest.
 
-A session is ordered by time and, within a second, by page. Rows that agree in session, second and page are first
-counted into one *step*, so that repeats are shuffled and sorted once and the order has no ties.
+A session is ordered by time and, within a second, by page. Rows without a session or a valid time have no place in it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoptrail.operators.timelines import sliced, with_following
+from shoptrail.operators.timelines import Timelines
 
+PAGE_ORDER = ("second", "page_id")
 
-def page_steps(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Return the steps with their number of `copies`, and `next_1`, the following step's second and page.
 
-    Each group of the `by` columns has an order of its own. Rows without a session or a valid time have no place in
-    any order: their `second` is null, and they neither follow nor are followed.
-    """
-    second = F.expr("if(session_id IS NULL, NULL, unix_seconds(action_time)) AS second")
-    steps = actions.groupBy(*by, "session_id", second, "page_id").agg(F.expr("count(*) AS copies"))
-    linked = with_following(sliced(steps), [*by, "session_id"], ["second", "page_id"], ["second", "page_id"])
-    return linked.withColumn("next_1", F.expr("if(second IS NULL, NULL, next_1)"))
+def page_steps(actions: DataFrame, *extra: str) -> Timelines:
+    """Group the actions by session, keeping their `second`, their page and the `extra` expressions."""
+    rows = actions.selectExpr("session_id", "unix_seconds(action_time) AS second", "page_id", *extra)
+    return Timelines.of(rows, "session_id", "second")
 
 
-def page_hops(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Say where every row leads: `views` rows on `from_page` are followed by `to_page` after `gap_s` seconds.
+def page_hops(steps: Timelines) -> DataFrame:
+    """Pair neighbouring rows: `hops` of them lead from `from_page` to `to_page` after `gap_s` seconds.
 
-    Both are null for rows that nothing follows. All but the last copy of a step hop to their own page at once.
-    """
-    outcomes = """
-        stack(2, next_1.page_id, next_1.second - second, 1L,
-                 if(second IS NULL, NULL, page_id), if(second IS NULL, NULL, 0L), copies - 1)
-        AS (to_page, gap_s, views)
+    All but the last of a row's copies hop to their own page at once.
     """
-    return page_steps(actions, by).selectExpr(*by, "session_id", "page_id AS from_page", outcomes).where("views > 0")
+    linked = steps.with_following(PAGE_ORDER, PAGE_ORDER).rows()
+    outcomes = "stack(2, next_1.page_id, next_1.second - second, 1L, page_id, 0L, copies - 1) AS (to_page, gap_s, hops)"
+    return linked.selectExpr(*steps.group, "page_id AS from_page", outcomes).where("to_page IS NOT NULL AND hops > 0")
 
 
-def page_route(actions: DataFrame) -> DataFrame:
-    """Return the steps that remain when each run of rows on one page is collapsed into its last."""
-    return page_steps(actions).where("second IS NOT NULL AND NOT page_id <=> next_1.page_id").drop("copies")
+def page_route(steps: Timelines) -> Timelines:
+    """Collapse each run of rows on one page into its last, and add the following row's page as `next_1.page_id`."""
+    linked = steps.with_following(PAGE_ORDER, ["page_id"])
+    return linked.apply(lambda rows: rows.where("page_id IS DISTINCT FROM next_1.page_id"))

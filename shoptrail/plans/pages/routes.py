@@ -4,28 +4,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.defaults import HOME_PAGE
-from shoptrail.functions.actions import in_sequence
 from shoptrail.functions.lists import join_ids
 from shoptrail.operators.graphs import breadth_first
-from shoptrail.operators.joins import skewed_join
 from shoptrail.operators.patterns import condensed_sequences, frequent_sequences
 from shoptrail.operators.random_walks import success_probability
 from shoptrail.operators.ranking import top_overall
-from shoptrail.operators.timelines import sliced, with_following
-from shoptrail.plans.pages.hops import page_hops, page_route
+from shoptrail.plans.pages.hops import PAGE_ORDER, page_hops, page_route, page_steps
 from shoptrail.sources.tables import read_actions
 
 
 def page_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Give all page-to-page hops, with the sessions that make each, its probability and its mean time."""
     pairs = (
-        page_hops(read_actions(spark, source))
-        .where("to_page IS NOT NULL")
+        page_hops(page_steps(read_actions(spark, source)))
         .groupBy("from_page", "to_page")
         .agg(
-            F.expr("sum(views) AS hops"),
+            F.expr("sum(hops) AS hops"),
             F.expr("count(DISTINCT session_id) AS sessions"),
-            F.expr("sum(gap_s * views) / sum(views) AS avg_gap_s"),
+            F.expr("sum(gap_s * hops) / sum(hops) AS avg_gap_s"),
         )
     )
     probability = "hops / sum(hops) OVER (PARTITION BY from_page) AS probability"
@@ -34,10 +30,12 @@ def page_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 def top_page_paths(spark: SparkSession, source: str, limit: int = 100) -> DataFrame:
     """Find the most travelled paths of four pages. Staying on a page is not a move, and paths may overlap."""
-    moves = page_route(read_actions(spark, source)).where("next_1 IS NOT NULL")
-    moves = moves.selectExpr("session_id", "slice", "second", "page_id", "next_1.page_id AS to_page")
+    moves = page_route(page_steps(read_actions(spark, source))).apply(
+        lambda route: route.where("next_1 IS NOT NULL").selectExpr("* EXCEPT (next_1)", "next_1.page_id AS to_page")
+    )
     paths = (
-        with_following(moves, ["session_id"], ["second", "page_id"], ["to_page"], depth=2)
+        moves.with_following(PAGE_ORDER, ["to_page"], depth=2)
+        .rows()
         .where("next_2 IS NOT NULL")
         .groupBy(F.expr("array(page_id, to_page, next_1.to_page, next_2.to_page) AS path"))
         .agg(F.expr("count(*) AS occurrences"), F.expr("count(DISTINCT session_id) AS sessions"))
@@ -49,8 +47,8 @@ def frequent_page_sequences(
     spark: SparkSession, source: str, max_pages: int = 5, min_sessions: int = 5, min_support: float = 0.03
 ) -> DataFrame:
     """Mine the sequences of two or more pages that many sessions follow, with detours allowed between the pages."""
-    route = page_route(read_actions(spark, source))
-    sessions = condensed_sequences(route, "session_id", "second", "page_id", max_pages)
+    route = page_route(page_steps(read_actions(spark, source)))
+    sessions = condensed_sequences(route, "second", "page_id", max_pages)
     found = frequent_sequences(sessions, max_pages, min_sessions, min_support).where("size(items) >= 2")
     return found.select(
         join_ids(F.col("items"), "-").alias("pages"),
@@ -67,30 +65,30 @@ def page_click_depth(spark: SparkSession, source: str, home_page: int = HOME_PAG
     that they do not lead to has no depth.
     """
     actions = read_actions(spark, source)
-    moves = page_route(actions).where("next_1 IS NOT NULL").selectExpr("page_id AS src", "next_1.page_id AS dst")
+    moves = page_hops(page_steps(actions)).selectExpr("from_page AS src", "to_page AS dst").where("src != dst")
     counts = moves.groupBy("src", "dst").count().withColumn("leaving", F.sum("count").over(Window.partitionBy("src")))
     links = counts.where(f"count * 100 >= leaving * {min_percent}").select("src", "dst")
     reached = breadth_first(links, home_page).toDF("page_id", "depth", "via_page")
     return actions.select("page_id").distinct().join(reached, "page_id", "left")
 
 
-def _steps_until_first_order(actions: DataFrame) -> DataFrame:
-    """Return each session's steps up to its first order, which comes after other rows of the same second and page."""
-    rows = in_sequence(actions).selectExpr(
-        "session_id", "unix_seconds(action_time) AS second", "page_id", "kind = 'order' AS is_order"
-    )
-    first_orders = rows.where("is_order").groupBy("session_id").agg(F.expr("min(struct(second, page_id)) AS stop"))
-    steps = rows.groupBy(rows.columns).agg(F.expr("if(is_order, 1, count(*)) AS copies"))
-    marked = skewed_join(steps, first_orders, ["session_id"], "left")
-    return sliced(marked.where("stop IS NULL OR struct(second, page_id) <= stop").drop("stop"))
-
-
 def page_order_probability(spark: SparkSession, source: str) -> DataFrame:
-    """Value each page by the chance that a visitor on it goes on to order, when moving as the observed hops do."""
-    steps = _steps_until_first_order(read_actions(spark, source))
-    linked = with_following(steps, ["session_id"], ["second", "page_id", "is_order"], ["page_id"])
-    moves = linked.selectExpr(
-        "page_id AS src", "is_order AS succeeds", "stack(2, next_1.page_id, 1L, page_id, copies - 1) AS (dst, weight)"
+    """Value each page by the chance that a visitor on it goes on to order, when moving as the observed hops do.
+
+    A session counts up to its first order, which comes after the other rows of the same second and page.
+    """
+    steps = (
+        page_steps(read_actions(spark, source), "kind = 'order' AS is_order")
+        .with_group_min({"first_order": "if(is_order, struct(second, page_id), NULL)"})
+        .apply(lambda rows: rows.where("first_order IS NULL OR struct(second, page_id) <= first_order"))
+        .with_following([*PAGE_ORDER, "is_order"], ["page_id"])
+        .rows()
+    )
+    # Only a repeat of the first order can still follow it, and that does not count.
+    moves = steps.where("NOT is_order OR next_1 IS NULL").selectExpr(
+        "page_id AS src",
+        "is_order AS succeeds",
+        "stack(2, next_1.page_id, 1L, page_id, if(is_order, 0, copies - 1)) AS (dst, weight)",
     )
     outcomes = moves.where("weight > 0").groupBy("src", "dst", "succeeds").agg(F.expr("sum(weight) AS weight"))
     return success_probability(outcomes).toDF("page_id", "views", "order_probability")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import in_sequence, product_clicks
+from shoptrail.functions.actions import product_clicks
 from shoptrail.operators.communities import find_communities
 from shoptrail.operators.random_walks import page_rank
-from shoptrail.operators.timelines import sliced, with_following
+from shoptrail.operators.timelines import Timelines
 from shoptrail.sources.tables import read_actions
 
 
@@ -15,9 +15,8 @@ def product_moves(actions: DataFrame) -> DataFrame:
 
     A session's clicks are ordered by time and then by product; actions of other kinds in between do not matter.
     """
-    clicks = in_sequence(product_clicks(actions))
-    steps = clicks.selectExpr("session_id", "unix_seconds(action_time) AS second", "product_id").distinct()
-    linked = with_following(sliced(steps), ["session_id"], ["second", "product_id"], ["product_id"])
+    clicks = product_clicks(actions).selectExpr("session_id", "unix_seconds(action_time) AS second", "product_id")
+    linked = Timelines.of(clicks, "session_id", "second").with_following(["second", "product_id"], ["product_id"]).rows()
     moves = linked.selectExpr("product_id AS src", "next_1.product_id AS dst").where("src != dst")
     return moves.groupBy("src", "dst").agg(F.expr("count(*) AS weight"))
 

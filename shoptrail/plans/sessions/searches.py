@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import in_sequence, search_term
-from shoptrail.operators.timelines import sliced, with_earlier_max
+from shoptrail.functions.actions import search_term
+from shoptrail.operators.timelines import Timelines
 from shoptrail.sources.tables import read_actions
 
 # The sketches of all tasks are merged in this many groups first, so that no single task merges them all.
@@ -16,25 +16,17 @@ SKETCH_GROUPS = 256
 def keyword_outcomes(actions: DataFrame) -> DataFrame:
     """Count, per keyword, the searches that a click or an order follows before the session's next later search."""
     # Time runs backwards here, so that the next event of a kind is the largest value among the earlier positions.
-    events = (
-        in_sequence(actions.where("kind IN ('search', 'click', 'order')"))
-        .groupBy(
-            "session_id",
-            F.expr("-unix_seconds(action_time) AS countdown"),
-            "kind",
-            search_term().alias("keyword"),
-            F.expr("if(kind = 'search', user_id, NULL) AS user_id"),
-        )
-        .count()
+    rows = actions.where("kind IN ('search', 'click', 'order')").select(
+        "session_id", F.expr("-unix_seconds(action_time) AS countdown"), "kind", search_term().alias("keyword"), "user_id"
     )
-    upcoming = {f"next_{kind}": F.expr(f"if(kind = '{kind}', countdown, NULL)") for kind in ("search", "click", "order")}
-    searches = with_earlier_max(sliced(events, "countdown"), ["session_id"], "countdown", upcoming)
-    followed_by = "sum(if(next_{0} IS NOT NULL AND (next_search IS NULL OR next_{0} > next_search), count, 0))"
+    upcoming = {f"next_{kind}": f"if(kind = '{kind}', countdown, NULL)" for kind in ("search", "click", "order")}
+    searches = Timelines.of(rows, "session_id", "countdown").with_earlier_max("countdown", upcoming).rows()
+    followed_by = "sum(if(next_{0} IS NOT NULL AND (next_search IS NULL OR next_{0} > next_search), copies, 0))"
     keywords = (
         searches.where("keyword != ''")
         .groupBy("keyword")
         .agg(
-            F.expr("sum(count) AS searches"),
+            F.expr("sum(copies) AS searches"),
             F.expr("count(DISTINCT user_id) AS users"),
             F.expr(followed_by.format("click")).alias("with_click"),
             F.expr(followed_by.format("order")).alias("with_order"),

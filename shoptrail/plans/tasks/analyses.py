@@ -15,9 +15,10 @@ from shoptrail.operators.distributions import session_shares
 from shoptrail.operators.joins import skewed_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.categories.popularity import COUNTED_KINDS, by_popularity, count_categories
-from shoptrail.plans.pages.conversion import hop_rates, on_flow
-from shoptrail.plans.pages.hops import page_hops
+from shoptrail.plans.pages.conversion import conversion_rates, on_flow
+from shoptrail.plans.pages.hops import page_hops, page_steps
 from shoptrail.plans.tasks.selection import Task, TaskGroup
+from shoptrail.workspace import checkpointed
 
 TOP_CATEGORIES = 10
 TOP_SESSIONS = 10
@@ -92,8 +93,14 @@ def convert_task_flows(group: TaskGroup, actions: DataFrame, selection: DataFram
     order, so a session is ordered once for each distinct pair of bounds, not once for each task.
     """
     same_bounds = ", ".join(f"tasks & {bits}L" for bits in group.bits_by(Task.date_condition).values())
-    rows = skewed_join(actions, selection.select(*_PART, "tasks"), _PART)
-    rows = rows.withColumn("tasks", F.expr(f"explode(array({same_bounds}))")).where("tasks != 0")
-    hops = page_hops(rows, ["tasks"]).groupBy("tasks", "from_page", "to_page").agg(F.expr("sum(views) AS views"))
+    per_bounds = F.expr(f"explode(array({same_bounds}))")
+    masks = checkpointed(selection.select(*_PART, "tasks"))
+    steps = page_steps(actions, "period").join(masks, _PART)
+    steps = steps.apply(lambda rows: rows.withColumn("tasks", per_bounds).where("tasks != 0")).split_by("tasks")
+    hops = page_hops(steps).groupBy("tasks", "from_page", "to_page").agg(F.expr("sum(hops) AS hops"))
     on_own_flow = [(F.col("task_id") == task.task_id) & on_flow(task.page_flow or ()) for task in group.tasks]
-    return hop_rates(group.per_task(hops), ["task_id"]).where(reduce(or_, on_own_flow))
+
+    flow_pages = sorted({page for task in group.tasks for page in task.page_flow or ()})
+    viewed = actions.where(F.col("page_id").isin(flow_pages)).groupBy(*_PART, F.expr("page_id AS from_page"))
+    views = viewed.agg(F.expr("count(*) AS views")).join(masks, _PART)
+    return conversion_rates(group.per_task(hops).where(reduce(or_, on_own_flow)), group.per_task(views), ["task_id"])

@@ -17,26 +17,26 @@ SHOP_TABLES = (ACTIONS, USERS, PRODUCTS, CITIES)
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Count the rows, the nulls and the exact distinct values of every column, in one pass over each table."""
-    cells = []
-    for name, table in tables.items():
-        values = ", ".join(f"'{column}', string({column})" for column in table.columns)
-        names = ", ".join(f"'{column}'" for column in table.columns)
-        stacked = f"stack({len(table.columns)}, {values}) AS (column_name, value)"
-        cells.append(table.selectExpr(f"'{name}' AS table_name", stacked, "1 AS weight"))
-        # Cells without weight keep the columns of an empty table in the report.
-        cells.append(table.sparkSession.sql(f"SELECT '{name}', explode(array({names})), string(NULL), 0"))
-    return (
+    """Count the rows, the nulls and the exact distinct values of every column. Each column is scanned on its own."""
+    columns = [(name, column) for name, table in tables.items() for column in table.columns]
+    cells = [
+        tables[name].selectExpr(f"{number} AS number", f"string({column}) AS value")
+        for number, (name, column) in enumerate(columns)
+    ]
+    figures = (
         reduce(DataFrame.union, cells)
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.expr("sum(weight) AS weight"))
-        .groupBy("table_name", "column_name")
+        .groupBy("number", "value")
+        .agg(F.expr("count(*) AS weight"))
+        .groupBy("number")
         .agg(
             F.expr("sum(weight) AS row_count"),
             F.expr("sum(if(value IS NULL, weight, 0)) AS null_count"),
             F.expr("count(value) AS distinct_count"),
         )
     )
+    names = ", ".join(f"({number}, '{name}', '{column}')" for number, (name, column) in enumerate(columns))
+    report = figures.sparkSession.sql(f"VALUES {names} AS names(number, table_name, column_name)")
+    return report.join(figures, "number", "left").drop("number").fillna(0)
 
 
 def warehouse_load(

@@ -21,8 +21,8 @@ QUARANTINE = TableSpec("action_quarantine", f"{SCHEMAS[ACTIONS]}, reason string"
 def unusable_actions(raw: DataFrame) -> DataFrame:
     """Return, unchanged, the rows that lack a valid date, a valid time or a session, with the first such `reason`."""
     reason = (
-        F.when(parse_date(raw["date"]).isNull(), "bad_date")
-        .when(parse_time(raw["action_time"]).isNull(), "bad_time")
+        F.when(parse_date("date").isNull(), "bad_date")
+        .when(parse_time("action_time").isNull(), "bad_time")
         .when(raw["session_id"].isNull(), "no_session")
     )
     return raw.withColumn("reason", reason).where("reason IS NOT NULL")
@@ -47,7 +47,7 @@ def compact_actions(spark: SparkSession, source: str, days: Sequence[str] = (),
     `output` folder can serve as the source of other jobs. Returns each day's rows before and after.
     """
     raw = read_table(spark, source, ACTIONS)
-    rows = raw.withColumn("day", F.when(parse_date(raw["date"]).isNull(), INVALID_DAY).otherwise(raw["date"]))
+    rows = raw.withColumn("day", F.when(parse_date("date").isNull(), INVALID_DAY).otherwise(raw["date"]))
     if days:
         rows = rows.where(F.col("day").isin(*days))
     if days and INVALID_DAY not in days:

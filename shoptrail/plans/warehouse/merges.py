@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import dated, decode_actions, filed_between, in_sequence, kind_counts
-from shoptrail.functions.times import day_of, parse_date
+from shoptrail.functions.actions import dated, decode_actions, filed_between, in_sequence, kind_counts, timed
+from shoptrail.functions.times import day_of
 from shoptrail.plans.categories.popularity import COUNTED_KINDS, category_events
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sources.schemas import ACTIONS
@@ -49,7 +49,7 @@ def _session_extents(actions: DataFrame) -> DataFrame:
 
 
 def _daily_category_counts(actions: DataFrame) -> DataFrame:
-    events = category_events(actions.withColumn("action_day", day_of("action_time")).where("action_day IS NOT NULL"))
+    events = category_events(timed(actions).withColumn("action_day", day_of("action_time")))
     late = F.expr("count_if(date > action_day) AS late_count")
     return events.groupBy("action_day", "category_id").agg(*kind_counts(**COUNTED_KINDS), late)
 
@@ -117,7 +117,7 @@ class IncrementalTable:
         """Merge all dates that the table lacks, in up to `loads` loads of equally many dates, and return the table."""
         if loads < 1:
             raise ValueError(f"at least one load is needed, got {loads}")
-        days = self._unmerged(raw).select(parse_date(raw["date"]).alias("date")).dropna().distinct()
+        days = dated(decode_actions(self._unmerged(raw))).select("date").distinct()
         dates = sorted(row.date for row in days.collect())
         for index in range(loads):
             if load := dates[len(dates) * index // loads : len(dates) * (index + 1) // loads]:

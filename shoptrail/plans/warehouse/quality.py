@@ -14,7 +14,7 @@ from shoptrail.sources.tables import read_table
 
 
 def _format_faults(raw: DataFrame) -> DataFrame:
-    rows = raw.withColumns({"date": parse_date(raw["date"]), "action_time": parse_time(raw["action_time"])})
+    rows = raw.withColumns({"date": parse_date("date"), "action_time": parse_time("action_time")})
     kinds = """
         int(click_category_id != -1) + int(search_keyword IS NOT NULL)
         + int(order_category_ids IS NOT NULL) + int(pay_category_ids IS NOT NULL)

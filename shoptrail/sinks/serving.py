@@ -7,7 +7,7 @@ from collections.abc import Callable
 from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
@@ -24,13 +24,17 @@ MAX_CONNECTIONS = 16
 RedisConnector = Callable[[], Any]
 
 
+def total_field() -> Column:
+    """Return the field under which a day's total for one city and ad is served."""
+    return F.expr("concat_ws('_', string(date), area, city, ad_id) AS field")
+
+
 def total_entries(city_totals: DataFrame) -> DataFrame:
     """Turn daily totals per city and ad into hash entries.
 
     Names may hold underscores, so two places can spell the same field; they then share its total.
     """
-    field = F.expr("concat_ws('_', string(date), area, city, ad_id) AS field")
-    totals = city_totals.groupBy(field).agg(F.expr("string(sum(click_count)) AS value"))
+    totals = city_totals.groupBy(total_field()).agg(F.expr("string(sum(click_count)) AS value"))
     return totals.select(F.lit(TOTALS_KEY).alias("hash_key"), "field", "value")
 
 

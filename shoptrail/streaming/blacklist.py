@@ -5,6 +5,8 @@ effect at the end of the five-second interval of arrival time in which that clic
 not to batches makes a replay of the log pass exactly the clicks that the live run did.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,11 +59,14 @@ def drop_banned(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     return marked.where("listed IS NULL OR arrival_time < banned_from").select(clicks.columns)
 
 
-def start_gate(run: StreamRun, threshold: int, on_passed: BatchHandler | None = None) -> KeyedTable:
+def start_gate(
+    run: StreamRun, threshold: int, on_passed: BatchHandler | None = None, keep: Sequence[str] = ()
+) -> KeyedTable:
     """Keep the run's blacklist, which starts as the source's banned users, and hand on each batch's passed clicks.
 
     A stream cannot feed itself, so the loop is closed per batch. Each batch brings the clicks and, from the state
-    store, those of their running counts that have reached the threshold.
+    store, those of their running counts that have reached the threshold. The clicks have their day, user and ad, and
+    the further columns named in `keep`.
     """
     blacklist = run.table(BLACKLIST)
     earlier_bans = read_table(run.spark, run.source, BANNED_USERS)
@@ -79,7 +84,7 @@ def start_gate(run: StreamRun, threshold: int, on_passed: BatchHandler | None =
         if on_passed:
             on_passed(drop_banned(clicks, blacklist.read()), commit_id)
 
-    stream = run.ad_events(AD_CLICKS)
+    stream = run.ad_events(AD_CLICKS).select(*_COUNTER, "arrival_time", *keep)
     at_threshold = count_by_user(stream).where(f"click_count >= {threshold}")
     run.on_cached_batch("gate", stream.unionByName(at_threshold, allowMissingColumns=True), gate)
     run.set_aside_invalid(AD_CLICKS)
@@ -101,7 +106,7 @@ def gate_ad_clicks(
     """Pass on only the clicks that survive the live blacklist, which the same stream keeps extending."""
     with StreamRun(spark, source, "gate_ad_clicks", options) as run:
         passed = run.table(PASSED_CLICKS)
-        start_gate(run, threshold, passed.append)
+        start_gate(run, threshold, passed.append, keep=["shard", "log_offset", "ts", "area", "city"])
     return passed.read()
 
 
@@ -124,5 +129,5 @@ def ad_traffic_monitor(
                     spark, lambda: areas.upsert(changed), lambda: top_ads.upsert(rank_ads(contenders(top_ads, changed)))
                 )
 
-        start_gate(run, threshold, update_totals)
+        start_gate(run, threshold, update_totals, keep=["area", "city"])
     return top_ads.read()

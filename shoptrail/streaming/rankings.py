@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import product_clicks
+from shoptrail.functions.actions import product_clicks, timed
 from shoptrail.functions.times import HOUR_S, interval_start
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.ads.counts import count_by_area, rank_ads
@@ -61,8 +61,7 @@ def live_top_products(spark: SparkSession, source: str, options: StreamOptions =
             table.upsert(ranking.join(read_table(spark, source, PRODUCTS, refresh=True), "product_id", "left"))
 
         counts = (
-            product_clicks(run.actions())
-            .where("action_time IS NOT NULL")
+            timed(product_clicks(run.actions()))
             .groupBy(interval_start("action_time", HOUR_S).alias("hour_start"), "product_id")
             .agg(F.expr("count(*) AS click_count"))
         )

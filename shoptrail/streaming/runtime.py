@@ -4,10 +4,10 @@ Jobs set no watermark on a click's own time, because a click counts however late
 live in RocksDB on disk, and each batch writes only the keys that it changed.
 """
 
-import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -126,30 +126,24 @@ class StreamRun:
         return table
 
     def on_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
-        """Hand each batch's new or changed rows to `handle`, which must read them exactly once if they have state."""
-
-        def run_batch(batch: DataFrame, batch_id: int) -> None:
-            # A stream's own session runs without adaptive execution, which the handlers' joins need against skew.
-            # A global view hands the batch over to the job's session.
-            view = f"batch_{uuid.uuid4().hex}"
-            batch.createGlobalTempView(view)
-            try:
-                handle(self.spark.table(f"{global_views}.{view}"), f"batch-{batch_id}")
-            finally:
-                self.spark.catalog.dropGlobalTempView(view)
-
-        global_views = self.spark.conf.get("spark.sql.globalTempDatabase")
-        self._start(name, stream.writeStream.outputMode("update").foreachBatch(run_batch))
+        """Hand each batch's new or changed rows to `handle`. If the stream has state, it must read them exactly once."""
+        self._start(name, stream.writeStream.outputMode("update").foreachBatch(partial(self._hand_over, handle)))
 
     def on_cached_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
         """Like `on_batch`, but the batch and its state are computed first, so `handle` may read it often or never."""
 
-        def handle_cached(batch: DataFrame, commit_id: str) -> None:
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                batch.count()
-                handle(batch, commit_id)
+                batch.select().write.format("noop").mode("append").save()
+                self._hand_over(handle, batch, batch_id)
+
+        self._start(name, stream.writeStream.outputMode("update").foreachBatch(run_batch))
 
-        self.on_batch(name, stream, handle_cached)
+    def _hand_over(self, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
+        # A stream's own session runs without adaptive execution, which the handlers' joins need against skew. A union
+        # belongs to the session of its left side, so this moves the batch to the job's session.
+        nothing = self.spark.range(1).drop("id").where("false")
+        handle(nothing.unionByName(batch, allowMissingColumns=True), f"batch-{batch_id}")
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self.options.follow:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY_S, HOUR_S, plus_seconds, start_of_day
 from shoptrail.operators.joins import skewed_join
 from shoptrail.plans.ads.counts import count_by_area, count_by_city
-from shoptrail.sinks.keyed_table import TableSpec
-from shoptrail.sinks.serving import total_entries
+from shoptrail.session import side_by_side
+from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
+from shoptrail.sinks.serving import total_entries, total_field
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS, BANNED_USERS
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
@@ -32,16 +33,21 @@ ON_TIME_TOTALS = TableSpec("on_time_totals", "date date, ad_id bigint, click_cou
 AD_REACH = TableSpec("ad_reach", "date date, ad_id bigint, impressions bigint, viewers bigint", ("date", "ad_id"))
 
 
+def _namesakes(totals: KeyedTable, changed: DataFrame) -> DataFrame:
+    """Return the unchanged totals that share a serving field with a changed one, through underscores in a name."""
+    ambiguous = changed.where("contains(area, '_') OR contains(city, '_')")
+    stored = totals.read(among=ambiguous.select("date", "ad_id")).join(ambiguous, list(CITY_TOTALS.key), "left_anti")
+    return stored.select("*", total_field()).join(ambiguous.select(total_field()), "field", "left_semi").drop("field")
+
+
 def ad_click_totals(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Keep running click totals per day, area, city and ad, in a table and in the serving store."""
     with StreamRun(spark, source, "ad_click_totals", options) as run:
         totals, store = run.table(CITY_TOTALS), run.serving_store()
 
         def publish(changed: DataFrame, _: str) -> None:
-            totals.upsert(changed)
-            # Two places can spell the same field, so a field's value needs the day's other places of that ad too.
-            entries = total_entries(totals.read(among=changed.select("date", "ad_id")))
-            store.put(entries.join(total_entries(changed), "field", "left_semi"))
+            entries = total_entries(changed.unionByName(_namesakes(totals, changed)))
+            side_by_side(spark, lambda: totals.upsert(changed), lambda: store.put(entries))
 
         run.on_cached_batch("totals", count_by_city(run.ad_events(AD_CLICKS)), publish)
         run.set_aside_invalid(AD_CLICKS)

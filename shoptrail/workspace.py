@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,10 +37,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, Row]:
-    """Checkpoint `rows`, and return the copy together with the given aggregates over it."""
+def checkpointed_with(rows: DataFrame, *totals: str) -> tuple[DataFrame, Row]:
+    """Checkpoint `rows`, and return the copy together with the values of the given aggregates over it."""
     copy = checkpointed(rows)
-    return copy, copy.agg(*totals).first()
+    return copy, copy.selectExpr(*totals).collect()[0]
 
 
 @contextmanager
