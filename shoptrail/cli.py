@@ -36,9 +36,10 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
             parser.add_argument(flag, type=item_type, nargs=count, default=default, help=text)
 
 
-def _arguments(target: Callable, given: argparse.Namespace) -> dict[str, object]:
+def job_arguments(target: Callable, given: argparse.Namespace) -> dict[str, object]:
+    """Pick a job's parameters from the parsed command line, building its option classes from their fields."""
     return {
-        parameter.name: parameter.annotation(**_arguments(parameter.annotation, given))
+        parameter.name: parameter.annotation(**job_arguments(parameter.annotation, given))
         if dataclasses.is_dataclass(parameter.annotation)
         else getattr(given, parameter.name)
         for parameter in _parameters(target)
@@ -73,4 +74,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     spark = build_session(f"shoptrail {given.job.__name__}")
-    _deliver(given.job(spark, given.source, **_arguments(given.job, given)), given.save, given.show)
+    _deliver(given.job(spark, given.source, **job_arguments(given.job, given)), given.save, given.show)

@@ -54,21 +54,15 @@ def condense(items: str, max_length: int) -> Column:
     of the shortest subsequence whose match would end on the item's next occurrence. An occurrence that costs more
     than `max_length` is part of no match, so what is kept depends on the number of distinct items, not on the length.
     """
-    return F.expr(f"""
-        aggregate(
-            {items},
-            struct(map_from_entries(transform(array_distinct({items}), item -> (item, 1))) AS cost,
-                   slice({items}, 1, 0) AS kept),
-            (state, item) -> if(
-                state.cost[item] > {max_length},
-                state,
-                struct(
-                    transform_values(
-                        state.cost, (other, cost) -> if(other = item, cost + 1, least(cost, state.cost[item] + 1))
-                    ) AS cost,
-                    concat(state.kept, array(item)) AS kept)),
-            state -> state.kept)
-    """)
+    costs = f"map_from_entries(transform(array_distinct({items}), item -> (item, 1)))"
+    keep_item = """
+        struct(transform_values(state.cost, (other, cost) -> if(other = item, paid + 1, least(cost, paid + 1))) AS cost,
+               concat(state.kept, array(item)) AS kept)
+    """
+    # The array of one element only serves to look the item's cost up once.
+    step = f"transform(array(state.cost[item]), paid -> if(paid > {max_length}, state, {keep_item}))[0]"
+    start = f"struct({costs} AS cost, slice({items}, 1, 0) AS kept)"
+    return F.expr(f"aggregate({items}, {start}, (state, item) -> {step}, state -> state.kept)")
 
 
 def condensed_sequences(steps: Timelines, position: str, item: str, max_length: int) -> DataFrame:

@@ -1,11 +1,16 @@
 """Helpers that compare a job's result with plain SQL over the same tables."""
 
+import io
 import math
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from shoptrail.plain_sql import plain_sql, with_definitions
 from shoptrail.sources.schemas import SCHEMAS
 
 
@@ -52,3 +57,33 @@ def assert_same_table(got: pa.Table, wanted: pa.Table) -> None:
         if got_row != wanted_row:
             assert all(map(_same_value, got_row, wanted_row)), f"{got_row} is not {wanted_row}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
+
+
+def rows(result: DataFrame) -> list[tuple]:
+    """Collect a small result as sorted tuples."""
+    return rows_of(result.toArrow())
+
+
+def query(source: str, statement: str) -> pa.Table:
+    """Run a statement that may use the shared subqueries, such as `actions` and `clicks`."""
+    return duckdb_over(source).sql(with_definitions(statement)).to_arrow_table()
+
+
+def stated_result(job: Callable, source: str) -> pa.Table:
+    return duckdb_over(source).sql(plain_sql(job)).to_arrow_table()
+
+
+def assert_matches_plain_sql(result: DataFrame, job: Callable, source: str) -> None:
+    assert_same_table(result.toArrow(), stated_result(job, source))
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def job_name(job: Callable) -> str:
+    return job.__name__
