@@ -49,4 +49,4 @@ def category_click_forecast(spark: SparkSession, source: str, first_day: str = "
     )
     categories = counts.groupBy("category_id").agg(F.expr(f"array({week}) AS week"), F.expr("min(day) < 0 AS known"))
     days = categories.where("known").selectExpr("category_id", "inline(week)")
-    return days.select("category_id", F.date_add(start, "day").alias("date"), "actual_clicks", "naive_clicks", "forecast")
+    return days.withColumn("day", F.date_add(start, "day")).withColumnRenamed("day", "date")

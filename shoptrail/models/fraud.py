@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.ad_lines import EVENT_FIELDS
 from shoptrail.operators.joins import flag_followed, skewed_join
 from shoptrail.plans.ads.abuse import click_intervals, shared_occasions
 from shoptrail.plans.ads.counts import count_by_user
 from shoptrail.sources.schemas import BANNED_USERS
 from shoptrail.sources.tables import read_ad_clicks, read_ad_impressions, read_table
-from shoptrail.workspace import checkpointed_with
+from shoptrail.workspace import checkpointed, checkpointed_with
 
 RAPID_MS = 5_000
 NEARBY_MS = 600_000
@@ -27,10 +28,14 @@ def count_signals(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
     unseen_clicks: on an ad that reports impressions, without one to this user in the ten minutes before
     in_step_clicks: in the same second and city as another user's click on the ad
     """
+    # Each signal needs the clicks in an order of its own, so they are parsed once and kept.
+    clicks = checkpointed(clicks.select("date", *EVENT_FIELDS))
     volume = count_by_user(clicks).groupBy("user_id")
     volume = volume.agg(F.expr("sum(click_count) AS clicks"), F.expr("max(click_count) - 1 AS repeat_clicks"))
     timing = click_intervals(clicks).selectExpr(
-        "user_id", f"int(gap_ms <= {RAPID_MS}) AS rapid_clicks", f"int(changes_area AND gap_ms <= {NEARBY_MS}) AS area_jumps"
+        "user_id",
+        f"int(gap_ms <= {RAPID_MS}) AS rapid_clicks",
+        f"int(changes_area AND gap_ms <= {NEARBY_MS}) AS area_jumps",
     )
     checkable = skewed_join(clicks, impressions.select("ad_id").distinct(), ["ad_id"], "left_semi")
     # With time running backwards, a click is followed by the impressions that came before it.

@@ -32,7 +32,8 @@ def _best_offers(offers: DataFrame, owner: str, limit: int) -> DataFrame:
 
 def related_products(spark: SparkSession, source: str, limit: int = 5, learn_before: str = LEARN_BEFORE) -> DataFrame:
     """Learn the related products to show on each product's page: its nearest neighbours, then the most clicked."""
-    past = in_sequence(read_actions(spark, source)).where(F.col("action_time") < start_of_day(date_literal(learn_before)))
+    cutoff = start_of_day(date_literal(learn_before))
+    past = in_sequence(read_actions(spark, source)).where(F.col("action_time") < cutoff)
     popularity = checkpointed(product_clicks(past).groupBy("product_id").count())
     fallback = popularity.select(F.expr("product_id AS src"), _each_bestseller(popularity, limit + 1))
     offers = fallback.where("src != product_id").union(nearest_neighbours(past, limit))
@@ -48,7 +49,8 @@ def _learned_offers(actions: DataFrame, clicked: DataFrame, popularity: DataFram
     links = nearest_neighbours(actions, neighbours).selectExpr(
         "src", "dst AS product_id", "weight / sqrt(sum(weight) OVER (PARTITION BY src)) AS closeness"
     )
-    votes = skewed_join(links, popularity, ["product_id"]).selectExpr("src", "product_id", "closeness * sqrt(count) AS vote")
+    rated = skewed_join(links, popularity, ["product_id"])
+    votes = rated.selectExpr("src", "product_id", "closeness * sqrt(count) AS vote")
     voters = clicked.selectExpr("user_id", "product_id AS src", "clicks")
     return skewed_join(voters, votes, ["src"]).selectExpr("user_id", "product_id", "vote * sqrt(clicks) AS score")
 
@@ -63,10 +65,11 @@ def _last_resort(clicked: DataFrame, popularity: DataFrame, limit: int) -> DataF
     following = skewed_join(clicked, places, ["product_id"]).selectExpr(
         "user_id", f"explode(array_union(sequence(1, {limit}), sequence(number + 1, number + {limit}))) AS number"
     )
-    return skewed_join(following.distinct(), places, ["number"]).selectExpr("user_id", "product_id", "-1D - number AS score")
+    offers = skewed_join(following.distinct(), places, ["number"])
+    return offers.selectExpr("user_id", "product_id", "-1D - number AS score")
 
 
-def recommend_products(actions: DataFrame, limit: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_products(actions: DataFrame, limit: int = 10, neighbours: int = 10) -> DataFrame:
     """Rank `limit` products that each user has not clicked, or all of them if fewer remain."""
     clicked = checkpointed(product_clicks(actions).groupBy("user_id", "product_id").agg(F.expr("count(*) AS clicks")))
     popularity = clicked.groupBy("product_id").count()
@@ -88,7 +91,7 @@ def recommend_products(actions: DataFrame, limit: int = 10, neighbours: int = 20
 
 
 def product_recommendations(
-    spark: SparkSession, source: str, limit: int = 10, neighbours: int = 20, learn_before: str = LEARN_BEFORE
+    spark: SparkSession, source: str, limit: int = 10, neighbours: int = 10, learn_before: str = LEARN_BEFORE
 ) -> DataFrame:
     """Recommend new products to each user, from the `neighbours` nearest neighbours of all that they have clicked."""
     past = read_actions(spark, source, end_date=learn_before).where(F.col("date") < date_literal(learn_before))

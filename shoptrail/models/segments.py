@@ -17,7 +17,9 @@ MAX_ITERATIONS = 50
 TOLERANCE = 0.001
 
 
-def user_segments(spark: SparkSession, source: str, segments: int = 8, min_clicks: int = 10, seed: int = 0) -> DataFrame:
+def user_segments(
+    spark: SparkSession, source: str, segments: int = 8, min_clicks: int = 10, seed: int = 0
+) -> DataFrame:
     """Cluster the users who have at least `min_clicks` into interest segments by the categories that they click."""
     counts = (
         category_clicks(read_actions(spark, source))
@@ -33,7 +35,7 @@ def user_segments(spark: SparkSession, source: str, segments: int = 8, min_click
     dimensions = sorted(row[0] for row in users.selectExpr("explode(map_keys(counts))").distinct().collect())
     if not dimensions:
         return users.selectExpr("user_id", "clicks", "0L AS segment")
-    shares = F.expr(f"transform(array({', '.join(map(str, dimensions))}), d -> coalesce(counts[d], 0) / clicks)")
-    profiles = users.withColumn("features", array_to_vector(shares))
+    shares = F.array(*[F.expr(f"coalesce(counts[{dimension}], 0) / clicks") for dimension in dimensions])
+    profiles = checkpointed(users.select("user_id", "clicks", array_to_vector(shares).alias("features")))
     model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(profiles)
     return model.transform(profiles).selectExpr("user_id", "clicks", "bigint(prediction) AS segment")

@@ -36,8 +36,9 @@ def pair_in_blocks(rows: DataFrame, group: Sequence[str], member: str, blocks: C
     """
     block = F.pmod(F.xxhash64(member), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    left = rows.select(*group, block.alias("block_a"), every_block.alias("block_b"), F.struct(*rows.columns).alias("a"))
-    right = rows.select(*group, every_block.alias("block_a"), block.alias("block_b"), F.struct(*rows.columns).alias("b"))
+    whole_row = F.struct(*rows.columns)
+    left = rows.select(*group, block.alias("block_a"), every_block.alias("block_b"), whole_row.alias("a"))
+    right = rows.select(*group, every_block.alias("block_a"), block.alias("block_b"), whole_row.alias("b"))
     pairs = left.join(right, [*group, "block_a", "block_b"])
     return pairs.where(f"a.{member} < b.{member}").select(*group, "a", "b")
 

@@ -1,86 +1,115 @@
-"""Frequent sets and sequences, mined by MLlib under thresholds that are exact counts."""
+"""Frequent sets and sequences. A pattern must reach both a count and a share of all rows."""
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+import numpy as np
+import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import skewed_join
+from shoptrail.operators.skew import spread
 from shoptrail.operators.timelines import Timelines
-from shoptrail.workspace import checkpointed_with
+from shoptrail.workspace import checkpointed, checkpointed_with
 
 # Sequences up to this length are cheaper to mine as they are than to condense.
-SHORT_SEQUENCE = 1000
+SHORT_SEQUENCE = 50_000
 SLICES_PER_MERGE = 128
 
 
-def _min_support(total: int, min_count: int, min_share: float) -> float | None:
-    """Return the share that MLlib rounds up to exactly the count required, or None if nothing can reach it."""
-    required = max(min_count, math.ceil(Fraction(str(min_share)) * total), 1)
-    return (required - 0.5) / total if required <= total else None
-
-
-def _with_support(patterns: DataFrame, total: int) -> DataFrame:
-    return patterns.selectExpr("items", "freq", f"try_divide(freq, {total}) AS support")
+def _required_count(total: int, min_count: int, min_share: float) -> int:
+    return max(min_count, math.ceil(Fraction(str(min_share)) * total), 1)
 
 
 def frequent_sets(baskets: DataFrame, min_count: int, min_share: float) -> DataFrame:
     """Find the sets contained in enough arrays of distinct `items`; returns `items` (sorted), `freq` and `support`."""
     baskets, (total,) = checkpointed_with(baskets.select("items"), "count(*)")
-    support = _min_support(total, min_count, min_share)
-    if support is None:
-        return _with_support(baskets.selectExpr("items", "0L AS freq").limit(0), total)
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    return _with_support(found.selectExpr("sort_array(items) AS items", "freq"), total)
+    required = _required_count(total, min_count, min_share)
+    if required > total:
+        return baskets.selectExpr("items", "0L AS freq", "0D AS support").limit(0)
+    # FP-growth takes a share and turns it into the next whole count, so aim between two counts.
+    found = FPGrowth(minSupport=(required - 0.5) / total).fit(baskets).freqItemsets
+    return found.selectExpr("sort_array(items) AS items", "freq", f"freq / {total} AS support")
 
 
 def frequent_sequences(sequences: DataFrame, max_length: int, min_count: int, min_share: float) -> DataFrame:
-    """Find the subsequences, gaps allowed, of enough arrays of `items`; returns `items`, `freq` and `support`."""
-    singletons = sequences.selectExpr("transform(items, item -> array(item)) AS sequence")
-    singletons, (total,) = checkpointed_with(singletons, "count(*)")
-    support = _min_support(total, min_count, min_share)
-    if support is None:
-        found = singletons.selectExpr("sequence", "0L AS freq").limit(0)
-    else:
-        found = PrefixSpan(minSupport=support, maxPatternLength=max_length).findFrequentSequentialPatterns(singletons)
-    return _with_support(found.selectExpr("flatten(sequence) AS items", "freq"), total)
+    """Find the subsequences, gaps allowed, of enough arrays of `items`; returns `items`, `freq` and `support`.
+
+    As in PrefixSpan (Pei et al., 2001), a frequent prefix grows by the items of the `rest` that follows its first
+    match. MLlib's version gathers all rests of a prefix in one task, and half of all visits begin with the home page.
+    Here the sequences stay where they are, and only counts are shuffled.
+    """
+    distinct = spread(sequences.groupBy("items").agg(F.expr("count(*) AS weight")))
+    distinct, (total, longest) = checkpointed_with(distinct, "coalesce(sum(weight), 0)", "max(size(items))")
+    required = _required_count(total, min_count, min_share)
+    if total and longest > SHORT_SEQUENCE:
+        is_long = F.size("items") > SHORT_SEQUENCE
+        shortened = checkpointed(distinct.where(is_long).withColumn("items", condense("items", max_length)))
+        distinct = shortened.union(distinct.where(~is_long))
+
+    rests = distinct.selectExpr("0L AS prefix", "items AS rest", "weight")
+    levels = [sequences.sparkSession.sql("SELECT 0L AS id, cast(array() AS array<bigint>) AS items")]
+    for _ in range(max_length):
+        extensions = rests.selectExpr("*", "explode(array_distinct(rest)) AS item")
+        counts = extensions.groupBy("prefix", "item").agg(F.expr("sum(weight) AS freq")).where(f"freq >= {required}")
+        frequent, (found,) = checkpointed_with(counts.withColumn("id", F.monotonically_increasing_id()), "count(*)")
+        grown = frequent.join(levels[-1].selectExpr("id AS prefix", "items"), "prefix")
+        levels.append(grown.selectExpr("id", "array_append(items, item) AS items", "freq"))
+        matched = skewed_join(extensions, frequent, ["prefix", "item"], lookup_rows=found)
+        after_match = "slice(rest, int(array_position(rest, item)) + 1, size(rest))"
+        rests = matched.selectExpr("id AS prefix", f"{after_match} AS rest", "weight")
+    return reduce(DataFrame.union, levels[1:]).selectExpr("items", "freq", f"try_divide(freq, {total}) AS support")
 
 
 def condense(items: str, max_length: int) -> Column:
-    """Shorten an array without changing which subsequences of up to `max_length` it holds.
+    """Shorten an array of ids as far as possible without changing which subsequences of up to `max_length` it holds.
 
-    A subsequence can always be matched by taking each item at its first chance. `cost` holds, per item, the length
-    of the shortest subsequence whose match would end on the item's next occurrence. An occurrence that costs more
-    than `max_length` is part of no match, so what is kept depends on the number of distinct items, not on the length.
-    """
-    costs = f"map_from_entries(transform(array_distinct({items}), item -> (item, 1)))"
-    keep_item = """
-        struct(transform_values(state.cost, (other, cost) -> if(other = item, paid + 1, least(cost, paid + 1))) AS cost,
-               concat(state.kept, array(item)) AS kept)
+    This follows Fleischer and Kufleitner (2018). A subsequence can always be matched by taking each item at its first
+    chance, and an occurrence's cost is the length of the shortest one whose match ends on it. It is needed only if its
+    costs from both ends fit in one subsequence. What is kept depends on the number of distinct ids, not on the length.
     """
-    # The array of one element only serves to look the item's cost up once.
-    step = f"transform(array(state.cost[item]), paid -> if(paid > {max_length}, state, {keep_item}))[0]"
-    start = f"struct({costs} AS cost, slice({items}, 1, 0) AS kept)"
-    return F.expr(f"aggregate({items}, {start}, (state, item) -> {step}, state -> state.kept)")
+
+    def sweep(steps: list[tuple[int, int]], alphabet_size: int) -> list[tuple[int, int]]:
+        """Take letters with their cost from the far end; return those kept, reversed, with that from the near end."""
+        next_cost, kept = np.ones(alphabet_size, dtype=int), []
+        for letter, far_cost in steps:
+            cost = next_cost.item(letter)
+            if cost + far_cost <= max_length + 1:
+                np.minimum(next_cost, cost + 1, out=next_cost)
+                next_cost[letter] = cost + 1
+                kept.append((letter, cost))
+        return kept[::-1]
+
+    def shorten(ids: np.ndarray) -> np.ndarray:
+        alphabet, letters = np.unique(ids, return_inverse=True)
+        kept = sweep(sweep([(letter, 1) for letter in letters.tolist()], len(alphabet)), len(alphabet))
+        return alphabet[[letter for letter, _ in kept]]
+
+    @F.pandas_udf("array<bigint>")
+    def shorten_each(arrays: pd.Series) -> pd.Series:
+        return arrays.map(shorten)
+
+    return shorten_each(items)
 
 
-def condensed_sequences(steps: Timelines, position: str, item: str, max_length: int) -> DataFrame:
-    """Gather each group's items, ordered by `position` and then by item, into one array `items` of bounded size.
+def gather_sequences(steps: Timelines, position: str, item: str, max_length: int) -> DataFrame:
+    """Gather each group's ids, ordered by `position` and then by id, into one array `items`.
 
-    The array holds exactly the group's subsequences of up to `max_length`. That of a hot group is built per slice,
-    then per run of slices, then as a whole, and condensed at each level, so no task ever sees all its steps.
+    The array of a hot group is built per slice, then per run of slices, and condensed each time. So no task ever sees
+    all its steps, and yet it holds exactly the group's subsequences of up to `max_length`.
     """
-    shortened = F.when(F.size("items") > SHORT_SEQUENCE, condense("items", max_length)).otherwise(F.col("items"))
-    from_steps = f"sort_array(collect_list(struct({position}, {item}))).{item}"
+    from_steps = f"sort_array(collect_list(struct({position}, {item}))).{item} AS items"
+    from_pieces = "flatten(sort_array(collect_list(struct(slice, items))).items) AS items"
 
     def gather(rows: DataFrame, items: str, *part: str) -> DataFrame:
-        gathered = rows.groupBy(*steps.group, *map(F.expr, part)).agg(F.expr(f"{items} AS items"))
-        return gathered.withColumn("items", shortened)
+        return rows.groupBy(*steps.group, *map(F.expr, part)).agg(F.expr(items))
 
     def gather_in_levels(rows: DataFrame) -> DataFrame:
-        from_pieces = "flatten(sort_array(collect_list(struct(slice, items))).items)"
-        runs = gather(gather(rows, from_steps, "slice"), from_pieces, f"floor(slice / {SLICES_PER_MERGE}) AS slice")
-        return gather(runs, from_pieces)
+        for items, part in [(from_steps, "slice"), (from_pieces, f"floor(slice / {SLICES_PER_MERGE}) AS slice")]:
+            rows = gather(rows, items, part).withColumn("items", condense("items", max_length))
+        return gather(rows, from_pieces)
 
     return steps.apply(lambda rows: gather(rows, from_steps), gather_in_levels).rows()

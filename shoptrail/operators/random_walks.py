@@ -17,7 +17,7 @@ STEPS_PER_CHECKPOINT = 5
 
 
 def _walk_masses(links: DataFrame, start: DataFrame, steps: int) -> tuple[DataFrame, list[float]]:
-    """Carry the `mass` that each node has at the start along the links. Returns it after each `step`, and its totals."""
+    """Carry the nodes' `mass` along the links. Returns it after each `step`, and each step's total."""
     has_hubs = bool(hot_keys(links, "src"))
 
     def move(masses: DataFrame) -> DataFrame:

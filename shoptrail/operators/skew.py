@@ -23,3 +23,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     totals = counts.select(heavy.alias("key"), "count").rollup("key").agg(F.expr("sum(count) AS count"))
     heaviest = totals.orderBy(F.desc("count")).limit(most + 2).collect()
     return [value for value, count in heaviest if value is not None and count * most > heaviest[0]["count"]]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out over all tasks, ahead of work that is much larger than the rows are.
+
+    Adaptive execution sizes tasks by their input, and would give such rows to a few.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)

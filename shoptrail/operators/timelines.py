@@ -56,12 +56,15 @@ class Timelines:
         """Divide each group into smaller ones, each with an order of its own."""
         return replace(self, group=(*self.group, *columns))
 
-    def join(self, lookup: DataFrame, on: Sequence[str]) -> "Timelines":
-        """Inner-join a lookup that has few rows per group."""
-        return self.apply(lambda rows: rows.join(lookup, list(on)), lambda rows: skewed_join(rows, lookup, on))
+    def join(self, lookup: DataFrame) -> "Timelines":
+        """Inner-join a lookup with one row per group. For ordinary groups, later windows reuse the join's shuffle."""
+        return self.apply(
+            lambda rows: rows.join(lookup.hint("shuffle_hash"), list(self.group)),
+            lambda rows: skewed_join(rows, lookup, self.group),
+        )
 
     def with_following(self, order: Sequence[str], fields: Sequence[str], depth: int = 1) -> "Timelines":
-        """Add the `fields` of the next `depth` rows of the group, as structs `next_1`, `next_2`, ... or null at its end.
+        """Add the `fields` of the next `depth` rows of the group, as structs `next_1`, `next_2`, ... or null.
 
         `order` must begin with the time, and may leave ties only between equal rows.
         """

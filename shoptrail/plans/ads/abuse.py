@@ -26,13 +26,16 @@ def click_loads(clicks: DataFrame, span_s: int) -> DataFrame:
         loads = events.withColumn("load", F.sum("change").over(Window.partitionBy(*part).orderBy("ms")))
         return loads.where("clicks > 0").select("user_id", "ms", "clicks", "load")
 
+    def as_a_whole(rows: DataFrame) -> DataFrame:
+        return running_load(rows.selectExpr("*", "copies AS own"), "user_id")
+
     def slice_by_slice(rows: DataFrame) -> DataFrame:
         last_reached = f"(clicked + {span_ms - 1}) div {SLICE_S * 1000}"
         spread = rows.selectExpr("*", f"explode(sequence(slice, {last_reached})) AS reached")
         return running_load(spread.selectExpr("*", "if(reached = slice, copies, 0) AS own"), "user_id", "reached")
 
     users = Timelines.of(clicks.selectExpr("user_id", "unix_millis(ts) AS clicked"), "user_id", "clicked", 1000)
-    return users.apply(lambda rows: running_load(rows.selectExpr("*", "copies AS own"), "user_id"), slice_by_slice).rows()
+    return users.apply(as_a_whole, slice_by_slice).rows()
 
 
 def ad_rapid_clickers(spark: SparkSession, source: str, span_s: int = 60, min_clicks: int = 20) -> DataFrame:
@@ -53,7 +56,10 @@ def click_intervals(clicks: DataFrame) -> DataFrame:
     users = Timelines.of(clicks.selectExpr("user_id", "unix_millis(ts) AS ms", "area"), "user_id", "ms", 1000)
     linked = users.with_following(["ms", "area"], ["ms", "area"]).rows()
     return linked.where("next_1 != struct(ms, area)").selectExpr(
-        "user_id", "timestamp_millis(next_1.ms) AS ts", "next_1.ms - ms AS gap_ms", "next_1.area != area AS changes_area"
+        "user_id",
+        "timestamp_millis(next_1.ms) AS ts",
+        "next_1.ms - ms AS gap_ms",
+        "next_1.area != area AS changes_area",
     )
 
 

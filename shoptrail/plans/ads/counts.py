@@ -1,4 +1,4 @@
-"""Ad click totals. The same definitions serve the batch reports and, given a stream, the live jobs."""
+"""Ad click totals, for the batch reports and for the single batches of the live jobs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

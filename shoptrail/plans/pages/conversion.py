@@ -60,7 +60,7 @@ def flow_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(struct(action_time, page_id))).page_id AS visited"))
     )
     advance = f"aggregate(visited, start, (stage, page) -> if(page = get({pages}, stage), stage + 1, stage))"
-    tables = slices.selectExpr("session_id", "slice", f"transform(sequence(0, {len(flow)}), start -> {advance}) AS ends")
+    tables = slices.selectExpr("*", f"transform(sequence(0, {len(flow)}), start -> {advance}) AS ends")
     sessions = tables.groupBy("session_id").agg(
         F.expr("aggregate(sort_array(collect_list(struct(slice, ends))), 0, (stage, s) -> s.ends[stage]) AS stage")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.defaults import HOME_PAGE
 from shoptrail.functions.lists import join_ids
 from shoptrail.operators.graphs import breadth_first
-from shoptrail.operators.patterns import condensed_sequences, frequent_sequences
+from shoptrail.operators.patterns import frequent_sequences, gather_sequences
 from shoptrail.operators.random_walks import success_probability
 from shoptrail.operators.ranking import top_overall
 from shoptrail.plans.pages.hops import PAGE_ORDER, page_hops, page_route, page_steps
@@ -48,7 +48,7 @@ def frequent_page_sequences(
 ) -> DataFrame:
     """Mine the sequences of two or more pages that many sessions follow, with detours allowed between the pages."""
     route = page_route(page_steps(read_actions(spark, source)))
-    sessions = condensed_sequences(route, "second", "page_id", max_pages)
+    sessions = gather_sequences(route, "second", "page_id", max_pages)
     found = frequent_sequences(sessions, max_pages, min_sessions, min_support).where("size(items) >= 2")
     return found.select(
         join_ids(F.col("items"), "-").alias("pages"),

@@ -16,7 +16,8 @@ def product_moves(actions: DataFrame) -> DataFrame:
     A session's clicks are ordered by time and then by product; actions of other kinds in between do not matter.
     """
     clicks = product_clicks(actions).selectExpr("session_id", "unix_seconds(action_time) AS second", "product_id")
-    linked = Timelines.of(clicks, "session_id", "second").with_following(["second", "product_id"], ["product_id"]).rows()
+    sessions = Timelines.of(clicks, "session_id", "second")
+    linked = sessions.with_following(["second", "product_id"], ["product_id"]).rows()
     moves = linked.selectExpr("product_id AS src", "next_1.product_id AS dst").where("src != dst")
     return moves.groupBy("src", "dst").agg(F.expr("count(*) AS weight"))
 

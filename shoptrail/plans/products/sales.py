@@ -52,10 +52,9 @@ def trending_products(spark: SparkSession, source: str, limit: int = 20) -> Data
 def products_ordered_together(spark: SparkSession, source: str, min_baskets: int = 3) -> DataFrame:
     """Find the product pairs that share orders, with confidence and lift, for cross-selling."""
     orders = order_baskets(read_actions(spark, source), "order_product_ids")
-    # The checkpoint fixes the generated ids, which would otherwise differ each time that a task is run.
-    baskets = checkpointed(
-        orders.groupBy("items").agg(F.expr("count(*) AS weight")).withColumn("group_id", F.monotonically_increasing_id())
-    )
+    distinct = orders.groupBy("items").agg(F.expr("count(*) AS weight"))
+    # The checkpoint fixes the generated ids, which could otherwise differ each time that a task is run.
+    baskets = checkpointed(distinct.withColumn("group_id", F.monotonically_increasing_id()))
     contents = baskets.selectExpr("group_id", "weight", "size(items) AS group_size", "items")
     contents = contents.withColumn("member", F.explode("items")).drop("items")
 

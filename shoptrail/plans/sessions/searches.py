@@ -17,7 +17,11 @@ def keyword_outcomes(actions: DataFrame) -> DataFrame:
     """Count, per keyword, the searches that a click or an order follows before the session's next later search."""
     # Time runs backwards here, so that the next event of a kind is the largest value among the earlier positions.
     rows = actions.where("kind IN ('search', 'click', 'order')").select(
-        "session_id", F.expr("-unix_seconds(action_time) AS countdown"), "kind", search_term().alias("keyword"), "user_id"
+        "session_id",
+        F.expr("-unix_seconds(action_time) AS countdown"),
+        "kind",
+        search_term().alias("keyword"),
+        "user_id",
     )
     upcoming = {f"next_{kind}": f"if(kind = '{kind}', countdown, NULL)" for kind in ("search", "click", "order")}
     searches = Timelines.of(rows, "session_id", "countdown").with_earlier_max("countdown", upcoming).rows()

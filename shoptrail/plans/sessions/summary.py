@@ -61,15 +61,13 @@ def sample_sessions(spark: SparkSession, source: str, percent: int = 10, seed: i
 
 def split_idle_sessions(spark: SparkSession, source: str, max_pause_s: int = 1800) -> DataFrame:
     """Split sessions into numbered visits at long pauses, so that stuck session ids stop distorting the figures."""
-    spans = (
-        in_sequence(read_actions(spark, source))
-        .groupBy("session_id", interval_number("action_time", max_pause_s))
-        .agg(F.expr("min(action_time) AS start_time"), F.expr("max(action_time) AS end_time"), F.expr("count(*) AS steps"))
+    rows = in_sequence(read_actions(spark, source))
+    spans = rows.groupBy("session_id", interval_number("action_time", max_pause_s)).agg(
+        F.expr("min(action_time) AS start_time"), F.expr("max(action_time) AS end_time"), F.expr("count(*) AS steps")
     )
-    return (
-        number_runs(spans, "session_id", "start_time", "end_time", max_pause_s)
-        .groupBy("session_id", F.expr("run_no AS visit_no"))
-        .agg(F.expr("min(start_time) AS start_time"), F.expr("max(end_time) AS end_time"), F.expr("sum(steps) AS steps"))
+    numbered = number_runs(spans, "session_id", "start_time", "end_time", max_pause_s)
+    return numbered.groupBy("session_id", F.expr("run_no AS visit_no")).agg(
+        F.expr("min(start_time) AS start_time"), F.expr("max(end_time) AS end_time"), F.expr("sum(steps) AS steps")
     )
 
 

@@ -28,7 +28,8 @@ _PART = ["session_id", "period"]
 
 def _sessions_of_every_task(group: TaskGroup, selection: DataFrame) -> DataFrame:
     """Return the tasks' sessions, and a row of nulls per task so that aggregates also cover those that have none."""
-    sessions = group.sessions(selection).selectExpr("*", "unix_seconds(end_time) - unix_seconds(start_time) AS duration_s")
+    duration = "unix_seconds(end_time) - unix_seconds(start_time) AS duration_s"
+    sessions = group.sessions(selection).selectExpr("*", duration)
     return sessions.unionByName(group.id_rows(selection.sparkSession), allowMissingColumns=True)
 
 
@@ -92,15 +93,23 @@ def convert_task_flows(group: TaskGroup, actions: DataFrame, selection: DataFram
     Date bounds cut sessions and so change which rows are neighbours. Tasks with the same bounds see the same
     order, so a session is ordered once for each distinct pair of bounds, not once for each task.
     """
-    same_bounds = ", ".join(f"tasks & {bits}L" for bits in group.bits_by(Task.date_condition).values())
-    per_bounds = F.expr(f"explode(array({same_bounds}))")
-    masks = checkpointed(selection.select(*_PART, "tasks"))
-    steps = page_steps(actions, "period").join(masks, _PART)
-    steps = steps.apply(lambda rows: rows.withColumn("tasks", per_bounds).where("tasks != 0")).split_by("tasks")
+    masks = checkpointed(selection.groupBy("session_id").agg(F.expr("bit_or(tasks) AS selecting")))
+    same_bounds = ", ".join(f"selecting & period & {bits}L" for bits in group.bits_by(Task.date_condition).values())
+    steps = (
+        page_steps(actions, "period")
+        .join(masks)
+        .apply(lambda rows: rows.selectExpr("*", f"explode(array({same_bounds})) AS tasks").where("tasks != 0"))
+        .split_by("tasks")
+    )
     hops = page_hops(steps).groupBy("tasks", "from_page", "to_page").agg(F.expr("sum(hops) AS hops"))
     on_own_flow = [(F.col("task_id") == task.task_id) & on_flow(task.page_flow or ()) for task in group.tasks]
 
     flow_pages = sorted({page for task in group.tasks for page in task.page_flow or ()})
-    viewed = actions.where(F.col("page_id").isin(flow_pages)).groupBy(*_PART, F.expr("page_id AS from_page"))
-    views = viewed.agg(F.expr("count(*) AS views")).join(masks, _PART)
+    views = (
+        actions.where(F.col("page_id").isin(flow_pages))
+        .groupBy(*_PART, "page_id")
+        .count()
+        .join(masks.hint("shuffle_hash"), "session_id")
+        .selectExpr("selecting & period AS tasks", "page_id AS from_page", "count AS views")
+    )
     return conversion_rates(group.per_task(hops).where(reduce(or_, on_own_flow)), group.per_task(views), ["task_id"])

@@ -12,7 +12,7 @@ from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sinks.results import Destination, ResultStore
 from shoptrail.sources.schemas import ACTIONS, TASKS, USERS
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import empty_table, read_table
 from shoptrail.workspace import checkpointed
 
 TASK_SUMMARY = TableSpec(
@@ -71,7 +71,7 @@ def _store_by_task(
 
 def filter_sessions(spark: SparkSession, source: str, task_ids: Sequence[int] = ()) -> DataFrame:
     """Select the whole sessions that meet each task's conditions, with their number of rows within its dates."""
-    selected = spark.sql("SELECT 0L AS task_id, '' AS session_id, 0L AS steps LIMIT 0")
+    selected = empty_table(spark, "task_id bigint, session_id string, steps bigint")
     for group in task_groups(_conditions(spark, source, task_ids)):
         _, selection = _select(spark, source, group)
         selected = selected.union(group.sessions(selection).select(selected.columns))

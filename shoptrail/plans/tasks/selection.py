@@ -139,7 +139,7 @@ def _extent() -> list[Column]:
 
 
 def parse_tasks(conditions: DataFrame) -> Iterator[Task]:
-    """Read the conditions as analysts typed them. Ages that are not numbers, and lists without a usable piece, are off."""
+    """Read the conditions as typed. Ages that are not numbers, and lists without a usable piece, are off."""
     ages = [
         F.when(F.col(name).rlike(r"\A[0-9]{1,18}\z"), F.col(name).try_cast("bigint")).alias(name)
         for name in ("start_age", "end_age")

@@ -50,5 +50,6 @@ def scripted_account_pairs(
 
     Similarity is the number of products that both clicked, divided by the number that either did.
     """
-    clicked = product_clicks(read_actions(spark, source)).selectExpr("user_id AS owner", "product_id AS item").distinct()
-    return similar_sets(clicked, min_similarity, min_products).toDF("user_a", "user_b", "shared_products", "similarity")
+    clicked = product_clicks(read_actions(spark, source)).selectExpr("user_id AS owner", "product_id AS item")
+    pairs = similar_sets(clicked.distinct(), min_similarity, min_products)
+    return pairs.toDF("user_a", "user_b", "shared_products", "similarity")

@@ -7,6 +7,8 @@ the table itself knows which dates it holds: no date is merged twice, and a run
 import datetime
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,17 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import dated, decode_actions, filed_between, in_sequence, kind_counts, timed
 from shoptrail.functions.times import day_of
 from shoptrail.plans.categories.popularity import COUNTED_KINDS, category_events
+from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sources.schemas import ACTIONS
 from shoptrail.sources.tables import read_table
-from shoptrail.workspace import output_folder
+from shoptrail.workspace import checkpointed, output_folder
 
 _RANGE_SEPARATOR = ".."
 
+# The first and the last date.
+Load = tuple[datetime.date, datetime.date]
+
 
 @dataclass(frozen=True)
 class Rollup:
@@ -106,12 +112,19 @@ class IncrementalTable:
             raw = raw.where(~filed_between(first, last))
         return raw
 
-    def merge_load(self, raw: DataFrame, first_date: datetime.date, last_date: datetime.date) -> None:
-        """Merge the raw rows filed within the dates, but for those of dates that the table already holds."""
-        bounds = first_date.isoformat(), last_date.isoformat()
-        actions = dated(decode_actions(self._unmerged(raw).where(filed_between(*bounds))))
+    def _summary(self, raw: DataFrame, load: Load) -> DataFrame:
+        rows = self._unmerged(raw).where(filed_between(*map(datetime.date.isoformat, load)))
+        return checkpointed(self.rollup.summarize(dated(decode_actions(rows))))
+
+    def merge_loads(self, raw: DataFrame, *loads: Load) -> None:
+        """Merge the raw rows of each load in turn, but for those of dates that the table already holds."""
+        if any(earlier[1] >= later[0] for earlier, later in pairwise(loads)) or any(a > b for a, b in loads):
+            raise ValueError(f"loads must be in order and must not overlap, got {loads}")
         combine = [F.expr(aggregate) for aggregate in self.rollup.combine]
-        self.table.accumulate(self.rollup.summarize(actions), _RANGE_SEPARATOR.join(bounds), combine)
+        summaries = side_by_side(self.table.spark, *[partial(self._summary, raw, load) for load in loads])
+        for load, summary in zip(loads, summaries):
+            commit_id = _RANGE_SEPARATOR.join(map(datetime.date.isoformat, load))
+            self.table.upsert(self.table.combined_with(summary, combine), commit_id=commit_id)
 
     def catch_up(self, raw: DataFrame, loads: int) -> DataFrame:
         """Merge all dates that the table lacks, in up to `loads` loads of equally many dates, and return the table."""
@@ -119,9 +132,8 @@ class IncrementalTable:
             raise ValueError(f"at least one load is needed, got {loads}")
         days = dated(decode_actions(self._unmerged(raw))).select("date").distinct()
         dates = sorted(row.date for row in days.collect())
-        for index in range(loads):
-            if load := dates[len(dates) * index // loads : len(dates) * (index + 1) // loads]:
-                self.merge_load(raw, load[0], load[-1])
+        cuts = sorted({len(dates) * index // loads for index in range(loads + 1)})
+        self.merge_loads(raw, *[(dates[start], dates[end - 1]) for start, end in pairwise(cuts)])
         return self.table.read()
 
 

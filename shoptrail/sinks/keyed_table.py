@@ -6,6 +6,7 @@ changes, shows all at once or not at all, and never touches a file that a reader
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.sources.folders import exists, list_folder
+from shoptrail.sources.tables import empty_table
 from shoptrail.workspace import cached
 
 # Every 16th write absorbs the 15 before it, every 256th the 255 before it, and so on. A read then opens few
@@ -105,15 +107,18 @@ class KeyedTable:
         version = writes[-1].version + 1 if writes else 1
         self._write(self._stamp(rows.select(self.columns), version, deleted=False), version, 1, None)
 
-    def accumulate(self, changes: DataFrame, commit_id: str, combine: list[Column] | None = None) -> None:
-        """Fold `changes`, one row per key, into the stored rows: by the `combine` aggregates, or else by adding."""
+    def combined_with(self, changes: DataFrame, combine: Sequence[Column] = ()) -> DataFrame:
+        """Fold the stored rows into `changes`, by the `combine` aggregates or else by adding. Reads `changes` often."""
+        combine = combine or [F.sum(name).alias(name) for name in self.columns if name not in self.spec.key]
+        return self.read(among=changes).unionByName(changes).groupBy(*self.spec.key).agg(*combine)
+
+    def accumulate(self, changes: DataFrame, commit_id: str, combine: Sequence[Column] = ()) -> None:
+        """Combine `changes`, one row per key, with the stored rows, once however often the commit is repeated."""
         if not self._writes():
             self.upsert(changes, commit_id=commit_id)
             return
-        combine = combine or [F.sum(name).alias(name) for name in self.columns if name not in self.spec.key]
-        with cached(changes.select(self.columns)) as changes:
-            merged = self.read(among=changes).unionByName(changes).groupBy(*self.spec.key).agg(*combine)
-            self.upsert(merged, commit_id=commit_id)
+        with cached(changes):
+            self.upsert(self.combined_with(changes, combine), commit_id=commit_id)
 
     def commit_ids(self) -> list[str]:
         """Return the ids of the finished writes, oldest first."""
@@ -146,9 +151,10 @@ class KeyedTable:
         return rows.selectExpr("*", f"bigint({version}) AS _version", f"{deleted} AS _deleted")
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.columns}, _version bigint, _deleted boolean")
-        rows = reader.parquet(*[f"{self.path}/{write.folder}" for write in writes])
-        return rows if writes else rows.limit(0)
+        columns = f"{self.spec.columns}, _version bigint, _deleted boolean"
+        if not writes:
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(columns).parquet(*[f"{self.path}/{write.folder}" for write in writes])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.spec.key:

@@ -23,5 +23,5 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
         return []
     # The listing crosses to Python as one text, since fetching each entry would cost several calls to the JVM.
     apache = spark.sparkContext._jvm.org.apache
-    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location)))
-    return re.findall(r"/([\w.-]+)[,}]", listing)
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return re.findall(r"/([\w.-]+)[,}]", apache.commons.lang3.ArrayUtils.toString(paths))

@@ -74,3 +74,8 @@ def read_ad_clicks(spark: SparkSession, source: str) -> DataFrame:
 def read_ad_impressions(spark: SparkSession, source: str) -> DataFrame:
     """Read the valid impressions of the retained impression log, repeated and late ones included."""
     return parse_ad_events(read_table(spark, source, AD_IMPRESSIONS))
+
+
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    """Return no rows, in a form that lets the optimizer remove the joins and unions in which they take part."""
+    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{columns}>>)) LIMIT 0")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.defaults import BAN_THRESHOLD
 from shoptrail.functions.times import interval_start, plus_seconds
 from shoptrail.operators.joins import skewed_join
-from shoptrail.plans.ads.counts import count_by_city, count_by_user, rank_ads, roll_up_cities
+from shoptrail.plans.ads.counts import count_by_city, rank_ads, roll_up_cities
 from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sinks.serving import mirror_blacklist
@@ -21,13 +21,12 @@ from shoptrail.sources.schemas import AD_CLICKS, BANNED_USERS
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.rankings import contenders
 from shoptrail.streaming.runtime import BatchHandler, StreamOptions, StreamRun
-from shoptrail.streaming.totals import AREA_TOTALS, CITY_TOTALS
+from shoptrail.streaming.state import daily_totals
+from shoptrail.streaming.tables import AREA_TOTALS, BLACKLIST, CITY_TOTALS
 from shoptrail.workspace import cached
 
 BAN_INTERVAL_S = 5
 
-# `banned_from` is null for users who were banned before the stream began.
-BLACKLIST = TableSpec("blacklist", "user_id bigint, banned_from timestamp")
 PASSED_CLICKS = TableSpec(
     "passed_clicks",
     "shard bigint, log_offset bigint, ts timestamp, area string, city string, user_id bigint, ad_id bigint",
@@ -85,7 +84,8 @@ def start_gate(
             on_passed(drop_banned(clicks, blacklist.read()), commit_id)
 
     stream = run.ad_events(AD_CLICKS).select(*_COUNTER, "arrival_time", *keep)
-    at_threshold = count_by_user(stream).where(f"click_count >= {threshold}")
+    counts = daily_totals(stream, ["user_id", "ad_id"], run.options.max_delay_s)
+    at_threshold = counts.where(f"click_count >= {threshold}")
     run.on_cached_batch("gate", stream.unionByName(at_threshold, allowMissingColumns=True), gate)
     run.set_aside_invalid(AD_CLICKS)
     return blacklist

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY_S, HOUR_S, interval_number, interval_start, plus_seconds
+from shoptrail.functions.times import DAY_S, interval_number, plus_seconds
 from shoptrail.operators.timelines import number_runs
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
+from shoptrail.streaming.state import hourly_clicks
 from shoptrail.workspace import cached
 
 CLICK_RUNS = TableSpec(
@@ -91,6 +92,6 @@ def ad_hourly_spikes(
             spikes = find_spikes(stored.where(hour >= plus_seconds(since, -DAY_S)), min_clicks, factor)
             alerts.upsert(spikes.where((hour >= since) & (hour >= warmed_up)), alerts.read().where(hour >= since))
 
-        clicks = run.ad_events(AD_CLICKS).withColumn("hour_start", interval_start("ts", HOUR_S))
-        run.on_cached_batch("alerts", clicks.groupBy("ad_id", hour).agg(F.expr("count(*) AS click_count")), review)
+        counts = hourly_clicks(run.ad_events(AD_CLICKS), "ts", "ad_id", options.max_delay_s)
+        run.on_cached_batch("alerts", counts, review)
     return alerts.read()

@@ -5,15 +5,21 @@ none. Here the state holds, per key and short stretch of time, the set of times
 length of the stretch, and a batch matches anew just the stretches that it changed.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import timed
+from shoptrail.functions.times import interval_number, plus_seconds
 from shoptrail.operators.joins import skewed_join
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
+from shoptrail.streaming.state import running_totals
+
+# Offers near the end of a stretch are kept twice; longer stretches make that rarer, but their sets larger.
+REACHES_PER_STRETCH = 6
 
 CLICK_MATCHES = TableSpec(
     "click_matches",
@@ -27,57 +33,62 @@ UNPAID_ORDERS = TableSpec(
 )
 
 
-def gather_stretches(events: DataFrame, key: Sequence[str], reach: int) -> DataFrame:
-    """Keep, per key and `stretch`, the positions of the `seekers` in it and of the `offers` that may serve them.
+@dataclass(frozen=True)
+class Matcher:
+    """Matches events that share the `key`. An event at time `ts` either `seeks` a match or offers one.
 
-    An event has a whole `position`, and `seeks` a match or else offers one to the seekers up to `reach` after it.
+    A seeker takes the nearest offer at its own time or up to `reach_s` before it; with `ahead`, after it.
     """
-    length = 2 * max(reach, 1)
-    stretches = f"sequence(floor(position / {length}), floor((position + if(seeks, 0, {reach})) / {length}))"
-    gathered = (
-        events.selectExpr("*", f"explode({stretches}) AS stretch")
-        .groupBy(*key, "stretch")
-        .agg(
-            F.expr("collect_set(if(seeks, position, NULL)) AS seekers"),
-            F.expr("collect_set(if(seeks, NULL, position)) AS offers"),
-        )
-    )
-    return gathered.where("size(seekers) > 0")
 
+    key: tuple[str, ...]
+    reach_s: int
+    ahead: bool = False
+
+    def gather(self, events: DataFrame, max_delay_s: int | None) -> DataFrame:
+        """Keep, per key and `stretch`, the times of the `seekers` in it and of the `offers` that may serve them."""
+        length = REACHES_PER_STRETCH * max(self.reach_s, 1)
+        served_until = plus_seconds("ts", -self.reach_s if self.ahead else self.reach_s)
+        furthest = F.when(F.col("seeks"), F.col("ts")).otherwise(served_until)
+        stretches = F.sequence(interval_number("ts", length), interval_number(furthest, length))
+        gathered = running_totals(
+            events.withColumn("stretch", F.explode(stretches)),
+            [*self.key, "stretch"],
+            ["collect_set(if(seeks, ts, NULL)) AS seekers", "collect_set(if(seeks, NULL, ts)) AS offers"],
+            F.expr(f"timestamp_seconds(stretch * {length})"),
+            length + self.reach_s,
+            max_delay_s,
+        )
+        return gathered.where("size(seekers) > 0")
 
-def match_stretches(stretches: DataFrame, key: Sequence[str], reach: int) -> DataFrame:
-    """Give each seeker's `position` its `match`: the nearest offer at or up to `reach` before it, or null."""
-    events = stretches.selectExpr(
-        *key, "stretch", "size(seekers) AS seeker_count", "posexplode(concat(seekers, offers)) AS (i, position)"
-    ).selectExpr("*", "i < seeker_count AS seeks")
-    in_order = Window.partitionBy(*key, "stretch").orderBy("position")
-    nearest = events.withColumn("offer", F.max(F.expr("if(seeks, NULL, position)")).over(in_order)).where("seeks")
-    return nearest.selectExpr(*key, "position", f"if(position - offer <= {reach}, offer, NULL) AS match")
+    def match(self, stretches: DataFrame) -> DataFrame:
+        """Give the `ts` of each seeker in these stretches the time of its `match`, or null."""
+        times = "posexplode(concat(seekers, offers)) AS (i, ts)"
+        events = stretches.selectExpr(*self.key, "stretch", "size(seekers) AS seeker_count", times)
+        nearest, order = (F.min, F.desc("ts")) if self.ahead else (F.max, F.asc("ts"))
+        passed = Window.partitionBy(*self.key, "stretch").orderBy(order)
+        offered = events.withColumn("offer", nearest(F.expr("if(i < seeker_count, NULL, ts)")).over(passed))
+        in_reach = f"abs(unix_millis(ts) - unix_millis(offer)) <= {self.reach_s * 1000}"
+        return offered.where("i < seeker_count").selectExpr(*self.key, "ts", f"if({in_reach}, offer, NULL) AS match")
 
 
 def ad_impression_match(
-    spark: SparkSession, source: str, max_delay_s: int = 600, options: StreamOptions = StreamOptions()
+    spark: SparkSession, source: str, click_within_s: int = 600, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Match each click with the latest impression of its ad to its user, exposing clicks on ads never shown."""
-    key, reach = ["user_id", "ad_id"], max_delay_s * 1000
+    matcher = Matcher(("user_id", "ad_id"), click_within_s)
     with StreamRun(spark, source, "ad_impression_match", options) as run:
         matches = run.table(CLICK_MATCHES)
 
         def rematch(stretches: DataFrame, _: str) -> None:
-            matches.upsert(
-                match_stretches(stretches, key, reach).selectExpr(
-                    *key,
-                    "timestamp_millis(position) AS click_time",
-                    "timestamp_millis(match) AS impression_time",
-                    "position - match AS delay_ms",
-                )
-            )
+            delay = "unix_millis(ts) - unix_millis(match) AS delay_ms"
+            matched = matcher.match(stretches)
+            matches.upsert(matched.selectExpr(*matcher.key, "ts AS click_time", "match AS impression_time", delay))
 
         clicks = run.ad_events(AD_CLICKS)
-        seekers = clicks.selectExpr(*key, "unix_millis(ts) AS position", "true AS seeks")
-        offers = run.ad_events(AD_IMPRESSIONS).selectExpr(*key, "unix_millis(ts) AS position", "false AS seeks")
-        run.on_batch("matches", gather_stretches(seekers.unionByName(offers), key, reach), rematch)
-        read_clicks = run.append_files("clicks", clicks.selectExpr("shard", "log_offset", *key, "ts AS click_time"))
+        events = clicks.selectExpr("*", "true AS seeks").union(run.ad_events(AD_IMPRESSIONS).selectExpr("*", "false"))
+        run.on_batch("matches", matcher.gather(events, options.max_delay_s), rematch)
+        click_records = clicks.selectExpr("shard", "log_offset", *matcher.key, "ts AS click_time")
+        read_clicks = run.append_files("clicks", click_records)
     return skewed_join(read_clicks(), matches.read(), CLICK_MATCHES.key)
 
 
@@ -88,29 +99,25 @@ def unpaid_order_alerts(
 
     An ordered product stands in the alert table until a payment made in time settles it, however late that arrives.
     """
-    key = ["user_id", "product_id"]
+    matcher = Matcher(("user_id", "product_id"), pay_within_s, ahead=True)
+    order_key = [*matcher.key, "ts"]
     with StreamRun(spark, source, "unpaid_order_alerts", options) as run:
         alerts = run.table(UNPAID_ORDERS)
 
         def review(changes: DataFrame, _: str) -> None:
-            orders = match_stretches(changes.where("units IS NULL"), key, pay_within_s)
-            orders = orders.selectExpr("*", "timestamp_seconds(-position) AS order_time")
-            counts = changes.where("units IS NOT NULL").select(*key, "position", "units")
-            unpaid = orders.where("match IS NULL").join(counts, [*key, "position"])
+            orders = matcher.match(changes.where("units IS NULL")).selectExpr("*", "ts AS order_time")
+            counts = changes.where("units IS NOT NULL").select(*order_key, "units")
+            unpaid = orders.where("match IS NULL").join(counts, order_key)
             alerts.upsert(unpaid, replacing=orders.where("match IS NOT NULL"))
 
-        # A payment follows its order, so positions count time backwards.
-        products = (
-            run.actions()
-            .where("kind IN ('order', 'payment') AND action_time IS NOT NULL")
-            .selectExpr(
-                "user_id",
-                "-unix_seconds(action_time) AS position",
-                "kind = 'order' AS seeks",
-                "explode(if(kind = 'order', order_product_ids, pay_product_ids)) AS product_id",
-            )
+        products = timed(run.actions().where("kind IN ('order', 'payment')")).selectExpr(
+            "user_id",
+            "action_time AS ts",
+            "kind = 'order' AS seeks",
+            "explode(if(kind = 'order', order_product_ids, pay_product_ids)) AS product_id",
         )
-        units = products.where("seeks").groupBy(*key, "position").agg(F.expr("count(*) AS units"))
-        stretches = gather_stretches(products, key, pay_within_s)
+        ordered = products.where("seeks")
+        units = running_totals(ordered, order_key, ["count(*) AS units"], F.col("ts"), 1, options.max_delay_s)
+        stretches = matcher.gather(products, options.max_delay_s)
         run.on_cached_batch("alerts", stretches.unionByName(units, allowMissingColumns=True), review)
     return alerts.read()

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import product_clicks, timed
-from shoptrail.functions.times import HOUR_S, interval_start
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.plans.ads.counts import count_by_area, rank_ads
+from shoptrail.plans.ads.counts import rank_ads
 from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sinks.serving import ranking_entries
 from shoptrail.sources.schemas import AD_CLICKS, PRODUCTS
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
+from shoptrail.streaming.state import daily_totals, hourly_clicks
 
 TOP_PRODUCTS = 5
 
@@ -45,7 +45,8 @@ def area_top_ads(spark: SparkSession, source: str, options: StreamOptions = Stre
             ranking = rank_ads(contenders(table, changed))
             side_by_side(spark, lambda: table.upsert(ranking), lambda: store.put(ranking_entries(ranking)))
 
-        run.on_cached_batch("ranking", count_by_area(run.ad_events(AD_CLICKS)), rerank)
+        counts = daily_totals(run.ad_events(AD_CLICKS), ["area", "ad_id"], options.max_delay_s)
+        run.on_cached_batch("ranking", counts, rerank)
         run.set_aside_invalid(AD_CLICKS)
     return table.read()
 
@@ -60,10 +61,6 @@ def live_top_products(spark: SparkSession, source: str, options: StreamOptions =
             ranking = top_per_group(candidates, ["hour_start"], [F.desc("click_count"), "product_id"], TOP_PRODUCTS)
             table.upsert(ranking.join(read_table(spark, source, PRODUCTS, refresh=True), "product_id", "left"))
 
-        counts = (
-            timed(product_clicks(run.actions()))
-            .groupBy(interval_start("action_time", HOUR_S).alias("hour_start"), "product_id")
-            .agg(F.expr("count(*) AS click_count"))
-        )
+        counts = hourly_clicks(timed(product_clicks(run.actions())), "action_time", "product_id", options.max_delay_s)
         run.on_cached_batch("ranking", counts, rerank)
     return table.read()

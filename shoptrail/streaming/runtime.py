@@ -1,7 +1,7 @@
 """What all streaming jobs share: their input, their folder, their trigger, and the way they write.
 
-Jobs set no watermark on a click's own time, because a click counts however late it comes. Running counts therefore
-live in RocksDB on disk, and each batch writes only the keys that it changed.
+Running counts live in RocksDB, on the executors' disks and in the checkpoint, and each batch writes only the keys
+that it changed.
 """
 
 from collections.abc import Callable
@@ -47,6 +47,7 @@ class StreamOptions:
     follow: keep running batches until stopped
     batch_seconds: time between batches while following
     files_per_batch: most files that one batch reads; by default all new ones
+    max_delay_s: free the state of times this far behind the newest event, and drop what comes later; by default never
     kafka_servers: read the ad topics from these brokers instead of the source's retained logs
     text_folder: read the ad topics from published text files instead
     redis_url: Redis server that gets a copy of serving entries and bans
@@ -56,6 +57,7 @@ class StreamOptions:
     follow: bool = False
     batch_seconds: int = 5
     files_per_batch: int | None = None
+    max_delay_s: int | None = None
     kafka_servers: str | None = None
     text_folder: str | None = None
     redis_url: str | None = None
@@ -90,7 +92,8 @@ class StreamRun:
     def records(self, topic: str) -> DataFrame:
         """Stream a topic's raw records."""
         if self.options.kafka_servers:
-            return stream_topic(self.spark, self.options.kafka_servers, topic, "latest" if self.options.follow else "earliest")
+            start = "latest" if self.options.follow else "earliest"
+            return stream_topic(self.spark, self.options.kafka_servers, topic, start)
         if self.options.text_folder:
             return stream_lines(self.spark, self.options.text_folder, topic)
         return stream_table(self.spark, self.source, topic, self.options.files_per_batch)
@@ -126,7 +129,7 @@ class StreamRun:
         return table
 
     def on_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
-        """Hand each batch's new or changed rows to `handle`. If the stream has state, it must read them exactly once."""
+        """Hand each batch's new or changed rows to `handle`. A batch with state must be read exactly once."""
         self._start(name, stream.writeStream.outputMode("update").foreachBatch(partial(self._hand_over, handle)))
 
     def on_cached_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:

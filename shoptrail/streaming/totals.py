@@ -1,29 +1,25 @@
 """Running daily totals of ad clicks and impressions. An event counts for the day of its own time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_S, HOUR_S, plus_seconds, start_of_day
 from shoptrail.operators.joins import skewed_join
-from shoptrail.plans.ads.counts import count_by_area, count_by_city
+from shoptrail.plans.ads.counts import count_by_area
 from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sinks.serving import total_entries, total_field
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS, BANNED_USERS
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
+from shoptrail.streaming.state import daily_totals
+from shoptrail.streaming.tables import AREA_TOTALS, BLACKLIST, CITY_TOTALS
 
 # A HyperLogLog sketch of 2 ** 13 registers takes at most 8 KB and has a standard error of about 1.1 percent.
 REACH_SKETCH_BITS = 13
 
-CITY_TOTALS = TableSpec(
-    "city_ad_totals",
-    "date date, area string, city string, ad_id bigint, click_count bigint",
-    ("date", "area", "city", "ad_id"),
-)
-AREA_TOTALS = TableSpec(
-    "area_ad_totals", "date date, area string, ad_id bigint, click_count bigint", ("date", "area", "ad_id")
-)
 USER_TOTALS = TableSpec(
     "user_ad_counts",
     "date date, user_id bigint, ad_id bigint, click_count bigint, first_click timestamp, last_click timestamp",
@@ -49,22 +45,31 @@ def ad_click_totals(spark: SparkSession, source: str, options: StreamOptions = S
             entries = total_entries(changed.unionByName(_namesakes(totals, changed)))
             side_by_side(spark, lambda: totals.upsert(changed), lambda: store.put(entries))
 
-        run.on_cached_batch("totals", count_by_city(run.ad_events(AD_CLICKS)), publish)
+        counts = daily_totals(run.ad_events(AD_CLICKS), ["area", "city", "ad_id"], options.max_delay_s)
+        run.on_cached_batch("totals", counts, publish)
         run.set_aside_invalid(AD_CLICKS)
     return totals.read()
 
 
-def area_ad_totals(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
-    """Stream daily clicks per area and ad, leaving out the users in the source's table of banned users.
+def area_ad_totals(
+    spark: SparkSession, source: str, blacklist_folder: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
+    """Stream daily clicks per area and ad, leaving out the users on the stored blacklist.
 
-    That table is read anew for every batch, so a change to it applies without a restart.
+    That is the source's table of banned users or, given its folder, the live blacklist of another job. It is read
+    anew for every batch, so a change to it applies without a restart.
     """
+    if blacklist_folder:
+        read_blacklist = KeyedTable(spark, blacklist_folder, BLACKLIST).read
+    else:
+        read_blacklist = partial(read_table, spark, source, BANNED_USERS, refresh=True)
+
     with StreamRun(spark, source, "area_ad_totals", options) as run:
         totals = run.table(AREA_TOTALS)
 
         def add_clicks(clicks: DataFrame, commit_id: str) -> None:
-            banned = read_table(spark, source, BANNED_USERS, refresh=True)
-            totals.accumulate(count_by_area(skewed_join(clicks, banned, ["user_id"], "left_anti")), commit_id)
+            allowed = skewed_join(clicks, read_blacklist(), ["user_id"], "left_anti")
+            totals.accumulate(count_by_area(allowed), commit_id)
 
         run.on_batch("totals", run.ad_events(AD_CLICKS).select("date", "area", "ad_id", "user_id"), add_clicks)
         run.set_aside_invalid(AD_CLICKS)
@@ -74,11 +79,8 @@ def area_ad_totals(spark: SparkSession, source: str, options: StreamOptions = St
 def user_ad_counts(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Keep the running number of clicks per day, user and ad, with the first and the last: the evidence behind bans."""
     with StreamRun(spark, source, "user_ad_counts", options) as run:
-        counts = (
-            run.ad_events(AD_CLICKS)
-            .groupBy(*USER_TOTALS.key)
-            .agg(F.expr("count(*) AS click_count"), F.expr("min(ts) AS first_click"), F.expr("max(ts) AS last_click"))
-        )
+        totals = ["count(*) AS click_count", "min(ts) AS first_click", "max(ts) AS last_click"]
+        counts = daily_totals(run.ad_events(AD_CLICKS), ["user_id", "ad_id"], options.max_delay_s, totals)
         table = run.upsert_changes(USER_TOTALS, counts)
     return table.read()
 
@@ -89,7 +91,7 @@ def ad_day_close(
     """Close each day's ad totals `grace_s` after midnight, and keep the clicks that come later in table late_clicks.
 
     A click's own arrival time says whether it is late, so batching cannot change the verdict as a watermark would.
-    The stream holds no state: a batch adds to the stored totals of the days still open, and closed days stay as they are.
+    The stream holds no state: a batch adds to the stored totals of the open days, and leaves closed days alone.
     """
     with StreamRun(spark, source, "ad_day_close", options) as run:
         totals = run.table(ON_TIME_TOTALS)
@@ -112,7 +114,8 @@ def ad_day_close(
 def ad_live_reach(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Estimate each ad's distinct viewers per day, with state that does not grow with the audience."""
     with StreamRun(spark, source, "ad_live_reach", options) as run:
-        viewers = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", REACH_SKETCH_BITS)).alias("viewers")
-        reach = run.ad_events(AD_IMPRESSIONS).groupBy("date", "ad_id").agg(F.expr("count(*) AS impressions"), viewers)
+        viewers = f"hll_sketch_estimate(hll_sketch_agg(user_id, {REACH_SKETCH_BITS})) AS viewers"
+        impressions = run.ad_events(AD_IMPRESSIONS)
+        reach = daily_totals(impressions, ["ad_id"], options.max_delay_s, ["count(*) AS impressions", viewers])
         table = run.upsert_changes(AD_REACH, reach)
     return table.read()

@@ -1,6 +1,8 @@
 """Ad traffic over sliding windows of time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import own_time
@@ -8,6 +10,7 @@ from shoptrail.functions.times import HOUR_S, interval_number, interval_start, p
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
+from shoptrail.streaming.state import running_totals
 
 SHOWN_BUCKETS = 1000
 
@@ -29,8 +32,12 @@ def _slides_per_span(span_s: int, slide_s: int) -> int:
     return span_s // slide_s
 
 
-def _sliding(span_s: int, slide_s: int) -> Column:
-    return F.window("ts", f"{span_s} seconds", f"{slide_s} seconds")
+def sliding_totals(
+    events: DataFrame, by: Sequence[str], totals: Sequence[str], span_s: int, slide_s: int, max_delay_s: int | None
+) -> DataFrame:
+    """Aggregate a stream by the `by` columns and the `window_start` of each sliding window of its own times."""
+    windows = events.withColumn("window_start", F.window("ts", f"{span_s} seconds", f"{slide_s} seconds")["start"])
+    return running_totals(windows, ["window_start", *by], totals, F.col("window_start"), span_s, max_delay_s)
 
 
 def count_arrivals(records: DataFrame, span_s: int, bucket_s: int) -> DataFrame:
@@ -83,16 +90,15 @@ def city_ad_traffic(
     with StreamRun(spark, source, "city_ad_traffic", options) as run:
         events = run.ad_events(AD_IMPRESSIONS).selectExpr("*", "false AS is_click")
         events = events.unionByName(run.ad_events(AD_CLICKS).selectExpr("*", "true AS is_click"))
-        traffic = events.groupBy(_sliding(span_s, slide_s), "area", "city").agg(
-            F.expr("count_if(NOT is_click) AS impressions"), F.expr("count_if(is_click) AS clicks")
-        )
-        table = run.upsert_changes(CITY_TRAFFIC, traffic.selectExpr("window.start AS window_start", "*"))
+        totals = ["count_if(NOT is_click) AS impressions", "count_if(is_click) AS clicks"]
+        traffic = sliding_totals(events, ["area", "city"], totals, span_s, slide_s, options.max_delay_s)
+        table = run.upsert_changes(CITY_TRAFFIC, traffic)
         run.set_aside_invalid(AD_IMPRESSIONS)
         run.set_aside_invalid(AD_CLICKS)
     return table.read()
 
 
-def window_newcomers(clicks: DataFrame, span_s: int, slide_s: int) -> DataFrame:
+def window_newcomers(clicks: DataFrame, span_s: int, slide_s: int, max_delay_s: int | None) -> DataFrame:
     """Emit a `window_start` once for each of its users, in the batch that first sees them in that window.
 
     The windows that start within one span form a block. The state has one row per user and block, which notes for
@@ -106,14 +112,16 @@ def window_newcomers(clicks: DataFrame, span_s: int, slide_s: int) -> DataFrame:
         f"if(min(if(slot - {window} BETWEEN 0 AND {slides - 1}, batch, NULL)) = max(batch), {window}, NULL)"
         for window in windows
     )
-    return (
-        slots.selectExpr("*", touched)
-        .groupBy("user_id", "block")
-        .agg(F.expr(f"array({entered}) AS entered"))
-        .selectExpr("explode(entered) AS number")
-        .where("number IS NOT NULL")
-        .selectExpr(f"timestamp_seconds(number * {slide_s}) AS window_start")
+    blocks = running_totals(
+        slots.selectExpr("*", touched),
+        ["user_id", "block"],
+        [f"array({entered}) AS entered"],
+        F.expr(f"timestamp_seconds(block * {span_s})"),
+        2 * span_s,
+        max_delay_s,
     )
+    numbers = blocks.selectExpr("explode(entered) AS number").where("number IS NOT NULL")
+    return numbers.selectExpr(f"timestamp_seconds(number * {slide_s}) AS window_start")
 
 
 def ad_sliding_minute(
@@ -129,8 +137,7 @@ def ad_sliding_minute(
             table.accumulate(changes.groupBy("window_start").agg(*combine), commit_id, combine)
 
         clicks = run.ad_events(AD_CLICKS)
-        totals = clicks.groupBy(_sliding(span_s, slide_s)).count()
-        totals = totals.selectExpr("window.start AS window_start", "count AS click_count", "0L AS user_count")
-        newcomers = window_newcomers(clicks, span_s, slide_s).selectExpr("*", "0L AS click_count", "1L AS user_count")
-        run.on_cached_batch("windows", totals.unionByName(newcomers), update)
+        totals = sliding_totals(clicks, [], ["count(*) AS click_count"], span_s, slide_s, options.max_delay_s)
+        newcomers = window_newcomers(clicks, span_s, slide_s, options.max_delay_s).selectExpr("*", "1L AS user_count")
+        run.on_cached_batch("windows", totals.unionByName(newcomers, allowMissingColumns=True), update)
     return table.read()

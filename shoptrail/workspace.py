@@ -46,8 +46,10 @@ def checkpointed_with(rows: DataFrame, *totals: str) -> tuple[DataFrame, Row]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of the block. The lineage stays, so what a lost executor held is computed again."""
-    rows.persist()
-    try:
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()

@@ -28,7 +28,7 @@ BAD_TIMES = [
     "2019-02-29 10:00:00",
     "0000-00-00 00:00:00",
 ]
-ODD_LISTS = ["", " ", ",", "1, 2 ,,3", "null,-1,+2,4", "1;2", "007,7", "1\t,2", "3\n", "1 2,5", f"{'9' * 19},{'9' * 18}", "٣"]
+ODD_LISTS = ["", " ", ",", "1, 2 ,,3", "null,-1,+2,4", "1;2", "007,7", "1\t,2", "3\n", "1 2,5", "٣", "9" * 18, "9" * 19]
 BAD_LINES = [
     None,
     "",
@@ -140,7 +140,8 @@ def odd_ad_logs(pick: random.Random) -> tuple[list[dict], list[dict]]:
         events += [(JUNE_24 + start + step * 800, user, 20 + user % 3, "north oak") for step in range(count)]
     # Accounts in step: a chain, three identical ones joined to it, and two that meet only twice.
     for hour, (users, times) in enumerate([((50, 51), 3), ((51, 52), 4), ((52, 53, 54, 55), 3), ((60, 61), 2)]):
-        events += [(JUNE_24 + hour * HOUR + n * 1000 + user, user, 5, "south oak") for user in users for n in range(times)]
+        seconds = [JUNE_24 + hour * HOUR + step * 1000 for step in range(times)]
+        events += [(second + user, user, 5, "south oak") for user in users for second in seconds]
 
     def log(moments: list[tuple]) -> list[dict]:
         delays = [0, 0, 0, 400, 400, 400, 4000, -2000, MINUTE, MINUTE + 1, HOUR, 30 * HOUR]
@@ -158,6 +159,7 @@ def odd_ad_logs(pick: random.Random) -> tuple[list[dict], list[dict]]:
 def odd_tables() -> dict[str, list[dict]]:
     pick = random.Random(7)
     clicks, impressions = odd_ad_logs(pick)
+    sellers = [None, "", "own", "OWN", "unknown"]
     tasks = [
         {"target_page_flow": "1,2,3"},
         {"start_date": "2019-06-01", "end_date": "2019-06-30", "start_age": "20", "target_page_flow": "1, 1,2,x,1,2"},
@@ -182,7 +184,7 @@ def odd_tables() -> dict[str, list[dict]]:
             for user in [*range(20), 1000]
         ],
         "product_info": [
-            {"product_id": product, "product_name": name, "extend_info": pick.choice([None, "", "own", "OWN", "unknown"])}
+            {"product_id": product, "product_name": name, "extend_info": pick.choice(sellers)}
             for product, name in enumerate([None, "", 'a,"b"\nc', *"defghijklmnop"], 2)
         ],
         "city_info": [

@@ -18,7 +18,8 @@ from tests.support import rows
 def corruptions(*texts: str) -> set[str]:
     """Made-up damage: every deletion, replacement and insertion of one troublesome character."""
     marks = ["", *"0139 ,-+:.TZx\t\n\r\x7f٣　"]
-    return {t[:at] + mark + t[at + cut :] for t in texts for at in range(len(t) + 1) for mark in marks for cut in (0, 1)}
+    gaps = [(text[:at], text[at + cut :]) for text in texts for at in range(len(text) + 1) for cut in (0, 1)]
+    return {before + mark + after for before, after in gaps for mark in marks}
 
 
 def texts(spark, values):
@@ -47,7 +48,8 @@ def test_times_are_utc_even_in_the_hour_that_the_sessions_zone_skips(spark):
 
 def test_lists(spark):
     lists = texts(spark, [*ODD_LISTS, *corruptions("1, 22 ,003", "9" * 18)])
-    for text, ids, words, faulty in rows(lists.select("text", parse_ids("text"), parse_words("text"), has_bad_id(lists.text))):
+    parsed = lists.select("text", parse_ids("text"), parse_words("text"), has_bad_id(lists.text))
+    for text, ids, words, faulty in rows(parsed):
         pieces = [piece.strip(" ") for piece in text.split(",")]
         assert ids == [int(piece) for piece in pieces if re.fullmatch("[0-9]{1,18}", piece)], text
         assert words == [piece for piece in pieces if piece], text
@@ -74,7 +76,8 @@ def test_every_line_is_either_parsed_or_rejected(spark):
     lines = [*BAD_LINES, *corruptions("1561334400000 n o 07 1", f"0 北 o 1 {'9' * 18} extra")]
     records = spark.createDataFrame(pa.table({"log_offset": range(len(lines)), "line": lines}))
     records = records.selectExpr("*", "0L AS shard", "timestamp_millis(0) AS arrival_time")
-    parsed = {row[0]: row[1:] for row in rows(parse_ad_events(records).selectExpr("log_offset", "unix_millis(ts)", "ad_id"))}
+    events = parse_ad_events(records).selectExpr("log_offset", "unix_millis(ts)", "ad_id")
+    parsed = {offset: (ms, ad) for offset, ms, ad in rows(events)}
     rejected = dict(rows(rejected_records(records).select("log_offset", "status")))
 
     assert [rejected.get(offset, "ok") for offset in range(len(lines))] == list(map(line_status, lines))

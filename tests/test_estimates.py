@@ -84,7 +84,10 @@ def test_audience_overlap(spark, source):
 
 
 def test_hot_keywords(spark, source):
-    exact = "SELECT lower(trim(search_keyword, ' ')) AS k, count(*) FROM actions WHERE kind = 'search' AND k <> '' GROUP BY k"
+    exact = """
+        SELECT lower(trim(search_keyword, ' ')) AS keyword, count(*)
+        FROM actions WHERE kind = 'search' AND keyword <> '' GROUP BY keyword
+    """
     counts = dict(rows_of(query(source, exact)))
     total = sum(counts.values())
     reported = rows(jobs.approx_hot_keywords(spark, source))

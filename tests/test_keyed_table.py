@@ -38,7 +38,8 @@ def test_behaves_like_a_dictionary_through_merges_of_its_folders(spark, tmp_path
 
 
 def test_a_repeated_commit_adds_nothing(spark, tmp_path):
-    for commit_id, pairs in [("a", [(1, 5), (2, 1)]), ("b", [(1, 2), (3, 4)]), ("b", [(1, 2), (3, 4)]), ("a", [(1, 5)])]:
+    first, second = ("a", [(1, 5), (2, 1)]), ("b", [(1, 2), (3, 4)])
+    for commit_id, pairs in [first, second, second, first]:
         KeyedTable(spark, str(tmp_path), COUNTS).accumulate(frame(spark, pairs), commit_id)
     assert rows(KeyedTable(spark, str(tmp_path), COUNTS).read()) == [(1, 7), (2, 1), (3, 4)]
 

@@ -65,8 +65,8 @@ def test_what_happens_later_does_not_change_a_prediction(spark, odd_shop, tmp_pa
     tables["ads_log"] = [row for row in tables["ads_log"] if (row["line"] or "") < str(JUNE_24 + 86_400_000)]
     without_future = write_tables(tmp_path, **tables)
     for job in (jobs.user_return_model, jobs.ad_click_model, jobs.category_click_forecast):
-        whole, cut = ([row[-1] for row in rows(job(spark, source, "2019-06-25"))] for source in (odd_shop, without_future))
-        assert whole == pytest.approx(cut, abs=1e-9)
+        whole, cut = (rows(job(spark, source, "2019-06-25")) for source in (odd_shop, without_future))
+        assert [row[-1] for row in whole] == pytest.approx([row[-1] for row in cut], abs=1e-9)
 
 
 def test_without_anything_to_learn_from_a_prediction_is_undecided(spark, tmp_path):
@@ -77,7 +77,7 @@ def test_without_anything_to_learn_from_a_prediction_is_undecided(spark, tmp_pat
 def test_the_forecast_beats_last_week(spark, shop):
     forecast = rows(jobs.category_click_forecast(spark, shop))
     exact = "SELECT click_category_id, day - DATE '2019-07-01', count(*) FROM actions WHERE kind = 'click' GROUP BY ALL"
-    counts = Counter({(category, day): count for category, day, count in rows_of(query(shop, exact)) if day is not None})
+    counts = Counter({(category, day): count for category, day, count in rows_of(query(shop, exact).drop_null())})
     known = sorted({category for category, day in counts if day < 0})
     assert [(category, date.day - 1, actual, naive) for category, date, actual, naive, _ in forecast] == [
         (category, day, counts[category, day], counts[category, day - 7]) for category in known for day in range(7)
@@ -128,11 +128,14 @@ def test_users_who_clicked_nearly_everything_get_what_remains_by_popularity(spar
 @pytest.mark.parametrize("tables", ["shop", "odd_shop"])
 def test_related_products(spark, tables, request):
     source = request.getfixturevalue(tables)
-    learned = "SELECT product_id, count(*) FROM product_clicks WHERE session_id NOTNULL AND ts < '2019-06-24' GROUP BY 1"
+    learned = """
+        SELECT product_id, count(*) FROM product_clicks WHERE session_id IS NOT NULL AND ts < '2019-06-24' GROUP BY ALL
+    """
     clicks = dict(rows_of(query(source, learned)))
     related = ranked_lists(jobs.related_products(spark, source))
     assert related.keys() == clicks.keys()
-    assert all(len(clicks.keys() & others - {product}) == 5 for product, others in ((p, set(o)) for p, o in related.items()))
+    for product, others in related.items():
+        assert len(others) == 5 and product not in others and set(others) <= clicks.keys()
 
     if tables == "shop":
         moves = rows_of(query(source, "SELECT src, dst FROM product_moves WHERE ts >= '2019-06-24'"))
@@ -181,6 +184,7 @@ def test_fraud_scores_single_out_the_users_that_fixed_rules_catch(spark, shop):
 
     rules = (jobs.click_fraud_rings, jobs.ad_rapid_clickers, jobs.ad_area_hoppers)
     caught = {user for rule in rules for user in stated_result(rule, shop)["user_id"].to_pylist()}
-    assert area_under_curve(scores.assign(caught=scores.user_id.isin(caught), probability=scores.score), "caught") > 0.95
+    labelled = scores.assign(caught=scores.user_id.isin(caught), probability=scores.score)
+    assert area_under_curve(labelled, "caught") > 0.95
     assert 0 < scores.propose_ban.mean() < 0.05
     assert not (scores.propose_ban & scores.banned).any()

@@ -98,17 +98,20 @@ def test_communities_are_the_planted_cliques(spark, monkeypatch):
 @pytest.mark.parametrize("crowd", [4, 1000])
 def test_frequent_pairs_are_exact_with_and_without_crowds(spark, crowd):
     pick = random.Random(4)
-    groups = [(pick.sample(range(40), pick.choice([1, 2, 3, 4, 9, 30])), pick.choice([1, 1, 1, 2, 3])) for _ in range(30)]
+    sizes = pick.choices([1, 2, 3, 4, 9, 30], k=30)
+    groups = [(pick.sample(range(40), size), pick.choice([1, 1, 1, 2, 3])) for size in sizes]
     shared = Counter()
     for members, weight in groups:
         shared.update(dict.fromkeys(combinations(sorted(members), 2), weight))
-    memberships = [(number, m, weight, len(members)) for number, (members, weight) in enumerate(groups) for m in members]
+    memberships = [(i, member, weight, sizes[i]) for i, (members, weight) in enumerate(groups) for member in members]
     found = frequent_pairs(frame(spark, "group_id member weight group_size", memberships), 3, crowd)
     assert rows(found) == sorted((*pair, weight) for pair, weight in shared.items() if weight >= 3)
 
 
 def test_two_huge_crowds_are_not_expanded_into_their_ten_billion_pairs(spark):
-    crowds = spark.range(200_000).selectExpr("id % 2 AS group_id", "id div 2 AS member", "1L AS weight", "100000L AS group_size")
+    crowds = spark.range(200_000).selectExpr(
+        "id % 2 AS group_id", "id div 2 AS member", "1L AS weight", "100000L AS group_size"
+    )
     assert rows(frequent_pairs(crowds.union(spark.sql("VALUES (2, 7, 1, 2), (2, 8, 1, 2)")), 3)) == [(7, 8, 3)]
 
 
@@ -119,8 +122,11 @@ def test_similar_sets_misses_nothing(spark, threshold, min_size):
         sets[owner] = set(pick.choices(range(60), [1 / (rank + 1) for rank in range(60)], k=pick.randrange(1, 25)))
         if owner % 3 == 2:
             sets[owner] = sets[owner - 1] | set(pick.sample(range(1000), pick.randrange(6)))
-    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
-    wanted = [pair for pair in pairs if pair[3] >= threshold and min(len(sets[pair[0]]), len(sets[pair[1]])) >= min_size]
+    wanted = []
+    for a, b in combinations([owner for owner in sets if len(sets[owner]) >= min_size], 2):
+        shared, united = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if shared / united >= threshold:
+            wanted.append((a, b, shared, shared / united))
     holdings = frame(spark, "owner item", [(owner, item) for owner, items in sets.items() for item in items])
     assert wanted and rows(similar_sets(holdings, threshold, min_size)) == wanted
 

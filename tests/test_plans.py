@@ -32,7 +32,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    events = spark.range(200_000, numPartitions=8).selectExpr("if(id % 5 > 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
+    numbers = spark.range(200_000, numPartitions=8)
+    events = numbers.selectExpr("if(id % 5 > 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
     with default_settings(spark, settings):
         joined = skewed_join(events, events.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined.groupBy("key").max("value", "count"))
@@ -46,7 +47,8 @@ def test_jobs_that_combine_everything_with_everything_use_no_cross_join(spark, o
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -3,7 +3,8 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from shoptrail import jobs
 from shoptrail.sinks.keyed_table import KeyedTable
 from shoptrail.sinks.serving import ServingStore
 from shoptrail.streaming.runtime import STREAMING_SETTINGS, StreamOptions
-from shoptrail.streaming.totals import AREA_TOTALS, CITY_TOTALS
+from shoptrail.streaming.tables import AREA_TOTALS, CITY_TOTALS
 from tests.made_up import BAD_LINES, HOUR, JUNE_24, MINUTE, action, add_file, line, odd_tables, records, write_tables
 from tests.support import assert_matches_plain_sql, assert_same_table, job_name, query, rows
 
@@ -36,15 +37,24 @@ IN_ANY_ORDER = [
     jobs.ad_click_runs,
     jobs.ad_hourly_spikes,
 ]
+WITH_EXPIRING_STATE = [
+    jobs.gate_ad_clicks,
+    jobs.ad_click_dedup,
+    jobs.city_ad_traffic,
+    jobs.ad_sliding_minute,
+    jobs.ad_impression_match,
+    jobs.unpaid_order_alerts,
+    jobs.ad_hourly_spikes,
+]
 
 
 class Feed:
     """A source that grows, and one job that resumes over it."""
 
-    def __init__(self, spark, folder, job, **tables):
+    def __init__(self, spark, folder, job, max_delay_s=None, **tables):
         self.spark, self.job = spark, job
         self.source = write_tables(folder / "source", **tables)
-        self.options = StreamOptions(output=str(folder / "output"))
+        self.options = StreamOptions(output=str(folder / "output"), max_delay_s=max_delay_s)
         self.folder = f"{self.options.output}/{job.__name__}"
 
     def run(self, **new_rows):
@@ -99,10 +109,39 @@ def test_batches_failures_and_restarts_change_nothing(spark, tmp_path, monkeypat
             assert_same_table(KeyedTable(spark, feed.folder, spec).read().toArrow(), query(feed.source, totals))
 
 
+@pytest.mark.parametrize("job", WITH_EXPIRING_STATE, ids=job_name)
+def test_a_longest_delay_frees_state_and_loses_nothing_that_keeps_to_it(spark, tmp_path, job):
+    def events(*minutes):
+        times = [f"{datetime(2019, 6, 24) + timedelta(minutes=minute)}" for minute in minutes]
+        return {
+            "ads_log": clicks(*[line(JUNE_24 + minute * MINUTE) for minute in minutes]),
+            "ad_impression_log": clicks(*[line(JUNE_24 + (minute - 5) * MINUTE) for minute in minutes[::2]]),
+            "user_visit_action": [action("s", time, order_category_ids="1", order_product_ids="1") for time in times],
+        }
+
+    def state_rows():
+        stateful = next(Path(feed.folder).glob("checkpoints/*/state")).parent
+        return spark.read.format("statestore").load(str(stateful)).count()
+
+    feed, newest = Feed(spark, tmp_path, job, max_delay_s=3600), 30 * 1440 + 10
+    feed.run(**events(*range(0, newest, 1440), newest - 60, newest))
+    before = state_rows()
+    assert_matches_plain_sql(feed.run(**events(newest - 60, newest + 1)), job, feed.source)
+    assert state_rows() < before / 4
+
+
+def test_area_totals_can_follow_the_live_blacklist_of_another_job(spark, odd_shop, tmp_path):
+    jobs.ad_blacklist(spark, odd_shop, options=StreamOptions(output=str(tmp_path)))
+    totals = jobs.area_ad_totals(spark, odd_shop, f"{tmp_path}/ad_blacklist")
+    restated = jobs.blacklist_restated_totals(spark, odd_shop)
+    assert rows(totals.groupBy().sum("click_count")) == rows(restated.groupBy().sum("net_clicks"))
+
+
 def test_an_interval_that_two_batches_share_passes_whole(spark, tmp_path):
     feed = Feed(spark, tmp_path, jobs.gate_ad_clicks)
     feed.run(ads_log=clicks(*[line(JUNE_24)] * 100))
-    assert feed.run(ads_log=clicks(line(JUNE_24 + 4999), line(JUNE_24 + 5000), line(JUNE_24 + 5000, ad=2))).count() == 101
+    passed = feed.run(ads_log=clicks(line(JUNE_24 + 4999), line(JUNE_24 + 5000), line(JUNE_24 + 5000, ad=2)))
+    assert passed.count() == 101
 
 
 def test_a_late_click_joins_two_runs(spark, tmp_path):
@@ -168,7 +207,7 @@ def test_a_following_job_sees_a_new_ban_without_a_restart(spark, tmp_path):
 
     with ThreadPoolExecutor(1) as pool:
         options = StreamOptions(output=str(tmp_path), follow=True, batch_seconds=1)
-        following = pool.submit(jobs.area_ad_totals, spark, source, options)
+        following = pool.submit(jobs.area_ad_totals, spark, source, options=options)
         try:
             assert total_after("batch-0") == 1
             add_file(source, "banned_users", [{"user_id": 1}])

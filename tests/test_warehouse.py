@@ -61,7 +61,7 @@ def test_compacting_one_day_leaves_the_others_untouched(spark, odd_shop, tmp_pat
 def test_repeated_and_overlapping_loads_count_no_date_twice(spark, odd_shop, tmp_path, rollup, job):
     raw = read_table(spark, odd_shop, ACTIONS)
     for first, last in [(4, 23), (4, 23), (17, 24)]:
-        IncrementalTable(spark, str(tmp_path), rollup).merge_load(raw, date(2019, 6, first), date(2019, 6, last))
+        IncrementalTable(spark, str(tmp_path), rollup).merge_loads(raw, (date(2019, 6, first), date(2019, 6, last)))
     assert_matches_plain_sql(job(spark, odd_shop, loads=1, output=str(tmp_path)), job, odd_shop)
 
 
