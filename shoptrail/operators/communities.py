@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.graphs import both_ways, compose_labels, label_by_smallest_node, relabel_edges
 from shoptrail.operators.joins import skewed_join
-from shoptrail.workspace import checkpointed, checkpointed_with
+from shoptrail.workspace import checkpointed, checkpointed_with, written
 
 SWEEPS_PER_LEVEL = 3
 # A level ends early when the nodes that a sweep moves hold less than this share of all weight.
@@ -30,7 +30,7 @@ class _Level:
 
     @classmethod
     def of(cls, edges: DataFrame) -> "_Level":
-        edges = checkpointed(edges.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
+        edges = written(edges.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
         degrees = edges.groupBy(F.expr("src AS node")).agg(
             F.expr("sum(weight) AS degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
         )

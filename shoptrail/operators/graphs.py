@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import skewed_join
-from shoptrail.workspace import checkpointed, checkpointed_with
+from shoptrail.workspace import checkpointed, checkpointed_with, written
 
 SMALL_GRAPH = 100_000
 
@@ -108,7 +108,8 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
         merges.append(checkpointed(offers.groupBy("node").agg(lowest)))
         between = relabel_edges(edges, merges[-1]).where("src != dst")
         merged = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        edges, (edge_count,) = checkpointed_with(merged, "count(*)")
+        edges = written(merged)
+        edge_count = edges.count()
 
     labels = _components_in_memory(edges)
     for finer in reversed(merges):

@@ -16,13 +16,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     They are estimated from a probe of that one column. Use them only to choose how rows are processed, never which.
     """
-    counts = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
     most = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    # All light keys are counted under null, so that the heaviest keys and the total come out of one query.
-    heavy = F.when(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION, F.col(key))
-    totals = counts.select(heavy.alias("key"), "count").rollup("key").agg(F.expr("sum(count) AS count"))
-    heaviest = totals.orderBy(F.desc("count")).limit(most + 2).collect()
-    return [value for value, count in heaviest if value is not None and count * most > heaviest[0]["count"]]
+    # The rollup adds the total, under null, so that one query gives both it and the heaviest keys.
+    counts = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0).rollup(key).count()
+    heaviest = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
+    limit = max(heaviest.pop(None, 0) / most, MIN_HOT_ROWS * PROBE_FRACTION)
+    return [value for value, count in heaviest.items() if count > limit]
 
 
 def spread(rows: DataFrame) -> DataFrame:

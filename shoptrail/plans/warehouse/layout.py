@@ -46,6 +46,9 @@ def compact_actions(spark: SparkSession, source: str, days: Sequence[str] = (),
     Only the named `days` are rewritten, if any are named. Rows without a valid date are filed under 'invalid'. The
     `output` folder can serve as the source of other jobs. Returns each day's rows before and after.
     """
+    folder = output_folder(spark, output)
+    if folder == source.rstrip("/"):
+        raise ValueError("the compacted table needs a folder other than its source")
     raw = read_table(spark, source, ACTIONS)
     rows = raw.withColumn("day", F.when(parse_date("date").isNull(), INVALID_DAY).otherwise(raw["date"]))
     if days:
@@ -54,7 +57,7 @@ def compact_actions(spark: SparkSession, source: str, days: Sequence[str] = (),
         # Unlike the derived column, the stored one lets the scan skip the other days.
         rows = rows.where(F.col("date").isin(*days))
 
-    stored = replace_days(rows.distinct(), f"{output_folder(spark, output)}/{ACTIONS}.parquet", "day")
+    stored = replace_days(rows.distinct(), f"{folder}/{ACTIONS}.parquet", "day")
     before = rows.groupBy("day").agg(F.expr("count(*) AS rows_in"))
     after = stored.groupBy("day").agg(F.expr("count(*) AS rows_out"))
     return before.join(after, "day").selectExpr("*", "rows_in - rows_out AS rows_removed")

@@ -43,6 +43,17 @@ def checkpointed_with(rows: DataFrame, *totals: str) -> tuple[DataFrame, Row]:
     return copy, copy.selectExpr(*totals).collect()[0]
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, whose size Spark then knows.
+
+    A checkpoint inherits the estimate of its query. In a loop that joins a table with what it derives from it, these
+    estimates multiply until planning takes longer than the work.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of the block. The lineage stays, so what a lost executor held is computed again."""

@@ -12,8 +12,6 @@ def spark(tmp_path_factory):
     """A session whose time zone is far from UTC and has daylight saving, since no job may depend on it."""
     settings = {
         "spark.driver.memory": "6g",
-        # The tests' queries end before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

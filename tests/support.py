@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from shoptrail.plain_sql import plain_sql, with_definitions
@@ -87,3 +88,8 @@ def final_plan(result: DataFrame) -> str:
 
 def job_name(job: Callable) -> str:
     return job.__name__
+
+
+def cases(values: list, usually: int) -> list:
+    """Return test parameters of which only the first few run by default; the exhaustive run takes the others."""
+    return [*values[:usually], *[pytest.param(value, marks=pytest.mark.exhaustive) for value in values[usually:]]]

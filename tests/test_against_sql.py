@@ -4,7 +4,7 @@ import pytest
 
 from shoptrail import jobs
 from shoptrail.plain_sql import has_plain_sql
-from tests.support import assert_matches_plain_sql, job_name, stated_result
+from tests.support import assert_matches_plain_sql, cases, job_name, stated_result
 
 STATED = [job for job in jobs.JOBS if has_plain_sql(job)]
 ORDERING_GROUPS = [
@@ -33,8 +33,7 @@ def test_with_hot_groups(spark, odd_shop, hot_groups, monkeypatch, job):
     assert_matches_plain_sql(job(spark, odd_shop), job, odd_shop)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("job", STATED, ids=job_name)
+@pytest.mark.parametrize("job", cases(STATED, usually=4), ids=job_name)
 def test_on_the_sample_shop(spark, shop, job):
     assert_matches_plain_sql(job(spark, shop), job, shop)
 

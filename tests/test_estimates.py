@@ -8,7 +8,7 @@ import pytest
 from shoptrail import jobs
 from shoptrail.operators.sampling import stratified_sample
 from tests.made_up import JUNE_24, action, line, records, write_tables
-from tests.support import query, rows, rows_of
+from tests.support import cases, query, rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def crowded_shop(tmp_path_factory):
     )
 
 
-@pytest.fixture(params=["shop", "odd_shop", "crowded_shop"])
+@pytest.fixture(params=cases(["odd_shop", "crowded_shop", "shop"], usually=2))
 def source(request):
     return request.getfixturevalue(request.param)
 
@@ -99,7 +99,7 @@ def test_hot_keywords(spark, source):
         assert total_searches == total
 
 
-@pytest.mark.parametrize("source", ["shop", "odd_shop"], indirect=True)
+@pytest.mark.parametrize("source", cases(["odd_shop", "shop"], usually=1), indirect=True)
 def test_a_sample_has_a_tenth_of_each_hour(spark, source):
     exact = "SELECT session_id, date_trunc('hour', min(ts)) FROM steps GROUP BY session_id"
     start_hours = dict(rows_of(query(source, exact)))
@@ -122,7 +122,7 @@ def test_a_sample_depends_on_the_seed_alone_and_favours_nobody(spark):
     assert 900 < sum(item < 10_000 for item in first) < 1100
 
 
-@pytest.mark.parametrize("source", ["shop", "odd_shop"], indirect=True)
+@pytest.mark.parametrize("source", cases(["odd_shop", "shop"], usually=1), indirect=True)
 @pytest.mark.parametrize("sliced", [False, True])
 def test_order_probabilities_solve_their_equations(spark, source, sliced, request):
     if sliced:

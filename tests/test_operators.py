@@ -60,6 +60,12 @@ def test_components_of_a_long_chain_and_a_star(spark, small_graph):
     assert rows(connected_components(frame(spark, "src dst", edges), small_graph)) == wanted
 
 
+@pytest.mark.exhaustive
+def test_a_chain_that_takes_many_iterations_stays_quick_to_plan(spark):
+    chain = spark.range(50_000).selectExpr("id AS src", "id + 1 AS dst")
+    assert rows(connected_components(chain, small_graph=0).groupBy("label").count()) == [(0, 50_001)]
+
+
 @pytest.mark.parametrize("small_graph", [0, 1000])
 def test_breadth_first_takes_the_smallest_predecessor(spark, small_graph):
     edges = frame(spark, "src dst", [(1, 9), (1, 3), (9, 4), (3, 4), (4, 1), (4, 0), (0, 9), (8, 1)])

@@ -15,31 +15,34 @@ from shoptrail.sinks.serving import ServingStore
 from shoptrail.streaming.runtime import STREAMING_SETTINGS, StreamOptions
 from shoptrail.streaming.tables import AREA_TOTALS, CITY_TOTALS
 from tests.made_up import BAD_LINES, HOUR, JUNE_24, MINUTE, action, add_file, line, odd_tables, records, write_tables
-from tests.support import assert_matches_plain_sql, assert_same_table, job_name, query, rows
+from tests.support import assert_matches_plain_sql, assert_same_table, cases, job_name, query, rows
 
 STREAMED_TABLES = ("ads_log", "ad_impression_log", "user_visit_action")
-IN_ARRIVAL_ORDER = [jobs.gate_ad_clicks, jobs.ad_traffic_monitor]
-IN_ANY_ORDER = [
-    jobs.parse_ad_clicks,
+NEED_ARRIVAL_ORDER = [jobs.gate_ad_clicks, jobs.ad_traffic_monitor]
+# Between them, the first seven use every way of keeping state and of writing.
+STREAMING_JOBS = [
+    jobs.ad_traffic_monitor,
     jobs.ad_click_dedup,
+    jobs.ad_day_close,
+    jobs.ad_click_trend,
+    jobs.ad_sliding_minute,
+    jobs.ad_impression_match,
+    jobs.ad_click_runs,
+    jobs.gate_ad_clicks,
+    jobs.parse_ad_clicks,
     jobs.ad_blacklist,
     jobs.ad_click_totals,
     jobs.area_ad_totals,
     jobs.user_ad_counts,
-    jobs.ad_day_close,
     jobs.area_top_ads,
     jobs.live_top_products,
-    jobs.ad_click_trend,
     jobs.city_ad_traffic,
-    jobs.ad_sliding_minute,
-    jobs.ad_impression_match,
     jobs.unpaid_order_alerts,
-    jobs.ad_click_runs,
     jobs.ad_hourly_spikes,
 ]
 WITH_EXPIRING_STATE = [
-    jobs.gate_ad_clicks,
     jobs.ad_click_dedup,
+    jobs.gate_ad_clicks,
     jobs.city_ad_traffic,
     jobs.ad_sliding_minute,
     jobs.ad_impression_match,
@@ -88,11 +91,11 @@ def run_through_failures(feed, monkeypatch, **new_rows):
                 new_rows = {}
 
 
-@pytest.mark.parametrize("job", IN_ARRIVAL_ORDER + IN_ANY_ORDER, ids=job_name)
+@pytest.mark.parametrize("job", cases(STREAMING_JOBS, usually=7), ids=job_name)
 def test_batches_failures_and_restarts_change_nothing(spark, tmp_path, monkeypatch, job):
     tables, pick = odd_tables(), random.Random(3)
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES}
-    if job in IN_ANY_ORDER:
+    if job not in NEED_ARRIVAL_ORDER:
         streamed = {name: pick.sample(log, len(log)) for name, log in streamed.items()}
     first, second, third = (
         {name: log[len(log) * part // 3 : len(log) * (part + 1) // 3] for name, log in streamed.items()}
@@ -109,7 +112,7 @@ def test_batches_failures_and_restarts_change_nothing(spark, tmp_path, monkeypat
             assert_same_table(KeyedTable(spark, feed.folder, spec).read().toArrow(), query(feed.source, totals))
 
 
-@pytest.mark.parametrize("job", WITH_EXPIRING_STATE, ids=job_name)
+@pytest.mark.parametrize("job", cases(WITH_EXPIRING_STATE, usually=1), ids=job_name)
 def test_a_longest_delay_frees_state_and_loses_nothing_that_keeps_to_it(spark, tmp_path, job):
     def events(*minutes):
         times = [f"{datetime(2019, 6, 24) + timedelta(minutes=minute)}" for minute in minutes]
