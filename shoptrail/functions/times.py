@@ -39,6 +39,13 @@ def interval_start(time: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(interval_number(time, seconds) * seconds)
 
 
+def slides_per_span(span_s: int, slide_s: int) -> int:
+    """Return how many steps make up a sliding span, raising ValueError if they do not fit it exactly."""
+    if not 0 < slide_s <= span_s or span_s % slide_s:
+        raise ValueError(f"a span of {span_s} seconds cannot be cut into steps of {slide_s}")
+    return span_s // slide_s
+
+
 def day_of(time: Column | str) -> Column:
     """Return the calendar day of a timestamp."""
     return F.date_from_unix_date(interval_number(time, DAY_S).cast("int"))

@@ -6,8 +6,8 @@ from shoptrail.models.predictions import ad_click_model, session_order_model, us
 from shoptrail.models.recommendations import product_recommendations, related_products
 from shoptrail.models.segments import user_segments
 from shoptrail.plans.ads.abuse import ad_area_hoppers, ad_rapid_clickers, click_fraud_rings
-from shoptrail.plans.ads.bans import blacklist_restated_totals, blacklist_threshold_sweep
-from shoptrail.plans.ads.feed import ad_click_publish, ad_feed_health, serving_store_rebuild
+from shoptrail.plans.ads.bans import ban_audit, blacklist_restated_totals, blacklist_threshold_sweep
+from shoptrail.plans.ads.feed import ad_click_publish, ad_click_trend_history, ad_feed_health, serving_store_rebuild
 from shoptrail.plans.ads.performance import ad_click_through_rate, ad_order_attribution, approx_ad_audience_overlap
 from shoptrail.plans.categories.baskets import frequent_category_sets
 from shoptrail.plans.categories.demographics import demographic_top_categories
@@ -124,9 +124,11 @@ JOBS = (
     ad_rapid_clickers,
     ad_area_hoppers,
     click_fraud_rings,
+    ban_audit,
     blacklist_restated_totals,
     blacklist_threshold_sweep,
     ad_feed_health,
+    ad_click_trend_history,
     ad_click_publish,
     serving_store_rebuild,
     ad_click_through_rate,

@@ -34,7 +34,8 @@ _OPENING_FEATURES = {
 
 def _with_demographics(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
     users = demographic_groups(read_table(spark, source, USERS))
-    return skewed_join(rows, users.selectExpr("user_id", "gender", "string(age_band) AS age_band"), ["user_id"], "left")
+    groups = users.selectExpr("user_id", "gender", "string(age_band) AS age_band")
+    return skewed_join(rows, groups, ["user_id"], "left", users.count())
 
 
 def session_openings(actions: DataFrame) -> DataFrame:

@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import hot_keys
+
 # This many rows of a few numbers take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
+def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join by column names, without moving the key in front of the rows' other columns."""
+    joined = rows.join(lookup, list(on), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
 def skewed_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_rows: int | None = None
 ) -> DataFrame:
@@ -21,13 +29,28 @@ def skewed_join(
     A caller that has counted a narrow lookup can pass `lookup_rows`, which spares a small one the shuffles.
     """
     if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(on), how)
+        return _join(rows, F.broadcast(lookup), on, how)
     copies = {name: f"_join_{name}" for name in on}
     left = rows.selectExpr("*", *[f"{name} AS {copy}" for name, copy in copies.items()])
     right = lookup.withColumnsRenamed(copies).hint("rebalance")
     return left.join(right, list(copies.values()), how).drop(*copies.values())
 
 
+def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, many of which may be copies, with a lookup of one row per key. Reads `rows` more than once.
+
+    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. So hot keys are found by a
+    probe, and their rows stay where they are: only their few rows of the lookup, one per hot key, are broadcast.
+    """
+    fingerprint = F.xxhash64(*on)
+    hot = hot_keys(rows.select(fingerprint.alias("fingerprint")), "fingerprint")
+    if not hot:
+        return _join(rows, lookup, on, how)
+    is_hot = fingerprint.isin(hot)
+    in_place = _join(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), on, how)
+    return _join(rows.where(~is_hot), lookup, on, how).unionByName(in_place)
+
+
 def pair_in_blocks(rows: DataFrame, group: Sequence[str], member: str, blocks: Column) -> DataFrame:
     """Pair the rows of a group, as structs `a` and `b` with the smaller `member` in `a`.
 
@@ -56,6 +79,6 @@ def flag_followed(rows: DataFrame, others: DataFrame, key: Sequence[str], positi
         .groupBy(*key, "_stretch")
         .agg(F.expr("max(here) AS _last_here"), F.expr("min(ahead) AS _first_ahead"))
     )
-    joined = skewed_join(rows.selectExpr("*", f"{stretch} AS _stretch"), summary, [*key, "_stretch"], "left")
+    joined = split_join(rows.selectExpr("*", f"{stretch} AS _stretch"), summary, [*key, "_stretch"], "left")
     followed = f"coalesce(_last_here >= {position} OR _first_ahead <= {position} + {reach}, false) AS followed"
     return joined.selectExpr(*rows.columns, followed)

@@ -9,7 +9,7 @@ from shoptrail.operators.graphs import both_ways, connected_components
 from shoptrail.operators.joins import skewed_join
 from shoptrail.operators.timelines import SLICE_S, Timelines
 from shoptrail.sources.tables import read_ad_clicks
-from shoptrail.workspace import checkpointed
+from shoptrail.workspace import checkpointed, checkpointed_with
 
 
 def click_loads(clicks: DataFrame, span_s: int) -> DataFrame:
@@ -72,9 +72,10 @@ def ad_area_hoppers(spark: SparkSession, source: str, max_gap_s: int = 600, min_
 
 def shared_occasions(clicks: DataFrame) -> DataFrame:
     """Return who attends each `occasion`, one ad in one city in one second, that has several `attendees`."""
-    attendance = clicks.selectExpr("struct(unix_seconds(ts), ad_id, area, city) AS occasion", "user_id").distinct()
-    shared = attendance.groupBy("occasion").agg(F.expr("count(*) AS attendees")).where("attendees > 1")
-    return skewed_join(attendance, shared, ["occasion"])
+    sightings = clicks.selectExpr("struct(unix_seconds(ts), ad_id, area, city) AS occasion", "user_id")
+    shared = sightings.distinct().groupBy("occasion").agg(F.expr("count(*) AS attendees")).where("attendees > 1")
+    shared, (count,) = checkpointed_with(shared, "count(*)")
+    return skewed_join(sightings, shared, ["occasion"], lookup_rows=count).distinct()
 
 
 def _squads(attendance: DataFrame, min_occasions: int) -> DataFrame:

@@ -1,14 +1,60 @@
-"""The effect of the blacklist, worked out afterwards from the retained click log."""
+"""The rules of the blacklist, and its effect as worked out afterwards from the retained click log."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.defaults import BAN_THRESHOLD
+from shoptrail.functions.times import interval_start, plus_seconds
+from shoptrail.operators.joins import skewed_join
 from shoptrail.plans.ads.counts import count_by_user
 from shoptrail.sources.schemas import BANNED_USERS
 from shoptrail.sources.tables import read_ad_clicks, read_table
+from shoptrail.workspace import checkpointed
+
+BAN_COUNTER = ("date", "user_id", "ad_id")
+# A ban takes effect at the end of the interval of arrival time in which its counter reaches the threshold.
+BAN_INTERVAL_S = 5
+
+
+def find_bans(clicks: DataFrame, totals: DataFrame, threshold: int) -> DataFrame:
+    """Work out each user's `banned_from`, and the day and ad that earned it, from the latest clicks.
+
+    `totals` are the counters that have reached the threshold, these clicks included. A counter's value at the end of
+    an interval is its total less the clicks of the later intervals.
+    """
+    interval_end = plus_seconds(interval_start("arrival_time", BAN_INTERVAL_S), BAN_INTERVAL_S).alias("banned_from")
+    counted = skewed_join(clicks, totals, BAN_COUNTER, lookup_rows=totals.count())
+    intervals = counted.groupBy(*BAN_COUNTER, "click_count", interval_end).count()
+    from_here_on = F.sum("count").over(Window.partitionBy(*BAN_COUNTER).orderBy(F.desc("banned_from")))
+    reached = intervals.withColumn("later", from_here_on - F.col("count")).where(f"click_count - later >= {threshold}")
+    first = reached.groupBy("user_id").agg(F.expr("min(struct(banned_from, date, ad_id)) AS ban"))
+    return first.select("user_id", "ban.*")
+
+
+def drop_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Drop all clicks of the users on a stored blacklist."""
+    return skewed_join(clicks, blacklist, ["user_id"], "left_anti", blacklist.count())
+
+
+def mark_passed(clicks: DataFrame, bans: DataFrame) -> DataFrame:
+    """Add `passed`: whether a click arrived while its user was not banned. A null `banned_from` means always."""
+    listed = bans.selectExpr("user_id", "banned_from", "true AS listed")
+    marked = skewed_join(clicks, listed, ["user_id"], "left", bans.count())
+    return marked.selectExpr(*clicks.columns, "listed IS NULL OR (arrival_time < banned_from) IS TRUE AS passed")
+
+
+def ban_audit(spark: SparkSession, source: str, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """Explain each ban that the log has earned, for appeals: when, for which ad and day, and the clicks it cost."""
+    clicks = drop_listed(read_ad_clicks(spark, source), read_table(spark, source, BANNED_USERS))
+    totals = checkpointed(count_by_user(clicks).where(f"click_count >= {threshold}"))
+    offenders = totals.select("user_id").distinct()
+    their_clicks = checkpointed(skewed_join(clicks, offenders, ["user_id"], "left_semi", totals.count()))
+    bans = checkpointed(find_bans(their_clicks, totals, threshold))
+    outcomes = mark_passed(their_clicks, bans).groupBy("user_id")
+    effect = outcomes.agg(F.expr("count_if(passed) AS passed_clicks"), F.expr("count_if(NOT passed) AS dropped_clicks"))
+    return bans.join(effect, "user_id")
 
 
 def blacklist_restated_totals(spark: SparkSession, source: str, threshold: int = BAN_THRESHOLD) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import format_ad_lines, own_time
-from shoptrail.functions.times import HOUR_S, interval_start
+from shoptrail.functions.nulls import where_present
+from shoptrail.functions.times import HOUR_S, interval_number, interval_start, slides_per_span
 from shoptrail.plans.ads.counts import count_by_city, rank_ads, roll_up_cities
 from shoptrail.sinks.serving import ServingStore, ranking_entries, redis_connector, total_entries
 from shoptrail.sources.kafka import read_topic, write_topic
@@ -33,6 +34,24 @@ def ad_feed_health(spark: SparkSession, source: str, late_after_s: int = 60) ->
     )
 
 
+def ad_click_trend_history(spark: SparkSession, source: str, span_s: int = 60, bucket_s: int = 10) -> DataFrame:
+    """Rebuild every snapshot that the live click trend has shown, to look back at an incident or a campaign's peak.
+
+    The snapshot that ends at `snapshot_end` holds the clicks that arrived in the span before, by their own time.
+    """
+    snapshots = slides_per_span(span_s, bucket_s)
+    arrival, bucket = interval_number("arrival_time", bucket_s), interval_start(own_time(), bucket_s)
+    records = read_table(spark, source, AD_CLICKS)
+    arrivals = records.groupBy(arrival.alias("arrival"), bucket.alias("bucket_start")).count()
+    return (
+        where_present(arrivals, "bucket_start")
+        .selectExpr("*", f"explode(sequence(arrival, arrival + {snapshots - 1})) AS shown")
+        .where(F.col("shown") <= records.select(F.max(arrival)).scalar())
+        .groupBy(F.expr(f"timestamp_seconds((shown + 1) * {bucket_s}) AS snapshot_end"), "bucket_start")
+        .agg(F.expr("sum(count) AS click_count"))
+    )
+
+
 def ad_click_publish(
     spark: SparkSession,
     source: str,

@@ -29,7 +29,7 @@ _FOLDER = re.compile(rf"v(\d+)_from(\d+)_({_COMMIT_ID})_[0-9a-f]{{8}}")
 
 
 class _Write(NamedTuple):
-    """A finished write, whose folder holds the changes of the versions from `first` to `version`."""
+    """A write, whose folder holds the changes of the versions from `first` to `version`."""
 
     version: int
     first: int
@@ -37,6 +37,14 @@ class _Write(NamedTuple):
     folder: str
 
 
+def _next_version(current: Sequence[_Write]) -> int:
+    return current[0].version + 1 if current else 1
+
+
+def _versions_merged_by(version: int) -> int:
+    return WRITES_PER_MERGE * _versions_merged_by(version // WRITES_PER_MERGE) if version % WRITES_PER_MERGE == 0 else 1
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and key. Without a key, rows are only ever appended.
@@ -59,7 +67,7 @@ class KeyedTable:
         self.spark = spark
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
-        self._finished: dict[str, _Write] = {}
+        self._finished: set[_Write] = set()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -67,7 +75,7 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """Return the rows as they stand now, or only those that match a row of `among` on its key columns."""
-        writes = self._current(self._writes())
+        writes = self._current()
         rows = self._scan(writes)
         if among is not None and writes:
             shared = [name for name in self.spec.key if name in among.columns]
@@ -79,19 +87,16 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, commit_id: str | None = None) -> None:
         """Insert or replace `rows` by key. Keys of `replacing` that are not among them are withdrawn."""
-        writes = self._writes()
-        if commit_id and any(write.commit_id == commit_id for write in writes):
+        if commit_id and any(write.commit_id == commit_id and self._is_finished(write) for write in self._attempts()):
             return
-        version = writes[-1].version + 1 if writes else 1
+        writes = self._current()
+        version = _next_version(writes)
         changes = self._stamp(rows.select(self.columns), version, deleted=False)
         if replacing is not None and writes:
             withdrawn = self._stamp(replacing.select(*self.spec.key), version, deleted=True)
             changes = changes.unionByName(withdrawn, allowMissingColumns=True)
 
-        span = 1
-        while version % (span * WRITES_PER_MERGE) == 0:
-            span *= WRITES_PER_MERGE
-        absorbed = [write for write in self._current(writes) if write.version > version - span]
+        absorbed = [write for write in writes if write.version > version - _versions_merged_by(version)]
         first = min((write.first for write in absorbed), default=version)
         if absorbed:
             changes = self._newest(changes.unionByName(self._scan(absorbed)))
@@ -103,8 +108,7 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        writes = self._writes()
-        version = writes[-1].version + 1 if writes else 1
+        version = _next_version(self._current())
         self._write(self._stamp(rows.select(self.columns), version, deleted=False), version, 1, None)
 
     def combined_with(self, changes: DataFrame, combine: Sequence[Column] = ()) -> DataFrame:
@@ -114,35 +118,40 @@ class KeyedTable:
 
     def accumulate(self, changes: DataFrame, commit_id: str, combine: Sequence[Column] = ()) -> None:
         """Combine `changes`, one row per key, with the stored rows, once however often the commit is repeated."""
-        if not self._writes():
+        if not self._current():
             self.upsert(changes, commit_id=commit_id)
             return
         with cached(changes):
             self.upsert(self.combined_with(changes, combine), commit_id=commit_id)
 
-    def commit_ids(self) -> list[str]:
-        """Return the ids of the finished writes, oldest first."""
-        return [write.commit_id for write in self._writes()]
+    def commit_ids(self) -> set[str]:
+        """Return the ids of all finished writes."""
+        return {write.commit_id for write in self._attempts() if self._is_finished(write)}
 
     def superseded_folders(self) -> list[str]:
-        """Return the folders whose data files no new read needs, for a retention policy to expire."""
-        writes = self._writes()
-        current = self._current(writes)
-        return [f"{self.path}/{write.folder}" for write in writes if write not in current]
-
-    def _writes(self) -> list[_Write]:
-        """List the finished writes. Spark marks a folder when it is complete; those of failed attempts are ignored."""
-        for name in list_folder(self.spark, self.path):
-            match = _FOLDER.fullmatch(name)
-            if match and name not in self._finished and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                self._finished[name] = _Write(int(match[1]), int(match[2]), match[3], name)
-        return sorted(self._finished.values())
-
-    @staticmethod
-    def _current(writes: list[_Write]) -> list[_Write]:
+        """Return the folders whose Parquet files no new read needs, for a retention policy to expire.
+
+        Their `_SUCCESS` markers must stay for as long as their commits may be repeated.
+        """
+        current = self._current()
+        older = [write for write in self._attempts() if write.version < _next_version(current)]
+        return [f"{self.path}/{write.folder}" for write in older if write not in current]
+
+    def _attempts(self) -> list[_Write]:
+        """List all writes, newest first, including those that failed or are under way."""
+        matches = filter(None, map(_FOLDER.fullmatch, list_folder(self.spark, self.path)))
+        return sorted((_Write(int(match[1]), int(match[2]), match[3], match[0]) for match in matches), reverse=True)
+
+    def _is_finished(self, write: _Write) -> bool:
+        if write not in self._finished and exists(self.spark, f"{self.path}/{write.folder}/_SUCCESS"):
+            self._finished.add(write)
+        return write in self._finished
+
+    def _current(self) -> list[_Write]:
+        """Return, newest first, the few finished writes that together hold the table."""
         current = []
-        for write in reversed(writes):
-            if not current or write.version < current[-1].first:
+        for write in self._attempts():
+            if (not current or write.version < current[-1].first) and self._is_finished(write):
                 current.append(write)
         return current
 

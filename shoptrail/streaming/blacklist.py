@@ -7,12 +7,10 @@ not to batches makes a replay of the log pass exactly the clicks that the live r
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.defaults import BAN_THRESHOLD
-from shoptrail.functions.times import interval_start, plus_seconds
-from shoptrail.operators.joins import skewed_join
+from shoptrail.plans.ads.bans import BAN_COUNTER, drop_listed, find_bans, mark_passed
 from shoptrail.plans.ads.counts import count_by_city, rank_ads, roll_up_cities
 from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
@@ -25,8 +23,6 @@ from shoptrail.streaming.state import daily_totals
 from shoptrail.streaming.tables import AREA_TOTALS, BLACKLIST, CITY_TOTALS
 from shoptrail.workspace import cached
 
-BAN_INTERVAL_S = 5
-
 PASSED_CLICKS = TableSpec(
     "passed_clicks",
     "shard bigint, log_offset bigint, ts timestamp, area string, city string, user_id bigint, ad_id bigint",
@@ -37,26 +33,6 @@ MONITORED_TOP_ADS = TableSpec(
     ("date", "area", "rank"),
 )
 
-_COUNTER = ["date", "user_id", "ad_id"]
-
-
-def find_bans(clicks: DataFrame, totals: DataFrame, threshold: int) -> DataFrame:
-    """Work out from when each user is banned, given a batch's clicks and the running `totals` that include them.
-
-    A counter's value at the end of an interval is its total less the clicks of the batch's later intervals.
-    """
-    interval_end = plus_seconds(interval_start("arrival_time", BAN_INTERVAL_S), BAN_INTERVAL_S).alias("interval_end")
-    intervals = skewed_join(clicks, totals, _COUNTER).groupBy(*_COUNTER, "click_count", interval_end).count()
-    from_here_on = F.sum("count").over(Window.partitionBy(*_COUNTER).orderBy(F.desc("interval_end")))
-    reached = intervals.withColumn("later", from_here_on - F.col("count")).where(f"click_count - later >= {threshold}")
-    return reached.groupBy("user_id").agg(F.expr("min(interval_end) AS banned_from"))
-
-
-def drop_banned(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Keep the clicks that arrived while their user was not banned."""
-    marked = skewed_join(clicks, blacklist.selectExpr("*", "true AS listed"), ["user_id"], "left")
-    return marked.where("listed IS NULL OR arrival_time < banned_from").select(clicks.columns)
-
 
 def start_gate(
     run: StreamRun, threshold: int, on_passed: BatchHandler | None = None, keep: Sequence[str] = ()
@@ -75,15 +51,14 @@ def start_gate(
 
     def gate(batch: DataFrame, commit_id: str) -> None:
         clicks = batch.where("click_count IS NULL").drop("click_count")
-        totals = batch.where("click_count IS NOT NULL").select(*_COUNTER, "click_count")
-        unlisted = skewed_join(clicks, blacklist.read(), ["user_id"], "left_anti")
-        blacklist.append(find_bans(unlisted, totals, threshold), commit_id)
+        totals = batch.where("click_count IS NOT NULL").select(*BAN_COUNTER, "click_count")
+        blacklist.append(find_bans(drop_listed(clicks, blacklist.read()), totals, threshold), commit_id)
         if run.redis:
             mirror_blacklist(totals, run.redis)
         if on_passed:
-            on_passed(drop_banned(clicks, blacklist.read()), commit_id)
+            on_passed(mark_passed(clicks, blacklist.read()).where("passed"), commit_id)
 
-    stream = run.ad_events(AD_CLICKS).select(*_COUNTER, "arrival_time", *keep)
+    stream = run.ad_events(AD_CLICKS).select(*BAN_COUNTER, "arrival_time", *keep)
     counts = daily_totals(stream, ["user_id", "ad_id"], run.options.max_delay_s)
     at_threshold = counts.where(f"click_count >= {threshold}")
     run.on_cached_batch("gate", stream.unionByName(at_threshold, allowMissingColumns=True), gate)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import timed
 from shoptrail.functions.times import interval_number, plus_seconds
-from shoptrail.operators.joins import skewed_join
+from shoptrail.operators.joins import split_join
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
@@ -89,7 +89,7 @@ def ad_impression_match(
         run.on_batch("matches", matcher.gather(events, options.max_delay_s), rematch)
         click_records = clicks.selectExpr("shard", "log_offset", *matcher.key, "ts AS click_time")
         read_clicks = run.append_files("clicks", click_records)
-    return skewed_join(read_clicks(), matches.read(), CLICK_MATCHES.key)
+    return split_join(read_clicks(), matches.read(), CLICK_MATCHES.key)
 
 
 def unpaid_order_alerts(

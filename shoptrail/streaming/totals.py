@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_S, HOUR_S, plus_seconds, start_of_day
-from shoptrail.operators.joins import skewed_join
+from shoptrail.plans.ads.bans import drop_listed
 from shoptrail.plans.ads.counts import count_by_area
 from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
@@ -68,8 +68,7 @@ def area_ad_totals(
         totals = run.table(AREA_TOTALS)
 
         def add_clicks(clicks: DataFrame, commit_id: str) -> None:
-            allowed = skewed_join(clicks, read_blacklist(), ["user_id"], "left_anti")
-            totals.accumulate(count_by_area(allowed), commit_id)
+            totals.accumulate(count_by_area(drop_listed(clicks, read_blacklist())), commit_id)
 
         run.on_batch("totals", run.ad_events(AD_CLICKS).select("date", "area", "ad_id", "user_id"), add_clicks)
         run.set_aside_invalid(AD_CLICKS)

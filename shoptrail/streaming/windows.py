@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import own_time
-from shoptrail.functions.times import HOUR_S, interval_number, interval_start, plus_seconds
+from shoptrail.functions.times import HOUR_S, interval_number, interval_start, plus_seconds, slides_per_span
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
@@ -26,12 +26,6 @@ SLIDING_CLICKS = TableSpec(
 )
 
 
-def _slides_per_span(span_s: int, slide_s: int) -> int:
-    if not 0 < slide_s <= span_s or span_s % slide_s:
-        raise ValueError(f"a span of {span_s} seconds cannot be cut into steps of {slide_s}")
-    return span_s // slide_s
-
-
 def sliding_totals(
     events: DataFrame, by: Sequence[str], totals: Sequence[str], span_s: int, slide_s: int, max_delay_s: int | None
 ) -> DataFrame:
@@ -63,7 +57,7 @@ def ad_click_trend(
     their own time, so a late click shows up in a bucket before the span. Each batch stores the snapshot in time
     order and, while following, prints it.
     """
-    _slides_per_span(span_s, bucket_s)
+    slides_per_span(span_s, bucket_s)
     with StreamRun(spark, source, "ad_click_trend", options) as run:
         arrivals, trend = run.table(RECENT_ARRIVALS), run.table(CLICK_TREND)
 
@@ -104,7 +98,7 @@ def window_newcomers(clicks: DataFrame, span_s: int, slide_s: int, max_delay_s:
     The windows that start within one span form a block. The state has one row per user and block, which notes for
     each window the first batch that saw the user in it. A click touches two such rows, not one for each window.
     """
-    slides = _slides_per_span(span_s, slide_s)
+    slides = slides_per_span(span_s, slide_s)
     slots = clicks.select("user_id", interval_number("ts", slide_s).alias("slot"), F.current_timestamp().alias("batch"))
     touched = f"explode(sequence(floor((slot - {slides - 1}) / {slides}), floor(slot / {slides}))) AS block"
     windows = [f"(block * {slides} + {index})" for index in range(slides)]

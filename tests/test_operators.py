@@ -45,9 +45,10 @@ def test_hot_and_ordinary_groups_get_the_same_windows(spark, hot_groups):
     ]
 
 
-def test_followed_within_reach(spark):
+def test_followed_within_reach(spark, hot_groups):
     pick = random.Random(2)
     events, others = ([(pick.randrange(4), pick.randrange(-60, 60)) for _ in range(count)] for count in (300, 25))
+    events += [others[0], (9, 0)] * 100
     flagged = flag_followed(frame(spark, "k t", events), frame(spark, "k t", others), ["k"], "t", 10)
     assert rows(flagged) == sorted((k, t, any(k == j and 0 <= u - t <= 10 for j, u in others)) for k, t in events)
 
