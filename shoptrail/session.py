@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 MAX_SIDE_BY_SIDE = 4
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,10 +29,15 @@ def build_session(name: str = "shoptrail", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of parts into which the session cuts a shuffle, before it merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    """Return the number of parts into which to cut work: the session's own, or else on one machine its cores."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

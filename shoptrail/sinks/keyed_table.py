@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.session import shuffle_partitions
 from shoptrail.sources.folders import exists, list_folder
 from shoptrail.sources.tables import empty_table
 from shoptrail.workspace import cached
@@ -23,6 +24,8 @@ from shoptrail.workspace import cached
 # Every 16th write absorbs the 15 before it, every 256th the 255 before it, and so on. A read then opens few
 # folders, and a row is rewritten only a few times in its life.
 WRITES_PER_MERGE = 16
+# With more partitions than this, a write is rebalanced so that a few changed rows do not make as many tiny files.
+MAX_UNBALANCED_FILES = 32
 
 _COMMIT_ID = r"[\w.-]+"
 _FOLDER = re.compile(rf"v(\d+)_from(\d+)_({_COMMIT_ID})_[0-9a-f]{{8}}")
@@ -174,5 +177,7 @@ class KeyedTable:
         if commit_id and not re.fullmatch(_COMMIT_ID, commit_id):
             raise ValueError(f"commit id {commit_id!r} must consist of letters, digits, '.', '-' and '_'")
         folder = f"v{version:010d}_from{first}_{commit_id or 'unnamed'}_{uuid.uuid4().hex[:8]}"
+        if shuffle_partitions(self.spark) > MAX_UNBALANCED_FILES:
+            rows = rows.hint("rebalance")
         writer = (rows.sortWithinPartitions(self.spec.key[0]) if self.spec.key else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")

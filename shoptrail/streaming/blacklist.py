@@ -96,13 +96,15 @@ def ad_traffic_monitor(
     with StreamRun(spark, source, "ad_traffic_monitor", options) as run:
         cities, areas, top_ads = (run.table(spec) for spec in (CITY_TOTALS, AREA_TOTALS, MONITORED_TOP_ADS))
 
+        def update_areas(city_totals: DataFrame) -> None:
+            with cached(roll_up_cities(city_totals)) as changed:
+                ranking = rank_ads(contenders(top_ads, changed))
+                side_by_side(spark, lambda: areas.upsert(changed), lambda: top_ads.upsert(ranking))
+
         def update_totals(passed: DataFrame, commit_id: str) -> None:
             with cached(count_by_city(passed)) as added:
                 cities.accumulate(added, commit_id)
-                changed = roll_up_cities(cities.read(among=added.select("date", "area", "ad_id")))
-                side_by_side(
-                    spark, lambda: areas.upsert(changed), lambda: top_ads.upsert(rank_ads(contenders(top_ads, changed)))
-                )
+                update_areas(cities.read(among=added.select("date", "area", "ad_id")))
 
         start_gate(run, threshold, update_totals, keep=["area", "city"])
     return top_ads.read()

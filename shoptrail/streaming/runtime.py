@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.functions.actions import decode_actions
 from shoptrail.functions.ad_lines import parse_ad_events, rejected_records
-from shoptrail.session import default_settings
+from shoptrail.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sinks.serving import ServingStore, redis_connector
 from shoptrail.sources.kafka import stream_topic
@@ -80,7 +80,9 @@ class StreamRun:
         self._cleanup = ExitStack()
 
     def __enter__(self) -> "StreamRun":
-        self._cleanup.enter_context(default_settings(self.spark, STREAMING_SETTINGS))
+        # Nothing merges a stream's partitions, and each has a state store of its own.
+        settings = {**STREAMING_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        self._cleanup.enter_context(default_settings(self.spark, settings))
         return self
 
     def __exit__(self, error_type, *_) -> None:

@@ -191,6 +191,15 @@ def test_invalid_lines_are_kept_and_the_session_is_left_as_it_was(spark, odd_sho
     assert not set(STREAMING_SETTINGS) & set(spark.conf.getAll)
 
 
+def test_files_per_batch_and_right_sized_files_on_many_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoptrail.sinks.keyed_table.MAX_UNBALANCED_FILES", 1)
+    source = write_tables(tmp_path / "source", ads_log=clicks(*[line(JUNE_24, user) for user in range(50)]))
+    add_file(source, "ads_log", clicks(*[line(JUNE_24, user) for user in range(25, 75)]))
+    counts = jobs.user_ad_counts(spark, source, StreamOptions(output=str(tmp_path), files_per_batch=1))
+    assert len(counts.inputFiles()) == 2
+    assert_matches_plain_sql(counts, jobs.user_ad_counts, source)
+
+
 def test_published_lines_replay_into_the_same_totals(spark, odd_shop, tmp_path):
     jobs.ad_click_publish(spark, odd_shop, output=str(tmp_path))
     replayed = jobs.user_ad_counts(spark, odd_shop, StreamOptions(text_folder=str(tmp_path)))
