@@ -17,7 +17,7 @@ def _statement_file(job: Callable):
 
 
 def has_plain_sql(job: Callable) -> bool:
-    """Tell whether the job's result is fixed and stated; that of a sample, an estimate or a model is not."""
+    """Tell whether the job's result is fixed and stated; that of a sample, a sketch or a learned model is not."""
     return _statement_file(job).is_file()
 
 

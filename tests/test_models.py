@@ -75,14 +75,20 @@ def test_without_anything_to_learn_from_a_prediction_is_undecided(spark, tmp_pat
 
 
 def test_the_forecast_beats_last_week(spark, shop):
-    forecast = rows(jobs.category_click_forecast(spark, shop))
+    forecast = jobs.category_click_forecast(spark, shop).toPandas()
+    errors = forecast[["forecast", "naive_clicks"]].sub(forecast.actual_clicks, axis=0).abs().sum()
+    assert errors.forecast <= 0.95 * errors.naive_clicks
+
+
+def test_the_forecast_covers_every_known_category_and_day(spark, odd_shop):
+    forecast = rows(jobs.category_click_forecast(spark, odd_shop))
     exact = "SELECT click_category_id, day - DATE '2019-07-01', count(*) FROM actions WHERE kind = 'click' GROUP BY ALL"
-    counts = Counter({(category, day): count for category, day, count in rows_of(query(shop, exact).drop_null())})
+    counts = Counter({(category, day): count for category, day, count in rows_of(query(odd_shop, exact).drop_null())})
     known = sorted({category for category, day in counts if day < 0})
     assert [(category, date.day - 1, actual, naive) for category, date, actual, naive, _ in forecast] == [
         (category, day, counts[category, day], counts[category, day - 7]) for category in known for day in range(7)
     ]
-    assert sum(abs(row[4] - row[2]) for row in forecast) <= 0.95 * sum(abs(row[3] - row[2]) for row in forecast)
+    assert all(0 <= row[-1] <= max(counts.values()) for row in forecast)
 
 
 def ranked_lists(result):
@@ -114,6 +120,15 @@ def test_recommendations_beat_bestsellers(spark, shop):
     assert hits(recommended) >= 1.5 * hits(baseline)
 
 
+def test_recommendations_are_new_to_the_user_and_known_to_the_model(spark, odd_shop):
+    before = clicked_products(odd_shop, "day < '2019-06-24'")
+    known = set().union(*before.values())
+    recommended = ranked_lists(jobs.product_recommendations(spark, odd_shop))
+    assert recommended.keys() <= before.keys()
+    for user, seen in before.items():
+        assert set(recommended[user]) <= known - seen and len(recommended[user]) == min(10, len(known - seen))
+
+
 def test_users_who_clicked_nearly_everything_get_what_remains_by_popularity(spark, tmp_path):
     seen = {1: range(60), 2: range(57), 3: range(45), 4: [59]}
     clicks = [
@@ -144,22 +159,25 @@ def test_related_products(spark, tables, request):
         assert sum(dst in related[src] for src, dst in moves) >= 2 * baseline > 0
 
 
-def test_communities_are_modular_and_stable(spark, shop):
-    grouping = rows(jobs.product_communities(spark, shop))
-    moves = rows_of(query(shop, "SELECT src, dst FROM product_moves"))
+@pytest.mark.parametrize(("tables", "min_modularity"), [("shop", 0.6), ("odd_shop", 0)])
+def test_communities_are_modular(spark, tables, min_modularity, request):
+    source = request.getfixturevalue(tables)
+    grouping = rows(jobs.product_communities(spark, source))
+    moves = rows_of(query(source, "SELECT src, dst FROM product_moves"))
     assert [row[:2] for row in grouping] == sorted(Counter(end for move in moves for end in move).items())
     community = {product: label for product, _, label in grouping}
     assert all(community[label] == label <= product for product, label in community.items())
 
     volumes = Counter(community[end] for move in moves for end in move)
     inside = sum(community[src] == community[dst] for src, dst in moves) / len(moves)
-    assert inside - sum((volume / 2 / len(moves)) ** 2 for volume in volumes.values()) >= 0.6
-    assert rows(jobs.product_communities(spark, shop)) == grouping
+    assert inside - sum((volume / 2 / len(moves)) ** 2 for volume in volumes.values()) >= min_modularity
 
 
-def test_segments_are_tight_and_stable(spark, shop):
-    segments = rows(jobs.user_segments(spark, shop))
-    clicks = query(shop, "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'").to_pandas()
+@pytest.mark.parametrize("tables", ["shop", "odd_shop"])
+def test_segments_are_tight(spark, tables, request):
+    source = request.getfixturevalue(tables)
+    segments = rows(jobs.user_segments(spark, source))
+    clicks = query(source, "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'").to_pandas()
     counts = clicks.value_counts().unstack(fill_value=0).loc[lambda table: table.sum(axis=1) >= 10]
     assert [row[:2] for row in segments] == list(counts.sum(axis=1).items())
 
@@ -169,7 +187,11 @@ def test_segments_are_tight_and_stable(spark, shop):
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
     assert ((profiles - centres[own]) ** 2).sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    assert rows(jobs.user_segments(spark, shop)) == segments
+
+
+@pytest.mark.parametrize("job", [jobs.product_communities, jobs.user_segments], ids=job_name)
+def test_a_rerun_gives_the_same_grouping(spark, shop, job):
+    assert rows(job(spark, shop)) == rows(job(spark, shop))
 
 
 def test_fewer_users_than_segments(spark, tmp_path):
