@@ -47,6 +47,7 @@ def job_arguments(target: Callable, given: argparse.Namespace) -> dict[str, obje
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Make one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("shoptrail", description="Clickstream and ad-traffic analytics on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for job in JOBS:

@@ -57,9 +57,11 @@ class Task:
     page_flow: Sequence[int] | None = None
 
     def date_condition(self) -> str:
+        """Return the SQL test on a raw action's date; empty if both bounds are open."""
         return _within("date", self.start_date, self.end_date)
 
     def user_condition(self) -> str:
+        """Return the SQL test on a registered user; empty if the task takes anyone, registered or not."""
         return _all_of(
             _within("age", self.start_age, self.end_age),
             _one_of("professional", self.professionals),

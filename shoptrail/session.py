@@ -30,6 +30,7 @@ def build_session(name: str = "shoptrail", settings: Mapping[str, str] | None =
 
 
 def on_one_machine(spark: SparkSession) -> bool:
+    """Tell whether all of the session's tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 

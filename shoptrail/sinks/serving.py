@@ -94,4 +94,5 @@ class ServingStore:
             _send(entries.select("hash_key", "field", "value"), "HSET", self._redis)
 
     def read(self) -> DataFrame:
+        """Return all entries as they stand now."""
         return self._table.read()

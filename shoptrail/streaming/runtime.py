@@ -109,9 +109,11 @@ class StreamRun:
         return decode_actions(stream_table(self.spark, self.source, ACTIONS, self.options.files_per_batch))
 
     def table(self, spec: TableSpec) -> KeyedTable:
+        """Open one of the job's own tables."""
         return KeyedTable(self.spark, self.folder, spec)
 
     def serving_store(self) -> ServingStore:
+        """Open the job's serving store. `serving_store_rebuild` repairs it when given the job's folder as output."""
         return ServingStore(self.spark, self.folder, self.redis)
 
     def append_files(self, name: str, rows: DataFrame, *partition_by: str) -> Callable[[], DataFrame]:

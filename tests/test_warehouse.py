@@ -55,6 +55,11 @@ def test_compacting_one_day_leaves_the_others_untouched(spark, odd_shop, tmp_pat
     assert len(again) == days and not any(removed for *_, removed in again)
 
 
+def test_compaction_refuses_to_write_into_its_source(spark, odd_shop):
+    with pytest.raises(ValueError, match="other than its source"):
+        jobs.compact_actions(spark, odd_shop, output=f"{odd_shop}/")
+
+
 @pytest.mark.parametrize(
     ("rollup", "job"), [(SESSIONS, jobs.session_table_merge), (DAILY_CATEGORIES, jobs.category_daily_merge)]
 )
