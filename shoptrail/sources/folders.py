@@ -25,3 +25,13 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     apache = spark.sparkContext._jvm.org.apache
     paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
     return re.findall(r"/([\w.-]+)[,}]", apache.commons.lang3.ArrayUtils.toString(paths))
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, in place of any of that name."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
