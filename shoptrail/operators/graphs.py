@@ -1,21 +1,18 @@
 """Reachability in graphs given as edges `src`, `dst` between bigint nodes.
 
-Each iteration is a Spark job that ends in a checkpoint. Once a count shows that a graph has at most `small_graph`
-edges, a few megabytes, it is finished in memory, where further iterations do not cost a job each.
+Each iteration is a Spark job that ends in a table in the shared folder, so no plan grows and no executor is missed.
 """
 
-import itertools
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import skewed_join
-from shoptrail.workspace import checkpointed, checkpointed_with, written
+from shoptrail.workspace import written
 
-SMALL_GRAPH = 100_000
+# This many levels of a search are gathered into one table, so that a deep graph does not make a deep plan.
+LEVELS_PER_TABLE = 16
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -24,54 +21,21 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 
 
-def _numbered(edges: DataFrame, *extra_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fetch a small graph as its sorted nodes and, for both ends of each edge, the position among them."""
-    src, dst = (column.to_numpy() for column in edges.select("src", "dst").toArrow().columns)
-    nodes = np.unique(np.concatenate([src, dst, np.array(extra_nodes, dtype=np.int64)]))
-    return nodes, np.searchsorted(nodes, src), np.searchsorted(nodes, dst)
-
-
-def _breadth_first_in_memory(edges: DataFrame, start: int) -> DataFrame:
-    nodes, src, dst = _numbered(edges, start)
-    depth = np.where(nodes == start, 0, -1)
-    via = np.full(len(nodes), len(nodes) - 1)
-    for level in itertools.count():
-        onward = (depth[src] == level) & (depth[dst] < 0)
-        if not onward.any():
-            break
-        depth[dst[onward]] = level + 1
-        np.minimum.at(via, dst[onward], src[onward])
-    table = pa.table({"node": nodes, "depth": depth, "via": pa.array(nodes[via], mask=depth == 0)})
-    return edges.sparkSession.createDataFrame(table.filter(depth >= 0))
-
-
-def breadth_first(edges: DataFrame, start: int, small_graph: int = SMALL_GRAPH) -> DataFrame:
+def breadth_first(edges: DataFrame, start: int) -> DataFrame:
     """Return each `node` that `start` leads to, its `depth`, and `via`, its smallest predecessor one level up."""
-    edges, (edge_count,) = checkpointed_with(edges, "count(*)")
-    if edge_count <= small_graph:
-        return _breadth_first_in_memory(edges, start)
-
-    levels = [edges.sparkSession.range(start, start + 1).selectExpr("id AS node", "0L AS depth", "bigint(NULL) AS via")]
-    while True:
+    edges = written(edges)
+    frontier = edges.sparkSession.range(start, start + 1).selectExpr("id AS node", "0L AS depth", "bigint(NULL) AS via")
+    levels, frontier_size, reached_size = [], 1, 0
+    while frontier_size:
+        levels, reached_size = [*levels, frontier], reached_size + frontier_size
         reached = reduce(DataFrame.unionByName, levels)
-        onward = skewed_join(edges, levels[-1].selectExpr("node AS src"), ["src"], "left_semi")
-        arrivals = onward.groupBy(F.expr("dst AS node")).agg(
-            F.expr(f"bigint({len(levels)}) AS depth"), F.expr("min(src) AS via")
-        )
-        frontier = checkpointed(arrivals.join(reached, "node", "left_anti"))
-        if frontier.isEmpty():
-            return reached
-        levels.append(frontier)
-
-
-def _components_in_memory(edges: DataFrame) -> DataFrame:
-    nodes, src, dst = _numbered(edges)
-    root = np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "label": nodes[root]}))
+        if len(levels) == LEVELS_PER_TABLE:
+            levels = [reached := written(reached)]
+        onward = skewed_join(edges, frontier.selectExpr("node AS src", "depth"), ["src"], lookup_rows=frontier_size)
+        arrivals = onward.groupBy(F.expr("dst AS node")).agg(F.expr("min(depth) + 1 AS depth"), F.min("src").alias("via"))
+        frontier = written(skewed_join(arrivals, reached.select("node"), ["node"], "left_anti", reached_size))
+        frontier_size = frontier.count()
+    return reached
 
 
 def relabel_edges(edges: DataFrame, labels: DataFrame, label_rows: int | None = None) -> DataFrame:
@@ -93,25 +57,29 @@ def label_by_smallest_node(labels: DataFrame) -> DataFrame:
     return compose_labels(labels, labels.groupBy("label").agg(F.min("node")).toDF("node", "label"))
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
-    """Give each `node` of an undirected graph the smallest node of its component as `label`.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Give each `node` of an undirected graph a `label`: one node of its component, the same for all of them.
 
     In each iteration every node takes the name of the one with the lowest hash among itself and its neighbours, and
     nodes of one name merge. With a fresh hash each time, that removes a steady share of the nodes whatever the shape
     of the graph, so even one long chain takes only logarithmically many iterations.
     """
-    edges, (edge_count,) = checkpointed_with(edges.select("src", "dst"), "count(*)")
-    merges = []
-    while edge_count > small_graph:
+    edges = written(edges.select("src", "dst"))
+    merges, edge_count = [], edges.count()
+    while edge_count or not merges:
         offers = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, name)")
-        lowest = F.expr(f"min_by(name, xxhash64({len(merges)}, name)) AS label")
-        merges.append(checkpointed(offers.groupBy("node").agg(lowest)))
-        between = relabel_edges(edges, merges[-1]).where("src != dst")
-        merged = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        edges = written(merged)
+        names = written(offers.groupBy("node").agg(F.expr(f"min_by(name, xxhash64({len(merges)}, name)) AS label")))
+        merges.append((names, 2 * edge_count))
+        between = relabel_edges(edges, *merges[-1]).where("src != dst")
+        edges = written(between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
         edge_count = edges.count()
 
-    labels = _components_in_memory(edges)
-    for finer in reversed(merges):
-        labels = compose_labels(finer, labels)
-    return label_by_smallest_node(checkpointed(labels)) if merges else labels
+    labels, most_rows = merges.pop()
+    for finer, finer_rows in reversed(merges):
+        labels, most_rows = compose_labels(finer, labels, most_rows), finer_rows
+    return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each `node` of an undirected graph the smallest node of its component as `label`."""
+    return label_by_smallest_node(written(component_labels(edges)))

@@ -4,16 +4,17 @@ Beside a job's module lies `<job>.sql`, which says in DuckDB's dialect, with no
 computes under its default parameters. The tests hold the jobs to these statements.
 """
 
-import sys
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 # Named subqueries that every statement may use.
 _DEFINITIONS = (("shoptrail.functions", "decoded_logs.sql"), ("shoptrail.plans.tasks", "task_rows.sql"))
 
 
-def _statement_file(job: Callable):
-    return files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+def _statement_file(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
 
 def has_plain_sql(job: Callable) -> bool:
