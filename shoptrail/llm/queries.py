@@ -3,16 +3,80 @@
 `source` is a folder that holds `documents`, `labels`, `benchmark` and `embeddings` as `<table>.parquet`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.llm.decontamination import find_contamination
+from shoptrail.llm.licences import find_licences, train_licence_model
+from shoptrail.llm.line_dedup import report_repeated_lines
 from shoptrail.llm.packing import pack_documents
+from shoptrail.llm.quality import KEEP_FROM, train_quality
 from shoptrail.llm.secret_scan import BASE_RULES, find_secrets
+from shoptrail.llm.simhash import near_duplicate_groups
 from shoptrail.llm.tables import read_corpus_table
 from shoptrail.llm.token_files import ids_crc32, read_token_files, write_token_files
 from shoptrail.llm.top_k import exact_top_k, quantised
+from shoptrail.llm.toxicity import TOXIC_FROM, train_toxicity
+from shoptrail.llm.training import Scorer, score_documents
 from shoptrail.workspace import output_folder
 
+# For each label: the number of folds into which ids are hashed, and the fold from which its model never learns.
+HELD_OUT_FOLDS = {"quality": (5, 0), "toxic": (4, 2)}
+
+
+def _held_out(label: str) -> Column:
+    folds, fold = HELD_OUT_FOLDS[label]
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def _learning_labels(spark: SparkSession, source: str, label: str) -> DataFrame:
+    return read_corpus_table(spark, source, "labels").where(~_held_out(label)).selectExpr("doc_id", f"{label} AS label")
+
+
+def _predictions(docs: DataFrame, model: Scorer, label: str, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_documents(docs, model).select("doc_id", _held_out(label), "score", predicted)
+
+
+def quality_model(spark: SparkSession, source: str) -> Scorer:
+    """Train the quality classifier on the source's labelled documents, but for the held-out ones."""
+    return train_quality(read_corpus_table(spark, source, "documents"), _learning_labels(spark, source, "quality"))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for quality. Accuracy can be read off the rows that are `held_out`."""
+    docs = read_corpus_table(spark, source, "documents")
+    return _predictions(docs, quality_model(spark, source), "quality", KEEP_FROM)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity. Accuracy can be read off the rows that are `held_out`."""
+    docs = read_corpus_table(spark, source, "documents")
+    return _predictions(docs, train_toxicity(docs, _learning_labels(spark, source, "toxic")), "toxic", TOXIC_FROM)
+
+
+def licence_report(spark: SparkSession, source: str) -> DataFrame:
+    """List each document's licence families, and the paragraphs that state them."""
+    docs = read_corpus_table(spark, source, "documents")
+    return find_licences(docs, train_licence_model(docs)).selectExpr(
+        "doc_id",
+        "bigint(size(notices)) AS n_notices",
+        "array_join(sort_array(array_distinct(notices.family)), ',') AS families",
+        "notices",
+    )
+
+
+def line_dedup_report(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document's text without the later copies of runs of lines, and the runs that it lost."""
+    report = report_repeated_lines(read_corpus_table(spark, source, "documents"))
+    return report.selectExpr("doc_id", "text", "bigint(size(runs)) AS n_runs", "runs")
+
+
+def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its SimHash of four-word shingles, and its group under links of at most four bits."""
+    groups = near_duplicate_groups(read_corpus_table(spark, source, "documents"))
+    return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
 
 def packing_plan(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 ids, and say where each piece goes."""
