@@ -52,7 +52,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     labelled = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(label)) AS label"))
     with cached(labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")) as known:
         totals = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
-        thinned = known.where(f"pmod(xxhash64(doc_id), if(label = 1, {totals[1]}, {totals[0]})) < {2 * bound.rows}")
+        draw = f"pmod(xxhash64(doc_id), 1 + if(label = 1, {totals[1]}, {totals[0]}))"
+        thinned = known.where(f"{draw} < {2 * bound.rows}")
         place = "row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id))"
         chosen = thinned.withColumn("place", F.expr(place)).where(f"place <= {bound.rows}")
         texts = docs.selectExpr("doc_id", "coalesce(string(text), '') AS text").join(F.broadcast(chosen), "doc_id")
