@@ -1,7 +1,7 @@
 """Token ids of whole texts, by a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,7 +20,10 @@ REMEMBERED_BYTES = 64 << 20
 
 _STRINGS_PER_CALL = 4096
 _ID_LISTS = pa.large_list(pa.int32())
-_SPACING_PROBE = " It's  a\ttest ,\n\nof 12 3\r\n's Ünï\x0bcode\x0c中 文 ! ? \u0301e "
+
+# Letters whose class and case are the same in every version of Unicode, and punctuation that never joins a word.
+_STEM, _TAIL = "[A-Za-zÀ-ÖØ-öø-ÿА-я]+", r"[.,;:!?*#$%&)]*"
+_PROBE = " It's  a\tTEST, too.\n\nOf 12 3\r\n's Ünï!?\x0bcode*#$%&);:\x0c中 文 ! ? \u0301e Язык. "
 
 Encode = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
@@ -33,30 +36,45 @@ def default_tokenizer_file() -> str:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A tokenizer that drops white space encodes each word on its own. For such a one, only words that have not been
-    seen before go to the library, which is several times faster. Any other gets the whole texts.
+    Some tokenizers ignore case and white space, and encode each word and the punctuation after it on their own. For
+    those, only pieces that have not been seen before go to the library, which is many times faster. A probe text
+    tells whether a tokenizer is of that kind; any other gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = self._ignores_spacing()
+        vocabulary, mark = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
         self._forget()
 
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = Texts(pa.array([_PROBE, *added]))
+        self.by_word = all(map(np.array_equal, self._word_by_word(probe), self._text_by_text(probe)))
+
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, those of each followed by `end_id`, and their offsets."""
-        if self.by_word:
-            words = Words(texts, NOT_WHITE_SPACE)
-            codes, distinct = words.coded(lower=False)
-            encoded = self._recall(distinct).take(codes)
-            offsets = encoded.offsets.to_numpy()[words.offsets]
-        else:
-            encoded = self._ask(texts.data.split(bytes([TEXT_END]))[:-1])
-            offsets = encoded.offsets.to_numpy()
-        return np.insert(encoded.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _ask(self, strings: list[bytes]) -> pa.LargeListArray:
+        ids, offsets = self._word_by_word(texts) if self.by_word else self._text_by_text(texts)
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _text_by_text(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._ask(texts.data.split(bytes([TEXT_END]))[:-1])
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+
+    def _word_by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts, NOT_WHITE_SPACE)
+        codes, distinct = words.coded(lower=False)
+        distinct = distinct.view(pa.large_string())
+        stems, tails = pc.extract_regex(distinct, f"^(?P<stem>{_STEM})(?P<tail>{_TAIL})$").flatten()
+        halves = [pc.coalesce(pc.ascii_lower(stems), distinct), tails.fill_null("")]
+        pieces = pa.concat_arrays(halves).dictionary_encode()
+        in_turn = self._recall(pieces.dictionary).take(pieces.indices.to_numpy().reshape(2, -1).T.ravel())
+        encoded = pa.LargeListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values).take(codes)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
+
+    def _ask(self, strings: Sequence[bytes]) -> pa.LargeListArray:
         ids = [pa.array([], _ID_LISTS)]
         for start in range(0, len(strings), _STRINGS_PER_CALL):
             some = [string.decode(errors="replace") for string in strings[start : start + _STRINGS_PER_CALL]]
@@ -64,29 +82,35 @@ class Encoder:
             ids.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(ids)
 
-    def _ignores_spacing(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_SPACING_PROBE, *added]).encode()
-        return self._ask([probe]).values == self._ask(probe.split()).values
+    def _ask_stems(self, stems: Sequence[bytes]) -> Iterator[pa.LargeListArray]:
+        """Encode many stems as one text, which is quicker, where the tokens show at which of them each stem ends."""
+        for start in range(0, len(stems), _STRINGS_PER_CALL):
+            some = stems[start : start + _STRINGS_PER_CALL]
+            ids = self._ask([b" ".join(some)]).values
+            ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+            yield pa.LargeListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(some) else self._ask(some)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
 
-    def _recall(self, words: pa.Array) -> pa.LargeListArray:
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+    def _recall(self, pieces: pa.Array) -> pa.LargeListArray:
+        if self._pieces.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         # Asked this way round, Arrow builds its hash table on the smaller side.
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        wanted_at = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_at >= 0)
-        places = np.full(len(words), -1)
+        places = np.full(len(pieces), -1)
         places[wanted_at[known]] = known
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, self._ask(new.to_pylist())]),
-        )
-        return self._ids.take(places)
+
+        missing = np.flatnonzero(places < 0)
+        is_stem = pc.match_substring_regex(pieces.take(missing), f"^{_STEM}$").to_numpy(zero_copy_only=False)
+        missing = np.concatenate([missing[is_stem], missing[~is_stem]])
+        places[missing] = len(self._pieces) + np.arange(len(missing))
+        new = pieces.take(missing)
+        stems, others = np.split(new.view(pa.large_binary()).to_numpy(zero_copy_only=False), [is_stem.sum()])
+        ids = pa.concat_arrays([self._ids, *self._ask_stems(stems), self._ask(others)])
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
+        return ids.take(places)
 
 
 @lru_cache(maxsize=1)
