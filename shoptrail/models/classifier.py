@@ -1,26 +1,50 @@
 """The logistic regression that all yes-or-no predictions share."""
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import checkpointed_with, output_folder
+from shoptrail.workspace import checkpointed_with, scratch_folder
 
-FEATURE_SLOTS = 2**14
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 1000
 # The precision of a normal prior on each weight: a rare feature stays near zero until its rows outweigh this.
 PRIOR_STRENGTH = 10
 
 
-def predict_probability(training: DataFrame, scoring: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def fit_encoding(examples: DataFrame, features: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that adds the vector `_features` to rows.
+
+    Text and boolean features are categories, and each value seen in `examples`, null included, gets a dimension of
+    its own. An unseen value adds nothing. Numbers are magnitudes, and count as 0 where they are null.
+    """
+    categories = [name for name in features if dict(examples.dtypes)[name] in ("string", "boolean")]
+    names, indexes, vectors = ([f"_{step}_{name}" for name in categories] for step in ("name", "index", "vector"))
+    # The prefix keeps an empty text, which cannot name a dimension, apart from null.
+    inputs = {name: F.expr(f"coalesce(concat('=', {column}), 'null')") for name, column in zip(names, categories)}
+    numbers = {f"_number_{name}": F.expr(f"coalesce(double({name}), 0)") for name in features if name not in categories}
+    stages = [VectorAssembler(inputCols=[*vectors, *numbers], outputCol="_features")]
+    if categories:
+        stages[:0] = [
+            StringIndexer(inputCols=names, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=indexes, outputCols=vectors),
+        ]
+    fitted = Pipeline(stages=stages).fit(examples.withColumns(inputs | numbers))
+    return lambda rows: fitted.transform(rows.withColumns(inputs | numbers))
+
+
+def predict_probability(
+    training: DataFrame, scoring: DataFrame, features: Sequence[str], label: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn the boolean `label` from `training`, and add its `probability` to the rows of `scoring`.
 
-    Text and boolean features are categories and numbers are magnitudes. They are hashed, so a null or a value that
-    was never seen simply adds nothing. Equal training rows are counted into one before the iterations begin.
+    Equal training rows are counted into one first. Iterations go on until the loss stops falling; if `max_iterations`
+    end them first, that gives a warning.
     """
     examples, (total, positives) = checkpointed_with(
         training.groupBy(*features, F.expr(f"double({label}) AS _label")).agg(F.expr("count(*) AS _weight")),
@@ -30,19 +54,21 @@ def predict_probability(training: DataFrame, scoring: DataFrame, features: Seque
     if positives in (0, total):
         return scoring.withColumn("probability", F.lit((positives + 1) / (total + 2)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=FEATURE_SLOTS)
+    encode = fit_encoding(examples, features)
     model = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
         weightCol="_weight",
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations,
         regParam=PRIOR_STRENGTH / total,
         standardization=False,
-    ).fit(hasher.transform(examples))
+    ).fit(encode(examples))
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the model of {label} had not converged after {max_iterations} iterations", stacklevel=2)
 
     # A fresh model refers to its session through its training summary, and cannot always be sent to executors. The
     # stored one has no summary.
-    path = f"{output_folder(scoring.sparkSession, None)}/model"
+    path = f"{scratch_folder(scoring.sparkSession)}/model"
     model.save(path)
-    scored = LogisticRegressionModel.load(path).transform(hasher.transform(scoring))
+    scored = LogisticRegressionModel.load(path).transform(encode(scoring))
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -11,22 +11,21 @@ from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import checkpointed
 
 WEEK_DAYS = 7
-# A day's weight in the level halves every two weeks, and is negligible after twelve.
+# A day's weight in the level halves every two weeks.
 HALF_LIFE_DAYS = 14
-MEMORY_DAYS = 84
 
 
 def _weekday_factors(totals: dict[int, int]) -> list[float]:
     """Return, for each day of the coming week, what turns a category's weighted sum of clicks into its forecast.
 
-    `totals` holds the whole shop's clicks by negative day number. The median keeps a sale out of the rhythm.
+    `totals` holds the whole shop's clicks by negative day number. The median keeps a sale out of the rhythm. Days on
+    which the whole shop has none count as quiet after the last click, but as gaps in the log before it, so that one
+    stray date long ago changes nothing.
     """
-    days = range(min(totals, default=-1), 0)
-    rhythm = [
-        1 + median([totals.get(day, 0) for day in days if day % WEEK_DAYS == weekday] or list(totals.values()) or [0])
-        for weekday in range(WEEK_DAYS)
-    ]
-    exposure = sum(rhythm[day % WEEK_DAYS] * 2 ** (day / HALF_LIFE_DAYS) for day in days)
+    by_weekday = [[clicks for day, clicks in totals.items() if day % WEEK_DAYS == one] for one in range(WEEK_DAYS)]
+    rhythm = [1 + median(clicks or list(totals.values()) or [0]) for clicks in by_weekday]
+    observed = {*totals, *range(max(totals, default=-1), 0)}
+    exposure = sum(rhythm[day % WEEK_DAYS] * 2 ** (day / HALF_LIFE_DAYS) for day in sorted(observed))
     return [typical / exposure for typical in rhythm]
 
 
@@ -38,10 +37,9 @@ def category_click_forecast(spark: SparkSession, source: str, first_day: str = "
     start = date_literal(first_day)
     clicks = dated(category_clicks(read_actions(spark, source)))
     counts = checkpointed(clicks.groupBy("category_id", F.datediff("date", start).alias("day")).count())
-    remembered = f"day BETWEEN -{MEMORY_DAYS} AND -1"
-    factors = _weekday_factors(dict(counts.where(remembered).groupBy("day").sum("count").collect()))
+    factors = _weekday_factors(dict(counts.where("day < 0").groupBy("day").sum("count").collect()))
 
-    weighted_sum = f"sum(if({remembered}, count * pow(2, day / {HALF_LIFE_DAYS}), 0))"
+    weighted_sum = f"sum(if(day < 0, count * pow(2, day / {HALF_LIFE_DAYS}), 0))"
     week = ", ".join(
         f"struct({day} AS day, sum(if(day = {day}, count, 0)) AS actual_clicks,"
         f" sum(if(day = {day - WEEK_DAYS}, count, 0)) AS naive_clicks, {weighted_sum} * {factor!r}D AS forecast)"

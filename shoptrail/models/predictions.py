@@ -1,5 +1,6 @@
 """Predictions of what users will do. Each learns from the days before a cut-off, and returns what it predicts for
-the time after beside what then happened, so that its accuracy can be read off its own output.
+the time after beside what then happened, so that its accuracy can be read off its own output. Fitting goes on until
+it converges; if `max_iterations` end it first, that gives a warning.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from shoptrail.defaults import CHECKOUT_FLOW, LEARN_BEFORE
 from shoptrail.functions.actions import dated
 from shoptrail.functions.times import date_literal, plus_seconds, start_of_day
 from shoptrail.functions.users import demographic_groups
-from shoptrail.models.classifier import predict_probability
+from shoptrail.models.classifier import MAX_ITERATIONS, predict_probability
 from shoptrail.operators.joins import flag_followed, skewed_join
 from shoptrail.operators.timelines import Timelines
 from shoptrail.sources.schemas import USERS
@@ -48,14 +49,16 @@ def session_openings(actions: DataFrame) -> DataFrame:
     return opening.groupBy("session_id", *milestones).agg(F.expr("min(user_id) AS user_id"), *features)
 
 
-def session_order_model(spark: SparkSession, source: str, learn_before: str = LEARN_BEFORE) -> DataFrame:
+def session_order_model(
+    spark: SparkSession, source: str, learn_before: str = LEARN_BEFORE, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Predict from a session's first minute whether it will place an order, for the sessions from the cut-off on."""
     cutoff = F.unix_seconds(start_of_day(date_literal(learn_before)))
     sessions = checkpointed(_with_demographics(spark, source, session_openings(read_actions(spark, source))))
     past = sessions.where(F.col("start") + OPENING_S <= cutoff)
     past = past.withColumn("ordered", F.coalesce(F.col("first_order") < cutoff, F.lit(False)))
     future = sessions.where(F.col("start") >= cutoff).selectExpr("*", "first_order IS NOT NULL AS ordered")
-    scored = predict_probability(past, future, [*_OPENING_FEATURES, "age_band"], "ordered")
+    scored = predict_probability(past, future, [*_OPENING_FEATURES, "age_band"], "ordered", max_iterations)
     return scored.select("session_id", "ordered", "probability")
 
 
@@ -74,7 +77,9 @@ def user_histories(user_days: DataFrame, as_of: Column) -> DataFrame:
     return users.where("history_days > 0").withColumn("frequency", frequency)
 
 
-def user_return_model(spark: SparkSession, source: str, learn_before: str = LEARN_BEFORE) -> DataFrame:
+def user_return_model(
+    spark: SparkSession, source: str, learn_before: str = LEARN_BEFORE, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Predict which users will come back within two weeks of the cut-off, to aim retention offers at the rest.
 
     The model learns by asking the same question two weeks earlier, where the history already holds the answer.
@@ -86,11 +91,13 @@ def user_return_model(spark: SparkSession, source: str, learn_before: str = LEAR
         user_histories(user_days, as_of).join(registered, "user_id", "left")
         for as_of in (F.date_sub(cutoff, RETURN_DAYS), cutoff)
     )
-    scored = predict_probability(past, present, ["frequency", "absence", "registered"], "returned")
+    scored = predict_probability(past, present, ["frequency", "absence", "registered"], "returned", max_iterations)
     return scored.select("user_id", "history_days", "returned", "probability")
 
 
-def ad_click_model(spark: SparkSession, source: str, learn_before: str = "2019-06-29") -> DataFrame:
+def ad_click_model(
+    spark: SparkSession, source: str, learn_before: str = "2019-06-29", max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Predict the chance that an ad impression is clicked within ten minutes, for those from the cut-off on."""
     cutoff = start_of_day(date_literal(learn_before))
     shown, clicks = read_ad_impressions(spark, source), read_ad_clicks(spark, source)
@@ -109,5 +116,5 @@ def ad_click_model(spark: SparkSession, source: str, learn_before: str = "2019-0
     # The fate of the last impressions before the cut-off is not yet known by then.
     past = impressions.where(plus_seconds("ts", CLICK_WITHIN_S) < cutoff)
     future = impressions.where(F.col("ts") >= cutoff)
-    scored = predict_probability(past, future, ["ad", "ad_for_gender", "age_band"], "clicked")
+    scored = predict_probability(past, future, ["ad", "ad_for_gender", "age_band"], "clicked", max_iterations)
     return scored.select("shard", "log_offset", "clicked", "probability")

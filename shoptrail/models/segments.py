@@ -1,41 +1,54 @@
 """Interest segments: k-means over the shares of each user's clicks that go to each category."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.actions import category_clicks
+from shoptrail.operators.joins import skewed_join
+from shoptrail.operators.ranking import rank_all
 from shoptrail.session import shuffle_partitions
 from shoptrail.sources.tables import read_actions
-from shoptrail.workspace import checkpointed
+from shoptrail.workspace import checkpointed, written
 
-# Categories whose ids differ by a multiple of this prime share a dimension, which bounds the size of a profile.
-MAX_DIMENSIONS = 4093
-MAX_ITERATIONS = 50
 # Iterations end when no centre moves further than this, in shares of clicks.
 TOLERANCE = 0.001
 
 
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """Build an MLlib vector from two arrays without leaving the JVM, where only the JSON reader can make sparse ones."""
+    stored = f"named_struct('vector', struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values))"
+    return F.from_json(F.expr(f"to_json({stored})"), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def user_segments(
-    spark: SparkSession, source: str, segments: int = 8, min_clicks: int = 10, seed: int = 0
+    spark: SparkSession, source: str, segments: int = 8, min_clicks: int = 10, seed: int = 0, max_iterations: int = 1000
 ) -> DataFrame:
-    """Cluster the users who have at least `min_clicks` into interest segments by the categories that they click."""
-    counts = (
-        category_clicks(read_actions(spark, source))
-        .groupBy("user_id", F.expr(f"int(pmod(category_id, {MAX_DIMENSIONS})) AS dimension"))
-        .count()
+    """Cluster the users who have at least `min_clicks` into interest segments by the categories that they click.
+
+    Iterations go on until the centres rest. If `max_iterations` end them first, that gives a warning.
+    """
+    counts = written(category_clicks(read_actions(spark, source)).groupBy("user_id", "category_id").count())
+    categories = rank_all(counts.select("category_id").distinct(), ["category_id"])
+    dimensions = categories.count()
+    users = (
+        skewed_join(counts, categories, ["category_id"], lookup_rows=dimensions)
         .groupBy("user_id")
-        .agg(F.expr("sum(count) AS clicks"), F.expr("map_from_entries(collect_list((dimension, count))) AS counts"))
+        .agg(F.expr("sum(count) AS clicks"), F.expr("sort_array(collect_list((rank - 1 AS index, count))) AS counts"))
         .where(f"clicks >= {min_clicks}")
     )
+    shares = _sparse_vector(dimensions, "counts.index", "transform(counts.count, count -> count / clicks)")
     # The first centres are drawn by position, so a rerun gives the same segments only if each user has a fixed place.
-    users = checkpointed(counts.repartition(shuffle_partitions(spark), "user_id").sortWithinPartitions("user_id"))
-
-    dimensions = sorted(row[0] for row in users.selectExpr("explode(map_keys(counts))").distinct().collect())
-    if not dimensions:
-        return users.selectExpr("user_id", "clicks", "0L AS segment")
-    shares = F.array(*[F.expr(f"coalesce(counts[{dimension}], 0) / clicks") for dimension in dimensions])
-    profiles = checkpointed(users.select("user_id", "clicks", array_to_vector(shares).alias("features")))
-    model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(profiles)
+    placed = users.repartition(shuffle_partitions(spark), "user_id").sortWithinPartitions("user_id")
+    profiles = checkpointed(placed.select("user_id", "clicks", shares.alias("features")))
+    if profiles.isEmpty():
+        return profiles.selectExpr("user_id", "clicks", "0L AS segment")
+
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=TOLERANCE).fit(profiles)
+    if model.summary.numIter >= max_iterations:
+        warnings.warn(f"the segments had not converged after {max_iterations} iterations", stacklevel=2)
     return model.transform(profiles).selectExpr("user_id", "clicks", "bigint(prediction) AS segment")

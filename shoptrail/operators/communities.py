@@ -4,6 +4,7 @@ Nodes join the neighbouring community that raises modularity most; then each com
 graph, on which the same is done. Weights are whole numbers and ties go by id, so every run gives the same grouping.
 """
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from shoptrail.operators.graphs import both_ways, compose_labels, label_by_small
 from shoptrail.operators.joins import skewed_join
 from shoptrail.workspace import checkpointed, checkpointed_with, written
 
-SWEEPS_PER_LEVEL = 3
-# A level ends early when the nodes that a sweep moves hold less than this share of all weight.
+MAX_SWEEPS = 100
+# A level ends when the nodes that a sweep moves hold less than this share of all weight.
 SETTLED_SHARE = 0.02
 
 
@@ -61,28 +62,31 @@ class _Level:
             .agg(F.expr(f"max(struct({gain} AS gain, target)).target AS label"))
         )
 
-    def group_nodes(self) -> DataFrame:
-        """Return each `node` with the `label` of the community in which a few sweeps leave it."""
+    def group_nodes(self, max_sweeps: int) -> DataFrame:
+        """Return each `node` with the `label` of the community in which it settles."""
         nodes = self.nodes.selectExpr("*", "degree AS volume")
-        for _ in range(SWEEPS_PER_LEVEL):
-            placed, (moved,) = checkpointed_with(self._sweep(nodes), "sum(if(label = former, 0, degree))")
+        for _ in range(max_sweeps):
+            placed = written(self._sweep(nodes))
+            (moved,) = placed.selectExpr("sum(if(label = former, 0, degree))").collect()[0]
             if moved < SETTLED_SHARE * self.total_degree:
                 break
             volumes = placed.groupBy("label").agg(F.expr("sum(degree) AS volume"))
             nodes = skewed_join(placed.drop("former"), volumes, ["label"], lookup_rows=self.node_count)
+        else:
+            warnings.warn(f"the communities had not settled after {max_sweeps} sweeps", stacklevel=3)
         return placed.select("node", "label")
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.01, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Return each `node` with its weighted `degree` and, as `label`, the smallest node of its community.
 
     `edges` has `src`, `dst` and a whole `weight`; direction does not matter. Levels are added until one raises
-    modularity by less than `min_gain`.
+    modularity by less than `min_gain`. Each is swept until it settles, or with a warning `max_sweeps` times.
     """
     level = _Level.of(both_ways(edges))
     degrees, labels = level.nodes.select("node", "degree"), level.nodes.select("node", "label")
     while level.node_count:
-        grouping = level.group_nodes()
+        grouping = level.group_nodes(max_sweeps)
         coarser = _Level.of(relabel_edges(level.edges, grouping, level.node_count))
         gain = coarser.modularity - level.modularity
         if gain > 0:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import hot_keys
+from shoptrail.session import shuffle_partitions
 
 # This many rows of a few numbers take some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -51,19 +52,29 @@ def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return _join(rows.where(~is_hot), lookup, on, how).unionByName(in_place)
 
 
-def pair_in_blocks(rows: DataFrame, group: Sequence[str], member: str, blocks: Column) -> DataFrame:
-    """Pair the rows of a group, as structs `a` and `b` with the smaller `member` in `a`.
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, group: Sequence[str], member: str, left_blocks: Column, right_blocks: Column
+) -> DataFrame:
+    """Combine each left row of a group with each right one, as structs `a` and `b`. Use it where pairs are the answer.
 
-    Members are hashed into `blocks` blocks and every two blocks meet under a join key of their own, so the work
-    of one group spreads over many tasks. The output is quadratic: use this where the pairs are the answer.
+    Either side's members are hashed into blocks, whose number should grow with the group and must be known on both
+    sides. Every two blocks meet under a key of their own. Those keys are dealt over all tasks explicitly, because
+    adaptive execution sizes tasks by their input, which is tiny beside the pairs.
     """
-    block = F.pmod(F.xxhash64(member), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    whole_row = F.struct(*rows.columns)
-    left = rows.select(*group, block.alias("block_a"), every_block.alias("block_b"), whole_row.alias("a"))
-    right = rows.select(*group, every_block.alias("block_a"), block.alias("block_b"), whole_row.alias("b"))
-    pairs = left.join(right, [*group, "block_a", "block_b"])
-    return pairs.where(f"a.{member} < b.{member}").select(*group, "a", "b")
+    blocks = {"block_a": left_blocks, "block_b": right_blocks}
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(member), blocks[f"block_{side}"]).cast("int").alias(f"block_{side}")
+        every = F.explode(F.sequence(F.lit(0), blocks[f"block_{other}"].cast("int") - 1)).alias(f"block_{other}")
+        copies = rows.select(*group, own, every, F.struct(*rows.columns).alias(side))
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *group, *blocks)
+
+    return dealt(left, "a", "b").join(dealt(right, "b", "a").hint("merge"), [*group, *blocks]).drop(*blocks)
+
+
+def pair_in_blocks(rows: DataFrame, group: Sequence[str], member: str, blocks: Column) -> DataFrame:
+    """Pair the rows of a group by `join_in_blocks`, each pair once, with the smaller `member` in `a`."""
+    return join_in_blocks(rows, rows, group, member, blocks, blocks).where(f"a.{member} < b.{member}")
 
 
 def flag_followed(rows: DataFrame, others: DataFrame, key: Sequence[str], position: str, reach: int) -> DataFrame:

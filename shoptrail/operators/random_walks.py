@@ -2,17 +2,14 @@
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import skewed_join
 from shoptrail.operators.skew import hot_keys
-from shoptrail.workspace import checkpointed, checkpointed_with
+from shoptrail.session import shuffle_partitions
+from shoptrail.workspace import checkpointed, checkpointed_with, written
 
-# A system of this many equations is a matrix of 8 MB, and is solved directly.
-SMALL_SYSTEM = 1000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -63,49 +60,32 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return masses.groupBy(F.expr("src AS node")).agg(F.sum(scaled).alias("score"))
 
 
-def _solve_directly(outcomes: DataFrame) -> DataFrame:
-    table = outcomes.selectExpr("src", "coalesce(dst, src)", "dst IS NOT NULL", "succeeds", "weight").toArrow()
-    src, dst, moves_on, succeeds, weight = (column.to_numpy() for column in table.columns)
-    nodes, row = np.unique(src, return_inverse=True)
-    total = np.zeros(len(nodes), dtype=np.int64)
-    np.add.at(total, row, weight)
-    step = np.zeros((len(nodes), len(nodes)))
-    np.add.at(step, (row, np.searchsorted(nodes, dst)), moves_on * weight / total[row])
-    success = np.bincount(row, succeeds * weight, len(nodes)) / total
-
-    # Leaving out the nodes that cannot reach a success makes their value exactly 0.
-    hopeful = success > 0
-    while (joining := ~hopeful & step[:, hopeful].any(axis=1)).any():
-        hopeful |= joining
-    chance = np.zeros(len(nodes))
-    chance[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - step[np.ix_(hopeful, hopeful)], success[hopeful])
-    solved = pa.table({"node": nodes, "weight": total, "probability": chance.clip(0, 1)})
-    return outcomes.sparkSession.createDataFrame(solved)
-
-
-def _solve_by_iteration(outcomes: DataFrame, tolerance: float) -> DataFrame:
-    """Follow all walks one more step at a time. `undecided`, the chance of still walking, bounds the error."""
-    state = outcomes.selectExpr("src AS dst", "0D AS probability", "1D AS undecided").distinct()
-    undecided = 1.0
-    while undecided > tolerance:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            # Staying on a node only delays a walk, so such moves are left out of the means.
-            moves = skewed_join(outcomes, state.drop("weight"), ["dst"], "left")
-            moves = moves.selectExpr("*", "if(src <=> dst, 0, weight) AS leaving")
-            state = moves.groupBy(F.expr("src AS dst")).agg(
-                F.expr("sum(weight) AS weight"),
-                F.expr("sum(leaving * coalesce(probability, double(succeeds))) / sum(leaving) AS probability"),
-                F.expr("sum(leaving * coalesce(undecided, 0)) / sum(leaving) AS undecided"),
-            )
-        state, (undecided,) = checkpointed_with(state, "max(undecided)")
-    return state.selectExpr("dst AS node", "weight", "probability")
-
-
-def success_probability(outcomes: DataFrame, tolerance: float = 1e-12, small_system: int = SMALL_SYSTEM) -> DataFrame:
+def _leaving_shares(ways: DataFrame) -> DataFrame:
+    """Make each node's weights add up to 1. Coming back to the node only delays a walk, so such ways are left out."""
+    summed = ways.where("NOT src <=> dst").groupBy("src", "dst", "succeeds").agg(F.expr("sum(weight) AS weight"))
+    shares = summed.withColumn("weight", F.expr("weight / sum(weight) OVER (PARTITION BY src)"))
+    return written(shares.where("weight > 0"))
+
+
+def success_probability(outcomes: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     """Return each `node`, its total `weight` and the `probability` that a walk from it ends in success.
 
     A row of `outcomes` is a move from `src` to `dst` or, where `dst` is null, an end of the walk, which `succeeds`
     or not. Every node must have a way to some end.
+
+    Each pass joins the table of ways with itself and so doubles the steps that it covers: walks of a million steps
+    take some twenty passes. They end when the chance of still walking, which bounds the error, is under `tolerance`.
+    The table grows to a row for every two connected nodes, which suits a site's pages but not its products.
     """
-    outcomes, (node_count,) = checkpointed_with(outcomes, "count(DISTINCT src)")
-    return _solve_directly(outcomes) if node_count <= small_system else _solve_by_iteration(outcomes, tolerance)
+    outcomes, tasks = written(outcomes), shuffle_partitions(outcomes.sparkSession)
+    ways = _leaving_shares(outcomes)
+    while ways.where("dst IS NOT NULL").selectExpr("coalesce(sum(weight), 0)").collect()[0][0] > tolerance:
+        moves = ways.where("dst IS NOT NULL").selectExpr("src", "dst AS via", "weight AS share")
+        onward = ways.withColumnRenamed("src", "via").repartition(tasks, "via")
+        longer = moves.repartition(tasks, "via").join(onward.hint("shuffle_hash"), "via")
+        longer = longer.selectExpr("src", "dst", "succeeds", "share * weight AS weight")
+        ways = _leaving_shares(ways.where("dst IS NULL").unionByName(longer))
+
+    totals = outcomes.groupBy("src").agg(F.expr("sum(weight) AS weight"))
+    chances = ways.groupBy("src").agg(F.expr("sum(if(succeeds, weight, 0)) AS probability"))
+    return totals.join(chances, "src").withColumnRenamed("src", "node")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.workspace import written
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank"
@@ -23,6 +25,16 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], limit: int) -> D
     return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `rank`, from 1, to all rows. They are sorted across tasks, and each task's are offset by those before."""
+    numbering = ["spark_partition_id() AS _part", "monotonically_increasing_id() AS rank"]
+    stored = written(rows.orderBy(*order).selectExpr("*", *numbering))
+    parts = stored.groupBy("_part").agg(F.expr("min(rank) AS first"), F.expr("count(*) AS size"))
+    shifts = parts.selectExpr("_part", "sum(size) OVER (ORDER BY _part) - size - first + 1 AS _shift")
+    shifted = stored.join(F.broadcast(shifts), "_part").withColumn("rank", F.expr("rank + _shift"))
+    return shifted.drop("_part", "_shift")
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], shard: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number all rows of each group from 1, by the `shard` columns and then by `order`; adds `number` and `group_size`.
 

@@ -2,14 +2,16 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import skewed_join
-from shoptrail.workspace import checkpointed
+from shoptrail.operators.joins import join_in_blocks, skewed_join
+from shoptrail.workspace import written
 
 # Two sets are compared in full only if they share this many of their rarest items.
 RARE_MATCHES = 2
+# Owners that are to be paired meet in blocks of about this many.
+BLOCK_OWNERS = 128
 
 
 def _rare_items(holdings: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -36,29 +38,35 @@ def _rare_items(holdings: DataFrame, threshold: Fraction, min_size: int) -> Data
     return rated.join(rare, ["owner", "owners"]).drop("owners")
 
 
-def similar_sets(holdings: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
-    """Return the owners `a` < `b` whose sets are similar enough, with their `shared` items and their `similarity`.
+def _blocks(owners: str) -> Column:
+    return F.ceil(F.col(owners) / BLOCK_OWNERS)
 
-    `holdings` has one row per `owner` and `item`. Similar sets must share some of their rarest items, so candidates
-    are sought through those alone, and popular items, which would pair everyone with everyone, stay out of the join.
-    """
-    if not 0 < min_similarity <= 1:
-        raise ValueError(f"the similarity must lie above 0 and at most at 1, got {min_similarity}")
-    threshold = Fraction(str(min_similarity)).limit_denominator()
+
+def _clones(holdings: DataFrame, min_size: int) -> DataFrame:
+    """Give each `owner` its set's `size`, and the `first` and the number of the `clones` that hold just that set."""
+    digest = [F.expr(f"bit_xor(xxhash64({half}, item)) AS digest_{half}") for half in (0, 1)]
+    sets = written(holdings.groupBy("owner").agg(F.expr("count(*) AS size"), *digest).where(f"size >= {min_size}"))
+    key = ["size", "digest_0", "digest_1"]
+    kinds = sets.groupBy(key).agg(F.expr("min(owner) AS first"), F.expr("count(*) AS clones"))
+    return written(skewed_join(sets, kinds, key).select("owner", "size", "first", "clones"))
+
+
+def _similar_distinct_sets(holdings: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Return the owners `large` and `small` of similar sets, with their `shared` items and their `similarity`."""
     part, whole = threshold.as_integer_ratio()
 
     def suffices(shared: str) -> str:
         return f"({shared}) * {part + whole} >= (large_size + small_size) * {part}"
 
-    holdings = checkpointed(holdings)
-    rare = checkpointed(_rare_items(holdings, threshold, min_size))
-    reach = f"size - rarer + {RARE_MATCHES - 1}"
-    large = rare.selectExpr("item", "owner AS large", "size AS large_size", f"{reach} AS large_reach")
-    small = rare.selectExpr("item", "owner AS small", "size AS small_size", f"{reach} AS small_reach")
+    rare = written(_rare_items(holdings, threshold, min_size))
+    holders = rare.groupBy("item").agg(F.expr("count(*) AS holders")).where("holders > 1")
+    rare = skewed_join(rare, holders, ["item"]).withColumn("reach", F.expr(f"size - rarer + {RARE_MATCHES - 1}"))
+    as_smaller = rare.where(f"reach * {part + whole} >= 2 * size * {part}")
     candidates = (
-        large.join(small.where(f"small_reach * {part + whole} >= 2 * small_size * {part}"), "item")
+        join_in_blocks(rare, as_smaller, ["item"], "owner", _blocks("holders"), _blocks("holders"))
+        .selectExpr("*", "a.owner AS large", "b.owner AS small", "a.size AS large_size", "b.size AS small_size")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(suffices("least(small_size, small_reach, large_reach)"))
+        .where(suffices("least(small_size, a.reach, b.reach)"))
         .groupBy("large", "small", "large_size", "small_size")
         .count()
         .where(f"count >= {RARE_MATCHES} OR {suffices('count')}")
@@ -71,9 +79,30 @@ def similar_sets(holdings: DataFrame, min_similarity: float, min_size: int = 1)
         .agg(F.expr("count(*) AS shared"))
         .where(suffices("shared"))
     )
-    return verified.selectExpr(
-        "least(large, small) AS a",
-        "greatest(large, small) AS b",
-        "shared",
-        "shared / (large_size + small_size - shared) AS similarity",
+    return verified.selectExpr("large", "small", "shared", "shared / (large_size + small_size - shared) AS similarity")
+
+
+def similar_sets(holdings: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
+    """Return the owners `a` < `b` whose sets are similar enough, with their `shared` items and their `similarity`.
+
+    `holdings` has one row per `owner` and `item`. Identical sets are searched as one. Similar sets must share some of
+    their rarest items, so candidates are sought through those alone, and popular items, which would pair everyone
+    with everyone, stay out of the join.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"the similarity must lie above 0 and at most at 1, got {min_similarity}")
+    holdings = written(holdings)
+    owners = _clones(holdings, min_size)
+    firsts = owners.where("owner = first")
+    distinct = written(holdings.join(firsts, "owner", "left_semi"))
+    links = _similar_distinct_sets(distinct, Fraction(str(min_similarity)).limit_denominator(), min_size)
+    links = links.union(firsts.where("clones > 1").selectExpr("first", "first", "size", "1D"))
+    for side in ("large", "small"):
+        links = skewed_join(links, firsts.selectExpr(f"first AS {side}", f"clones AS {side}_clones"), [side])
+
+    links = written(links)
+    left, right = (links.join(owners.selectExpr(f"first AS {side}", "owner"), side) for side in ("large", "small"))
+    pairs = join_in_blocks(left, right, ["large", "small"], "owner", _blocks("large_clones"), _blocks("small_clones"))
+    return pairs.where("large != small OR a.owner < b.owner").selectExpr(
+        "least(a.owner, b.owner) AS a", "greatest(a.owner, b.owner) AS b", "a.shared", "a.similarity"
     )

@@ -94,12 +94,24 @@ class Timelines:
             return {name: F.expr(f"max({value})").over(earlier) for name, value in values.items()}
 
         def carry_over_slices(rows: DataFrame) -> DataFrame:
-            before = Window.partitionBy(*self.group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-            carried = self._across_slices(rows, F.max, values, before)
+            carried = self._across_slices(rows, F.max, values, self._earlier_slices())
             return carried.withColumns({n: F.greatest(n, local) for n, local in maxima(*self.group, "slice").items()})
 
         return self.apply(lambda rows: rows.withColumns(maxima(*self.group)), carry_over_slices)
 
+    def with_running_sum(self, position: str, values: Mapping[str, str]) -> "Timelines":
+        """Add, under each name in `values`, that expression's sum over the group's rows up to the own `position`."""
+
+        def sums(*partition: str) -> dict[str, Column]:
+            so_far = Window.partitionBy(*partition).orderBy(position)
+            return {name: F.expr(f"sum({value})").over(so_far) for name, value in values.items()}
+
+        def carry_over_slices(rows: DataFrame) -> DataFrame:
+            totals = {name: F.zeroifnull(name) + local for name, local in sums(*self.group, "slice").items()}
+            return self._across_slices(rows, F.sum, values, self._earlier_slices()).withColumns(totals)
+
+        return self.apply(lambda rows: rows.withColumns(sums(*self.group)), carry_over_slices)
+
     def with_group_min(self, values: Mapping[str, str]) -> "Timelines":
         """Add, under each name in `values`, that expression's minimum over the whole group."""
         whole = Window.partitionBy(*self.group)
@@ -108,13 +120,16 @@ class Timelines:
             lambda rows: rows.withColumns(minima), lambda rows: self._across_slices(rows, F.min, values, whole)
         )
 
+    def _earlier_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+
     def _across_slices(
-        self, rows: DataFrame, extreme: Callable[..., Column], values: Mapping[str, str], slices: WindowSpec
+        self, rows: DataFrame, combine: Callable[..., Column], values: Mapping[str, str], slices: WindowSpec
     ) -> DataFrame:
-        """Give each row the extreme of each value over a window of its group's slices."""
+        """Give each row each value as combined over a window of its group's slices."""
         key = [*self.group, "slice"]
-        per_slice = rows.groupBy(key).agg(*[extreme(F.expr(value)).alias(name) for name, value in values.items()])
-        return rows.join(per_slice.select(*key, *[extreme(name).over(slices).alias(name) for name in values]), key)
+        per_slice = rows.groupBy(key).agg(*[combine(F.expr(value)).alias(name) for name, value in values.items()])
+        return rows.join(per_slice.select(*key, *[combine(name).over(slices).alias(name) for name in values]), key)
 
 
 def number_runs(pieces: DataFrame, group: str, start: str, end: str, max_pause_s: int) -> DataFrame:

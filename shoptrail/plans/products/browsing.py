@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import product_clicks
-from shoptrail.operators.communities import find_communities
+from shoptrail.operators.communities import MAX_SWEEPS, find_communities
 from shoptrail.operators.random_walks import page_rank
 from shoptrail.operators.timelines import Timelines
 from shoptrail.sources.tables import read_actions
@@ -27,9 +27,11 @@ def product_click_rank(spark: SparkSession, source: str, iterations: int = 20, d
     return page_rank(product_moves(read_actions(spark, source)), iterations, damping).toDF("product_id", "score")
 
 
-def product_communities(spark: SparkSession, source: str) -> DataFrame:
+def product_communities(spark: SparkSession, source: str, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Group products that shoppers browse between into communities, to compare with the category tree.
 
-    `moves` counts the moves to and from a product, and a community is named after its smallest product.
+    `moves` counts the moves to and from a product, and a community is named after its smallest product. Products
+    move between communities until these settle; if `max_sweeps` end that first, it gives a warning.
     """
-    return find_communities(product_moves(read_actions(spark, source))).toDF("product_id", "moves", "community_id")
+    communities = find_communities(product_moves(read_actions(spark, source)), max_sweeps=max_sweeps)
+    return communities.toDF("product_id", "moves", "community_id")

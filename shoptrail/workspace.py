@@ -1,5 +1,6 @@
 """The shared folder in which jobs keep checkpoints, and outputs that were given no place of their own."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from shoptrail.session import on_one_machine
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,11 +27,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Return the name of a new folder inside the shared one."""
+    return f"{shared_folder(spark).rstrip('/')}/shoptrail-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Return `output`, or a new folder inside the shared one if the caller named none."""
+    """Return `output`, or else a new folder inside the shared one, whose name is logged."""
     if output:
         return output.rstrip("/")
-    return f"{shared_folder(spark).rstrip('/')}/shoptrail-{uuid.uuid4().hex}"
+    folder = scratch_folder(spark)
+    log.info("no output folder was named, so the job's tables go to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -51,7 +61,7 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate of its query. In a loop that joins a table with what it derives from it, these
     estimates multiply until planning takes longer than the work.
     """
-    path = output_folder(rows.sparkSession, None)
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,4 +1,4 @@
-"""The general operators against brute force, on both their ways: that for small input and that for huge input."""
+"""The general operators against brute force, also on the ways that they take for hot keys."""
 
 import random
 from collections import Counter, defaultdict
@@ -53,31 +53,28 @@ def test_followed_within_reach(spark, hot_groups):
     assert rows(flagged) == sorted((k, t, any(k == j and 0 <= u - t <= 10 for j, u in others)) for k, t in events)
 
 
-@pytest.mark.parametrize("small_graph", [10, 1000])
-def test_components_of_a_long_chain_and_a_star(spark, small_graph):
-    chain = random.Random(3).sample(range(100, 1000), 80)
+def test_components_of_a_long_chain_and_a_star(spark):
+    chain = random.Random(3).sample(range(100, 10_000), 1200)
     edges = [*zip(chain, chain[1:]), *[(50, leaf) for leaf in range(20, 45)], (-7, -7)]
     wanted = [(-7, -7), *[(node, 20) for node in (*range(20, 45), 50)], *[(node, min(chain)) for node in sorted(chain)]]
-    assert rows(connected_components(frame(spark, "src dst", edges), small_graph)) == wanted
+    assert rows(connected_components(frame(spark, "src dst", edges))) == wanted
 
 
 @pytest.mark.exhaustive
 def test_a_chain_that_takes_many_iterations_stays_quick_to_plan(spark):
     chain = spark.range(50_000).selectExpr("id AS src", "id + 1 AS dst")
-    assert rows(connected_components(chain, small_graph=0).groupBy("label").count()) == [(0, 50_001)]
+    assert rows(connected_components(chain).groupBy("label").count()) == [(0, 50_001)]
 
 
-@pytest.mark.parametrize("small_graph", [0, 1000])
-def test_breadth_first_takes_the_smallest_predecessor(spark, small_graph):
+def test_breadth_first_takes_the_smallest_predecessor(spark):
     edges = frame(spark, "src dst", [(1, 9), (1, 3), (9, 4), (3, 4), (4, 1), (4, 0), (0, 9), (8, 1)])
-    assert rows(breadth_first(edges, 1, small_graph)) == [(0, 3, 4), (1, 0, None), (3, 1, 1), (4, 2, 3), (9, 1, 1)]
+    assert rows(breadth_first(edges, 1)) == [(0, 3, 4), (1, 0, None), (3, 1, 1), (4, 2, 3), (9, 1, 1)]
 
 
-@pytest.mark.parametrize("small_system", [0, 1000])
-def test_success_probability_with_a_cycle_and_a_dead_end(spark, small_system):
+def test_success_probability_with_a_cycle_and_a_dead_end(spark):
     moves = [(1, 1, False, 1000), (1, 2, False, 1), (1, 3, False, 9), (2, 1, False, 1), (2, None, True, 99)]
     outcomes = frame(spark, "src dst succeeds weight", [*moves, (3, None, False, 1)])
-    solved = rows(success_probability(outcomes, small_system=small_system))
+    solved = rows(success_probability(outcomes))
     assert solved == [(1, 1010, pytest.approx(0.099 / 0.999)), (2, 100, pytest.approx(0.99 / 0.999)), (3, 1, 0.0)]
 
 

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail import jobs
 from shoptrail.operators.joins import skewed_join
@@ -10,6 +11,7 @@ from shoptrail.plans.categories.popularity import rank_categories, rank_category
 from shoptrail.session import default_settings
 from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import shared_folder
+from tests.made_up import JUNE_24, action, line, records, write_tables
 from tests.support import final_plan
 
 
@@ -45,6 +47,28 @@ def test_jobs_that_combine_everything_with_everything_use_no_cross_join(spark, o
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "Python" not in plan
 
 
+def assert_spread_evenly(pairs, total):
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == total and len(sizes) == 8 and max(sizes) < 2 * total / 8
+
+
+def test_the_pairs_of_many_cloned_accounts_are_spread_over_all_tasks(spark, tmp_path):
+    clicks = [
+        action("s", None, user_id=user, click_category_id=1, click_product_id=product)
+        for user in range(1501)
+        for product in range(5 + (user == 700))
+    ]
+    pairs = jobs.scripted_account_pairs(spark, write_tables(tmp_path, user_visit_action=clicks))
+    assert_spread_evenly(pairs, 1501 * 1500 // 2)
+    kinds = pairs.where("user_a < user_b").distinct().groupBy("shared_products", "similarity").count()
+    assert sorted(kinds.collect()) == [(5, 5 / 6, 1500), (5, 1, 1500 * 1499 // 2)]
+
+
+def test_the_pairs_of_many_ads_are_spread_over_all_tasks(spark, tmp_path):
+    log = records([(JUNE_24, line(JUNE_24, ad=ad)) for ad in range(500)])
+    assert_spread_evenly(jobs.approx_ad_audience_overlap(spark, write_tables(tmp_path, ad_impression_log=log)), 124_750)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
