@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from shoptrail.jobs import JOBS
-from shoptrail.session import build_session
+from shoptrail.session import build_session, lasting_catalog
+from shoptrail.sources.tables import CATALOG_PREFIX
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:
@@ -20,7 +21,8 @@ def _parameters(target: Callable) -> list[inspect.Parameter]:
 
 
 def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
-    described = dict(re.findall(r"^(\w+): (.+)$", inspect.getdoc(target), re.MULTILINE))
+    documentation = "\n".join(map(inspect.getdoc, getattr(target, "__mro__", [target])))
+    described = dict(re.findall(r"^(\w+): (.+)$", documentation, re.MULTILINE))
     for parameter in _parameters(target):
         kind, default = parameter.annotation, parameter.default
         if dataclasses.is_dataclass(kind):
@@ -57,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the job's result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
+        command.add_argument("--metastore", metavar="FOLDER", help="keep the catalog in this local folder")
         command.set_defaults(job=job)
     return parser
 
@@ -74,5 +77,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    spark = build_session(f"shoptrail {given.job.__name__}")
+    uses_catalog = given.source.startswith(CATALOG_PREFIX) or "database" in given
+    spark = build_session(f"shoptrail {given.job.__name__}", lasting_catalog(given.metastore) if uses_catalog else None)
     _deliver(given.job(spark, given.source, **job_arguments(given.job, given)), given.save, given.show)

@@ -9,6 +9,11 @@ from shoptrail.functions.times import parse_date, parse_time
 
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
+# A raw clickstream that is laid out by day has this further column. It cannot be split by `date` itself, since folder
+# names do not tell an empty date from a null one. All rows without a valid date share one folder.
+DAY_FOLDER = "day"
+INVALID_DAY = "invalid"
+
 # Some rows fill the columns of several kinds; the first that fits wins.
 _KIND = """
     CASE WHEN click_category_id != -1 THEN 'click'
@@ -41,16 +46,29 @@ def decode_actions(raw: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def filed_between(start_date: str | None, end_date: str | None) -> Column:
+def filed_between(start_date: str | None, end_date: str | None, column: str = "date") -> Column:
     """Compare the raw date, as text, with inclusive bounds, which reach the scan. An empty bound is open."""
-    within = F.lit(True)
+    within, date = F.lit(True), F.col(column).cast("string")
     if start_date:
-        within &= F.col("date") >= start_date
+        within &= date >= start_date
     if end_date:
-        within &= F.col("date") <= end_date
+        within &= date <= end_date
     return within
 
 
+def with_day_folder(raw: DataFrame) -> DataFrame:
+    """Add the column by which the raw clickstream is laid out."""
+    return raw.withColumn(DAY_FOLDER, F.when(parse_date("date").isNull(), INVALID_DAY).otherwise(F.col("date")))
+
+
+def filed_within(raw: DataFrame, start_date: str | None, end_date: str | None) -> DataFrame:
+    """Keep the raw rows that are `filed_between` the bounds, and skip the folders of other days if there are any."""
+    if DAY_FOLDER in raw.columns:
+        is_invalid = F.col(DAY_FOLDER).cast("string") == INVALID_DAY
+        raw = raw.where(filed_between(start_date, end_date, DAY_FOLDER) | is_invalid)
+    return raw.where(filed_between(start_date, end_date))
+
+
 def timed(actions: DataFrame) -> DataFrame:
     """Keep the actions that have a valid time."""
     return where_present(actions, "action_time")

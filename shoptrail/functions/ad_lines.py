@@ -23,35 +23,53 @@ def own_time() -> Column:
     return F.when(is_valid_line(), F.expr("timestamp_millis(bigint(substring_index(line, ' ', 1)))"))
 
 
-def parse_ad_events(records: DataFrame) -> DataFrame:
-    """Turn the valid lines of a batch or stream of topic records into typed events.
-
-    An event keeps its record's shard, offset and arrival time. `ts` is its own time and `date` the day of that.
-    """
-    fields = records.where(is_valid_line()).selectExpr("*", "split(line, ' ', 6) AS fields")
-    return fields.selectExpr(
+def _typed(split_records: DataFrame, *extra: Column) -> DataFrame:
+    typed = split_records.select(
         "shard",
         "log_offset",
         "arrival_time",
-        "timestamp_millis(bigint(fields[0])) AS ts",
-        "fields[1] AS area",
-        "fields[2] AS city",
-        "bigint(fields[3]) AS user_id",
-        "bigint(fields[4]) AS ad_id",
-    ).withColumn("date", day_of("ts"))
+        F.expr("timestamp_millis(bigint(fields[0])) AS ts"),
+        F.expr("fields[1] AS area"),
+        F.expr("fields[2] AS city"),
+        F.expr("bigint(fields[3]) AS user_id"),
+        F.expr("bigint(fields[4]) AS ad_id"),
+        *extra,
+    )
+    return typed.withColumn("date", day_of("ts"))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """Return the records that `parse_ad_events` skips, with their first fault as `status`."""
+def _first_fault() -> Column:
     line = F.col("line")
-    status = (
+    return (
         F.when(line.isNull() | (line == ""), "empty")
         .when(F.size(F.split(line, " ", 5)) < 5, "short")
         .when(~line.rlike(_UP_TO_TIME), "bad_time")
         .when(~line.rlike(_UP_TO_PLACE), "bad_place")
         .otherwise("bad_id")
     )
-    return records.where(line.isNull() | ~is_valid_line()).withColumn("status", status)
+
+
+def parse_ad_events(records: DataFrame) -> DataFrame:
+    """Turn the valid lines of a batch or stream of topic records into typed events.
+
+    An event keeps its record's shard, offset and arrival time. `ts` is its own time and `date` the day of that.
+    """
+    return _typed(records.where(is_valid_line()).selectExpr("*", "split(line, ' ', 6) AS fields"))
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Return the records that `parse_ad_events` skips, with their first fault as `status`."""
+    return records.where(F.col("line").isNull() | ~is_valid_line()).withColumn("status", _first_fault())
+
+
+def parse_ad_records(records: DataFrame) -> DataFrame:
+    """Parse all records in one pass: a valid one gets its fields, and any other keeps `line` and gets a `status`."""
+    rejected = F.col("fields").isNull()
+    return _typed(
+        records.withColumn("fields", F.when(is_valid_line(), F.split("line", " ", 6))),
+        F.when(rejected, F.col("line")).alias("line"),
+        F.when(rejected, _first_fault()).alias("status"),
+    )
 
 
 def format_ad_lines(events: DataFrame) -> DataFrame:

@@ -11,21 +11,21 @@ from shoptrail.operators.joins import skewed_join
 from shoptrail.plans.ads.counts import count_by_user
 from shoptrail.sources.schemas import BANNED_USERS
 from shoptrail.sources.tables import read_ad_clicks, read_table
-from shoptrail.workspace import checkpointed
+from shoptrail.workspace import checkpointed, checkpointed_with
 
 BAN_COUNTER = ("date", "user_id", "ad_id")
 # A ban takes effect at the end of the interval of arrival time in which its counter reaches the threshold.
 BAN_INTERVAL_S = 5
 
 
-def find_bans(clicks: DataFrame, totals: DataFrame, threshold: int) -> DataFrame:
+def find_bans(clicks: DataFrame, totals: DataFrame, threshold: int, total_rows: int) -> DataFrame:
     """Work out each user's `banned_from`, and the day and ad that earned it, from the latest clicks.
 
-    `totals` are the counters that have reached the threshold, these clicks included. A counter's value at the end of
-    an interval is its total less the clicks of the later intervals.
+    `totals` are the `total_rows` counters that have reached the threshold, these clicks included. A counter's value at
+    the end of an interval is its total less the clicks of the later intervals.
     """
     interval_end = plus_seconds(interval_start("arrival_time", BAN_INTERVAL_S), BAN_INTERVAL_S).alias("banned_from")
-    counted = skewed_join(clicks, totals, BAN_COUNTER, lookup_rows=totals.count())
+    counted = skewed_join(clicks, totals, BAN_COUNTER, lookup_rows=total_rows)
     intervals = counted.groupBy(*BAN_COUNTER, "click_count", interval_end).count()
     from_here_on = F.sum("count").over(Window.partitionBy(*BAN_COUNTER).orderBy(F.desc("banned_from")))
     reached = intervals.withColumn("later", from_here_on - F.col("count")).where(f"click_count - later >= {threshold}")
@@ -34,8 +34,8 @@ def find_bans(clicks: DataFrame, totals: DataFrame, threshold: int) -> DataFrame
 
 
 def drop_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Drop all clicks of the users on a stored blacklist."""
-    return skewed_join(clicks, blacklist, ["user_id"], "left_anti", blacklist.count())
+    """Drop all clicks of the users on a stored blacklist, which Spark broadcasts if its files are small enough."""
+    return clicks.join(blacklist, "user_id", "left_anti")
 
 
 def mark_passed(clicks: DataFrame, bans: DataFrame) -> DataFrame:
@@ -48,10 +48,10 @@ def mark_passed(clicks: DataFrame, bans: DataFrame) -> DataFrame:
 def ban_audit(spark: SparkSession, source: str, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """Explain each ban that the log has earned, for appeals: when, for which ad and day, and the clicks it cost."""
     clicks = drop_listed(read_ad_clicks(spark, source), read_table(spark, source, BANNED_USERS))
-    totals = checkpointed(count_by_user(clicks).where(f"click_count >= {threshold}"))
+    totals, (total_rows,) = checkpointed_with(count_by_user(clicks).where(f"click_count >= {threshold}"), "count(*)")
     offenders = totals.select("user_id").distinct()
-    their_clicks = checkpointed(skewed_join(clicks, offenders, ["user_id"], "left_semi", totals.count()))
-    bans = checkpointed(find_bans(their_clicks, totals, threshold))
+    their_clicks = checkpointed(skewed_join(clicks, offenders, ["user_id"], "left_semi", total_rows))
+    bans = checkpointed(find_bans(their_clicks, totals, threshold, total_rows))
     outcomes = mark_passed(their_clicks, bans).groupBy("user_id")
     effect = outcomes.agg(F.expr("count_if(passed) AS passed_clicks"), F.expr("count_if(NOT passed) AS dropped_clicks"))
     return bans.join(effect, "user_id")

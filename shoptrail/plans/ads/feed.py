@@ -8,7 +8,7 @@ from shoptrail.functions.nulls import where_present
 from shoptrail.functions.times import HOUR_S, interval_number, interval_start, slides_per_span
 from shoptrail.plans.ads.counts import count_by_city, rank_ads, roll_up_cities
 from shoptrail.sinks.serving import ServingStore, ranking_entries, redis_connector, total_entries
-from shoptrail.sources.kafka import read_topic, write_topic
+from shoptrail.sources.kafka import publish_to_topic
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
 from shoptrail.sources.tables import read_ad_clicks, read_table
 from shoptrail.sources.text import read_lines, write_lines
@@ -57,20 +57,22 @@ def ad_click_publish(
     source: str,
     output: str | None = None,
     kafka_servers: str | None = None,
-    topic: str = AD_CLICKS,
+    topic: str | None = None,
 ) -> DataFrame:
     """Publish the stored valid clicks as wire lines, to replay them, and return the lines as read back.
 
     They go to a Kafka topic if servers are named, and else to a new folder of UTF-8 text, `<output>/<topic>.txt`,
-    which the streaming jobs can take in place of the topic.
+    which the streaming jobs can take in place of the topic. A Kafka topic must be named, so that no replay reaches
+    the live one by accident.
     """
     lines = format_ad_lines(read_ad_clicks(spark, source))
     if kafka_servers:
-        write_topic(lines, kafka_servers, topic)
-        return read_topic(spark, kafka_servers, topic).select("line")
+        if not topic:
+            raise ValueError("name the Kafka topic to publish to")
+        return publish_to_topic(lines, kafka_servers, topic)
     folder = output_folder(spark, output)
-    write_lines(lines, folder, topic)
-    return read_lines(spark, folder, topic)
+    write_lines(lines, folder, topic or AD_CLICKS)
+    return read_lines(spark, folder, topic or AD_CLICKS)
 
 
 def serving_store_rebuild(

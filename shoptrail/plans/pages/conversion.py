@@ -40,7 +40,7 @@ def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
 
     Any page in between, on the flow or not, breaks a hop. Every row is a view, even one without a session or a time.
     """
-    views = actions.selectExpr("page_id AS from_page", "1L AS views")
+    views = actions.where(F.col("page_id").isin(*flow)).selectExpr("page_id AS from_page", "1L AS views")
     return conversion_rates(page_hops(page_steps(actions)).where(on_flow(flow)), views)
 
 

@@ -16,7 +16,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import decode_actions
+from shoptrail.functions.actions import decode_actions, filed_within
 from shoptrail.functions.lists import parse_ids, parse_words
 
 TASKS_PER_PASS = 63
@@ -91,7 +91,9 @@ class TaskGroup:
     def actions(self, raw: DataFrame) -> DataFrame:
         """Decode the rows that any task may use, adding `period`: the mask of the tasks whose dates they lie in."""
         in_some_period = " OR ".join(f"({test})" for test in self.bits_by(Task.date_condition))
-        rows = raw.where(f"session_id IS NOT NULL AND ({in_some_period})")
+        starts, ends = zip(*[(task.start_date or "", task.end_date or "") for task in self.tasks])
+        rows = filed_within(raw, min(starts), max(ends) if all(ends) else None)
+        rows = rows.where(f"session_id IS NOT NULL AND ({in_some_period})")
         return decode_actions(rows, self._mask(Task.date_condition).alias("period"))
 
     def select(self, actions: DataFrame, users: DataFrame) -> DataFrame:

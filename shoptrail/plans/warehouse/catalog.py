@@ -8,8 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.session import side_by_side
-from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
+from shoptrail.functions.actions import DAY_FOLDER, with_day_folder
+from shoptrail.session import CATALOG_SETTING, side_by_side
+from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, SCHEMAS, USERS
 from shoptrail.sources.tables import read_checked_table
 from shoptrail.workspace import output_folder
 
@@ -39,32 +40,56 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     return report.join(figures, "number", "left").drop("number").fillna(0)
 
 
-def warehouse_load(
-    spark: SparkSession,
-    source: str,
-    database: str = "shoptrail",
-    tables: Sequence[str] = SHOP_TABLES,
-    output: str | None = None,
-    preview_rows: int = 3,
-) -> DataFrame:
-    """Load the clickstream and its dimensions, unchanged, into a catalog database, and profile what was stored.
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _write(name: str, rows: DataFrame, path: str) -> None:
+    if name == ACTIONS:
+        with_day_folder(rows).hint("rebalance", DAY_FOLDER).write.partitionBy(DAY_FOLDER).parquet(path)
+    else:
+        rows.write.parquet(path)
+
+
+def load_tables(
+    spark: SparkSession, source: str, database: str, tables: Sequence[str], output: str | None = None
+) -> None:
+    """Store input tables in a catalog database, the clickstream partitioned by day, in place of earlier versions.
 
     Nothing is loaded if any input departs from its declared schema. The files go to new folders under `output`, and
     the catalog's tables are replaced only when all are written, so a load that fails leaves the old ones in place.
+    By default they go to the warehouse folder if the catalog outlives the session, and else to the shared folder.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a database name")
     inputs = side_by_side(spark, *[partial(read_checked_table, spark, source, name) for name in tables])
+    if not output and spark.conf.get(CATALOG_SETTING) == "hive":
+        output = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
     folder = output_folder(spark, output)
     paths = [f"{folder}/{name}-{uuid.uuid4().hex[:12]}" for name in tables]
-    side_by_side(spark, *[partial(rows.write.parquet, path) for rows, path in zip(inputs, paths)])
+    side_by_side(spark, *[partial(_write, *table) for table in zip(tables, inputs, paths)])
 
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    stored = {}
-    for name, rows, path in zip(tables, inputs, paths):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
+    for name, path in zip(tables, paths):
+        layout = f"PARTITIONED BY ({DAY_FOLDER} string)" if name == ACTIONS else ""
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        stored[name] = spark.catalog.createTable(f"{database}.{name}", path, "parquet", rows.schema)
-        if preview_rows:
-            stored[name].show(preview_rows)
+        spark.sql(f"CREATE TABLE {database}.{name} ({SCHEMAS[name]}) USING parquet {layout} LOCATION {_quoted(path)}")
+        if layout:
+            spark.catalog.recoverPartitions(f"{database}.{name}")
+
+
+def warehouse_load(
+    spark: SparkSession,
+    source: str,
+    database: str = "shoptrail",
+    tables: Sequence[str] = SHOP_TABLES,
+    output: str | None = None,
+    preview_rows: int = 3,
+) -> DataFrame:
+    """Load the clickstream and its dimensions, unchanged, into a catalog database, and profile what was stored."""
+    load_tables(spark, source, database, tables, output)
+    stored = {name: spark.table(f"{database}.{name}").drop(DAY_FOLDER) for name in tables}
+    if preview_rows:
+        for table in stored.values():
+            table.show(preview_rows)
     return profile_columns(stored)

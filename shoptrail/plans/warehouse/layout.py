@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import dated, decode_actions, in_sequence
+from shoptrail.functions.actions import INVALID_DAY, dated, decode_actions, in_sequence, with_day_folder
 from shoptrail.functions.times import parse_date, parse_time
 from shoptrail.session import side_by_side
 from shoptrail.sinks.daily_files import replace_days
@@ -14,7 +14,6 @@ from shoptrail.sources.schemas import ACTIONS, SCHEMAS
 from shoptrail.sources.tables import read_table
 from shoptrail.workspace import output_folder
 
-INVALID_DAY = "invalid"
 QUARANTINE = TableSpec("action_quarantine", f"{SCHEMAS[ACTIONS]}, reason string")
 
 
@@ -49,8 +48,7 @@ def compact_actions(spark: SparkSession, source: str, days: Sequence[str] = (),
     folder = output_folder(spark, output)
     if folder == source.rstrip("/"):
         raise ValueError("the compacted table needs a folder other than its source")
-    raw = read_table(spark, source, ACTIONS)
-    rows = raw.withColumn("day", F.when(parse_date("date").isNull(), INVALID_DAY).otherwise(raw["date"]))
+    rows = with_day_folder(read_table(spark, source, ACTIONS))
     if days:
         rows = rows.where(F.col("day").isin(*days))
     if days and INVALID_DAY not in days:

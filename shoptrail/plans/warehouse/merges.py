@@ -1,28 +1,35 @@
 """Tables that are kept up to date by merging in each new load of dates.
 
-A load is a range of filing dates, taken when those dates are complete. Its range is the commit id of its merge, so
-the table itself knows which dates it holds: no date is merged twice, and a run after a stop takes up the rest.
+A load is a range of filing dates, taken when those dates are complete. It stores only its own partial rows, which
+the table folds into those of other loads when it is read or merges its folders, so no load rereads an earlier one.
+The commit id lists the dates that the table holds: none is merged twice, and a run after a stop takes up the rest.
 """
 
 import datetime
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import dated, decode_actions, filed_between, in_sequence, kind_counts, timed
+from shoptrail.functions.actions import (
+    DAY_FOLDER,
+    dated,
+    decode_actions,
+    filed_between,
+    filed_within,
+    in_sequence,
+    kind_counts,
+    timed,
+)
 from shoptrail.functions.times import day_of
 from shoptrail.plans.categories.popularity import COUNTED_KINDS, category_events
-from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sources.schemas import ACTIONS
 from shoptrail.sources.tables import read_table
-from shoptrail.workspace import checkpointed, output_folder
-
-_RANGE_SEPARATOR = ".."
+from shoptrail.workspace import output_folder
 
 # The first and the last date.
 Load = tuple[datetime.date, datetime.date]
@@ -30,11 +37,10 @@ Load = tuple[datetime.date, datetime.date]
 
 @dataclass(frozen=True)
 class Rollup:
-    """A table, how a load's actions become rows of it, and the aggregates that combine two rows of one key."""
+    """A table whose rows of one key can be combined, and how a load's actions become rows of it."""
 
     spec: TableSpec
     summarize: Callable[[DataFrame], DataFrame]
-    combine: Sequence[str]
 
 
 def _session_extents(actions: DataFrame) -> DataFrame:
@@ -66,17 +72,17 @@ SESSIONS = Rollup(
         "session_id string, first_date date, last_date date, start_time timestamp, end_time timestamp, steps bigint,"
         " entry_page bigint, exit_page bigint",
         ("session_id",),
+        (
+            "min(first_date) AS first_date",
+            "max(last_date) AS last_date",
+            "min(start_time) AS start_time",
+            "max(end_time) AS end_time",
+            "sum(steps) AS steps",
+            "min(struct(start_time, entry_page)).entry_page AS entry_page",
+            "max(struct(end_time, exit_page)).exit_page AS exit_page",
+        ),
     ),
     _session_extents,
-    (
-        "min(first_date) AS first_date",
-        "max(last_date) AS last_date",
-        "min(start_time) AS start_time",
-        "max(end_time) AS end_time",
-        "sum(steps) AS steps",
-        "min(struct(start_time, entry_page)).entry_page AS entry_page",
-        "max(struct(end_time, exit_page)).exit_page AS exit_page",
-    ),
 )
 DAILY_CATEGORIES = Rollup(
     TableSpec(
@@ -84,12 +90,23 @@ DAILY_CATEGORIES = Rollup(
         "action_day date, category_id bigint, click_count bigint, order_count bigint, pay_count bigint,"
         " late_count bigint",
         ("action_day", "category_id"),
+        tuple(f"sum({name}) AS {name}" for name in (*COUNTED_KINDS, "late_count")),
     ),
     _daily_category_counts,
-    tuple(f"sum({name}) AS {name}" for name in (*COUNTED_KINDS, "late_count")),
 )
 
 
+def _joined(loads: Iterable[Load]) -> list[Load]:
+    """Return the same dates in as few ranges as possible."""
+    ranges = []
+    for first, last in sorted(loads):
+        if ranges and (first - ranges[-1][1]).days <= 1:
+            ranges[-1] = (ranges[-1][0], max(ranges[-1][1], last))
+        else:
+            ranges.append((first, last))
+    return ranges
+
+
 class IncrementalTable:
     """A rollup as stored in one folder."""
 
@@ -97,34 +114,23 @@ class IncrementalTable:
         self.rollup = rollup
         self.table = KeyedTable(spark, folder, rollup.spec)
 
-    def merged_ranges(self) -> list[tuple[str, str]]:
-        """Return the dates that the table holds, as few inclusive ranges."""
-        ranges = []
-        for first, last in sorted(commit_id.split(_RANGE_SEPARATOR) for commit_id in self.table.commit_ids()):
-            if ranges and (datetime.date.fromisoformat(first) - datetime.date.fromisoformat(ranges[-1][1])).days <= 1:
-                ranges[-1] = (ranges[-1][0], max(ranges[-1][1], last))
-            else:
-                ranges.append((first, last))
-        return ranges
+    def merged_ranges(self) -> list[Load]:
+        """Return the dates that the table holds."""
+        return [tuple(map(datetime.date.fromisoformat, ends)) for ends in json.loads(self.table.last_commit() or "[]")]
 
     def _unmerged(self, raw: DataFrame) -> DataFrame:
         for first, last in self.merged_ranges():
-            raw = raw.where(~filed_between(first, last))
+            raw = raw.where(~filed_between(str(first), str(last), DAY_FOLDER if DAY_FOLDER in raw.columns else "date"))
         return raw
 
-    def _summary(self, raw: DataFrame, load: Load) -> DataFrame:
-        rows = self._unmerged(raw).where(filed_between(*map(datetime.date.isoformat, load)))
-        return checkpointed(self.rollup.summarize(dated(decode_actions(rows))))
-
     def merge_loads(self, raw: DataFrame, *loads: Load) -> None:
         """Merge the raw rows of each load in turn, but for those of dates that the table already holds."""
         if any(earlier[1] >= later[0] for earlier, later in pairwise(loads)) or any(a > b for a, b in loads):
             raise ValueError(f"loads must be in order and must not overlap, got {loads}")
-        combine = [F.expr(aggregate) for aggregate in self.rollup.combine]
-        summaries = side_by_side(self.table.spark, *[partial(self._summary, raw, load) for load in loads])
-        for load, summary in zip(loads, summaries):
-            commit_id = _RANGE_SEPARATOR.join(map(datetime.date.isoformat, load))
-            self.table.upsert(self.table.combined_with(summary, combine), commit_id=commit_id)
+        for first, last in loads:
+            rows = filed_within(self._unmerged(raw), str(first), str(last))
+            held = json.dumps(_joined([*self.merged_ranges(), (first, last)]), default=str)
+            self.table.upsert(self.rollup.summarize(dated(decode_actions(rows))), commit_id=held)
 
     def catch_up(self, raw: DataFrame, loads: int) -> DataFrame:
         """Merge all dates that the table lacks, in up to `loads` loads of equally many dates, and return the table."""
@@ -140,7 +146,7 @@ class IncrementalTable:
 def _catch_up(
     spark: SparkSession, source: str, rollup: Rollup, end_date: str | None, loads: int, output: str | None
 ) -> DataFrame:
-    raw = read_table(spark, source, ACTIONS).where(filed_between(None, end_date))
+    raw = filed_within(read_table(spark, source, ACTIONS), None, end_date)
     return IncrementalTable(spark, output_folder(spark, output), rollup).catch_up(raw, loads)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ Result = TypeVar("Result")
 
 MAX_SIDE_BY_SIDE = 4
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+CATALOG_SETTING = "spark.sql.catalogImplementation"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +31,19 @@ def build_session(name: str = "shoptrail", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def lasting_catalog(metastore: str | None = None) -> dict[str, str]:
+    """Return the settings for a Hive catalog, whose tables outlive the session.
+
+    With a local folder as `metastore`, the catalog is kept there and needs no server; one process at a time can use
+    it. Otherwise it is the one that hive-site.xml names or, without that file, is kept in the working directory.
+    """
+    settings = {CATALOG_SETTING: "hive"}
+    if metastore:
+        folder = Path(metastore).resolve()
+        settings["spark.hadoop.javax.jdo.option.ConnectionURL"] = f"jdbc:derby:{folder}/metastore_db;create=true"
+    return settings
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Tell whether all of the session's tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

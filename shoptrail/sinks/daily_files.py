@@ -1,6 +1,25 @@
-"""Large tables kept as one Parquet folder per day."""
+"""Large tables kept in Parquet folders by day."""
 
-from pyspark.sql import DataFrame
+import uuid
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shoptrail.functions.times import day_of
+from shoptrail.session import shuffle_partitions
+from shoptrail.sources.folders import exists, publish
+from shoptrail.sources.tables import empty_table
+
+# With more partitions than this, a write is rebalanced so that a few rows do not make as many tiny files.
+MAX_UNBALANCED_FILES = 32
+
+
+def in_few_files(rows: DataFrame, day: Column) -> DataFrame:
+    """Prepare a batch of rows for being written by `day`."""
+    if shuffle_partitions(rows.sparkSession) <= MAX_UNBALANCED_FILES:
+        return rows
+    return rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
 
 
 def replace_days(rows: DataFrame, path: str, day_column: str) -> DataFrame:
@@ -11,3 +30,28 @@ def replace_days(rows: DataFrame, path: str, day_column: str) -> DataFrame:
     writer = rows.hint("rebalance", day_column).write.partitionBy(day_column)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+class EventLog:
+    """Rows that are only ever added, as plain Parquet in `<path>/commit=<id>/day=<day of their time>`."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, time: str):
+        self.spark = spark
+        self.path = path
+        self._columns = columns
+        self._time = time
+
+    def append(self, rows: DataFrame, commit_id: str) -> None:
+        """Add `rows` all at once, and only once however often the commit is repeated. Nothing older is touched."""
+        staged, final = f"{self.path}/_{uuid.uuid4().hex}", f"{self.path}/commit={quote(commit_id, safe='')}"
+        if not exists(self.spark, final):
+            rows = in_few_files(rows.select(StructType.fromDDL(self._columns).fieldNames()), day_of(self._time))
+            rows.withColumn("day", day_of(self._time)).write.partitionBy("day").parquet(staged)
+            publish(self.spark, staged, final)
+
+    def read(self) -> DataFrame:
+        """Return all rows with their `day`, by which a filter skips folders."""
+        columns = f"{self._columns}, day date"
+        if not exists(self.spark, self.path):
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(columns).parquet(self.path).drop("commit")

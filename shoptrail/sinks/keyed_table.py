@@ -1,183 +1,171 @@
 """Upserts on plain Parquet, for clusters that have no table format with MERGE.
 
-Each write adds a folder of changed rows, and a read takes the newest row of every key. So a write costs what it
-changes, shows all at once or not at all, and never touches a file that a reader or a restarted job may need.
+Each write adds a folder of changed rows, split by day, and then a manifest that names the few folders in use. So a
+write shows all at once or not at all, never touches a file that a reader may need, and costs what its own days cost
+however long the table has lived.
 """
 
-import re
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.times import day_of
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.session import shuffle_partitions
-from shoptrail.sources.folders import exists, list_folder
+from shoptrail.sinks.daily_files import in_few_files
+from shoptrail.sinks.journal import Journal
+from shoptrail.sources.folders import list_folder
 from shoptrail.sources.tables import empty_table
 from shoptrail.workspace import cached
 
-# Every 16th write absorbs the 15 before it, every 256th the 255 before it, and so on. A read then opens few
-# folders, and a row is rewritten only a few times in its life.
+# Every 16th write absorbs the 15 before it, every 256th the 255 before it, and every 4096th all before it, but only
+# for days that lie in several of those folders. A day that no longer changes thus ends in one folder and stays there.
 WRITES_PER_MERGE = 16
-# With more partitions than this, a write is rebalanced so that a few changed rows do not make as many tiny files.
-MAX_UNBALANCED_FILES = 32
-
-_COMMIT_ID = r"[\w.-]+"
-_FOLDER = re.compile(rf"v(\d+)_from(\d+)_({_COMMIT_ID})_[0-9a-f]{{8}}")
-
-
-class _Write(NamedTuple):
-    """A write, whose folder holds the changes of the versions from `first` to `version`."""
-
-    version: int
-    first: int
-    commit_id: str
-    folder: str
-
-
-def _next_version(current: Sequence[_Write]) -> int:
-    return current[0].version + 1 if current else 1
-
-
-def _versions_merged_by(version: int) -> int:
-    return WRITES_PER_MERGE * _versions_merged_by(version // WRITES_PER_MERGE) if version % WRITES_PER_MERGE == 0 else 1
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and key. Without a key, rows are only ever appended.
+    """A table's name, columns and key. If the key begins with a date or a timestamp, the table is split by its day.
 
-    Put a day or a time first in the key: files are sorted by that column, and scans skip by it.
+    Of the rows written for one key the newest counts, unless `combine` names aggregates that fold them into one.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
+    combine: tuple[str, ...] = ()
+
+
+class _Part(NamedTuple):
+    """One day of one write. Days count from the epoch; a table that is not split has day 0 alone."""
+
+    day: int
+    version: int
+    folder: str
+
+
+def _absorbed_by(version: int, parts: Sequence[_Part]) -> list[_Part]:
+    tier = sum(version % WRITES_PER_MERGE**power == 0 for power in (1, 2, 3))
+    recent = [part for part in parts if tier == 3 or part.version > version - WRITES_PER_MERGE**tier]
+    folders = Counter(part.day for part in recent)
+    return [part for part in recent if folders[part.day] > 1]
 
 
 class KeyedTable:
     """A table in `<folder>/<name>` with one row per key, for one writer at a time and any number of readers.
 
-    A write may carry a `commit_id`, such as the number of a micro-batch. Repeating it under that id does nothing.
+    A write may carry a `commit_id`, such as the number of a micro-batch. Repeating the last one does nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
-        self._finished: set[_Write] = set()
-
-    @cached_property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.spec.columns).fieldNames()
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """Return the rows as they stand now, or only those that match a row of `among` on its key columns."""
-        writes = self._current()
-        rows = self._scan(writes)
-        if among is not None and writes:
-            shared = [name for name in self.spec.key if name in among.columns]
-            low, high = (among.select(bound(shared[0])).scalar() for bound in (F.min, F.max))
-            rows = rows.where(F.col(shared[0]).between(low, high)).join(among.select(shared), shared, "left_semi")
-        if len(writes) > 1:
-            rows = self._newest(rows)
+        self._manifests = Journal(spark, f"{self.path}/_manifests")
+        schema = StructType.fromDDL(spec.columns)
+        self.columns = schema.fieldNames()
+        self._key_type = schema[spec.key[0]].dataType.typeName() if spec.key else None
+
+    def last_commit(self) -> str | None:
+        """Return the id of the last write, if it had one."""
+        return self._manifests.read(self._manifests.newest()).get("commit_id")
+
+    def days(self) -> set[int]:
+        """Return the days, counted from the epoch, for which rows have been written."""
+        return {part.day for part in self._parts(self._manifests.newest())}
+
+    def read(
+        self, among: DataFrame | None = None, days: Container[int] | None = None, before: str | None = None
+    ) -> DataFrame:
+        """Return the rows: all, or those that match a row of `among` on its key columns, or those of some `days`.
+
+        With a commit id as `before`, a batch that is repeated after a stop sees the table as it did the first time.
+        """
+        parts = self._parts(self._manifests.newest() - (before is not None and before == self.last_commit()))
+        shared = [name for name in self.spec.key if name in among.columns] if among is not None and parts else []
+        if days is None and self._key_type in ("date", "timestamp") and self.spec.key[0] in shared:
+            days = set(among.select(F.collect_set(self._day())).collect()[0][0])
+        parts = [part for part in parts if days is None or part.day in days]
+        rows = self._scan(parts)
+        if shared:
+            rows = rows.join(among.select(shared), shared, "left_semi")
+        if len(parts) > len({part.day for part in parts}):
+            rows = self._one_per_key(rows)
         return rows.where("NOT _deleted").select(self.columns)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, commit_id: str | None = None) -> None:
-        """Insert or replace `rows` by key. Keys of `replacing` that are not among them are withdrawn."""
-        if commit_id and any(write.commit_id == commit_id and self._is_finished(write) for write in self._attempts()):
+        """Write `rows`, one per key. Keys of `replacing` that are not among them are withdrawn."""
+        if commit_id and commit_id == self.last_commit():
             return
-        writes = self._current()
-        version = _next_version(writes)
+        version = self._manifests.newest() + 1
+        parts = self._parts(version - 1)
         changes = self._stamp(rows.select(self.columns), version, deleted=False)
-        if replacing is not None and writes:
+        if replacing is not None and parts:
             withdrawn = self._stamp(replacing.select(*self.spec.key), version, deleted=True)
             changes = changes.unionByName(withdrawn, allowMissingColumns=True)
 
-        absorbed = [write for write in writes if write.version > version - _versions_merged_by(version)]
-        first = min((write.first for write in absorbed), default=version)
-        if absorbed:
-            changes = self._newest(changes.unionByName(self._scan(absorbed)))
-        self._write(changes.where("NOT _deleted") if first == 1 else changes, version, first, commit_id)
-
-    def append(self, rows: DataFrame, commit_id: str) -> None:
-        """Add `rows` to a table without a key, once however often the commit is repeated."""
-        self.upsert(rows, commit_id=commit_id)
+        if absorbed := _absorbed_by(version, parts):
+            parts = [part for part in parts if part not in absorbed]
+            may_hide_a_row = self._day().isin({part.day for part in parts})
+            changes = self._one_per_key(changes.unionByName(self._scan(absorbed)))
+            changes = changes.where(~F.col("_deleted") | may_hide_a_row)
+        self._write(in_few_files(changes, self._day()), version, parts, commit_id)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        version = _next_version(self._current())
-        self._write(self._stamp(rows.select(self.columns), version, deleted=False), version, 1, None)
-
-    def combined_with(self, changes: DataFrame, combine: Sequence[Column] = ()) -> DataFrame:
-        """Fold the stored rows into `changes`, by the `combine` aggregates or else by adding. Reads `changes` often."""
-        combine = combine or [F.sum(name).alias(name) for name in self.columns if name not in self.spec.key]
-        return self.read(among=changes).unionByName(changes).groupBy(*self.spec.key).agg(*combine)
-
-    def accumulate(self, changes: DataFrame, commit_id: str, combine: Sequence[Column] = ()) -> None:
-        """Combine `changes`, one row per key, with the stored rows, once however often the commit is repeated."""
-        if not self._current():
+        """Make `rows` the whole content of the table, in files that follow each other in order of the key."""
+        version = self._manifests.newest() + 1
+        rows = rows.repartitionByRange(*self.spec.key) if self.spec.key else rows
+        self._write(self._stamp(rows.select(self.columns), version, deleted=False), version, [], None)
+
+    def accumulate(self, changes: DataFrame, commit_id: str) -> None:
+        """Add `changes`, one row per key, to the stored totals, once however often the commit is repeated."""
+        if not self.days():
             self.upsert(changes, commit_id=commit_id)
             return
+        sums = [F.sum(name).alias(name) for name in self.columns if name not in self.spec.key]
         with cached(changes):
-            self.upsert(self.combined_with(changes, combine), commit_id=commit_id)
-
-    def commit_ids(self) -> set[str]:
-        """Return the ids of all finished writes."""
-        return {write.commit_id for write in self._attempts() if self._is_finished(write)}
+            totals = self.read(among=changes).unionByName(changes).groupBy(*self.spec.key).agg(*sums)
+            self.upsert(totals, commit_id=commit_id)
 
     def superseded_folders(self) -> list[str]:
-        """Return the folders whose Parquet files no new read needs, for a retention policy to expire.
+        """Return the folders that neither a new read nor a repeated batch needs, for a retention policy to expire."""
+        version = self._manifests.newest()
+        in_use = {part.folder for part in (*self._parts(version), *self._parts(max(version - 1, 0)))}
+        older = [name for name in list_folder(self.spark, self.path) if "v" < name < f"v{version:010d}"]
+        return [f"{self.path}/{name}" for name in sorted(older) if name not in in_use]
 
-        Their `_SUCCESS` markers must stay for as long as their commits may be repeated.
-        """
-        current = self._current()
-        older = [write for write in self._attempts() if write.version < _next_version(current)]
-        return [f"{self.path}/{write.folder}" for write in older if write not in current]
-
-    def _attempts(self) -> list[_Write]:
-        """List all writes, newest first, including those that failed or are under way."""
-        matches = filter(None, map(_FOLDER.fullmatch, list_folder(self.spark, self.path)))
-        return sorted((_Write(int(match[1]), int(match[2]), match[3], match[0]) for match in matches), reverse=True)
-
-    def _is_finished(self, write: _Write) -> bool:
-        if write not in self._finished and exists(self.spark, f"{self.path}/{write.folder}/_SUCCESS"):
-            self._finished.add(write)
-        return write in self._finished
-
-    def _current(self) -> list[_Write]:
-        """Return, newest first, the few finished writes that together hold the table."""
-        current = []
-        for write in self._attempts():
-            if (not current or write.version < current[-1].first) and self._is_finished(write):
-                current.append(write)
-        return current
+    def _parts(self, version: int) -> list[_Part]:
+        return [_Part(*part) for part in self._manifests.read(version).get("parts", [])]
+
+    def _day(self) -> Column:
+        if self._key_type == "timestamp":
+            return F.unix_date(day_of(self.spec.key[0]))
+        return F.unix_date(self.spec.key[0]) if self._key_type == "date" else F.lit(0)
 
     @staticmethod
     def _stamp(rows: DataFrame, version: int, deleted: bool) -> DataFrame:
         return rows.selectExpr("*", f"bigint({version}) AS _version", f"{deleted} AS _deleted")
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         columns = f"{self.spec.columns}, _version bigint, _deleted boolean"
-        if not writes:
-            return empty_table(self.spark, columns)
-        return self.spark.read.schema(columns).parquet(*[f"{self.path}/{write.folder}" for write in writes])
+        paths = [f"{self.path}/{part.folder}/epoch_day={part.day}" for part in parts]
+        return self.spark.read.schema(columns).parquet(*paths) if paths else empty_table(self.spark, columns)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if not self.spec.key:
-            return rows
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        if self.spec.combine:
+            aggregates = [*self.spec.combine, "max(_version) AS _version", "false AS _deleted"]
+            return rows.groupBy(*self.spec.key).agg(*map(F.expr, aggregates))
         return top_per_group(rows, self.spec.key, [F.desc("_version"), "_deleted"], 1, "_age").drop("_age")
 
-    def _write(self, rows: DataFrame, version: int, first: int, commit_id: str | None) -> None:
-        if commit_id and not re.fullmatch(_COMMIT_ID, commit_id):
-            raise ValueError(f"commit id {commit_id!r} must consist of letters, digits, '.', '-' and '_'")
-        folder = f"v{version:010d}_from{first}_{commit_id or 'unnamed'}_{uuid.uuid4().hex[:8]}"
-        if shuffle_partitions(self.spark) > MAX_UNBALANCED_FILES:
-            rows = rows.hint("rebalance")
-        writer = (rows.sortWithinPartitions(self.spec.key[0]) if self.spec.key else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
+    def _write(self, rows: DataFrame, version: int, kept: Sequence[_Part], commit_id: str | None) -> None:
+        folder = f"v{version:010d}_{uuid.uuid4().hex[:8]}"
+        rows = rows.withColumn("epoch_day", self._day()).sortWithinPartitions("epoch_day", *self.spec.key[:1])
+        rows.write.partitionBy("epoch_day").parquet(f"{self.path}/{folder}")
+        days = [name.partition("=")[2] for name in list_folder(self.spark, f"{self.path}/{folder}") if "=" in name]
+        parts = [*kept, *(_Part(int(day), version, folder) for day in days)]
+        self._manifests.write(version, {"commit_id": commit_id, "parts": parts})

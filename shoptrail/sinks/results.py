@@ -1,28 +1,28 @@
 """Result tables of the batch reports. Rows carry the id of the task that made them, and a task replaces its own."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.sinks.jdbc import replace_task_rows
+from shoptrail.sinks.jdbc import Database, replace_task_rows
+from shoptrail.sinks.journal import Journal
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.workspace import output_folder
 
 
 @dataclass(frozen=True)
-class Destination:
-    """Where a report stores its result tables.
+class Destination(Database):
+    """Where a report stores its result tables. A database, if one is named, gets a copy of the rows.
 
     output: folder of the tables; by default a new one inside the shared folder
-    jdbc_url: database that gets a copy of the rows, with any credentials in the URL
-    task_id: id of this run; by default derived from the source and parameters, so a repeated run has the same
+    task_id: id of this run; by default a new one, or that of an unfinished run with the same parameters
     """
 
     output: str | None = None
-    jdbc_url: str | None = None
     task_id: str | None = None
 
 
@@ -45,10 +45,26 @@ class ResultStore:
         table.upsert(rows, replacing=table.read().where(of_tasks))
         stored = table.read().where(of_tasks)
         if self.destination.jdbc_url:
-            replace_task_rows(stored, self.destination.jdbc_url, spec.name, task_ids)
+            replace_task_rows(stored, self.destination, spec.name, task_ids)
         return stored
 
-    def save_run(self, spec: TableSpec, rows: DataFrame, parameters: Sequence[object]) -> DataFrame:
-        """Store the result of one run under its task id, and return it without that column."""
-        task_id = self.destination.task_id or str(uuid.uuid5(uuid.NAMESPACE_OID, repr((spec.name, *parameters))))
+    @contextmanager
+    def run(self, *parameters: object) -> Iterator[str]:
+        """Give a run its task id. The run is finished when the block ends without an error."""
+        if self.destination.task_id:
+            yield self.destination.task_id
+            return
+        runs = Journal(self.spark, f"{self.folder}/_runs/{uuid.uuid5(uuid.NAMESPACE_OID, repr(parameters))}")
+        if not (task_id := runs.read(runs.newest()).get("started")):
+            runs.write(runs.newest() + 1, {"started": (task_id := str(uuid.uuid4()))})
+        yield task_id
+        runs.write(runs.newest() + 1, {"finished": task_id})
+
+    def save(self, spec: TableSpec, rows: DataFrame, task_id: str) -> DataFrame:
+        """Store one result of a run under its task id, and return it as stored, without that column."""
         return self.replace_tasks(spec, rows.withColumn("task_id", F.lit(task_id)), [task_id]).drop("task_id")
+
+    def save_run(self, spec: TableSpec, rows: DataFrame, parameters: Sequence[object]) -> DataFrame:
+        """Store the result of a run that has no other."""
+        with self.run(spec.name, *parameters) as task_id:
+            return self.save(spec, rows, task_id)

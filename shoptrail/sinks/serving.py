@@ -3,10 +3,11 @@
 Values are absolute totals, never increments, so writing them again changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,19 @@ def mirror_blacklist(users: DataFrame, connect: RedisConnector) -> None:
     _send(users.select(F.lit(BLACKLIST_KEY), F.col("user_id").cast("string")), "SADD", connect)
 
 
+def read_mirrored_blacklist(spark: SparkSession, connect: RedisConnector) -> DataFrame:
+    """Return the `user_id` of each member of the blacklist set in Redis, which a task pages through."""
+
+    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with connect() as client:
+            members = client.sscan_iter(BLACKLIST_KEY, count=COMMANDS_PER_REQUEST)
+            while chunk := list(islice(members, COMMANDS_PER_REQUEST)):
+                yield pa.record_batch({"member": pa.array(chunk, pa.binary())})
+
+    members = spark.range(1, numPartitions=1).mapInArrow(scan, "member binary")
+    return members.selectExpr("try_cast(string(member) AS bigint) AS user_id").dropna()
+
+
 class ServingStore:
     """Hashes of text values, as rows of `hash_key`, `field` and `value`."""
 

@@ -1,12 +1,13 @@
-"""Looking into folders on whatever file system the cluster uses, through Hadoop's client in the session's JVM."""
+"""Small files and folders on whatever file system the cluster uses, through Hadoop's client in the session's JVM."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -17,21 +18,32 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Return the names in a folder that consist of letters, digits, '.', '-' and '_'; none if it does not exist."""
+    """Return the names in a folder that consist of letters, digits and '.-_='; none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
     # The listing crosses to Python as one text, since fetching each entry would cost several calls to the JVM.
     apache = spark.sparkContext._jvm.org.apache
     paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    return re.findall(r"/([\w.-]+)[,}]", apache.commons.lang3.ArrayUtils.toString(paths))
+    return re.findall(r"/([\w.=-]+)[,}]", apache.commons.lang3.ArrayUtils.toString(paths))
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, in place of any of that name."""
+    """Write a small file that does not exist yet."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a file or folder that has just been written its final name, so that readers see all of it or nothing."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, staged)[1], location):
+        raise OSError(f"cannot create {path}; is another job writing there?")

@@ -1,7 +1,13 @@
 """The ad topics on Kafka. The session needs Spark's `spark-sql-kafka-0-10` connector on its class path."""
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Reading back starts this long before publishing did, in case the clocks of executors or brokers are behind.
+CLOCK_MARGIN_S = 3600
+
 
 def as_topic_records(messages: DataFrame) -> DataFrame:
     """Give the connector's rows the columns of the retained logs, so that jobs cannot tell the two apart."""
@@ -10,19 +16,27 @@ def as_topic_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
+def stream_topic(
+    spark: SparkSession, servers: str, topic: str, records_per_batch: int, starting_offsets: str = "latest"
+) -> DataFrame:
     """Subscribe to a topic. `starting_offsets` applies to a job's first run; later ones resume from its checkpoint."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
-    return as_topic_records(spark.readStream.format("kafka").options(**options).load())
-
-
-def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Read all that a topic retains."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-    return as_topic_records(spark.read.format("kafka").options(**options).load())
-
-
-def write_topic(lines: DataFrame, servers: str, topic: str) -> None:
-    """Send column `line` to a topic, from all executors and at least once."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic}
-    lines.selectExpr("line AS value").write.format("kafka").options(**options).save()
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "maxOffsetsPerTrigger": records_per_batch,
+    }
+    return as_topic_records(spark.readStream.load(format="kafka", **options))
+
+
+def publish_to_topic(lines: DataFrame, servers: str, topic: str) -> DataFrame:
+    """Send column `line` to a topic, from all executors and at least once, and return those messages as read back.
+
+    Each carries this call's id in a header, which tells it from older messages and from those of other producers.
+    """
+    header = f"struct('publication' AS key, binary('{uuid.uuid4()}') AS value)"
+    brokers = {"kafka.bootstrap.servers": servers}
+    since = {"startingTimestamp": int(time.time() - CLOCK_MARGIN_S) * 1000, "startingOffsetsByTimestampStrategy": "latest"}
+    lines.selectExpr("line AS value", f"array({header}) AS headers").write.save(format="kafka", topic=topic, **brokers)
+    messages = lines.sparkSession.read.load(format="kafka", subscribe=topic, includeHeaders=True, **brokers, **since)
+    return as_topic_records(messages.where(f"array_contains(headers, {header})")).select("line")

@@ -5,11 +5,12 @@ a folder of files, or it is `catalog:<database>` for tables registered in the se
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.actions import decode_actions, filed_between
+from shoptrail.functions.actions import DAY_FOLDER, decode_actions, filed_within
 from shoptrail.functions.ad_lines import parse_ad_events
 from shoptrail.sources.schemas import ACTIONS, AD_CLICKS, AD_IMPRESSIONS, SCHEMAS
 
@@ -41,17 +42,15 @@ def read_checked_table(spark: SparkSession, source: str, table: str) -> DataFram
     name = _catalog_name(source, table)
     stored = spark.read.table(name) if name else spark.read.parquet(_path(source, table), mergeSchema=True)
     declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[table])}
-    found = set(stored.dtypes)
+    found = set(stored.drop(DAY_FOLDER).dtypes)
     if found != declared:
         raise ValueError(f"{table} lacks columns {sorted(declared - found)} and has others {sorted(found - declared)}")
-    return read_table(spark, source, table)
+    return read_table(spark, source, table).drop(DAY_FOLDER)
 
 
-def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, table: str, batch_limit: Mapping[str, int]) -> DataFrame:
     """Read an input table as a stream of its files, oldest first, including those that are added later."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**batch_limit)
     if name := _catalog_name(source, table):
         return reader.table(name)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
@@ -63,7 +62,7 @@ def read_actions(
     spark: SparkSession, source: str, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
     """Read the decoded actions that are filed within the inclusive bounds. An empty bound is open."""
-    return decode_actions(read_table(spark, source, ACTIONS).where(filed_between(start_date, end_date)))
+    return decode_actions(filed_within(read_table(spark, source, ACTIONS), start_date, end_date))
 
 
 def read_ad_clicks(spark: SparkSession, source: str) -> DataFrame:

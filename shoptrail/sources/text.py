@@ -1,5 +1,7 @@
 """A folder of UTF-8 text files, `<folder>/<topic>.txt`, as a stand-in for a topic: one message per line."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Only the line feed ends a message. By default, a carriage return inside one would end it too.
@@ -16,9 +18,9 @@ def read_lines(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return spark.read.text(f"{folder}/{topic}.txt", lineSep=LINE_END).toDF("line")
 
 
-def stream_lines(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, topic: str, batch_limit: Mapping[str, int]) -> DataFrame:
     """Stream the messages as topic records. They have no shard or offset, and arrive when their batch starts."""
-    lines = spark.readStream.text(f"{folder}/{topic}.txt", lineSep=LINE_END)
+    lines = spark.readStream.options(**batch_limit).text(f"{folder}/{topic}.txt", lineSep=LINE_END)
     return lines.selectExpr(
         "bigint(NULL) AS log_offset", "bigint(NULL) AS shard", "current_timestamp() AS arrival_time", "value AS line"
     )

@@ -1,69 +1,35 @@
-"""The live blacklist, and the jobs that stand behind it.
+"""The live blacklist, and the jobs that stand behind its gate."""
 
-A user is banned, on all ads and for ever, on reaching the threshold of clicks on one ad in one day. The ban takes
-effect at the end of the five-second interval of arrival time in which that click came. Tying it to arrival time and
-not to batches makes a replay of the log pass exactly the clicks that the live run did.
-"""
-
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.defaults import BAN_THRESHOLD
-from shoptrail.plans.ads.bans import BAN_COUNTER, drop_listed, find_bans, mark_passed
-from shoptrail.plans.ads.counts import count_by_city, rank_ads, roll_up_cities
+from shoptrail.functions.times import day_of
+from shoptrail.plans.ads.counts import rank_ads, roll_up_cities
 from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
-from shoptrail.sinks.serving import mirror_blacklist
-from shoptrail.sources.schemas import AD_CLICKS, BANNED_USERS
-from shoptrail.sources.tables import read_table
+from shoptrail.streaming.gate import Gate
 from shoptrail.streaming.rankings import contenders
-from shoptrail.streaming.runtime import BatchHandler, StreamOptions, StreamRun
-from shoptrail.streaming.state import daily_totals
-from shoptrail.streaming.tables import AREA_TOTALS, BLACKLIST, CITY_TOTALS
+from shoptrail.streaming.runtime import PREVIEW_ROWS, StreamOptions, StreamRun
+from shoptrail.streaming.tables import AREA_TOTALS, CITY_TOTALS
 from shoptrail.workspace import cached
 
-PASSED_CLICKS = TableSpec(
-    "passed_clicks",
-    "shard bigint, log_offset bigint, ts timestamp, area string, city string, user_id bigint, ad_id bigint",
-)
+PASSED_CLICK = "shard bigint, log_offset bigint, ts timestamp, area string, city string, user_id bigint, ad_id bigint"
 MONITORED_TOP_ADS = TableSpec(
     "area_top_ads",
     "date date, area string, ad_id bigint, click_count bigint, city_count bigint, rank bigint",
     ("date", "area", "rank"),
 )
 
-
-def start_gate(
-    run: StreamRun, threshold: int, on_passed: BatchHandler | None = None, keep: Sequence[str] = ()
-) -> KeyedTable:
-    """Keep the run's blacklist, which starts as the source's banned users, and hand on each batch's passed clicks.
-
-    A stream cannot feed itself, so the loop is closed per batch. Each batch brings the clicks and, from the state
-    store, those of their running counts that have reached the threshold. The clicks have their day, user and ad, and
-    the further columns named in `keep`.
-    """
-    blacklist = run.table(BLACKLIST)
-    earlier_bans = read_table(run.spark, run.source, BANNED_USERS)
-    blacklist.append(earlier_bans.selectExpr("user_id", "timestamp(NULL) AS banned_from"), "earlier-bans")
-    if run.redis:
-        mirror_blacklist(blacklist.read(), run.redis)
-
-    def gate(batch: DataFrame, commit_id: str) -> None:
-        clicks = batch.where("click_count IS NULL").drop("click_count")
-        totals = batch.where("click_count IS NOT NULL").select(*BAN_COUNTER, "click_count")
-        blacklist.append(find_bans(drop_listed(clicks, blacklist.read()), totals, threshold), commit_id)
-        if run.redis:
-            mirror_blacklist(totals, run.redis)
-        if on_passed:
-            on_passed(mark_passed(clicks, blacklist.read()).where("passed"), commit_id)
-
-    stream = run.ad_events(AD_CLICKS).select(*BAN_COUNTER, "arrival_time", *keep)
-    counts = daily_totals(stream, ["user_id", "ad_id"], run.options.max_delay_s)
-    at_threshold = counts.where(f"click_count >= {threshold}")
-    run.on_cached_batch("gate", stream.unionByName(at_threshold, allowMissingColumns=True), gate)
-    run.set_aside_invalid(AD_CLICKS)
-    return blacklist
+_COUNTED_OUTCOMES = {"passed_clicks": "passed", "outside_drops": "outside", "earned_drops": "earned"}
+GATE_OUTCOMES = TableSpec(
+    "gate_outcomes",
+    "arrival_date date, user_id bigint, passed_clicks bigint, outside_drops bigint, earned_drops bigint",
+    ("arrival_date", "user_id"),
+    tuple(f"sum({name}) AS {name}" for name in _COUNTED_OUTCOMES),
+)
 
 
 def ad_blacklist(
@@ -71,8 +37,10 @@ def ad_blacklist(
 ) -> DataFrame:
     """Keep a live blacklist of users who click one ad `threshold` times in a day, and drop their later clicks."""
     with StreamRun(spark, source, "ad_blacklist", options) as run:
-        blacklist = start_gate(run, threshold)
-    return blacklist.read().selectExpr("user_id", "banned_from IS NOT NULL AS newly_banned")
+        gate = Gate(run, threshold)
+        gate.start()
+    entries = gate.earned_bans.read().unionByName(gate.outside_bans(), allowMissingColumns=True)
+    return entries.groupBy("user_id").agg(F.expr("bool_and(banned_from IS NOT NULL) AS newly_banned"))
 
 
 def gate_ad_clicks(
@@ -80,9 +48,44 @@ def gate_ad_clicks(
 ) -> DataFrame:
     """Pass on only the clicks that survive the live blacklist, which the same stream keeps extending."""
     with StreamRun(spark, source, "gate_ad_clicks", options) as run:
-        passed = run.table(PASSED_CLICKS)
-        start_gate(run, threshold, passed.append, keep=["shard", "log_offset", "ts", "area", "city"])
-    return passed.read()
+        passed = run.event_log("passed_clicks", PASSED_CLICK, "ts")
+
+        def pass_on(clicks: DataFrame, commit_id: str) -> None:
+            passed.append(clicks.where("outcome = 'passed'"), commit_id)
+
+        Gate(run, threshold).start(pass_on, keep=["ts", "area", "city"])
+    return passed.read().drop("day")
+
+
+def start_shared_gate(run: StreamRun, blacklist_folder: str | None, threshold: int = BAN_THRESHOLD) -> KeyedTable:
+    """Gate a run's clicks by the stored blacklist alone, and keep their outcomes by day of arrival and user."""
+    outcomes = run.table(GATE_OUTCOMES)
+    counts = [F.expr(f"count_if(outcome = '{outcome}') AS {name}") for name, outcome in _COUNTED_OUTCOMES.items()]
+
+    def account(clicks: DataFrame, commit_id: str) -> None:
+        users = clicks.groupBy(day_of("arrival_time").alias("arrival_date"), "user_id")
+        outcomes.upsert(users.agg(*counts), commit_id=commit_id)
+
+    Gate(run, threshold, blacklist_folder, source_bans=False).start(account)
+    return outcomes
+
+
+def shared_blacklist_gate(
+    spark: SparkSession,
+    source: str,
+    blacklist_folder: str | None = None,
+    threshold: int = BAN_THRESHOLD,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Gate the click stream by a blacklist that others change while it runs, and count what each kind of ban stops.
+
+    The gate adds its own bans to the same list, in `blacklist_folder`. It prints the first clicks of every batch.
+    """
+    if options.preview_rows is None:
+        options = replace(options, preview_rows=PREVIEW_ROWS)
+    with StreamRun(spark, source, "shared_blacklist_gate", options) as run:
+        outcomes = start_shared_gate(run, blacklist_folder, threshold)
+    return outcomes.read()
 
 
 def ad_traffic_monitor(
@@ -90,21 +93,23 @@ def ad_traffic_monitor(
 ) -> DataFrame:
     """Run the real-time jobs as one application: a live blacklist in front of city totals, area totals and top ads.
 
-    One batch updates all tables. Only the city totals are added to, once per batch; the others are derived from
-    them, so they agree again after a stop at any point. Returns the top ads.
+    One batch updates all tables, from the city totals as they stood before it, so they agree again after a stop at
+    any point. Returns the top ads.
     """
     with StreamRun(spark, source, "ad_traffic_monitor", options) as run:
         cities, areas, top_ads = (run.table(spec) for spec in (CITY_TOTALS, AREA_TOTALS, MONITORED_TOP_ADS))
 
-        def update_areas(city_totals: DataFrame) -> None:
-            with cached(roll_up_cities(city_totals)) as changed:
-                ranking = rank_ads(contenders(top_ads, changed))
-                side_by_side(spark, lambda: areas.upsert(changed), lambda: top_ads.upsert(ranking))
-
-        def update_totals(passed: DataFrame, commit_id: str) -> None:
-            with cached(count_by_city(passed)) as added:
-                cities.accumulate(added, commit_id)
-                update_areas(cities.read(among=added.select("date", "area", "ad_id")))
-
-        start_gate(run, threshold, update_totals, keep=["area", "city"])
+        def update_totals(clicks: DataFrame, commit_id: str) -> None:
+            passed = clicks.where("outcome = 'passed'").selectExpr(*CITY_TOTALS.key, "1L AS click_count")
+            both = cities.read(among=passed.drop("city"), before=commit_id).unionByName(passed)
+            with cached(both.groupBy(*CITY_TOTALS.key).agg(F.expr("sum(click_count) AS click_count"))) as totals:
+                by_area = roll_up_cities(totals)
+                side_by_side(
+                    spark,
+                    lambda: top_ads.upsert(rank_ads(contenders(top_ads, by_area, touched=passed)), commit_id=commit_id),
+                    lambda: areas.upsert(by_area, commit_id=commit_id),
+                    lambda: cities.upsert(totals, commit_id=commit_id),
+                )
+
+        Gate(run, threshold).start(update_totals, keep=["area", "city"])
     return top_ads.read()

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY_S, interval_number, plus_seconds
+from shoptrail.functions.times import DAY_S, interval_number
 from shoptrail.operators.timelines import number_runs
-from shoptrail.sinks.keyed_table import TableSpec
+from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sources.schemas import AD_CLICKS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
 from shoptrail.streaming.state import hourly_clicks
@@ -22,6 +22,16 @@ HOURLY_CLICKS = TableSpec(
 SPIKE_ALERTS = TableSpec("spike_alerts", f"{HOURLY_CLICKS.columns}, previous_clicks bigint", HOURLY_CLICKS.key)
 
 
+def _earliest_second(rows: DataFrame, time: str) -> int | None:
+    return rows.select(F.unix_seconds(F.min(time))).collect()[0][0]
+
+
+def _read_from(table: KeyedTable, second: int, among: DataFrame | None = None) -> DataFrame:
+    """Read the rows whose key begins with a time from `second` on, without opening earlier days."""
+    days = {day for day in table.days() if day >= second // DAY_S}
+    return table.read(among, days).where(F.col(table.spec.key[0]) >= F.timestamp_seconds(F.lit(second)))
+
+
 def run_pieces(clicks: DataFrame, max_pause_s: int) -> DataFrame:
     """Summarise each user's clicks over intervals so short that each lies within one run."""
     pieces = clicks.groupBy("user_id", interval_number("ts", max_pause_s).alias("piece")).agg(
@@ -57,9 +67,9 @@ def ad_click_runs(
 
         def extend(clicks: DataFrame, commit_id: str) -> None:
             with cached(run_pieces(clicks, max_pause_s)) as pieces:
-                horizon = pieces.select(plus_seconds(F.min("run_start"), -max_pause_s)).scalar()
-                reached = runs.read(among=pieces.select("user_id")).where(F.col("run_end") >= horizon)
-                runs.upsert(merge_runs(reached.unionByName(pieces), max_pause_s), reached, commit_id)
+                if (earliest := _earliest_second(pieces, "run_start")) is not None:
+                    reached = _read_from(runs, earliest - max_pause_s, among=pieces.select("user_id"))
+                    runs.upsert(merge_runs(reached.unionByName(pieces), max_pause_s), reached, commit_id)
 
         run.on_batch("runs", run.ad_events(AD_CLICKS).select("user_id", "ts", "ad_id"), extend)
     return runs.read().selectExpr("user_id", "run_start", "run_end", "click_count", "bigint(size(ads)) AS ad_count")
@@ -82,15 +92,14 @@ def ad_hourly_spikes(
     """
     with StreamRun(spark, source, "ad_hourly_spikes", options) as run:
         hourly, alerts = run.table(HOURLY_CLICKS), run.table(SPIKE_ALERTS)
-        hour = F.col("hour_start")
 
         def review(changed: DataFrame, _: str) -> None:
+            if (since := _earliest_second(changed, "hour_start")) is None:
+                return
             hourly.upsert(changed)
-            stored = hourly.read()
-            since = changed.select(F.min(hour)).scalar()
-            warmed_up = stored.select(plus_seconds(F.min(hour), DAY_S)).scalar()
-            spikes = find_spikes(stored.where(hour >= plus_seconds(since, -DAY_S)), min_clicks, factor)
-            alerts.upsert(spikes.where((hour >= since) & (hour >= warmed_up)), alerts.read().where(hour >= since))
+            since = max(since, _earliest_second(hourly.read(days=[min(hourly.days())]), "hour_start") + DAY_S)
+            spikes = find_spikes(_read_from(hourly, since - DAY_S), min_clicks, factor)
+            alerts.upsert(spikes.where(F.unix_seconds("hour_start") >= since), replacing=_read_from(alerts, since))
 
         counts = hourly_clicks(run.ad_events(AD_CLICKS), "ts", "ad_id", options.max_delay_s)
         run.on_cached_batch("alerts", counts, review)

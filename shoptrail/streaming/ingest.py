@@ -1,15 +1,13 @@
 """From the raw click topic to clean click tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import EVENT_FIELDS
-from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
-from shoptrail.streaming.state import running_totals
+from shoptrail.streaming.state import expiring
 
-DISTINCT_CLICKS = TableSpec("distinct_clicks", "ts timestamp, area string, city string, user_id bigint, ad_id bigint")
+DISTINCT_CLICK = "ts timestamp, area string, city string, user_id bigint, ad_id bigint"
 
 
 def parse_ad_clicks(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
@@ -24,21 +22,10 @@ def parse_ad_clicks(spark: SparkSession, source: str, options: StreamOptions = S
     return accepted.unionByName(read_rejects().select("shard", "log_offset", "status"), allowMissingColumns=True)
 
 
-def first_sightings(clicks: DataFrame, max_delay_s: int | None = None) -> DataFrame:
-    """Emit each distinct click in the one batch that first sees it.
-
-    `dropDuplicates` would send every copy of a click to the same task. An aggregate merges the copies before the
-    shuffle, and a click is new exactly if the first batch that held it is also the last.
-    """
-    stamped = clicks.withColumn("batch_time", F.current_timestamp())
-    is_new = "min(batch_time) = max(batch_time) AS is_new"
-    return running_totals(stamped, EVENT_FIELDS, [is_new], F.col("ts"), 1, max_delay_s).where("is_new").drop("is_new")
-
-
 def ad_click_dedup(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Remove resent records from the click stream, however far apart they come, and pass each click on once."""
     with StreamRun(spark, source, "ad_click_dedup", options) as run:
-        table = run.table(DISTINCT_CLICKS)
-        new_clicks = first_sightings(run.ad_events(AD_CLICKS), options.max_delay_s)
-        run.on_cached_batch("distinct_clicks", new_clicks, table.append)
-    return table.read()
+        table = run.event_log("distinct_clicks", DISTINCT_CLICK, "ts")
+        clicks = expiring(run.ad_events(AD_CLICKS).select(*EVENT_FIELDS), "ts", 1, options.max_delay_s)
+        run.on_cached_batch("distinct_clicks", clicks.dropDuplicates(), table.append)
+    return table.read().drop("day")

@@ -1,31 +1,22 @@
 """Jobs that match each event with one of another kind shortly before or after it, whichever arrives first.
 
 A stream-stream join would emit every pair within reach, and without a watermark could never report that there is
-none. Here the state holds, per key and short stretch of time, the set of times of either kind. It is bounded by the
-length of the stretch, and a batch matches anew just the stretches that it changed.
+none. Here both kinds are stored as rows, by key and short stretch of time. A batch looks up only the stretches around
+its own events, and writes only the events that are new or that found a nearer match.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import timed
-from shoptrail.functions.times import interval_number, plus_seconds
+from shoptrail.functions.times import interval_start, plus_seconds
 from shoptrail.operators.joins import split_join
+from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
-from shoptrail.streaming.runtime import StreamOptions, StreamRun
-from shoptrail.streaming.state import running_totals
-
-# Offers near the end of a stretch are kept twice; longer stretches make that rarer, but their sets larger.
-REACHES_PER_STRETCH = 6
+from shoptrail.streaming.runtime import BatchHandler, StreamOptions, StreamRun
+from shoptrail.workspace import cached
 
-CLICK_MATCHES = TableSpec(
-    "click_matches",
-    "click_time timestamp, user_id bigint, ad_id bigint, impression_time timestamp, delay_ms bigint",
-    ("click_time", "user_id", "ad_id"),
-)
 UNPAID_ORDERS = TableSpec(
     "unpaid_orders",
     "user_id bigint, order_time timestamp, product_id bigint, units bigint",
@@ -33,63 +24,83 @@ UNPAID_ORDERS = TableSpec(
 )
 
 
-@dataclass(frozen=True)
 class Matcher:
-    """Matches events that share the `key`. An event at time `ts` either `seeks` a match or offers one.
+    """Matches events that share a `key` of ids. An event at time `ts` either `seeks` a match or offers one.
 
-    A seeker takes the nearest offer at its own time or up to `reach_s` before it; with `ahead`, after it.
+    A seeker takes the nearest offer at its own time or up to `reach_s` before it; with `ahead`, after it. The table
+    `seekers` has, for each key and time, the number of `copies` that came and the time of their `match`, or null.
     """
 
-    key: tuple[str, ...]
-    reach_s: int
-    ahead: bool = False
-
-    def gather(self, events: DataFrame, max_delay_s: int | None) -> DataFrame:
-        """Keep, per key and `stretch`, the times of the `seekers` in it and of the `offers` that may serve them."""
-        length = REACHES_PER_STRETCH * max(self.reach_s, 1)
-        served_until = plus_seconds("ts", -self.reach_s if self.ahead else self.reach_s)
-        furthest = F.when(F.col("seeks"), F.col("ts")).otherwise(served_until)
-        stretches = F.sequence(interval_number("ts", length), interval_number(furthest, length))
-        gathered = running_totals(
-            events.withColumn("stretch", F.explode(stretches)),
-            [*self.key, "stretch"],
-            ["collect_set(if(seeks, ts, NULL)) AS seekers", "collect_set(if(seeks, NULL, ts)) AS offers"],
-            F.expr(f"timestamp_seconds(stretch * {length})"),
-            length + self.reach_s,
-            max_delay_s,
+    def __init__(self, run: StreamRun, key: tuple[str, ...], reach_s: int, ahead: bool = False):
+        self.run, self.key, self.reach_s, self.ahead = run, key, reach_s, ahead
+        self._place = ("stretch", *key)
+        columns = ", ".join(["stretch timestamp", *(f"{name} bigint" for name in key), "ts timestamp"])
+        self.seekers = run.table(TableSpec("seekers", f"{columns}, copies bigint, match timestamp", (*self._place, "ts")))
+        self._offers = run.table(TableSpec("offers", columns, (*self._place, "ts")))
+
+    def start(self, events: DataFrame, on_changes: BatchHandler | None = None) -> None:
+        """Start matching a stream, and hand the rows of `seekers` that each batch changes to `on_changes`."""
+
+        def match_batch(batch: DataFrame, commit_id: str) -> None:
+            distinct = batch.groupBy(*self._place, "ts", "seeks").agg(F.expr("count(*) AS added"))
+            with cached(distinct), cached(self._changes(distinct, commit_id)) as changed:
+                side_by_side(
+                    self.run.spark,
+                    lambda: self.seekers.upsert(changed, commit_id=commit_id),
+                    lambda: self._offers.upsert(distinct.where("NOT seeks"), commit_id=commit_id),
+                    lambda: on_changes and on_changes(changed, commit_id),
+                )
+
+        self.run.on_batch("matches", events.select(self._stretch("ts"), *self.key, "ts", "seeks"), match_batch)
+
+    def _stretch(self, time: Column | str) -> Column:
+        return interval_start(time, max(self.reach_s, 1)).alias("stretch")
+
+    def _reaching(self, events: DataFrame, forward: bool) -> DataFrame:
+        """Put each event into its own stretch and into the next one that its reach extends to."""
+        further = self._stretch(plus_seconds("ts", self.reach_s if forward else -self.reach_s))
+        return events.select(F.explode(F.array("stretch", further)).alias("stretch"), *self.key, "ts")
+
+    def _changes(self, events: DataFrame, commit_id: str) -> DataFrame:
+        new_seekers, new_offers = events.where("seeks"), events.where("NOT seeks").select(*self._place, "ts")
+        searched = self._reaching(new_seekers, self.ahead).select(*self._place)
+        touched = self._reaching(new_offers, not self.ahead).select(*self._place).union(new_seekers.select(*self._place))
+        offers = self._reaching(self._offers.read(among=searched).unionByName(new_offers), not self.ahead)
+        moments = (
+            self.seekers.read(among=touched, before=commit_id)
+            .unionByName(new_seekers, allowMissingColumns=True)
+            .unionByName(offers.selectExpr("*", "ts AS offer"), allowMissingColumns=True)
+            .repartition(*self._place)
+            .groupBy(*self._place, "ts")
+            .agg(*[F.max(name).alias(name) for name in ("copies", "added", "match", "offer")])
+        )
+        nearest, nearer, order = (F.min, F.least, F.desc("ts")) if self.ahead else (F.max, F.greatest, F.asc("ts"))
+        offered = moments.withColumn("offer", nearest("offer").over(Window.partitionBy(*self._place).orderBy(order)))
+        in_reach = F.expr(f"if(abs(unix_millis(ts) - unix_millis(offer)) <= {self.reach_s * 1000}, offer, NULL)")
+        return (
+            offered.withColumn("best", nearer("match", in_reach))
+            .where("added > 0 OR (copies > 0 AND best IS DISTINCT FROM match)")
+            .selectExpr(*self._place, "ts", "coalesce(copies, 0) + coalesce(added, 0) AS copies", "best AS match")
         )
-        return gathered.where("size(seekers) > 0")
-
-    def match(self, stretches: DataFrame) -> DataFrame:
-        """Give the `ts` of each seeker in these stretches the time of its `match`, or null."""
-        times = "posexplode(concat(seekers, offers)) AS (i, ts)"
-        events = stretches.selectExpr(*self.key, "stretch", "size(seekers) AS seeker_count", times)
-        nearest, order = (F.min, F.desc("ts")) if self.ahead else (F.max, F.asc("ts"))
-        passed = Window.partitionBy(*self.key, "stretch").orderBy(order)
-        offered = events.withColumn("offer", nearest(F.expr("if(i < seeker_count, NULL, ts)")).over(passed))
-        in_reach = f"abs(unix_millis(ts) - unix_millis(offer)) <= {self.reach_s * 1000}"
-        return offered.where("i < seeker_count").selectExpr(*self.key, "ts", f"if({in_reach}, offer, NULL) AS match")
 
 
 def ad_impression_match(
     spark: SparkSession, source: str, click_within_s: int = 600, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Match each click with the latest impression of its ad to its user, exposing clicks on ads never shown."""
-    matcher = Matcher(("user_id", "ad_id"), click_within_s)
     with StreamRun(spark, source, "ad_impression_match", options) as run:
-        matches = run.table(CLICK_MATCHES)
-
-        def rematch(stretches: DataFrame, _: str) -> None:
-            delay = "unix_millis(ts) - unix_millis(match) AS delay_ms"
-            matched = matcher.match(stretches)
-            matches.upsert(matched.selectExpr(*matcher.key, "ts AS click_time", "match AS impression_time", delay))
-
-        clicks = run.ad_events(AD_CLICKS)
-        events = clicks.selectExpr("*", "true AS seeks").union(run.ad_events(AD_IMPRESSIONS).selectExpr("*", "false"))
-        run.on_batch("matches", matcher.gather(events, options.max_delay_s), rematch)
-        click_records = clicks.selectExpr("shard", "log_offset", *matcher.key, "ts AS click_time")
-        read_clicks = run.append_files("clicks", click_records)
-    return split_join(read_clicks(), matches.read(), CLICK_MATCHES.key)
+        matcher, clicks = Matcher(run, ("user_id", "ad_id"), click_within_s), run.ad_events(AD_CLICKS)
+        impressions = run.ad_events(AD_IMPRESSIONS)
+        matcher.start(clicks.selectExpr("*", "true AS seeks").union(impressions.selectExpr("*", "false")))
+        read_clicks = run.append_files("clicks", clicks.select("shard", "log_offset", *matcher.key, "ts"))
+    return split_join(read_clicks(), matcher.seekers.read(), [*matcher.key, "ts"]).selectExpr(
+        "shard",
+        "log_offset",
+        *matcher.key,
+        "ts AS click_time",
+        "match AS impression_time",
+        "unix_millis(ts) - unix_millis(match) AS delay_ms",
+    )
 
 
 def unpaid_order_alerts(
@@ -99,16 +110,12 @@ def unpaid_order_alerts(
 
     An ordered product stands in the alert table until a payment made in time settles it, however late that arrives.
     """
-    matcher = Matcher(("user_id", "product_id"), pay_within_s, ahead=True)
-    order_key = [*matcher.key, "ts"]
     with StreamRun(spark, source, "unpaid_order_alerts", options) as run:
         alerts = run.table(UNPAID_ORDERS)
 
-        def review(changes: DataFrame, _: str) -> None:
-            orders = matcher.match(changes.where("units IS NULL")).selectExpr("*", "ts AS order_time")
-            counts = changes.where("units IS NOT NULL").select(*order_key, "units")
-            unpaid = orders.where("match IS NULL").join(counts, order_key)
-            alerts.upsert(unpaid, replacing=orders.where("match IS NOT NULL"))
+        def review(changed: DataFrame, commit_id: str) -> None:
+            orders = changed.selectExpr("*", "ts AS order_time", "copies AS units")
+            alerts.upsert(orders.where("match IS NULL"), orders.where("match IS NOT NULL"), commit_id)
 
         products = timed(run.actions().where("kind IN ('order', 'payment')")).selectExpr(
             "user_id",
@@ -116,8 +123,5 @@ def unpaid_order_alerts(
             "kind = 'order' AS seeks",
             "explode(if(kind = 'order', order_product_ids, pay_product_ids)) AS product_id",
         )
-        ordered = products.where("seeks")
-        units = running_totals(ordered, order_key, ["count(*) AS units"], F.col("ts"), 1, options.max_delay_s)
-        stretches = matcher.gather(products, options.max_delay_s)
-        run.on_cached_batch("alerts", stretches.unionByName(units, allowMissingColumns=True), review)
+        Matcher(run, ("user_id", "product_id"), pay_within_s, ahead=True).start(products, review)
     return alerts.read()

@@ -26,14 +26,18 @@ HOURLY_TOP_PRODUCTS = TableSpec(
 )
 
 
-def contenders(ranking: KeyedTable, changed: DataFrame, item: str = "ad_id") -> DataFrame:
+def contenders(
+    ranking: KeyedTable, changed: DataFrame, item: str = "ad_id", touched: DataFrame | None = None
+) -> DataFrame:
     """Return all that can rank in the groups that a batch touched: its `changed` totals and the stored leaders.
 
-    Totals only grow, so an item that neither led nor changed cannot have moved up, and need not be read.
+    Totals only grow, so an item that neither led nor changed cannot have moved up, and the larger of two totals is
+    the newer. `touched` may name the groups by rows that are quicker to read than `changed`.
     """
-    group = [name for name in ranking.spec.key if name != "rank"]
-    unchanged = ranking.read(among=changed.select(group)).join(changed, [*group, item], "left_anti")
-    return changed.unionByName(unchanged.select(changed.columns))
+    key = [*(name for name in ranking.spec.key if name != "rank"), item]
+    leaders = ranking.read(among=changed if touched is None else touched).select(changed.columns)
+    newest = [F.max(name).alias(name) for name in changed.columns if name not in key]
+    return changed.unionByName(leaders).groupBy(key).agg(*newest)
 
 
 def area_top_ads(spark: SparkSession, source: str, options: StreamOptions = StreamOptions()) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptrail.functions.actions import decode_actions
 from shoptrail.functions.ad_lines import parse_ad_events, rejected_records
 from shoptrail.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
+from shoptrail.sinks.daily_files import EventLog
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sinks.serving import ServingStore, redis_connector
 from shoptrail.sources.kafka import stream_topic
@@ -33,8 +34,15 @@ STREAMING_SETTINGS = {
     # No output waits for a watermark, so a batch without data would have nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small batch should not pay for many empty partitions of a cache, or for a job that lists a few folders.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
+# A backlog of files is worked off in batches of at most this size for each shuffle partition.
+BATCH_BYTES_PER_PARTITION = 256 << 20
+PREVIEW_ROWS = 10
+
 # Takes a micro-batch and an id that is the same whenever that batch is repeated after a stop.
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -44,9 +52,11 @@ class StreamOptions:
     """How a streaming job runs. By default it works through what its source holds now, and then returns its result.
 
     output: folder for the job's tables and checkpoints; name the same one again to resume after a stop
-    follow: keep running batches until stopped
+    follow: keep running batches until stopped; needs an output folder
     batch_seconds: time between batches while following
-    files_per_batch: most files that one batch reads; by default all new ones
+    files_per_batch: most files that one batch reads; by default as many as fill all tasks
+    records_per_batch: most Kafka records that one batch reads
+    preview_rows: rows of each batch to print; by default ten while following, and else none
     max_delay_s: free the state of times this far behind the newest event, and drop what comes later; by default never
     kafka_servers: read the ad topics from these brokers instead of the source's retained logs
     text_folder: read the ad topics from published text files instead
@@ -57,6 +67,8 @@ class StreamOptions:
     follow: bool = False
     batch_seconds: int = 5
     files_per_batch: int | None = None
+    records_per_batch: int = 10_000_000
+    preview_rows: int | None = None
     max_delay_s: int | None = None
     kafka_servers: str | None = None
     text_folder: str | None = None
@@ -70,12 +82,15 @@ class StreamRun:
     """
 
     def __init__(self, spark: SparkSession, source: str, job: str, options: StreamOptions):
+        if options.follow and not options.output:
+            raise ValueError("a job that runs until stopped needs an output folder, to be read and resumed from")
         self.spark = spark
         self.source = source
         self.job = job
         self.options = options
         self.folder = f"{output_folder(spark, options.output)}/{job}"
         self.redis = redis_connector(options.redis_url)
+        self.preview_rows = PREVIEW_ROWS * options.follow if options.preview_rows is None else options.preview_rows
         self._queries: list[StreamingQuery] = []
         self._cleanup = ExitStack()
 
@@ -91,14 +106,25 @@ class StreamRun:
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
 
+    def catch_up(self) -> None:
+        """Wait until all that the source holds now has been processed."""
+        # The first wait can end on a listing of the source that began before the call.
+        for query in 2 * self._queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """End a run that is following its source."""
+        for query in self._queries:
+            query.stop()
+
     def records(self, topic: str) -> DataFrame:
         """Stream a topic's raw records."""
         if self.options.kafka_servers:
             start = "latest" if self.options.follow else "earliest"
-            return stream_topic(self.spark, self.options.kafka_servers, topic, start)
+            return stream_topic(self.spark, self.options.kafka_servers, topic, self.options.records_per_batch, start)
         if self.options.text_folder:
-            return stream_lines(self.spark, self.options.text_folder, topic)
-        return stream_table(self.spark, self.source, topic, self.options.files_per_batch)
+            return stream_lines(self.spark, self.options.text_folder, topic, self._batch_limit())
+        return stream_table(self.spark, self.source, topic, self._batch_limit())
 
     def ad_events(self, topic: str) -> DataFrame:
         """Stream a topic's valid lines as typed events."""
@@ -106,12 +132,21 @@ class StreamRun:
 
     def actions(self) -> DataFrame:
         """Stream the clickstream's files as decoded actions."""
-        return decode_actions(stream_table(self.spark, self.source, ACTIONS, self.options.files_per_batch))
+        return decode_actions(stream_table(self.spark, self.source, ACTIONS, self._batch_limit()))
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """Open one of the job's own tables."""
         return KeyedTable(self.spark, self.folder, spec)
 
+    def event_log(self, name: str, columns: str, time: str) -> EventLog:
+        """Open one of the job's tables to which rows are only ever added."""
+        return EventLog(self.spark, f"{self.folder}/{name}", columns, time)
+
+    def preview(self, batch: DataFrame) -> None:
+        """Print the first rows of a batch, if the options ask for that."""
+        if self.preview_rows:
+            batch.show(self.preview_rows, truncate=60)
+
     def serving_store(self) -> ServingStore:
         """Open the job's serving store. `serving_store_rebuild` repairs it when given the job's folder as output."""
         return ServingStore(self.spark, self.folder, self.redis)
@@ -132,20 +167,30 @@ class StreamRun:
         self.on_batch(spec.name, totals, lambda changed, _: table.upsert(changed))
         return table
 
-    def on_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+    def on_batch(self, name: str, stream: DataFrame, handle: BatchHandler, preview: bool = True) -> None:
         """Hand each batch's new or changed rows to `handle`. A batch with state must be read exactly once."""
-        self._start(name, stream.writeStream.outputMode("update").foreachBatch(partial(self._hand_over, handle)))
+        if preview and self.preview_rows:
+            self.on_cached_batch(name, stream, handle)
+        else:
+            self._start(name, stream.writeStream.outputMode("update").foreachBatch(partial(self._hand_over, handle)))
 
-    def on_cached_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+    def on_cached_batch(self, name: str, stream: DataFrame, handle: BatchHandler, preview: bool = True) -> None:
         """Like `on_batch`, but the batch and its state are computed first, so `handle` may read it often or never."""
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 batch.select().write.format("noop").mode("append").save()
+                if preview:
+                    self.preview(batch)
                 self._hand_over(handle, batch, batch_id)
 
         self._start(name, stream.writeStream.outputMode("update").foreachBatch(run_batch))
 
+    def _batch_limit(self) -> dict[str, int]:
+        if self.options.files_per_batch:
+            return {"maxFilesPerTrigger": self.options.files_per_batch}
+        return {"maxBytesPerTrigger": BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)}
+
     def _hand_over(self, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
         # A stream's own session runs without adaptive execution, which the handlers' joins need against skew. A union
         # belongs to the session of its left side, so this moves the batch to the job's session.

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY_S, HOUR_S, interval_start, start_of_day
 
 
+def expiring(rows: DataFrame, begins: str, lasts_s: int, max_delay_s: int | None) -> DataFrame:
+    """Let state expire whose key holds the time column `begins`, and covers the `lasts_s` seconds from there."""
+    return rows if max_delay_s is None else rows.withWatermark(begins, f"{lasts_s + max_delay_s} seconds")
+
+
 def running_totals(
     rows: DataFrame, key: Sequence[str], totals: Sequence[str], begins: Column, lasts_s: int, max_delay_s: int | None
 ) -> DataFrame:
     """Aggregate a stream by a key that covers the `lasts_s` seconds from `begins`, which must follow from the key."""
     if max_delay_s is not None:
-        rows = rows.withColumn("_begins", begins).withWatermark("_begins", f"{lasts_s + max_delay_s} seconds")
+        rows = expiring(rows.withColumn("_begins", begins), "_begins", lasts_s, max_delay_s)
         key = [*key, "_begins"]
     return rows.groupBy(*key).agg(*map(F.expr, totals)).drop("_begins")
 

@@ -2,8 +2,6 @@
 
 from shoptrail.sinks.keyed_table import TableSpec
 
-# `banned_from` is null for users who were banned before the stream began.
-BLACKLIST = TableSpec("blacklist", "user_id bigint, banned_from timestamp")
 CITY_TOTALS = TableSpec(
     "city_ad_totals",
     "date date, area string, city string, ad_id bigint, click_count bigint",

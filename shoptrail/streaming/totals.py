@@ -1,7 +1,5 @@
 """Running daily totals of ad clicks and impressions. An event counts for the day of its own time."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +7,14 @@ from shoptrail.functions.times import DAY_S, HOUR_S, plus_seconds, start_of_day
 from shoptrail.plans.ads.bans import drop_listed
 from shoptrail.plans.ads.counts import count_by_area
 from shoptrail.session import side_by_side
+from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sinks.serving import total_entries, total_field
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS, BANNED_USERS
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
 from shoptrail.streaming.state import daily_totals
-from shoptrail.streaming.tables import AREA_TOTALS, BLACKLIST, CITY_TOTALS
+from shoptrail.streaming.tables import AREA_TOTALS, CITY_TOTALS
 
 # A HyperLogLog sketch of 2 ** 13 registers takes at most 8 KB and has a standard error of about 1.1 percent.
 REACH_SKETCH_BITS = 13
@@ -56,19 +55,17 @@ def area_ad_totals(
 ) -> DataFrame:
     """Stream daily clicks per area and ad, leaving out the users on the stored blacklist.
 
-    That is the source's table of banned users or, given its folder, the live blacklist of another job. It is read
-    anew for every batch, so a change to it applies without a restart.
+    That is the source's table of banned users and, given its folder, the live blacklist of another job. Both are read
+    anew for every batch, so a change applies without a restart.
     """
-    if blacklist_folder:
-        read_blacklist = KeyedTable(spark, blacklist_folder, BLACKLIST).read
-    else:
-        read_blacklist = partial(read_table, spark, source, BANNED_USERS, refresh=True)
-
+    live = Blacklist(spark, blacklist_folder) if blacklist_folder else None
     with StreamRun(spark, source, "area_ad_totals", options) as run:
         totals = run.table(AREA_TOTALS)
 
         def add_clicks(clicks: DataFrame, commit_id: str) -> None:
-            totals.accumulate(count_by_area(drop_listed(clicks, read_blacklist())), commit_id)
+            banned = read_table(spark, source, BANNED_USERS, refresh=True)
+            passed = drop_listed(clicks, banned.union(live.users()) if live else banned)
+            totals.accumulate(count_by_area(passed), commit_id)
 
         run.on_batch("totals", run.ad_events(AD_CLICKS).select("date", "area", "ad_id", "user_id"), add_clicks)
         run.set_aside_invalid(AD_CLICKS)

@@ -1,6 +1,6 @@
 """Ad traffic over sliding windows of time."""
 
-from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,7 @@ from shoptrail.functions.times import HOUR_S, interval_number, interval_start, p
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
-from shoptrail.streaming.state import running_totals
-
-SHOWN_BUCKETS = 1000
+from shoptrail.streaming.state import expiring
 
 RECENT_ARRIVALS = TableSpec("recent_arrivals", "arrival_start timestamp, bucket_start timestamp, click_count bigint")
 CLICK_TREND = TableSpec("click_trend", "bucket_start timestamp, click_count bigint", ("bucket_start",))
@@ -26,12 +24,18 @@ SLIDING_CLICKS = TableSpec(
 )
 
 
-def sliding_totals(
-    events: DataFrame, by: Sequence[str], totals: Sequence[str], span_s: int, slide_s: int, max_delay_s: int | None
-) -> DataFrame:
-    """Aggregate a stream by the `by` columns and the `window_start` of each sliding window of its own times."""
+def sliding_windows(events: DataFrame, span_s: int, slide_s: int, max_delay_s: int | None) -> DataFrame:
+    """Repeat each event of a stream with the `window_start` of every sliding window that holds its own time."""
     windows = events.withColumn("window_start", F.window("ts", f"{span_s} seconds", f"{slide_s} seconds")["start"])
-    return running_totals(windows, ["window_start", *by], totals, F.col("window_start"), span_s, max_delay_s)
+    return expiring(windows, "window_start", span_s, max_delay_s)
+
+
+def print_trend(snapshot: DataFrame) -> None:
+    """Print every bucket of a snapshot in time order, fetching one partition at a time."""
+    buckets = snapshot.orderBy("bucket_start").select(F.unix_seconds("bucket_start"), "click_count")
+    print("bucket_start (UTC)  click_count")
+    for start, clicks in buckets.toLocalIterator():
+        print(f"{datetime.fromtimestamp(start, timezone.utc):%Y-%m-%d %H:%M:%S} {clicks}")
 
 
 def count_arrivals(records: DataFrame, span_s: int, bucket_s: int) -> DataFrame:
@@ -55,7 +59,7 @@ def ad_click_trend(
 
     The span ends with the bucket in which the newest record arrived. Clicks are admitted by arrival but bucketed by
     their own time, so a late click shows up in a bucket before the span. Each batch stores the snapshot in time
-    order and, while following, prints it.
+    order and, while following or previewing, prints all of it.
     """
     slides_per_span(span_s, bucket_s)
     with StreamRun(spark, source, "ad_click_trend", options) as run:
@@ -69,10 +73,10 @@ def ad_click_trend(
 
             buckets = arrivals.read().where("bucket_start IS NOT NULL").groupBy("bucket_start")
             trend.overwrite(buckets.agg(F.expr("sum(click_count) AS click_count")))
-            if options.follow:
-                trend.read().orderBy("bucket_start").show(SHOWN_BUCKETS)
+            if options.follow or run.preview_rows:
+                print_trend(trend.read())
 
-        run.on_cached_batch("trend", count_arrivals(run.records(AD_CLICKS), span_s, bucket_s), advance)
+        run.on_cached_batch("trend", count_arrivals(run.records(AD_CLICKS), span_s, bucket_s), advance, preview=False)
         run.set_aside_invalid(AD_CLICKS)
     return trend.read().orderBy("bucket_start")
 
@@ -85,53 +89,21 @@ def city_ad_traffic(
         events = run.ad_events(AD_IMPRESSIONS).selectExpr("*", "false AS is_click")
         events = events.unionByName(run.ad_events(AD_CLICKS).selectExpr("*", "true AS is_click"))
         totals = ["count_if(NOT is_click) AS impressions", "count_if(is_click) AS clicks"]
-        traffic = sliding_totals(events, ["area", "city"], totals, span_s, slide_s, options.max_delay_s)
-        table = run.upsert_changes(CITY_TRAFFIC, traffic)
+        windows = sliding_windows(events, span_s, slide_s, options.max_delay_s)
+        table = run.upsert_changes(CITY_TRAFFIC, windows.groupBy(*CITY_TRAFFIC.key).agg(*map(F.expr, totals)))
         run.set_aside_invalid(AD_IMPRESSIONS)
         run.set_aside_invalid(AD_CLICKS)
     return table.read()
 
 
-def window_newcomers(clicks: DataFrame, span_s: int, slide_s: int, max_delay_s: int | None) -> DataFrame:
-    """Emit a `window_start` once for each of its users, in the batch that first sees them in that window.
-
-    The windows that start within one span form a block. The state has one row per user and block, which notes for
-    each window the first batch that saw the user in it. A click touches two such rows, not one for each window.
-    """
-    slides = slides_per_span(span_s, slide_s)
-    slots = clicks.select("user_id", interval_number("ts", slide_s).alias("slot"), F.current_timestamp().alias("batch"))
-    touched = f"explode(sequence(floor((slot - {slides - 1}) / {slides}), floor(slot / {slides}))) AS block"
-    windows = [f"(block * {slides} + {index})" for index in range(slides)]
-    entered = ", ".join(
-        f"if(min(if(slot - {window} BETWEEN 0 AND {slides - 1}, batch, NULL)) = max(batch), {window}, NULL)"
-        for window in windows
-    )
-    blocks = running_totals(
-        slots.selectExpr("*", touched),
-        ["user_id", "block"],
-        [f"array({entered}) AS entered"],
-        F.expr(f"timestamp_seconds(block * {span_s})"),
-        2 * span_s,
-        max_delay_s,
-    )
-    numbers = blocks.selectExpr("explode(entered) AS number").where("number IS NOT NULL")
-    return numbers.selectExpr(f"timestamp_seconds(number * {slide_s}) AS window_start")
-
-
 def ad_sliding_minute(
     spark: SparkSession, source: str, span_s: int = 60, slide_s: int = 10, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep the history of last-minute clicks and the exact number of clicking users, every ten seconds of own time."""
     with StreamRun(spark, source, "ad_sliding_minute", options) as run:
-        table = run.table(SLIDING_CLICKS)
-        # Clicks come as running totals, of which the largest is the newest, and users as additions.
-        combine = [F.expr("max(click_count) AS click_count"), F.expr("sum(user_count) AS user_count")]
-
-        def update(changes: DataFrame, commit_id: str) -> None:
-            table.accumulate(changes.groupBy("window_start").agg(*combine), commit_id, combine)
-
-        clicks = run.ad_events(AD_CLICKS)
-        totals = sliding_totals(clicks, [], ["count(*) AS click_count"], span_s, slide_s, options.max_delay_s)
-        newcomers = window_newcomers(clicks, span_s, slide_s, options.max_delay_s).selectExpr("*", "1L AS user_count")
-        run.on_cached_batch("windows", totals.unionByName(newcomers, allowMissingColumns=True), update)
+        clicks = sliding_windows(run.ad_events(AD_CLICKS), span_s, slide_s, options.max_delay_s)
+        users = clicks.select("window_start", "user_id").dropDuplicates()
+        both = users.unionByName(clicks.select("window_start"), allowMissingColumns=True)
+        totals = [F.expr("count_if(user_id IS NULL) AS click_count"), F.expr("count(user_id) AS user_count")]
+        table = run.upsert_changes(SLIDING_CLICKS, both.groupBy("window_start").agg(*totals))
     return table.read()

@@ -1,10 +1,14 @@
 import inspect
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from shoptrail import cli, jobs
 from shoptrail.streaming.runtime import StreamOptions
-from tests.support import job_name, rows
+from tests.support import assert_matches_plain_sql, job_name, rows
 
 
 def parsed(*words):
@@ -24,8 +28,20 @@ def test_streaming_options_are_gathered():
 
 
 def test_a_command_saves_and_shows_its_result(spark, odd_shop, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     saved = str(tmp_path / "rates")
     cli.main(["page_conversion", odd_shop, "--start-date", "", "--flow", "10", "1", "--save", saved])
     assert "|from_page|to_page|" in capsys.readouterr().out
     assert rows(spark.read.parquet(saved)) == rows(jobs.page_conversion(spark, odd_shop, None, flow=[10, 1]))
+
+
+def test_a_later_process_reports_from_the_catalog_without_a_server(spark, odd_shop, tmp_path):
+    def command(*words):
+        environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+        words = [sys.executable, "-m", "shoptrail", *words, "--metastore", "catalog", "--show", "0"]
+        subprocess.run(words, cwd=tmp_path, env=environment, check=True, timeout=600)
+
+    command("warehouse_load", odd_shop, "--tables", "user_visit_action", "--preview-rows", "0")
+    command("top_categories", "catalog:shoptrail", "--save", "ranking")
+    assert (tmp_path / "catalog" / "metastore_db").is_dir()
+    assert_matches_plain_sql(spark.read.parquet(str(tmp_path / "ranking")), jobs.top_categories, odd_shop)

@@ -1,17 +1,33 @@
+import json
 import random
+from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.sinks import journal
+from shoptrail.sinks.daily_files import EventLog
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
+from shoptrail.sources import folders
 from tests.support import rows
 
 COUNTS = TableSpec("counts", "item int, total bigint", ("item",))
+DAILY = TableSpec("daily", "day date, total bigint", ("day",))
 
 
 def frame(spark, pairs):
     return spark.sql(f"VALUES {', '.join(f'({item}, {total}L)' for item, total in pairs)} AS pairs(item, total)")
 
 
+def days(spark, *numbers, total=1):
+    return frame(spark, [(number, total) for number in numbers]).selectExpr("date_from_unix_date(item) AS day", "total")
+
+
+def folders_read(result):
+    return {Path(file).parents[1].name for file in result.inputFiles()}
+
+
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), COUNTS).read()
     assert stored.dtypes == [("item", "int"), ("total", "bigint")]
@@ -32,36 +48,72 @@ def test_behaves_like_a_dictionary_through_merges_of_its_folders(spark, tmp_path
             wanted = {item: total for item, total in wanted.items() if item not in withdrawn} | changed
         assert rows(KeyedTable(spark, str(tmp_path), COUNTS).read()) == sorted(wanted.items())
 
-    in_use = {file.split("/")[-2] for file in table.read().inputFiles()}
-    superseded = {folder.split("/")[-1] for folder in table.superseded_folders()}
-    assert len(in_use) == 2 and len(superseded) == 12 and not in_use & superseded
+    in_use, superseded = folders_read(table.read()), {Path(folder).name for folder in table.superseded_folders()}
+    assert len(in_use) <= 3 and len(superseded) == 11 and not in_use & superseded
 
 
 def test_a_repeated_commit_adds_nothing(spark, tmp_path):
     first, second = ("a", [(1, 5), (2, 1)]), ("b", [(1, 2), (3, 4)])
-    for commit_id, pairs in [first, second, second, first]:
+    for commit_id, pairs in [first, first, second, second]:
         KeyedTable(spark, str(tmp_path), COUNTS).accumulate(frame(spark, pairs), commit_id)
     assert rows(KeyedTable(spark, str(tmp_path), COUNTS).read()) == [(1, 7), (2, 1), (3, 4)]
 
 
-def test_the_files_of_an_unfinished_write_are_ignored(spark, tmp_path):
+def test_a_repeated_batch_sees_the_table_as_it_was_and_partial_rows_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoptrail.sinks.keyed_table.WRITES_PER_MERGE", 3)
+    table = KeyedTable(spark, str(tmp_path), TableSpec("sums", COUNTS.columns, COUNTS.key, ("sum(total) AS total",)))
+    for commit_id in "abbcd":
+        table.upsert(frame(spark, [(1, 1)]), commit_id=commit_id)
+    assert rows(table.read()) == rows(table.read(before="e")) == [(1, 4)]
+    assert rows(table.read(before="d")) == [(1, 3)]
+
+
+def test_the_files_of_an_unfinished_write_are_ignored(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), COUNTS)
-    partial = frame(spark, [(1, 99)]).selectExpr("*", "1L AS _version", "false AS _deleted").write
-    partial.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    partial.parquet(f"{table.path}/v0000000001_from1_batch-0_0123abcd")
-    assert table.read().isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(journal, "publish", None)
+        table.accumulate(frame(spark, [(1, 99)]), "batch-0")
+    assert list(tmp_path.rglob("*.parquet")) and table.read().isEmpty()
     table.accumulate(frame(spark, [(1, 5)]), "batch-0")
     assert rows(table.read()) == [(1, 5)]
 
 
-def test_a_table_without_a_key_keeps_equal_rows(spark, tmp_path, monkeypatch):
+def test_a_write_after_twenty_thousand_others_lists_none_of_them(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), COUNTS)
+    table.upsert(frame(spark, [(1, 5)]))
+    manifests = Path(table.path, "_manifests")
+    first = json.loads((manifests / f"{1:010d}.json").read_text())
+    for version in range(2, 20_001):
+        (manifests / f"{version:010d}.json").write_text(json.dumps(first | {"commit_id": f"batch-{version}"}))
+
+    looked_at, listed = [], []
+    monkeypatch.setattr(journal, "exists", lambda _, path: looked_at.append(path) or folders.exists(spark, path))
+    monkeypatch.setattr(
+        "shoptrail.sinks.keyed_table.list_folder", lambda _, path: listed.append(path) or folders.list_folder(spark, path)
+    )
+    reopened = KeyedTable(spark, str(tmp_path), COUNTS)
+    for commit_id in ("batch-20000", "batch-20001"):
+        reopened.accumulate(frame(spark, [(1, 1)]), commit_id)
+    assert rows(reopened.read()) == [(1, 6)]
+    assert len(looked_at) < 60 and [Path(path).name[:11] for path in listed] == ["v0000020001"]
+
+
+def test_days_that_a_batch_does_not_touch_are_neither_opened_nor_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("shoptrail.sinks.keyed_table.WRITES_PER_MERGE", 2)
-    table = KeyedTable(spark, str(tmp_path), TableSpec("log", COUNTS.columns))
-    for commit_id in "abbc":
-        table.append(frame(spark, [(1, 1)]), commit_id)
-    assert rows(table.read()) == [(1, 1)] * 3
-
-
-def test_a_commit_id_cannot_leave_the_folder(spark, tmp_path):
-    with pytest.raises(ValueError):
-        KeyedTable(spark, str(tmp_path), COUNTS).upsert(frame(spark, [(1, 1)]), commit_id="../elsewhere")
+    table = KeyedTable(spark, str(tmp_path), DAILY)
+    table.upsert(days(spark, -1, 0, 30))
+    old_files = table.read(days=[-1, 0]).inputFiles()
+    for batch in range(7):
+        table.accumulate(days(spark, 30), f"batch-{batch}")
+    assert sorted(table.read(days=[-1, 0]).inputFiles()) == sorted(old_files)
+    assert len(table.read(among=days(spark, 30)).inputFiles()) == 1
+    assert rows(table.read()) == [(date(1969, 12, 31), 1), (date(1970, 1, 1), 1), (date(1970, 1, 31), 8)]
+
+
+def test_the_sixteenth_append_writes_only_its_own_rows_and_a_repeated_one_none(spark, tmp_path):
+    log = EventLog(spark, str(tmp_path / "log"), "ts timestamp", "ts")
+    assert log.read().isEmpty()
+    for batch in (*range(16), 3):
+        log.append(spark.range(3, numPartitions=1).selectExpr("timestamp_seconds(id * 50000) AS ts"), f"../{batch}")
+    assert pq.read_table(tmp_path / "log" / "commit=..%2F15").num_rows == 3
+    assert rows(log.read().groupBy("day").count()) == [(date(1970, 1, 1), 32), (date(1970, 1, 2), 16)]

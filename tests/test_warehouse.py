@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pyarrow as pa
@@ -9,20 +10,32 @@ from shoptrail.plans.warehouse.layout import QUARANTINE
 from shoptrail.plans.warehouse.merges import DAILY_CATEGORIES, SESSIONS, IncrementalTable
 from shoptrail.sinks.keyed_table import KeyedTable
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import read_actions, read_table
 from tests.made_up import action, add_file, write_tables
-from tests.support import assert_matches_plain_sql, rows
+from tests.support import assert_matches_plain_sql, final_plan, rows
 
 
 def test_a_load_replaces_the_tables_and_jobs_read_them_from_the_catalog(spark, odd_shop, empty_shop, capsys):
     jobs.warehouse_load(spark, empty_shop, "loaded")
     jobs.warehouse_load(spark, odd_shop, "loaded", tables=list(SCHEMAS))
     assert "|city_id|city_name|" in capsys.readouterr().out
-    assert rows(spark.table(f"loaded.{ACTIONS}")) == rows(read_table(spark, odd_shop, ACTIONS))
+    assert rows(spark.table(f"loaded.{ACTIONS}").drop("day")) == rows(read_table(spark, odd_shop, ACTIONS))
     for job in (jobs.area_top_products, jobs.area_ad_totals):
         assert_matches_plain_sql(job(spark, "catalog:loaded"), job, odd_shop)
 
 
+def test_date_bounds_skip_the_other_days_of_loaded_and_compacted_tables(spark, odd_shop, tmp_path):
+    jobs.warehouse_load(spark, odd_shop, "pruned", tables=[ACTIONS], preview_rows=0)
+    jobs.compact_actions(spark, odd_shop, output=str(tmp_path))
+    bounds, columns = ("2019-06-05", "2019-06-10"), ["date", "session_id", "action_time"]
+    wanted = set(rows(read_actions(spark, odd_shop, *bounds).select(columns)))
+    assert any(day is None for day, *_ in wanted)
+    for source in ("catalog:pruned", str(tmp_path)):
+        actions = read_actions(spark, source, *bounds).select(columns)
+        assert set(rows(actions)) == wanted
+        assert re.search(r"PartitionFilters: \[.*day#\d+ >= 2019-06-05.*invalid", final_plan(actions.select("date")))
+
+
 def test_nothing_is_loaded_if_one_schema_differs(spark, tmp_path):
     source = write_tables(tmp_path)
     pq.write_table(pa.table({"city_id": ["1"], "area": ["north"]}), tmp_path / "city_info.parquet" / "part-000.parquet")
@@ -79,3 +92,10 @@ def test_a_late_upload_rewrites_only_the_day_that_it_corrects(spark, tmp_path):
     merged = jobs.category_daily_merge(spark, source, output=str(tmp_path))
     assert rows(merged) == [(date(2019, 6, 1), 5, 2, 0, 0, 1), (date(2019, 6, 2), 5, 1, 0, 0, 0)]
     assert pq.read_table(max((tmp_path / "daily_categories").iterdir()))["action_day"].to_pylist() == [date(2019, 6, 1)]
+
+
+def test_a_load_of_sessions_reads_nothing_that_earlier_loads_stored(spark, odd_shop, tmp_path, monkeypatch):
+    table, raw = IncrementalTable(spark, str(tmp_path), SESSIONS), read_table(spark, odd_shop, ACTIONS)
+    monkeypatch.setattr(KeyedTable, "_scan", None)
+    table.merge_loads(raw, (date(2019, 6, 1), date(2019, 6, 9)), (date(2019, 6, 10), date(2019, 6, 23)))
+    assert table.merged_ranges() == [(date(2019, 6, 1), date(2019, 6, 23))]
