@@ -1,18 +1,22 @@
 """What ads achieve: clicks per impression, audiences, and orders in the shop."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY_S
+from shoptrail.functions.times import DAY_S, date_literal
 from shoptrail.operators.joins import pair_in_blocks
 from shoptrail.operators.timelines import Timelines
-from shoptrail.sources.schemas import BANNED_USERS
+from shoptrail.session import shuffle_partitions
+from shoptrail.sources.schemas import BANNED_USERS, USERS
 from shoptrail.sources.tables import read_actions, read_ad_clicks, read_ad_impressions, read_table
-from shoptrail.workspace import checkpointed
+from shoptrail.workspace import checkpointed_with, written
 
 # An overlap is the difference of three estimates, so each needs a small error: 0.8 percent with 2 ** 14 registers.
 AUDIENCE_SKETCH_BITS = 14
-AD_BLOCKS = 8
+# Ads are paired in blocks of at most about this many, and in enough blocks to give every task several pairs of them.
+BLOCK_ADS = 200
 
 
 def ad_click_through_rate(spark: SparkSession, source: str) -> DataFrame:
@@ -62,6 +66,39 @@ def ad_order_attribution(spark: SparkSession, source: str, lookback_s: int = DAY
     return attribute_orders(read_actions(spark, source), read_ad_clicks(spark, source), lookback_s)
 
 
+def ad_exposure_lift(
+    spark: SparkSession, source: str, first_day: str = "2019-06-24", exposure_days: int = 7, outcome_days: int = 7
+) -> DataFrame:
+    """Gauge each ad's effect: how often its viewers order afterwards, against equally active users who did not see it.
+
+    Registered users are matched by their number of active days before `first_day`. Impressions count for the
+    `exposure_days` from then on, and orders for the `outcome_days` after those. Viewers without any match are left out.
+    """
+    day = F.datediff("date", date_literal(first_day))
+    in_outcome = day.between(exposure_days, exposure_days + outcome_days - 1) & (F.col("kind") == "order")
+    habits = read_actions(spark, source).where((day < 0) | in_outcome).select("user_id", day.alias("day")).distinct()
+    habits = habits.groupBy("user_id").agg(F.expr("count_if(day < 0) AS level"), F.expr("max(day) >= 0 AS bought"))
+    registered = read_table(spark, source, USERS).select("user_id")
+    users = written(registered.join(habits, "user_id", "left").fillna({"level": 0, "bought": False}))
+
+    seen = read_ad_impressions(spark, source).where(day.between(0, exposure_days - 1)).select("ad_id", "user_id")
+    audiences = seen.distinct().join(users, "user_id").groupBy("ad_id", "level")
+    audiences = audiences.agg(F.expr("count(*) AS viewers"), F.expr("count_if(bought) AS buyers"))
+    levels = users.groupBy("level").agg(F.expr("count(*) AS peers"), F.expr("count_if(bought) AS peer_buyers"))
+    # A level's controls are all its users but the viewers, so they need not be listed for any ad.
+    totals = (
+        audiences.join(levels, "level")
+        .groupBy("ad_id")
+        .agg(
+            F.expr("sum(viewers) AS viewers"),
+            F.expr("sum(if(peers > viewers, viewers, 0)) AS matched_viewers"),
+            F.expr("sum(if(peers > viewers, buyers, 0)) AS buyers"),
+            F.expr("coalesce(sum(viewers * try_divide(peer_buyers - buyers, peers - viewers)), 0) AS expected_buyers"),
+        )
+    )
+    return totals.selectExpr("*", "try_divide(buyers, expected_buyers) AS lift")
+
+
 def approx_ad_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Estimate for every two ads how many users saw both or either, for campaign planning.
 
@@ -69,8 +106,9 @@ def approx_ad_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     """
     sketches = read_ad_impressions(spark, source).groupBy("ad_id")
     sketches = sketches.agg(F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("sketch"))
-    audiences = checkpointed(sketches.selectExpr("*", "hll_sketch_estimate(sketch) AS users"))
-    pairs = pair_in_blocks(audiences, [], "ad_id", F.lit(AD_BLOCKS))
+    audiences, (ads,) = checkpointed_with(sketches.selectExpr("*", "hll_sketch_estimate(sketch) AS users"), "count(*)")
+    blocks = max(math.ceil(ads / BLOCK_ADS), math.isqrt(16 * shuffle_partitions(spark)))
+    pairs = pair_in_blocks(audiences, [], "ad_id", F.lit(blocks))
     united = "hll_sketch_estimate(hll_union(a.sketch, b.sketch))"
     sizes = pairs.selectExpr("*", f"least(greatest({united}, a.users, b.users), a.users + b.users) AS either_users")
     return sizes.selectExpr(

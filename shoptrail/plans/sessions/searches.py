@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import search_term
+from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.skew import spread
 from shoptrail.operators.timelines import Timelines
 from shoptrail.sources.tables import read_actions
 
@@ -44,6 +46,16 @@ def search_keyword_performance(spark: SparkSession, source: str) -> DataFrame:
     return keyword_outcomes(read_actions(spark, source))
 
 
+def search_suggestions(spark: SparkSession, source: str, limit: int = 5, min_users: int = 2) -> DataFrame:
+    """Build the search box's completions: for whatever has been typed, the keywords that most users searched."""
+    searches = read_actions(spark, source).select(search_term().alias("keyword"), "user_id").where("keyword != ''")
+    offered = searches.groupBy("keyword").agg(F.expr("count(DISTINCT user_id) AS users")).where(f"users >= {min_users}")
+    cuts = spread(offered).selectExpr("*", "explode(sequence(1, length(keyword))) AS cut")
+    completions = cuts.selectExpr("left(keyword, cut) AS typed", "keyword", "users")
+    ranked = top_per_group(completions, ["typed"], [F.desc("users"), "keyword"], limit)
+    return ranked.select("typed", "rank", "keyword", "users")
+
+
 def approx_hot_keywords(
     spark: SparkSession, source: str, min_share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 
 from shoptrail import jobs
+from shoptrail.models.classifier import fit_encoding
 from tests.made_up import JUNE_24, action, odd_tables, write_tables
 from tests.support import job_name, query, rows, rows_of, stated_result
 
+pytestmark = pytest.mark.filterwarnings("error:.*had not (converged|settled)")
+
 
 def area_under_curve(scored, label):
     positive = scored[label].to_numpy()
@@ -69,6 +72,41 @@ def test_what_happens_later_does_not_change_a_prediction(spark, odd_shop, tmp_pa
         assert [row[-1] for row in whole] == pytest.approx([row[-1] for row in cut], abs=1e-9)
 
 
+def test_what_happens_after_a_sessions_first_minute_does_not_change_its_prediction(spark, odd_shop, tmp_path):
+    first_minutes = "SELECT session_id, min(ts) + INTERVAL 1 MINUTE FROM steps WHERE ts < '3000-01-01' GROUP BY ALL"
+    tables, ends = odd_tables(), dict(rows_of(query(odd_shop, first_minutes)))
+    tables["user_visit_action"] = [
+        row
+        for row in tables["user_visit_action"]
+        if (row["action_time"] or "") < max("2019-06-25", str(ends.get(row["session_id"], "never")))
+    ]
+    sources = (odd_shop, write_tables(tmp_path, **tables))
+    whole, cut = (rows(jobs.session_order_model(spark, source, "2019-06-25")) for source in sources)
+    assert any(ordered for _, ordered, _ in whole) and not any(ordered for _, ordered, _ in cut)
+    assert [row[-1] for row in whole] == pytest.approx([row[-1] for row in cut], abs=1e-9)
+
+
+def test_no_two_values_share_a_feature_and_an_unseen_one_has_none(spark):
+    ads = spark.range(20_003).selectExpr("id", "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' ELSE string(id) END AS ad")
+    encoded = fit_encoding(ads.where("id != 2"), ["ad"])(ads).select("id", "_features").collect()
+    dimensions = {row.id: tuple(row["_features"].indices) for row in encoded}
+    assert dimensions.pop(2) == () and len(set(dimensions.values()) - {()}) == 20_002
+
+
+@pytest.mark.parametrize(
+    ("job", "limit"),
+    [
+        (jobs.ad_click_model, "max_iterations"),
+        (jobs.user_segments, "max_iterations"),
+        (jobs.product_communities, "max_sweeps"),
+    ],
+    ids=["clicks", "segments", "communities"],
+)
+def test_a_limit_that_ends_a_fit_early_warns(spark, odd_shop, job, limit):
+    with pytest.warns(UserWarning, match="had not (converged|settled)"):
+        job(spark, odd_shop, **{limit: 1})
+
+
 def test_without_anything_to_learn_from_a_prediction_is_undecided(spark, tmp_path):
     source = write_tables(tmp_path, user_visit_action=[action("s", "2019-06-30 10:00:00")])
     assert rows(jobs.session_order_model(spark, source)) == [("s", False, 0.5)]
@@ -91,6 +129,51 @@ def test_the_forecast_covers_every_known_category_and_day(spark, odd_shop):
     assert all(0 <= row[-1] <= max(counts.values()) for row in forecast)
 
 
+def test_old_clicks_count_and_a_stray_ancient_date_changes_nothing(spark, tmp_path):
+    def forecast(name, *days):
+        clicks = [action("s", f"{day} 10:00:00", click_category_id=1) for day in days]
+        source = write_tables(tmp_path / name, user_visit_action=clicks)
+        return [row[-1] for row in rows(jobs.category_click_forecast(spark, source))]
+
+    assert min(forecast("old", *["2019-04-07"] * 5000)) > 3
+    june = [f"2019-06-{day:02d}" for day in range(3, 31) for _ in range(400 if day % 7 == 3 else 100)]
+    assert forecast("stray", "0001-01-01", *june) == pytest.approx([400, *[100] * 6], rel=0.01)
+
+
+CLICKS_AFTER_SEARCHES = """
+    SELECT c.ts >= '2019-06-24', keyword, click_category_id
+    FROM (FROM actions WHERE kind = 'click' AND session_id IS NOT NULL AND ts IS NOT NULL) c
+    ASOF LEFT JOIN (
+        SELECT session_id, ts, min(lower(trim(search_keyword, ' '))) AS keyword
+        FROM actions WHERE kind = 'search' AND trim(search_keyword, ' ') != '' GROUP BY ALL
+    ) s ON c.session_id = s.session_id AND c.ts > s.ts
+"""
+
+
+def test_searches_are_routed_better_than_by_popularity(spark, shop):
+    routes = ranked_lists(jobs.search_category_model(spark, shop))
+    clicks = rows_of(query(shop, CLICKS_AFTER_SEARCHES))
+    learned = Counter(category for held_out, _, category in clicks if not held_out)
+    popular = sorted(learned, key=lambda category: (-learned[category], category))[:3]
+    later = [(keyword, category) for held_out, keyword, category in clicks if held_out and keyword]
+    assert sum(category in routes[keyword] for keyword, category in later) >= 1.8 * sum(c in popular for _, c in later)
+
+
+def test_every_keyword_is_routed_by_its_clicks_its_words_or_popularity(spark, tmp_path, hot_groups):
+    def visit(session, day, *steps):
+        columns = [{"search_keyword" if isinstance(step, str) else "click_category_id": step} for _, step in steps]
+        return [action(session, f"2019-06-{day} 10:00:0{second}", **what) for (second, _), what in zip(steps, columns)]
+
+    actions = [
+        *visit("a", 20, (0, " Green Tea"), (0, "mug"), (0, 1), (1, 7), (2, " "), (3, 8), (3, "mug"), (4, 9)),
+        *visit("b", 21, (0, "green tea"), (1, 8)),
+        *visit("c", 22, *[(0, category) for category in (1, 1, 1, 2, 2, 2)]),
+        *visit("d", 25, (0, "black tea"), (1, 50), (2, "sofa"), (3, 50), (4, "mug"), (5, 50)),
+    ]
+    routes = ranked_lists(jobs.search_category_model(spark, write_tables(tmp_path, user_visit_action=actions)))
+    assert routes == {"green tea": [8, 7, 1], "mug": [9, 1, 2], "black tea": [8, 7, 1], "sofa": [1, 2, 8]}
+
+
 def ranked_lists(result):
     lists = defaultdict(list)
     for owner, rank, product in rows(result):
@@ -194,6 +277,13 @@ def test_a_rerun_gives_the_same_grouping(spark, shop, job):
     assert rows(job(spark, shop)) == rows(job(spark, shop))
 
 
+def test_every_category_has_a_dimension_of_its_own(spark, tmp_path):
+    interests = dict(enumerate([1, 4094, 1 + 2**40] * 10))
+    clicks = [action("s", None, user_id=user, click_category_id=category) for user, category in interests.items()]
+    segments = rows(jobs.user_segments(spark, write_tables(tmp_path, user_visit_action=clicks * 10)))
+    assert len({(interests[user], segment) for user, _, segment in segments}) == len({row[-1] for row in segments}) == 3
+
+
 def test_fewer_users_than_segments(spark, tmp_path):
     clicks = [action("s", None, user_id=user, click_category_id=-5) for user in (1, 2) for _ in range(8 + user)]
     assert rows(jobs.user_segments(spark, write_tables(tmp_path, user_visit_action=clicks))) == [(2, 10, 0)]

@@ -1,16 +1,22 @@
-"""Result tables and the serving store. The database runs inside the test's own JVM, and Redis is a stand-in."""
+"""Where results go. The database runs inside the test's own JVM, and Redis and Kafka are stand-ins."""
 
 import json
 import uuid
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail import jobs
 from shoptrail.plans.categories.popularity import TOP_CATEGORIES
+from shoptrail.plans.pages.dwell import PAGE_DWELL_TIME
+from shoptrail.sinks.jdbc import Database
 from shoptrail.sinks.results import Destination, ResultStore
 from shoptrail.sinks.serving import ServingStore
-from shoptrail.streaming.runtime import StreamOptions
+from shoptrail.streaming.runtime import StreamOptions, StreamRun
+from tests.made_up import action, write_tables
 from tests.support import assert_matches_plain_sql, rows, rows_of, stated_result
 
 
@@ -18,16 +24,94 @@ def rows_per_task(table):
     return rows(table.groupBy("task_id").count())
 
 
-def test_a_repeated_run_replaces_its_rows_and_another_run_appends(spark, odd_shop, tmp_path):
+def test_every_run_has_its_own_task_id_and_the_full_ranking_can_be_stored(spark, odd_shop, tmp_path, caplog):
     destination = Destination(output=str(tmp_path))
-    for limit in (3, 3, 2):
-        assert jobs.top_categories(spark, odd_shop, limit=limit, destination=destination).count() == limit
-    assert sorted(count for _, count in rows_per_task(ResultStore(spark, destination).read(TOP_CATEGORIES))) == [2, 3]
+    with caplog.at_level("INFO", "shoptrail"):
+        rankings = [rows(jobs.top_categories(spark, odd_shop, "", "", limit, destination)) for limit in (3, 3, None)]
+    stored = rows_per_task(ResultStore(spark, destination).read(TOP_CATEGORIES))
+    assert sorted(count for _, count in stored) == [3, 3, len(rankings[2])]
+    by_rank = sorted(rankings[2], key=lambda row: (-row[1], -row[2], -row[3], row[0]))
+    assert [row[-1] for row in by_rank] == list(range(1, 15)) and sorted(by_rank[:3]) == rankings[0]
+    assert caplog.text.count(f"{spark.read.parquet(f'{odd_shop}/user_visit_action.parquet').count()} actions") == 3
 
 
-def test_a_database_gets_each_tasks_rows_once(spark, odd_shop, tmp_path):
+def test_a_stopped_run_is_repeated_under_its_id_and_all_its_reports_share_that(spark, odd_shop, tmp_path, monkeypatch):
+    destination = Destination(output=str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("shoptrail.plans.warehouse.offline_reports.mean_dwell", None)
+        jobs.offline_report_run(spark, odd_shop, "reported", destination=destination)
+    stopped = rows_per_task(ResultStore(spark, destination).read(TOP_CATEGORIES))
+
+    repeated = jobs.offline_report_run(spark, "catalog:reported", destination=destination)
+    assert_matches_plain_sql(repeated, jobs.offline_report_run, odd_shop)
+    assert rows_per_task(ResultStore(spark, destination).read(TOP_CATEGORIES)) == stopped
+    assert [task for task, _ in rows_per_task(ResultStore(spark, destination).read(PAGE_DWELL_TIME))] == [stopped[0][0]]
+
+
+@pytest.fixture
+def url(spark, tmp_path):
     spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.mark.parametrize("text_type", ["VARCHAR(40)", "CLOB"])
+def test_an_export_fills_an_existing_table_by_position_or_changes_nothing(spark, tmp_path, url, text_type):
+    clicks = [("05", 10), ("05", 9), ("06", 7), *[("07", 7)] * 3]
+    actions = [action("s", f"2019-{month}-02 10:00:00", click_category_id=category) for month, category in clicks]
+    source = write_tables(tmp_path, user_visit_action=actions)
+    # The user and the password are made up for the test.
+    database = Database(jdbc_url=url, jdbc_user="analyst", jdbc_password="made-up")
+    with database.connect(spark) as connection:
+        columns = f"taskId {text_type}, category {text_type}, a BIGINT CHECK (a < 3), b BIGINT, c BIGINT"
+        connection.createStatement().executeUpdate(f"CREATE TABLE ranking ({columns})")
+
+    def export(month, task):
+        return jobs.category_ranking_export(spark, source, f"2019-{month}", f"2019-{month}-31", task, "ranking", database)
+
+    for month, task in [("05", "may"), ("05", "june"), ("06", "june")]:
+        stored = export(month, task)
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        export("07", "june")
+    assert rows(stored) == [("june", "7", 1, 0, 0, 1), ("may", "10", 1, 0, 0, 2), ("may", "9", 1, 0, 0, 1)]
+    assert database.read(spark, "analyst.ranking").columns == ["TASKID", "CATEGORY", "A", "B", "C"]
+    assert database.read(spark, "(SELECT tableid FROM sys.systables WHERE tabletype = 'T') own").count() == 1
+
+
+def test_a_publication_returns_only_its_own_messages(spark, odd_shop, tmp_path, monkeypatch):
+    calls, topic = {}, str(tmp_path / "topic")
+
+    def save(writer, **options):
+        calls["write"] = options
+        writer.parquet(topic)
+
+    def load(reader, **options):
+        calls["read"] = options
+        older = spark.sql("SELECT 'an older message' AS value, NULL AS headers")
+        return reader.parquet(topic).union(older).selectExpr("*", "0 AS offset", "0 AS partition", "now() AS timestamp")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    with pytest.raises(ValueError, match="topic"):
+        jobs.ad_click_publish(spark, odd_shop, kafka_servers="stand-in")
+    published = jobs.ad_click_publish(spark, odd_shop, kafka_servers="stand-in", topic="replay")
+    assert_matches_plain_sql(published, jobs.ad_click_publish, odd_shop)
+    assert calls["write"]["topic"] == calls["read"]["subscribe"] == "replay"
+    assert calls["read"]["includeHeaders"] and calls["read"]["startingTimestamp"] > 0
+
+
+def test_a_kafka_batch_is_bounded(spark, odd_shop, monkeypatch):
+    def load(_, **options):
+        asked.update(options)
+        return spark.sql("SELECT 1L AS offset, 2 AS partition, now() AS timestamp, binary('text') AS value")
+
+    asked = {}
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    run = StreamRun(spark, odd_shop, "job", StreamOptions(kafka_servers="stand-in", records_per_batch=500))
+    assert rows(run.records("ads_log").drop("arrival_time")) == [(1, 2, "text")]
+    assert (asked["format"], asked["subscribe"], asked["maxOffsetsPerTrigger"]) == ("kafka", "ads_log", 500)
+
+
+def test_a_database_gets_each_tasks_rows_once(spark, odd_shop, url):
     for task_id, limit in [("june", 5), ("o'clock", 2), ("june", 3)]:
         jobs.top_categories(spark, odd_shop, limit=limit, destination=Destination(jdbc_url=url, task_id=task_id))
     assert rows_per_task(spark.read.jdbc(url, "category_top10")) == [("june", 3), ("o'clock", 2)]
@@ -66,6 +150,9 @@ def redis_commands(tmp_path, monkeypatch):
         def execute(self):
             Path(tmp_path, f"{uuid.uuid4()}.json").write_text(json.dumps(self.commands))
 
+        def sscan_iter(self, key, count):
+            return iter([b"12345", b"not a user"])
+
     monkeypatch.setattr("shoptrail.streaming.runtime.redis_connector", lambda url: RecordingClient)
     return lambda: {tuple(command) for file in tmp_path.glob("*.json") for command in json.loads(file.read_text())}
 
@@ -76,6 +163,7 @@ def test_the_live_jobs_serve_what_a_rebuild_would(spark, odd_shop, redis_command
     assert redis_commands() == {("HSET", *row) for row in rows_of(stated_result(jobs.serving_store_rebuild, odd_shop))}
 
 
-def test_bans_reach_the_redis_set(spark, odd_shop, redis_commands):
+def test_bans_reach_the_redis_set_and_those_made_there_count(spark, odd_shop, redis_commands):
     banned = jobs.ad_blacklist(spark, odd_shop, options=StreamOptions(redis_url="redis://stand-in"))
-    assert redis_commands() == {("SADD", "blacklist", str(user)) for user, _ in rows(banned)}
+    assert (12345, False) in rows(banned)
+    assert redis_commands() == {("SADD", "blacklist", str(user)) for user, _ in rows(banned) if user != 12345}

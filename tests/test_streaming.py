@@ -6,10 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail import jobs
+from shoptrail.plain_sql import has_plain_sql
+from shoptrail.session import SHUFFLE_PARTITIONS
+from shoptrail.sinks.blacklist import Blacklist
+from shoptrail.sinks.daily_files import EventLog
 from shoptrail.sinks.keyed_table import KeyedTable
 from shoptrail.sinks.serving import ServingStore
 from shoptrail.streaming.runtime import STREAMING_SETTINGS, StreamOptions
@@ -18,8 +23,7 @@ from tests.made_up import BAD_LINES, HOUR, JUNE_24, MINUTE, action, add_file, li
 from tests.support import assert_matches_plain_sql, assert_same_table, cases, job_name, query, rows
 
 STREAMED_TABLES = ("ads_log", "ad_impression_log", "user_visit_action")
-NEED_ARRIVAL_ORDER = [jobs.gate_ad_clicks, jobs.ad_traffic_monitor]
-# Between them, the first seven use every way of keeping state and of writing.
+NEED_ARRIVAL_ORDER = [jobs.gate_ad_clicks, jobs.ad_traffic_monitor, jobs.shared_blacklist_gate]
 STREAMING_JOBS = [
     jobs.ad_traffic_monitor,
     jobs.ad_click_dedup,
@@ -39,25 +43,28 @@ STREAMING_JOBS = [
     jobs.city_ad_traffic,
     jobs.unpaid_order_alerts,
     jobs.ad_hourly_spikes,
+    jobs.ad_live_reach,
+    jobs.shared_blacklist_gate,
 ]
-WITH_EXPIRING_STATE = [
-    jobs.ad_click_dedup,
-    jobs.gate_ad_clicks,
-    jobs.city_ad_traffic,
-    jobs.ad_sliding_minute,
-    jobs.ad_impression_match,
-    jobs.unpaid_order_alerts,
-    jobs.ad_hourly_spikes,
-]
+WITH_EXPIRING_STATE = [jobs.ad_click_dedup, jobs.ad_sliding_minute, jobs.city_ad_traffic, jobs.ad_hourly_spikes]
+
+
+@pytest.fixture(autouse=True)
+def two_partitions(spark):
+    """Every partition has a state store, which is slow to open."""
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, "2")
+    yield
+    spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 class Feed:
     """A source that grows, and one job that resumes over it."""
 
-    def __init__(self, spark, folder, job, max_delay_s=None, **tables):
+    def __init__(self, spark, folder, job, max_delay_s=None, preview_rows=0, **tables):
         self.spark, self.job = spark, job
         self.source = write_tables(folder / "source", **tables)
-        self.options = StreamOptions(output=str(folder / "output"), max_delay_s=max_delay_s)
+        self.options = StreamOptions(output=str(folder / "output"), max_delay_s=max_delay_s, preview_rows=preview_rows)
         self.folder = f"{self.options.output}/{job.__name__}"
 
     def run(self, **new_rows):
@@ -72,16 +79,20 @@ def clicks(*lines):
 
 def run_through_failures(feed, monkeypatch, **new_rows):
     """Fail right after the next write to each table, before the batch is recorded as done, and restart each time."""
-    write, failed = KeyedTable._write, set()
+    failed = set()
 
-    def write_then_fail(table, *arguments):
-        write(table, *arguments)
-        if table.path not in failed:
-            failed.add(table.path)
-            raise RuntimeError("made-up failure")
+    def failing_after(write):
+        def write_then_fail(table, *arguments):
+            write(table, *arguments)
+            if table.path not in failed:
+                failed.add(table.path)
+                raise RuntimeError("made-up failure")
+
+        return write_then_fail
 
     with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "_write", write_then_fail)
+        patch.setattr(KeyedTable, "_write", failing_after(KeyedTable._write))
+        patch.setattr(EventLog, "append", failing_after(EventLog.append))
         while True:
             try:
                 return feed.run(**new_rows)
@@ -91,7 +102,7 @@ def run_through_failures(feed, monkeypatch, **new_rows):
                 new_rows = {}
 
 
-@pytest.mark.parametrize("job", cases(STREAMING_JOBS, usually=7), ids=job_name)
+@pytest.mark.parametrize("job", STREAMING_JOBS, ids=job_name)
 def test_batches_failures_and_restarts_change_nothing(spark, tmp_path, monkeypatch, job):
     tables, pick = odd_tables(), random.Random(3)
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES}
@@ -104,7 +115,10 @@ def test_batches_failures_and_restarts_change_nothing(spark, tmp_path, monkeypat
     feed = Feed(spark, tmp_path, job, **tables)
     feed.run(**first)
     run_through_failures(feed, monkeypatch, **second)
-    assert_matches_plain_sql(feed.run(**third), job, feed.source)
+    if has_plain_sql(job):
+        assert_matches_plain_sql(feed.run(**third), job, feed.source)
+    else:
+        assert rows(feed.run(**third)) == rows(job(spark, feed.source))
 
     if job is jobs.ad_traffic_monitor:
         for spec in (CITY_TOTALS, AREA_TOTALS):
@@ -112,14 +126,12 @@ def test_batches_failures_and_restarts_change_nothing(spark, tmp_path, monkeypat
             assert_same_table(KeyedTable(spark, feed.folder, spec).read().toArrow(), query(feed.source, totals))
 
 
-@pytest.mark.parametrize("job", cases(WITH_EXPIRING_STATE, usually=1), ids=job_name)
+@pytest.mark.parametrize("job", cases(WITH_EXPIRING_STATE, usually=2), ids=job_name)
 def test_a_longest_delay_frees_state_and_loses_nothing_that_keeps_to_it(spark, tmp_path, job):
     def events(*minutes):
-        times = [f"{datetime(2019, 6, 24) + timedelta(minutes=minute)}" for minute in minutes]
         return {
             "ads_log": clicks(*[line(JUNE_24 + minute * MINUTE) for minute in minutes]),
             "ad_impression_log": clicks(*[line(JUNE_24 + (minute - 5) * MINUTE) for minute in minutes[::2]]),
-            "user_visit_action": [action("s", time, order_category_ids="1", order_product_ids="1") for time in times],
         }
 
     def state_rows():
@@ -147,6 +159,65 @@ def test_an_interval_that_two_batches_share_passes_whole(spark, tmp_path):
     assert passed.count() == 101
 
 
+def test_a_ban_added_to_the_source_stops_clicks_from_the_next_batch_on(spark, tmp_path):
+    feed = Feed(spark, tmp_path, jobs.gate_ad_clicks)
+    feed.run(ads_log=clicks(line(JUNE_24, user=1)))
+    passed = feed.run(banned_users=[{"user_id": 1}], ads_log=clicks(*[line(JUNE_24 + 1, user) for user in (1, 2)]))
+    assert rows(passed.select("user_id")) == [(1,), (2,)]
+
+
+def test_a_shared_blacklist_keeps_every_writers_entries_and_dropped_clicks_earn_no_ban(spark, tmp_path, capsys):
+    feed = Feed(spark, tmp_path, jobs.shared_blacklist_gate, preview_rows=None)
+    blacklist, (one, two) = Blacklist(spark, feed.folder), (spark.sql(f"SELECT {user}L AS user_id") for user in (1, 2))
+    blacklist.add("moderators", one)
+    feed.run(ads_log=clicks(*[line(JUNE_24, user) for user in (1, 2)] * 100))
+    assert capsys.readouterr().out.count("|north|") == 10
+    assert rows(blacklist.users()) == [(1,), (2,)]
+
+    blacklist.withdraw("moderators", one.union(two))
+    outcomes = feed.run(ads_log=clicks(*[line(JUNE_24 + ms, user) for ms in (MINUTE, HOUR) for user in (1, 2)]))
+    assert [row[1:] for row in rows(outcomes)] == [(1, 2, 100, 0), (2, 100, 0, 2)]
+
+
+@pytest.mark.parametrize("lost", ["click_counters", "blacklist", "city_ad_totals"])
+def test_a_batch_that_stopped_with_one_table_unwritten_is_completed(spark, tmp_path, monkeypatch, lost):
+    def write_all_others(table, *arguments):
+        if f"/{lost}" in table.path.removeprefix(feed.folder):
+            raise RuntimeError("made-up failure")
+        write(table, *arguments)
+
+    feed, write = Feed(spark, tmp_path, jobs.ad_traffic_monitor), KeyedTable._write
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(KeyedTable, "_write", write_all_others)
+        feed.run(ads_log=clicks(*[line(JUNE_24)] * 100, *[line(JUNE_24, user=2)] * 60, line(JUNE_24 + MINUTE)))
+    assert feed.run(ads_log=clicks(line(JUNE_24 + HOUR), line(JUNE_24 + HOUR, user=2))).first().click_count == 161
+
+
+def test_a_batch_writes_only_the_matches_that_it_adds_or_improves(spark, tmp_path):
+    def last_written():
+        return pq.read_table(max(Path(feed.folder, "seekers").glob("v*"))).num_rows
+
+    feed = Feed(spark, tmp_path, jobs.ad_impression_match)
+    feed.run(ads_log=clicks(*[line(JUNE_24 + ms) for ms in range(5000)]), ad_impression_log=clicks(line(JUNE_24)))
+    feed.run(ads_log=clicks(line(JUNE_24 + 5000)))
+    assert last_written() == 1
+    matches = feed.run(ad_impression_log=clicks(line(JUNE_24 + 4998)))
+    assert last_written() == 3
+    assert sorted(row.delay_ms for row in matches.collect()) == sorted([*range(4998), 0, 1, 2])
+
+
+def test_the_printed_trend_has_every_bucket_in_order(spark, tmp_path, capsys):
+    feed = Feed(spark, tmp_path, jobs.ad_click_trend, preview_rows=10)
+    feed.run(ads_log=records([(JUNE_24, line(JUNE_24 - bucket * 10_000)) for bucket in range(1200)]))
+    wanted = [f"{datetime(2019, 6, 24) - timedelta(seconds=10 * bucket)} 1" for bucket in reversed(range(1200))]
+    assert capsys.readouterr().out.splitlines()[1:] == wanted
+
+
+def test_a_following_job_must_name_its_output(spark, odd_shop):
+    with pytest.raises(ValueError, match="output folder"):
+        jobs.ad_blacklist(spark, odd_shop, options=StreamOptions(follow=True))
+
+
 def test_a_late_click_joins_two_runs(spark, tmp_path):
     feed = Feed(spark, tmp_path, jobs.ad_click_runs)
     assert feed.run(ads_log=clicks(line(JUNE_24), line(JUNE_24 + 10 * MINUTE))).count() == 2
@@ -184,15 +255,16 @@ def test_the_trend_forgets_what_has_left_the_minute(spark, tmp_path):
     assert spark.read.format("statestore").load(f"{feed.folder}/checkpoints/trend").count() <= 3
 
 
-def test_invalid_lines_are_kept_and_the_session_is_left_as_it_was(spark, odd_shop, tmp_path):
-    jobs.area_top_ads(spark, odd_shop, StreamOptions(output=str(tmp_path)))
-    rejects = spark.read.parquet(f"{tmp_path}/area_top_ads/ads_log_rejects")
+@pytest.mark.parametrize("job", [jobs.area_top_ads, jobs.ad_blacklist], ids=job_name)
+def test_invalid_lines_are_kept_and_the_session_is_left_as_it_was(spark, odd_shop, tmp_path, job):
+    job(spark, odd_shop, options=StreamOptions(output=str(tmp_path)))
+    rejects = spark.read.parquet(f"{tmp_path}/{job.__name__}/ads_log_rejects")
     assert {row.line for row in rejects.collect()} == {*BAD_LINES, "the last word"}
     assert not set(STREAMING_SETTINGS) & set(spark.conf.getAll)
 
 
 def test_files_per_batch_and_right_sized_files_on_many_partitions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shoptrail.sinks.keyed_table.MAX_UNBALANCED_FILES", 1)
+    monkeypatch.setattr("shoptrail.sinks.daily_files.MAX_UNBALANCED_FILES", 1)
     source = write_tables(tmp_path / "source", ads_log=clicks(*[line(JUNE_24, user) for user in range(50)]))
     add_file(source, "ads_log", clicks(*[line(JUNE_24, user) for user in range(25, 75)]))
     counts = jobs.user_ad_counts(spark, source, StreamOptions(output=str(tmp_path), files_per_batch=1))
@@ -212,7 +284,7 @@ def test_a_following_job_sees_a_new_ban_without_a_restart(spark, tmp_path):
 
     def total_after(commit_id):
         deadline = time.monotonic() + 120
-        while commit_id not in totals.commit_ids():
+        while commit_id != totals.last_commit():
             assert time.monotonic() < deadline and not following.done()
             time.sleep(0.2)
         return totals.read().first().click_count
