@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.workers import ship_library
 from shoptrail.operators.joins import skewed_join
+from shoptrail.operators.ranking import rank_all
 from shoptrail.workspace import written
 
 BLOCK_SUFFIXES = 20_000
@@ -46,11 +47,7 @@ def rank_prefixes(symbols: DataFrame) -> DataFrame:
 def suffix_array(ranked: DataFrame) -> DataFrame:
     """Number the distinct suffixes in sorted order, as `slot` from 0. Each is given by its earliest occurrence."""
     distinct = ranked.groupBy("ranks").agg(F.expr("min(at) AS at"), F.expr("min(remaining) AS remaining"))
-    numbering = ["spark_partition_id() AS part", "monotonically_increasing_id() AS number"]
-    stored = written(distinct.orderBy("ranks").selectExpr("*", *numbering))
-    parts = stored.groupBy("part").agg(F.expr("min(number) AS first"), F.expr("count(*) AS size"))
-    shifts = parts.selectExpr("part", "sum(size) OVER (ORDER BY part) - size - first AS shift")
-    return stored.join(F.broadcast(shifts), "part").selectExpr("number + shift AS slot", "at", "remaining", "ranks")
+    return rank_all(distinct, ["ranks"]).selectExpr("rank - 1 AS slot", "at", "remaining", "ranks")
 
 
 def common_prefixes(array: DataFrame, ranked: DataFrame) -> DataFrame:
