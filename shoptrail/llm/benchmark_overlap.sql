@@ -7,7 +7,7 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT is_item, id, size, unnest(range(1, len(words) - size + 2)) AS first_word,
-        unnest(list_transform(range(1, len(words) - size + 2), i -> words[i:i + size - 1])) AS passage
+        unnest(list_transform(range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS passage
     FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 10)
 ), hits AS (
     SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.first_word, doc.first_word + doc.size)) AS word
