@@ -48,11 +48,11 @@ def job_arguments(target: Callable, given: argparse.Namespace) -> dict[str, obje
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """Make one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("shoptrail", description="Clickstream and ad-traffic analytics on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.add_argument("source", help="folder that holds <table>.parquet for each table, or catalog:<database>")
@@ -72,9 +72,9 @@ def _deliver(result: DataFrame, save: str | None, show: int) -> None:
         result.show(show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job. Cluster settings come from spark-submit or from Spark's own configuration files."""
-    given = build_parser().parse_args(argv)
+    given = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     uses_catalog = given.source.startswith(CATALOG_PREFIX) or "database" in given

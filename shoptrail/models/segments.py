@@ -20,7 +20,7 @@ TOLERANCE = 0.001
 
 
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
-    """Build an MLlib vector from two arrays without leaving the JVM, where only the JSON reader can make sparse ones."""
+    """Build a sparse MLlib vector from two arrays. Within the JVM, only the JSON reader can make one."""
     stored = f"named_struct('vector', struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values))"
     return F.from_json(F.expr(f"to_json({stored})"), StructType().add("vector", VectorUDT()))["vector"]
 

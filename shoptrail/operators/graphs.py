@@ -32,7 +32,9 @@ def breadth_first(edges: DataFrame, start: int) -> DataFrame:
         if len(levels) == LEVELS_PER_TABLE:
             levels = [reached := written(reached)]
         onward = skewed_join(edges, frontier.selectExpr("node AS src", "depth"), ["src"], lookup_rows=frontier_size)
-        arrivals = onward.groupBy(F.expr("dst AS node")).agg(F.expr("min(depth) + 1 AS depth"), F.min("src").alias("via"))
+        arrivals = onward.groupBy(F.expr("dst AS node")).agg(
+            F.expr("min(depth) + 1 AS depth"), F.expr("min(src) AS via")
+        )
         frontier = written(skewed_join(arrivals, reached.select("node"), ["node"], "left_anti", reached_size))
         frontier_size = frontier.count()
     return reached

@@ -56,6 +56,7 @@ def reconcile_payments(actions: DataFrame) -> DataFrame:
         order.second, NULL, -settled,
         NULL, payment.second, -settled
     ) AS (ordered, paid, units)"""
+    times = ["timestamp_seconds(ordered) AS order_time", "timestamp_seconds(paid) AS pay_time"]
     status = "CASE WHEN paid IS NULL THEN 'unpaid' WHEN ordered IS NULL THEN 'unmatched' ELSE 'settled' END AS status"
     return (
         shared.selectExpr(*_ACCOUNT, bookings)
@@ -63,9 +64,7 @@ def reconcile_payments(actions: DataFrame) -> DataFrame:
         .groupBy(*_ACCOUNT, "ordered", "paid")
         .agg(F.expr("sum(units) AS units"))
         .where("units > 0")
-        .selectExpr(
-            *_ACCOUNT, "timestamp_seconds(ordered) AS order_time", "timestamp_seconds(paid) AS pay_time", status, "units"
-        )
+        .selectExpr(*_ACCOUNT, *times, status, "units")
     )
 
 

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default INT96, this type carries the statistics that let scans skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column expression costs several calls to the JVM each, in every batch anew.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

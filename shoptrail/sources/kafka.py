@@ -36,7 +36,10 @@ def publish_to_topic(lines: DataFrame, servers: str, topic: str) -> DataFrame:
     """
     header = f"struct('publication' AS key, binary('{uuid.uuid4()}') AS value)"
     brokers = {"kafka.bootstrap.servers": servers}
-    since = {"startingTimestamp": int(time.time() - CLOCK_MARGIN_S) * 1000, "startingOffsetsByTimestampStrategy": "latest"}
+    since = {
+        "startingTimestamp": int(time.time() - CLOCK_MARGIN_S) * 1000,
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
     lines.selectExpr("line AS value", f"array({header}) AS headers").write.save(format="kafka", topic=topic, **brokers)
     messages = lines.sparkSession.read.load(format="kafka", subscribe=topic, includeHeaders=True, **brokers, **since)
     return as_topic_records(messages.where(f"array_contains(headers, {header})")).select("line")

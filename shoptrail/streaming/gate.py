@@ -49,7 +49,9 @@ class Gate:
         self.threshold = threshold
         self.source_bans = source_bans
         self.blacklist = Blacklist(run.spark, blacklist_folder or run.folder)
-        self._writer = f"{run.job}-{uuid.uuid5(uuid.NAMESPACE_URL, run.folder).hex[:8]}" if blacklist_folder else run.job
+        # Several runs of one job may share a list, and each needs a table of its own there.
+        instance = f"-{uuid.uuid5(uuid.NAMESPACE_URL, run.folder).hex[:8]}" if blacklist_folder else ""
+        self._writer = run.job + instance
         self.earned_bans = self.blacklist.entries_of(self._writer)
         self._counters = run.table(CLICK_COUNTERS)
         self._rejects = run.event_log(f"{AD_CLICKS}_rejects", f"{SCHEMAS[AD_CLICKS]}, status string", "arrival_time")

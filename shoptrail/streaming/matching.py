@@ -35,8 +35,9 @@ class Matcher:
         self.run, self.key, self.reach_s, self.ahead = run, key, reach_s, ahead
         self._place = ("stretch", *key)
         columns = ", ".join(["stretch timestamp", *(f"{name} bigint" for name in key), "ts timestamp"])
-        self.seekers = run.table(TableSpec("seekers", f"{columns}, copies bigint, match timestamp", (*self._place, "ts")))
-        self._offers = run.table(TableSpec("offers", columns, (*self._place, "ts")))
+        moment = (*self._place, "ts")
+        self.seekers = run.table(TableSpec("seekers", f"{columns}, copies bigint, match timestamp", moment))
+        self._offers = run.table(TableSpec("offers", columns, moment))
 
     def start(self, events: DataFrame, on_changes: BatchHandler | None = None) -> None:
         """Start matching a stream, and hand the rows of `seekers` that each batch changes to `on_changes`."""
@@ -63,8 +64,8 @@ class Matcher:
 
     def _changes(self, events: DataFrame, commit_id: str) -> DataFrame:
         new_seekers, new_offers = events.where("seeks"), events.where("NOT seeks").select(*self._place, "ts")
-        searched = self._reaching(new_seekers, self.ahead).select(*self._place)
-        touched = self._reaching(new_offers, not self.ahead).select(*self._place).union(new_seekers.select(*self._place))
+        searched = self._reaching(new_seekers, self.ahead)
+        touched = self._reaching(new_offers, not self.ahead).union(new_seekers.select(*self._place, "ts"))
         offers = self._reaching(self._offers.read(among=searched).unionByName(new_offers), not self.ahead)
         moments = (
             self.seekers.read(among=touched, before=commit_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import own_time
-from shoptrail.functions.times import HOUR_S, interval_number, interval_start, plus_seconds, slides_per_span
+from shoptrail.functions.times import HOUR_S, interval_start, plus_seconds, slides_per_span
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun

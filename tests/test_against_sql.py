@@ -6,6 +6,7 @@ from shoptrail import jobs
 from shoptrail.plain_sql import has_plain_sql
 from tests.support import assert_matches_plain_sql, cases, job_name, stated_result
 
+WITHOUT_A_DATABASE = [job for job in jobs.JOBS if job is not jobs.category_ranking_export]
 STATED = [job for job in jobs.JOBS if has_plain_sql(job)]
 ORDERING_GROUPS = [
     jobs.page_transitions,
@@ -17,6 +18,7 @@ ORDERING_GROUPS = [
     jobs.ad_order_attribution,
     jobs.ad_rapid_clickers,
     jobs.ad_area_hoppers,
+    jobs.order_payment_reconciliation,
 ]
 
 
@@ -39,7 +41,7 @@ def test_on_the_sample_shop(spark, shop, job):
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("job", jobs.JOBS, ids=job_name)
+@pytest.mark.parametrize("job", WITHOUT_A_DATABASE, ids=job_name)
 def test_on_empty_tables(spark, empty_shop, job):
     result = job(spark, empty_shop)
     if has_plain_sql(job):

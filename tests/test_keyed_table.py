@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.sinks import journal
+from shoptrail.sinks import journal, keyed_table
 from shoptrail.sinks.daily_files import EventLog
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
-from shoptrail.sources import folders
+from shoptrail.sources.folders import exists, list_folder
 from tests.support import rows
 
 COUNTS = TableSpec("counts", "item int, total bigint", ("item",))
@@ -87,10 +87,8 @@ def test_a_write_after_twenty_thousand_others_lists_none_of_them(spark, tmp_path
         (manifests / f"{version:010d}.json").write_text(json.dumps(first | {"commit_id": f"batch-{version}"}))
 
     looked_at, listed = [], []
-    monkeypatch.setattr(journal, "exists", lambda _, path: looked_at.append(path) or folders.exists(spark, path))
-    monkeypatch.setattr(
-        "shoptrail.sinks.keyed_table.list_folder", lambda _, path: listed.append(path) or folders.list_folder(spark, path)
-    )
+    monkeypatch.setattr(journal, "exists", lambda _, path: looked_at.append(path) or exists(spark, path))
+    monkeypatch.setattr(keyed_table, "list_folder", lambda _, path: listed.append(path) or list_folder(spark, path))
     reopened = KeyedTable(spark, str(tmp_path), COUNTS)
     for commit_id in ("batch-20000", "batch-20001"):
         reopened.accumulate(frame(spark, [(1, 1)]), commit_id)

@@ -66,7 +66,8 @@ def test_an_export_fills_an_existing_table_by_position_or_changes_nothing(spark,
         connection.createStatement().executeUpdate(f"CREATE TABLE ranking ({columns})")
 
     def export(month, task):
-        return jobs.category_ranking_export(spark, source, f"2019-{month}", f"2019-{month}-31", task, "ranking", database)
+        dates = f"2019-{month}-01", f"2019-{month}-31"
+        return jobs.category_ranking_export(spark, source, *dates, task, "ranking", database)
 
     for month, task in [("05", "may"), ("05", "june"), ("06", "june")]:
         stored = export(month, task)

@@ -7,8 +7,8 @@ import pytest
 from shoptrail import jobs
 from shoptrail.sinks.serving import ServingStore
 from shoptrail.streaming.runtime import StreamOptions
-from tests.made_up import action, records, write_tables
-from tests.support import rows
+from tests.made_up import JUNE_24, action, line, records, write_tables
+from tests.support import job_name, rows
 
 JUNE_1 = {"start_date": "2019-06-01", "end_date": "2019-06-01"}
 TEN_O_CLOCK = 1559383200000
@@ -105,3 +105,95 @@ def test_the_trend_admits_by_arrival_and_buckets_by_own_time(spark, source):
         (datetime(2019, 6, 1, 10, 0, 10), 3),
         (datetime(2019, 6, 1, 10, 1), 2),
     ]
+
+
+MAY_31, DAY_1, DAY_2 = date(2019, 5, 31), date(2019, 6, 1), date(2019, 6, 2)
+WORKED_OUT = {
+    jobs.page_traffic: [
+        (1, 5, 1, 3, 2, 0, 0),
+        (2, 3, 1, 0, 1, 0, None),
+        (3, 2, 1, 0, 0, 0, None),
+        (9, 1, 1, 0, 0, 0, None),
+    ],
+    jobs.page_transitions: [
+        (1, 2, 2, 2, 2 / 3, 15.5),
+        (1, 9, 1, 1, 1 / 3, 10),
+        (2, 3, 2, 2, 1, 15),
+        (3, 1, 2, 2, 1, 9.5),
+        (9, 2, 1, 1, 1, 20),
+    ],
+    jobs.top_page_paths: [("1-2-3-1", 2, 2, 1)],
+    jobs.page_click_depth: [(1, 0, None), (2, 1, 1), (3, 2, 2), (9, 1, 1)],
+    jobs.purchase_funnel: [(DAY_1, 3, 3, 2, 1, 1 / 3)],
+    jobs.category_funnel: [(1, 3, 1, 1, 1, 1 / 3, 1), (2, 3, 2, 0, 0, 2 / 3, 0), (3, 1, 2, 0, 0, 2, 0)],
+    jobs.daily_action_counts: [(DAY_1, 10, 6, 2, 1, 0, 1, 3, 1), (DAY_2, 1, 1, 0, 0, 0, 0, 1, 1)],
+    jobs.rolling_active_users: [(DAY_1, 1, 1, 1, 1, 1), (DAY_2, 1, 1, 1, 0, 1)],
+    jobs.weekly_retention: [(date(2019, 5, 27), 0, 1, 1, 1)],
+}
+
+
+@pytest.mark.parametrize("job", WORKED_OUT, ids=job_name)
+def test_reports_on_the_three_sessions(spark, source, job):
+    assert rows(job(spark, source)) == WORKED_OUT[job]
+
+
+def test_restating_takes_back_the_clicks_from_before_a_ban_as_well(spark, source):
+    assert rows(jobs.blacklist_restated_totals(spark, source, threshold=3)) == [
+        (MAY_31, 2, 1, 0, 1, 0),
+        (DAY_1, 1, 4, 3, 1, 1),
+        (DAY_1, 2, 2, 1, 1, 1),
+        (DAY_1, 3, 1, 1, 0, 1),
+        (DAY_1, 4, 1, 0, 1, 0),
+    ]
+
+
+def test_sliding_windows_count_each_user_once(spark, source):
+    windows = rows(jobs.ad_sliding_minute(spark, source, span_s=120, slide_s=60))
+    assert [(f"{start:%d %H:%M}", clicks, users) for start, clicks, users in windows] == [
+        ("31 09:59", 1, 1),
+        ("31 10:00", 1, 1),
+        ("01 09:59", 6, 2),
+        ("01 10:00", 8, 2),
+        ("01 10:01", 2, 2),
+    ]
+
+
+def test_a_payment_settles_the_oldest_open_units_and_never_a_later_order(spark, tmp_path):
+    events = [(1, "pay", "5"), (2, "order", "5,5"), (3, "order", "5,5,6"), (3, "pay", "5,5,5"), (4, "pay", "5,5")]
+    actions = [
+        action(None, f"2019-06-01 0{hour}:00:00", **{f"{kind}_category_ids": "1", f"{kind}_product_ids": products})
+        for hour, kind, products in [*events, (5, "order", "5")]
+    ]
+    found = rows(jobs.order_payment_reconciliation(spark, write_tables(tmp_path, user_visit_action=actions)))
+    assert [(item, ordered and ordered.hour, paid and paid.hour, *rest) for _, item, ordered, paid, *rest in found] == [
+        (5, 2, 3, "settled", 2),
+        (5, 3, 3, "settled", 1),
+        (5, 3, 4, "settled", 1),
+        (5, 5, None, "unpaid", 1),
+        (5, None, 1, "unmatched", 1),
+        (5, None, 4, "unmatched", 1),
+        (6, 3, None, "unpaid", 1),
+    ]
+
+
+def test_viewers_are_compared_only_with_users_of_their_level(spark, tmp_path):
+    orders = [action("s", "2019-07-07 10:00:00", user_id=user, order_category_ids="1") for user in (1, 2, 9)]
+    source = write_tables(
+        tmp_path,
+        user_info=[{"user_id": user, "age": 30} for user in (1, 2, 3, 9)],
+        user_visit_action=[*orders, action("s", "2019-06-23 10:00:00", user_id=9)],
+        ad_impression_log=records([(JUNE_24, line(JUNE_24, *seen)) for seen in [(1, 1), (9, 1), (9, 2), (77, 3)]]),
+    )
+    assert rows(jobs.ad_exposure_lift(spark, source)) == [(1, 2, 1, 1, 0.5, 2), (2, 1, 0, 0, 0, None)]
+
+
+def test_suggestions_are_cut_at_every_character(spark, tmp_path):
+    searches = [(1, "A 😀"), (2, " a 😀 "), (1, "ab"), (2, "ab"), (3, "AB"), (1, "ac"), (1, "ac")]
+    actions = [action(None, None, user_id=user, search_keyword=keyword) for user, keyword in searches]
+    assert rows(jobs.search_suggestions(spark, write_tables(tmp_path, user_visit_action=actions))) == [
+        ("a", 1, "ab", 3),
+        ("a", 2, "a 😀", 2),
+        ("a ", 1, "a 😀", 2),
+        ("a 😀", 1, "a 😀", 2),
+        ("ab", 1, "ab", 3),
+    ]
