@@ -17,7 +17,7 @@ from shoptrail.llm.arrays import lists_by, owners_of, ranges, structs
 from shoptrail.llm.tables import free_name
 from shoptrail.llm.texts import Texts, per_text
 from shoptrail.llm.tokens import task_encoder
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.skew import hot_keys
 
 SEQUENCE_LENGTH = 2048
@@ -124,7 +124,7 @@ def pack_pieces(
             placed = batch.drop_columns([shard]).append_column("sequence_id", pa.array(places[0]))
             yield placed.append_column("offset", pa.array(places[1]))
 
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     salt = [F.when(F.xxhash64("doc_id").isin(crowded_ids), F.spark_partition_id())] if crowded_ids else []
     return (
         pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length", *salt), shards))

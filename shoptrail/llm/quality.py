@@ -133,12 +133,13 @@ class PassageAttention:
 def fit_passage_attention(sample: Sample, steps: int = 600, seed: int = 0) -> PassageAttention:
     """Train the network on a sample that has both labels."""
     random = np.random.default_rng(seed)
-    features, per_text = map(np.concatenate, zip(*map(passage_features, slices(sample.texts))))
+    halved = [(some.astype(np.float16), counts) for some, counts in map(passage_features, slices(sample.texts))]
+    features, per_text = map(np.concatenate, zip(*halved))
     starts = offsets_of(per_text)
     model = PassageAttention.untrained(features.shape[1], random)
     optimiser = Adam(model.weights, steps, rate=0.02, decay=0.05)
     for rows in sample.balanced_batches(steps, 64, random):
-        passages = features[ranges(starts[rows], per_text[rows])]
+        passages = features[ranges(starts[rows], per_text[rows])].astype(np.float32)
         optimiser.step(model.gradients(passages, per_text[rows], sample.labels[rows]))
     model.prior = sample.log_odds
     return model

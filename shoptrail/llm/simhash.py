@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from shoptrail.llm.arrays import offsets_of, owners_of, ranges
 from shoptrail.llm.tables import document_key, free_name
 from shoptrail.llm.texts import NOT_WHITE_SPACE, Texts, Words, per_text
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.graphs import component_labels
 from shoptrail.operators.joins import skewed_join
 from shoptrail.session import shuffle_partitions
@@ -144,7 +144,7 @@ def link_fingerprints(
     )
     tiles = parted.selectExpr("fingerprint", "xxhash64(cell, least(own, other), greatest(own, other)) AS tile")
 
-    ship_library(spark)
+    prepare_workers(spark)
     calls = max(shuffle_partitions(spark), (count * len(masks) + tile_halves * tile_rows) // _ROWS_PER_CALL)
     bundles = tiles.withColumn("bundle", F.pmod("tile", calls)).repartition(shuffle_partitions(spark), "bundle")
     return bundles.groupBy("bundle").applyInArrow(lambda rows: _link_tiles(rows, max_distance), "src long, dst long")

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.tables import free_name
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 
 
 def _replaced(text: str, spans: list[tuple[int, int]], replacement: str) -> str:
@@ -30,7 +30,7 @@ def replace_spans(docs: DataFrame, spans: Column, replacement: str, start: str =
         ]
         return pa.array(rewritten, pa.string())
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     name = free_name(docs, "spans")
     rewritten = F.arrow_udf(rewrite, "string")(F.when(F.size(name) > 0, F.col("text")), F.col(name))
     return docs.withColumn(name, spans).withColumn("text", F.coalesce(rewritten, "text")).drop(name)

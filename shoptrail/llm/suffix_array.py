@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.joins import skewed_join
 from shoptrail.operators.ranking import rank_all
 from shoptrail.workspace import written
@@ -110,7 +110,7 @@ def longest_repeats(symbols: DataFrame, block_suffixes: int = BLOCK_SUFFIXES) ->
     LCP intervals are resolved in blocks of the suffix array. Only the few suffixes whose intervals cross the edge of
     a block meet again, so that no task holds the whole interval of a frequent symbol.
     """
-    ship_library(symbols.sparkSession)
+    prepare_workers(symbols.sparkSession)
     ranked = rank_prefixes(symbols)
     entries = common_prefixes(suffix_array(ranked), ranked).withColumn("block", F.expr(f"slot div {block_suffixes}"))
     returns = "slot long, at long, remaining long, symbol long, lcp long, repeat long, open boolean"

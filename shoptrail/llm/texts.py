@@ -12,10 +12,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import offsets_of, owners_of
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 
 # A task works on about this much text at a time, or on one document if that is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 # Follows every text of a batch. UTF-8 never uses this byte.
 TEXT_END = 0xFF
@@ -101,6 +101,7 @@ def slices(texts: pa.Array) -> Iterator[Texts]:
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
         yield Texts(texts[start:stop])
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(spark: SparkSession, function: Callable[[Texts], pa.Array], returns: str) -> Column:
@@ -109,6 +110,6 @@ def per_text(spark: SparkSession, function: Callable[[Texts], pa.Array], returns
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch) for batch in slices(texts)])
 
-    ship_library(spark)
+    prepare_workers(spark)
     # The mark keeps the optimizer from copying the call into filters, where it would run a second time.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.col("text").cast("string"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import offsets_of
 from shoptrail.llm.texts import slices
 from shoptrail.llm.tokens import task_encoder
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.joins import skewed_join
 
 _TOKENS = "doc_id long, shard int, offset long, stop long, n_tokens long, ids array<int>"
@@ -83,7 +83,7 @@ def write_token_files(
                 row += len(texts)
                 stored += len(ids)
 
-    ship_library(spark)
+    prepare_workers(spark)
     # The last sort key lets a mass of identical rows fall into several shards.
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "spark_partition_id() AS origin")
     in_order = rows.orderBy("doc_id", F.xxhash64("text"), "origin").drop("origin")
@@ -140,5 +140,5 @@ def ids_crc32(spark: SparkSession, ids: str = "ids") -> Column:
         bounds = pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
         return pa.array([zlib.crc32(flat[start:stop]) for start, stop in bounds], pa.int64())
 
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(checksums, "long")(ids)

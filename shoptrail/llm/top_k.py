@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.session import shuffle_partitions
 from shoptrail.workspace import written
@@ -141,7 +141,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_row
     go to the smaller id. Rows with a null id, vector or component take no part; of rows that share an id, the one
     with the smallest vector counts. A shorter vector is padded with zeros. Scores that could overflow are refused.
     """
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     queries, query_count, query_norm = _measured(queries)
     candidates, candidate_count, candidate_norm = _measured(candidates)
     if query_norm * candidate_norm >= 2**60:

@@ -1,4 +1,4 @@
-"""Making the library importable in the Python processes of the executors."""
+"""Getting the Python processes of the executors ready for the operators."""
 
 import io
 import uuid
@@ -10,14 +10,21 @@ from pyspark.sql import SparkSession
 from shoptrail.sources.folders import write_file
 from shoptrail.workspace import shared_folder
 
+# Spark's own limit lets a batch of documents, and the larger result made of it, take hundreds of megabytes.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _ARCHIVE_PREFIX = "shoptrail-code-"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Hand the library's modules to all executors, present and future, through the shared folder. Acts once."""
-    context = spark.sparkContext
-    if any(_ARCHIVE_PREFIX in path for path in context.listFiles):
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Hand the library to all executors, and bound the session's Arrow batches unless its owner has done so."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+    if not any(_ARCHIVE_PREFIX in path for path in spark.sparkContext.listFiles):
+        _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
@@ -25,4 +32,4 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{shared_folder(spark).rstrip('/')}/{_ARCHIVE_PREFIX}{uuid.uuid4().hex}.zip"
     write_file(spark, path, packed.getvalue())
-    context.addPyFile(path)
+    spark.sparkContext.addPyFile(path)
