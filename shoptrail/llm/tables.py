@@ -18,4 +18,5 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Rows with one id and text share a key."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With the type that a stored key has, a join with one needs no cast, which would cost a second shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id long, text_hash long>")
