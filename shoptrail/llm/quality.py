@@ -33,7 +33,7 @@ _WORD_BUCKETS = 256
 _ENCODING, _ATTENTION = 32, 16
 
 # Kinds of bytes: small and capital letters, other scripts, digits, spaces, line ends, and groups of punctuation.
-_KINDS = [rb"[a-z]", rb"[A-Z]", rb"[\x80-\xFF]", rb"\d", rb"[ \t]", rb"[\r\n]", rb"[.,;:]", rb"[!?]", rb"['\"()-]", rb"."]
+_KINDS = rb"""[a-z] [A-Z] [\x80-\xFF] [0-9] [\x20\t] [\r\n] [.,;:] [!?] ['"()-] .""".split()
 _KIND_OF_BYTE = np.argmax([*(list(byte_set(kind)) for kind in _KINDS), [1] * 256], axis=0).astype(np.uint8).tobytes()
 _KIND_COUNT = len(_KINDS) + 1
 
@@ -113,8 +113,8 @@ class PassageAttention:
         d_energy = d_shares * ((encoded - pooled[text]) @ weights["output"])
         d_gated = np.outer(d_energy, weights["attend"])
         d_content, d_gate = d_gated * gate * (1 - content**2), d_gated * content * gate * (1 - gate)
-        d_encoded = np.outer(d_shares, weights["output"]) + d_content @ weights["content"].T + d_gate @ weights["gate"].T
-        d_encoded *= 1 - encoded**2
+        through_attention = d_content @ weights["content"].T + d_gate @ weights["gate"].T
+        d_encoded = (np.outer(d_shares, weights["output"]) + through_attention) * (1 - encoded**2)
         return {
             "encode": features.T @ d_encoded,
             "encode_bias": d_encoded.sum(axis=0),

@@ -125,3 +125,17 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
         "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+QUERIES = (
+    quality_scores,
+    toxicity_scores,
+    licence_report,
+    secret_report,
+    line_dedup_report,
+    simhash_groups,
+    benchmark_overlap,
+    nearest_embeddings,
+    token_export,
+    packing_plan,
+)

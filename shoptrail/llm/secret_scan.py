@@ -12,7 +12,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import lists_by, structs
 from shoptrail.llm.automata import compile_patterns

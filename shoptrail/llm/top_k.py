@@ -79,10 +79,11 @@ def _histograms(queries: pa.Table, candidates: pa.Table) -> pa.Table:
 def _finalists(queries: pa.Table, candidates: pa.Table) -> pa.Table:
     """Keep the scores above each query's k-th, and as many equal to it as are wanted, smallest ids first."""
     candidates, parts = candidates.sort_by("vec_id"), []
+    ids = candidates["vec_id"].to_numpy()
     for state, scores in _strips(queries, candidates):
         tied = scores == state["low"]
         query, place = np.nonzero((scores > state["low"]) | tied & (tied.cumsum(axis=1) <= state["wanted"]))
-        parts.append(np.stack([state["vec_id"][query, 0], candidates["vec_id"].to_numpy()[place], scores[query, place]]))
+        parts.append(np.stack([state["vec_id"][query, 0], ids[place], scores[query, place]]))
     return _table(parts, "query_id", "vec_id", "score")
 
 

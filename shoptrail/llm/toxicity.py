@@ -126,9 +126,9 @@ class WindowReader:
         gradients, d_sequences = recurrent.backward(self.weights, trace, d_logits)
         optimiser.step(gradients)
         d_inputs = d_sequences[:, : 2 * _EMBEDDING].swapaxes(1, 2).reshape(windows.size, -1)
-        d_words, d_characters = np.hsplit(sum_by(windows.T.ravel(), d_inputs, len(spellings.numbers)), 2)
-        np.subtract.at(self.word_embeddings, spellings.numbers, _EMBEDDING_RATE * d_words)
-        np.subtract.at(self.affix_embeddings, spellings.affixes, _EMBEDDING_RATE * d_characters / len(spellings.affixes))
+        steps = _EMBEDDING_RATE * sum_by(windows.T.ravel(), d_inputs, len(spellings.numbers))
+        np.subtract.at(self.word_embeddings, spellings.numbers, steps[:, :_EMBEDDING])
+        np.subtract.at(self.affix_embeddings, spellings.affixes, steps[:, _EMBEDDING:] / len(spellings.affixes))
 
     def score(self, texts: Texts) -> np.ndarray:
         """Return the probability that each text is toxic."""

@@ -13,7 +13,7 @@ from shoptrail.llm.quality import PassageAttention, fit_passage_attention, keep_
 from shoptrail.llm.texts import LETTERS_AND_DIGITS, Words
 from shoptrail.llm.toxicity import WINDOW_WORDS, cut_windows, fit_window_reader, train_toxicity
 from shoptrail.llm.training import Constant, Sample, SampleBound, draw_sample, score_documents
-from tests.llm.corpora import ODD_ROWS, assert_hands_columns_on, batch, corpus, counted, prose, stored
+from tests.llm.corpora import ODD_ROWS, assert_hands_columns_on, batch, corpus, prose, stored
 
 LABELS = "doc_id long, label long"
 

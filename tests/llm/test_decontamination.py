@@ -44,8 +44,8 @@ def test_hits_equal_those_of_comparing_every_window(window):
             count, hit, hitting = brute_force(text, items, window)
             covered = [word for span in found["spans"] for word in range(span["first_word"], span["end_word"])]
             assert (found["n_words"], covered, sorted(found["items"])) == (count, sorted(hit), hitting)
-            for span in found["spans"]:
-                assert words_of(text[span["start"] : span["end"]]) == words_of(text)[span["first_word"] : span["end_word"]]
+            for first_word, end_word, start, end in map(dict.values, found["spans"]):
+                assert words_of(text[start:end]) == words_of(text)[first_word:end_word]
         assert windows.scan(batch(["", "q"])).field("n_words").to_pylist() == [0, 1]
 
 

@@ -12,7 +12,7 @@ UNSEEN = {
     "The code is under the MIT licence.": ["MIT"],
     "(c) 2020 Someone. All rights reserved.": ["proprietary"],
     "Copyright 2020 Someone. All rights reserved. Licensed under the BSD-3-Clause.": ["BSD"],
-    "This library is free software; you can redistribute it\nunder the terms of the GNU Lesser General Public\nLicense": ["LGPL"],
+    "This is free software; you can use it\nunder the terms of the GNU Lesser General Public\nLicense": ["LGPL"],
     "Photo by Jo, CC BY-SA 3.0": ["CC-BY-SA"],
     "Released under GPLv3.\nThe manual is licensed under CC BY 4.0.": ["GPL", "CC-BY"],
     "Distributed under the Boost Software License, Version 1.0.": ["unknown"],

@@ -1,14 +1,17 @@
 import os
 import random
 
+import pytest
+
+from shoptrail.llm import queries
 from shoptrail.llm.line_dedup import remove_repeated_lines, report_repeated_lines
 from shoptrail.llm.suffix_array import common_prefixes, longest_repeats, rank_prefixes, suffix_array
-from tests.llm.corpora import ODD_ROWS, assert_hands_columns_on, corpus, counted, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_hands_columns_on, corpus, counted, prose, stored, with_clashing_columns
 
 
 def laid_out(spark, sequences):
     """Return the table of symbols, and the suffix at each position."""
-    suffixes = {1000 * number + i: sequence[i:] for number, sequence in enumerate(sequences) for i in range(len(sequence))}
+    suffixes = {1000 * n + i: sequence[i:] for n, sequence in enumerate(sequences) for i in range(len(sequence))}
     rows = [(at, suffix[0], len(suffix), len(sequences[at // 1000])) for at, suffix in suffixes.items()]
     return corpus(spark, rows, "at long, symbol long, remaining long, size long"), suffixes
 
@@ -59,9 +62,7 @@ def test_repeats_are_found_across_the_blocks_of_a_frequent_symbol(spark):
 def test_later_copies_go_from_tangled_documents(spark):
     pick = random.Random(3)
     lines = ["", " ", "}", "Yes.", " Yes.\r", *(prose(pick, size) for size in (1, 1, 2, 2, 3, 4, 9))]
-    rows = [
-        (doc_id, "\n".join(pick.choices([*lines, prose(pick, 5)], k=pick.randint(1, 8)))) for doc_id in range(150, 0, -1)
-    ]
+    rows = [(-number, "\n".join(pick.choices([*lines, prose(pick, 5)], k=pick.randint(1, 8)))) for number in range(150)]
     found = report_repeated_lines(corpus(spark, rows), min_chars=20, min_lines=2).collect()
     assert counted(row[:2] for row in found) == counted(brute_force(rows, 20, 2))
     assert 30 < sum(bool(row.runs) for row in found) < 120
@@ -75,3 +76,21 @@ def test_odd_rows_keep_their_first_copies_and_short_lines(spark):
     assert_hands_columns_on(kept, found)
     wanted = [*(row for row in rows[:-2] if row[0] != 7), (21, "Yes.\nNew.\n\nEnd.")]
     assert counted(row[:2] for row in found) == counted(wanted)
+
+
+def test_no_documents_have_no_runs(no_docs):
+    assert report_repeated_lines(no_docs).collect() == []
+
+
+@pytest.mark.exhaustive
+def test_a_run_of_thousands_of_lines_and_a_line_repeated_as_often(spark):
+    long, same = "\n".join(map(str, range(3000))), "\n".join(["again"] * 3000)
+    found = remove_repeated_lines(corpus(spark, [(1, long), (2, f"First.\n{long}\nLast."), (3, same)]))
+    assert counted(found) == counted([(1, long), (2, "First.\nLast."), (3, "again")])
+
+
+@pytest.mark.exhaustive
+def test_the_report_on_the_smallest_sample_corpus(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found = queries.line_dedup_report(spark, source).select("doc_id", "text")
+    assert counted(found) == counted(brute_force(stored(source, "documents", "doc_id", "text"), 50, 1))

@@ -53,7 +53,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path, tex
     assert removed == [{*range(130, 140), JUNK}, {COPY}, {RESPELLED}, {LEAKY}]
 
     wanted = {doc_id: texts[doc_id] for doc_id in range(100, 130)} | {QUOTER: texts[QUOTER].splitlines()[1]}
-    assert {i: (row.text, row.n_chars) for i, row in kept.items()} == {i: (text, len(text)) for i, text in wanted.items()}
+    assert {doc_id: row.text for doc_id, row in kept.items()} == wanted
+    assert all(row.n_chars == len(row.text) for row in kept.values())
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, source).collect()
     encoded = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in pieces if row.doc_id in texts}
     assert encoded == {doc_id: [*plain_ids(text), 0] for doc_id, text in wanted.items()}

@@ -31,6 +31,10 @@ def plain_secrets(text):
     return sorted(found, key=lambda secret: secret[1])
 
 
+def spans_of(found):
+    return [[(secret["kind"], secret["start"], secret["end"]) for secret in secrets] for secrets in found]
+
+
 @pytest.mark.parametrize("backward", [False, True])
 def test_one_pass_marks_the_matches_of_all_patterns_across_lanes(monkeypatch, backward):
     monkeypatch.setattr("shoptrail.llm.automata._LANE_BYTES", 4)
@@ -62,7 +66,7 @@ def test_spans_equal_those_of_regular_expressions_on_tangled_text():
     bits += [*"=:=: '\"x.\n"]
     texts = ["token=token : abcdefg", "f" * 3000, *("".join(pick.choices(bits, k=60)) for _ in range(2000))]
     found = Scanner(BASE_RULES).scan(batch(texts)).to_pylist()
-    assert [[(s["kind"], s["start"], s["end"]) for s in secrets] for secrets in found] == list(map(plain_secrets, texts))
+    assert spans_of(found) == list(map(plain_secrets, texts))
     assert {secret["kind"] for secrets in found for secret in secrets} == set(PLAIN_RULES)
 
 
@@ -78,8 +82,7 @@ def test_published_key_formats_are_found_whole():
         "url_password": "://someone:made-up@",
     }
     found = Scanner(RULES).scan(batch(f"é {secret} é" for secret in made_up.values())).to_pylist()
-    spans = [[(secret["kind"], secret["start"], secret["end"]) for secret in secrets] for secrets in found]
-    assert spans == [[(kind, 2, 2 + len(secret))] for kind, secret in made_up.items()]
+    assert spans_of(found) == [[(kind, 2, 2 + len(secret))] for kind, secret in made_up.items()]
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_corpus):

@@ -122,8 +122,8 @@ def test_odd_rows_make_the_round_trip_and_are_never_overwritten(spark, odd_docs,
         write_token_files(odd_docs, str(tmp_path))
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_files_have_the_layout_that_selective_reads_need(spark, plain_ids, tmp_path, encoding, stored_as):
+@pytest.mark.parametrize("encoding", ["dictionary", "delta"])
+def test_files_have_the_layout_that_selective_reads_need(spark, plain_ids, tmp_path, encoding):
     pick, folder = random.Random(2), str(tmp_path)
     texts = [prose(pick, 40) for _ in range(1200)]
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -132,7 +132,8 @@ def test_files_have_the_layout_that_selective_reads_need(spark, plain_ids, tmp_p
     files = [pq.read_metadata(file) for file in (tmp_path / "tokens").glob("*.parquet")]
     ids = files[0].row_group(0).column(5)
     assert 1 < len(files) < sum(file.num_row_groups for file in files)
-    assert stored_as in ids.encodings and ids.has_offset_index and files[0].row_group(0).column(0).has_column_index
+    assert {"dictionary": "RLE_DICTIONARY", "delta": "DELTA_BINARY_PACKED"}[encoding] in ids.encodings
+    assert ids.has_offset_index and files[0].row_group(0).column(0).has_column_index
 
     plan = final_plan(read_token_files(spark, folder).where("doc_id = 700").drop("ids"))
     assert "EqualTo(doc_id,700)" in plan and "ids:array" not in plan
