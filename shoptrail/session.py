@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line of every column expression costs several calls to the JVM each, in every batch anew.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream can need more generated classes than the 100 that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
