@@ -43,6 +43,18 @@ class Sample:
         return float(np.log(self.totals[1] / self.totals[0]))
 
 
+def _chosen_ids(known: DataFrame, label: int, total: int, rows: int) -> DataFrame:
+    thinned = known.where(f"label = {label} AND pmod(xxhash64(doc_id), {total + 1}) < {2 * rows}")
+    return thinned.orderBy(F.xxhash64("doc_id")).limit(rows)
+
+
+def _fetched(texts: DataFrame, bound: SampleBound) -> pa.Table:
+    """Fetch texts in order of their `hash` for as long as both bounds hold, which their sizes tell beforehand."""
+    sizes = texts.selectExpr("hash", "octet_length(text) AS size").orderBy("hash").limit(bound.rows).toArrow()
+    fitting = sizes["hash"].to_numpy()[sizes["size"].to_numpy().cumsum() <= bound.text_bytes]
+    return texts.where(f"hash <= {fitting[-1]}" if len(fitting) else "false").toArrow().sort_by("hash")
+
+
 def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sample:
     """Fetch labelled texts, chosen by hash, so that the sample does not depend on how the tables are stored.
 
@@ -52,16 +64,15 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     labelled = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(label)) AS label"))
     with cached(labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")) as known:
         totals = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
-        draw = f"pmod(xxhash64(doc_id), 1 + if(label = 1, {totals[1]}, {totals[0]}))"
-        thinned = known.where(f"{draw} < {2 * bound.rows}")
-        place = "row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id))"
-        chosen = thinned.withColumn("place", F.expr(place)).where(f"place <= {bound.rows}")
-        texts = docs.selectExpr("doc_id", "coalesce(string(text), '') AS text").join(F.broadcast(chosen), "doc_id")
-        texts = texts.where(f"octet_length(text) <= {bound.text_bytes // 10}").select("label", "text").distinct()
-        so_far = "OVER (PARTITION BY label ORDER BY xxhash64(text))"
-        counted = texts.selectExpr("*", f"count(*) {so_far} AS place", f"sum(octet_length(text)) {so_far} AS size")
-        table = counted.where(f"place <= {bound.rows} AND size <= {bound.text_bytes}").toArrow()
-    table = table.sort_by([("label", "ascending"), ("place", "ascending")])
+        zeros, ones = (_chosen_ids(known, label, total, bound.rows) for label, total in totals.items())
+        texts = (
+            docs.selectExpr("doc_id", "coalesce(string(text), '') AS text")
+            .join(F.broadcast(zeros.union(ones)), "doc_id")
+            .where(f"octet_length(text) <= {bound.text_bytes // 10}")
+            .selectExpr("label", "text", "xxhash64(text) AS hash")
+        )
+        with cached(texts.distinct()) as distinct:
+            table = pa.concat_tables(_fetched(distinct.where(f"label = {label}"), bound) for label in totals)
     return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), totals)
 
 
