@@ -19,6 +19,7 @@ from shoptrail.llm.texts import Texts, per_text
 from shoptrail.llm.tokens import task_encoder
 from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.skew import hot_keys
+from shoptrail.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 
@@ -128,7 +129,7 @@ def pack_pieces(
     salt = [F.when(F.xxhash64("doc_id").isin(crowded_ids), F.spark_partition_id())] if crowded_ids else []
     return (
         pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length", *salt), shards))
-        .repartition(shard)
+        .repartitionById(min(shards, shuffle_partitions(pieces.sparkSession)), F.col(shard).cast("int"))
         .sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
         .mapInArrow(pack, StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long"))
     )
