@@ -21,7 +21,7 @@ from shoptrail.llm import licence_texts as wording
 from shoptrail.llm.arrays import lists_by, owners_of, structs, sum_by
 from shoptrail.llm.licence_texts import FAMILIES, Family
 from shoptrail.llm.texts import LETTERS_AND_DIGITS, TEXT_END, Texts, Words, per_text
-from shoptrail.llm.training import Adam, SampleBound, draw_sample
+from shoptrail.llm.training import Adam, SampleBound, draw_texts
 
 UNKNOWN = "unknown"
 PROSE_SAMPLE = SampleBound(rows=500, text_bytes=2 << 20)
@@ -233,8 +233,7 @@ def train_licence_model(
     docs: DataFrame, families: Mapping[str, Family] = FAMILIES, bound: SampleBound = PROSE_SAMPLE
 ) -> LicenceModel:
     """Train a model for a corpus. It needs no labels, only a sample of ordinary prose within `bound`."""
-    sample = draw_sample(docs, docs.selectExpr("doc_id", "0 AS label"), bound)
-    return fit_licence_model(sample.texts.to_pylist(), families)
+    return fit_licence_model(draw_texts(docs, bound), families)
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:

@@ -55,6 +55,20 @@ def _fetched(texts: DataFrame, bound: SampleBound) -> pa.Table:
     return texts.where(f"hash <= {fitting[-1]}" if len(fitting) else "false").toArrow().sort_by("hash")
 
 
+def _sample_of(docs: DataFrame, known: DataFrame, bound: SampleBound) -> Sample:
+    totals = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
+    zeros, ones = (_chosen_ids(known, label, total, bound.rows) for label, total in totals.items())
+    texts = (
+        docs.selectExpr("doc_id", "coalesce(string(text), '') AS text")
+        .join(F.broadcast(zeros.union(ones).distinct()), "doc_id")
+        .where(f"octet_length(text) <= {bound.text_bytes // 10}")
+        .selectExpr("label", "text", "xxhash64(text) AS hash")
+    )
+    with cached(texts.distinct()) as distinct:
+        table = pa.concat_tables(_fetched(distinct.where(f"label = {label}"), bound) for label in totals)
+    return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), totals)
+
+
 def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sample:
     """Fetch labelled texts, chosen by hash, so that the sample does not depend on how the tables are stored.
 
@@ -63,17 +77,12 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     """
     labelled = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(label)) AS label"))
     with cached(labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")) as known:
-        totals = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
-        zeros, ones = (_chosen_ids(known, label, total, bound.rows) for label, total in totals.items())
-        texts = (
-            docs.selectExpr("doc_id", "coalesce(string(text), '') AS text")
-            .join(F.broadcast(zeros.union(ones)), "doc_id")
-            .where(f"octet_length(text) <= {bound.text_bytes // 10}")
-            .selectExpr("label", "text", "xxhash64(text) AS hash")
-        )
-        with cached(texts.distinct()) as distinct:
-            table = pa.concat_tables(_fetched(distinct.where(f"label = {label}"), bound) for label in totals)
-    return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), totals)
+        return _sample_of(docs, known, bound)
+
+
+def draw_texts(docs: DataFrame, bound: SampleBound) -> list[str]:
+    """Fetch texts in the same way, from all documents that have an id."""
+    return _sample_of(docs, docs.selectExpr("doc_id", "0 AS label").dropna(), bound).texts.to_pylist()
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
