@@ -62,7 +62,7 @@ class Gate:
             mirror_blacklist(read_table(self.run.spark, self.run.source, BANNED_USERS), self.run.redis)
         records = parse_ad_records(self.run.records(AD_CLICKS))
         unused = set() if self.run.preview_rows else {"ts", "area", "city"} - set(keep)
-        self.run.on_batch("gate", records.drop(*unused), partial(self._judge_batch, on_clicks), preview=False)
+        self.run.on_batch("gate", records.drop(*unused), partial(self._decide_batch, on_clicks), preview=False)
 
     def outside_bans(self) -> DataFrame:
         """Return the `user_id` of every ban that others have made, as they stand now."""
@@ -86,7 +86,7 @@ class Gate:
         if self.run.redis:
             mirror_blacklist(bans, self.run.redis)
 
-    def _judge_batch(self, on_clicks: BatchHandler | None, records: DataFrame, commit_id: str) -> None:
+    def _decide_batch(self, on_clicks: BatchHandler | None, records: DataFrame, commit_id: str) -> None:
         """Work out all of a batch's writes from the tables as they stood before it, so that their order is free."""
         with ExitStack() as batch:
             records = batch.enter_context(cached(self._with_standing_bans(records, commit_id)))
@@ -108,6 +108,8 @@ class Gate:
                 clicks = skewed_join(clicks, new, ["user_id"], "left", reached_count)
                 clicks = clicks.withColumn("banned_from", F.coalesce("banned_from", "newly_from"))
 
-            judged = clicks.withColumn("outcome", F.expr(_OUTCOME)).drop("banned_from", "newly_from", "listed")
-            self.run.preview(judged.orderBy("arrival_time", "shard", "log_offset"))
-            side_by_side(self.run.spark, *([partial(on_clicks, judged, commit_id)] if on_clicks else []), *writes)
+            decided = clicks.withColumn("outcome", F.expr(_OUTCOME)).drop("banned_from", "newly_from", "listed")
+            self.run.preview(decided.orderBy("arrival_time", "shard", "log_offset"))
+            if on_clicks:
+                writes.insert(0, partial(on_clicks, decided, commit_id))
+            side_by_side(self.run.spark, *writes)
