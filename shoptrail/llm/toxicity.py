@@ -1,13 +1,13 @@
 """A toxicity classifier that reads every overlapping window of a text with a recurrent network.
 
 A word enters twice: as itself, and as the runs of characters with which it begins and ends, so that unseen
-inflections of an insult still count. Both give a learned embedding and the counted log-odds of occurring in toxic
-text, which let a few hundred labels go a long way. A document is as toxic as its worst window, however long the rest
+inflections of an insult still count. Both give a learned embedding and counted evidence of belonging to toxic
+text, which lets a few hundred labels go a long way. A document is as toxic as its worst window, however long the rest
 is. Labels are on documents, so each training step learns from the window that currently scores highest in each.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,30 +24,34 @@ WINDOW_WORDS = 64
 WINDOW_STRIDE = 48
 TOXIC_FROM = 0.3
 
-# A word is in the vocabulary if this many sampled documents have it. Others are known by their characters alone.
-MIN_WORD_DOCUMENTS = 2
+# A word is in the vocabulary if the sample has it in this many contexts. Others are known by their characters alone.
+MIN_WORD_CONTEXTS = 2
 
 _AFFIX_BYTES = range(2, 8)
 _AFFIX_BITS = 18
 _EMBEDDING, _UNITS = 4, 8
 _WINDOWS_PER_PASS = 256
+_REMEMBERED_DOCUMENTS = 1024
 
-# Log-odds are drawn towards zero as if this many further documents had shown no leaning.
+# Log-odds are drawn towards zero as if this many further contexts had shown no leaning.
 _SMOOTHING = 10
+# A marker is a word or affix that has this share of its contexts in toxic text. Beforehand, few are taken to be one.
+_MARKER_SHARE, _MARKER_PRIOR = 0.8, 1e-3
 # Embeddings take plain gradient steps. Adam's equal steps would let rare words learn their documents by heart.
 _EMBEDDING_RATE = 0.3
 
 
-def cut_windows(words: Words, codes: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
+def cut_windows(sizes: np.ndarray, codes: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the codes of all windows, one window in each row, and the number of windows of each text.
 
-    The last window ends with the text. A text that is shorter than a window, or empty, is filled with `padding`.
+    `codes` holds the words of texts of these `sizes`, one text after the other. The last window ends with the text.
+    A text that is shorter than a window, or empty, is filled with `padding`.
     """
-    spare = np.maximum(words.counts - WINDOW_WORDS, 0)
+    spare = np.maximum(sizes - WINDOW_WORDS, 0)
     per_text = 1 - (-spare // WINDOW_STRIDE)
     text = owners_of(per_text)
     places = np.minimum(ranges(0, per_text) * WINDOW_STRIDE, spare[text])[:, None] + np.arange(WINDOW_WORDS)
-    places = np.where(places < words.counts[text, None], places + words.offsets[text, None], len(codes))
+    places = np.where(places < sizes[text, None], places + offsets_of(sizes)[text, None], len(codes))
     return np.append(codes, np.int32(padding))[places], per_text
 
 
@@ -66,7 +70,7 @@ def _affixes(distinct: pa.Array) -> np.ndarray:
 
 
 class Spellings(NamedTuple):
-    """Words as the network sees them, along the last axis: vocabulary number, hashed affixes, and two log-odds."""
+    """Words as the network sees them, along the last axis: vocabulary number, hashed affixes, and evidence."""
 
     numbers: np.ndarray
     affixes: np.ndarray
@@ -79,14 +83,15 @@ class Spellings(NamedTuple):
 
 
 class Leanings(NamedTuple):
-    """The log-odds of each word of the vocabulary, and of each affix, to occur in a toxic document."""
+    """The kinds of evidence, one in each row, that each word of the vocabulary and each affix gives."""
 
     words: np.ndarray
     affixes: np.ndarray
 
     def spell(self, numbers: np.ndarray, affixes: np.ndarray) -> Spellings:
-        """Add to each word its own log-odds and those of its most telling affix."""
-        return Spellings(numbers, affixes, np.stack([self.words[numbers], self.affixes[affixes].max(axis=0)]))
+        """Add to each word its own evidence and that of its most telling affix."""
+        by_affix = [kind[affixes].max(axis=0) for kind in self.affixes]
+        return Spellings(numbers, affixes, np.vstack([self.words[:, numbers], *by_affix]))
 
 
 def _look_up(distinct: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,50 +139,86 @@ class WindowReader:
         """Return the probability that each text is toxic."""
         words = Words(texts, LETTERS_AND_DIGITS)
         codes, distinct = words.coded()
-        windows, per_text = cut_windows(words, codes, len(distinct))
+        windows, per_text = cut_windows(words.counts, codes, len(distinct))
         logits = self.logits(self.leanings.spell(*_look_up(distinct, self.vocabulary)), windows).astype(np.float64)
         return sigmoid(np.maximum.reduceat(logits, offsets_of(per_text)[:-1]) + self.prior)
 
 
-def _document_counts(texts: np.ndarray, values: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Count, for either label, the texts in which each value occurs."""
-    text, value = np.divmod(np.unique_counts(texts * size + values).values, size)
-    return np.bincount(labels[text] * size + value, minlength=2 * size).reshape(2, size)
+def _evidence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Turn clean and toxic counts, along the first axis, into log-odds and the probability of being a marker."""
+    clean, toxic = (np.log1p(count / (_SMOOTHING * share)) for count, share in zip(counts, shares))
+    per_clean, per_toxic = np.log(np.array([1 - _MARKER_SHARE, _MARKER_SHARE]) / shares)
+    marker = sigmoid(per_clean * counts[0] + per_toxic * counts[1] + np.log(_MARKER_PRIOR))
+    return np.stack([toxic - clean, marker]).astype(np.float32)
 
 
-def _log_odds(counts: np.ndarray, without_label: int | None = None) -> np.ndarray:
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    own = np.array([[label == without_label] for label in (0, 1)])
-    clean, toxic = np.log1p(np.maximum(counts - own, 0) / (_SMOOTHING * shares))
-    return (toxic - clean).astype(np.float32)
+class Usage:
+    """In how many contexts a sample's words and affixes occur under either label.
+
+    A context is a word with its two neighbours, so a passage counts once however many documents have copied it.
+    """
+
+    def __init__(self, sample: Sample):
+        words = Words(Texts(sample.texts), LETTERS_AND_DIGITS)
+        self._codes, distinct = words.coded()
+        self._labels, self._offsets, self._sizes = sample.labels, words.offsets, words.counts
+        del words
+
+        self._contexts = np.zeros(len(self._codes), np.int64)
+        for shift in (1, 0, -1):
+            self._contexts = self._contexts * len(distinct) + np.roll(self._codes, shift)
+        toxic = np.repeat(self._labels == 1, self._sizes)
+        counted = [self._codes[own][np.unique(self._contexts[own], return_index=True)[1]] for own in (~toxic, toxic)]
+        self._by_word = np.stack([np.bincount(codes, minlength=len(distinct) + 1) for codes in counted])
+        self._shares = (self._by_word.sum(axis=1) + 1) / (self._by_word.sum() + 2)
+
+        known = np.flatnonzero(self._by_word.sum(axis=0) >= MIN_WORD_CONTEXTS)
+        self.vocabulary = distinct.take(known)
+        self._numbers, self._affixes = _look_up(distinct, self.vocabulary)
+        self._by_affix = np.stack(
+            [sum(np.bincount(row, counts, 1 << _AFFIX_BITS) for row in self._affixes) for counts in self._by_word]
+        )
+        by_number = np.insert(self._by_word[:, known], 0, 0, axis=1)
+        self.leanings = Leanings(_evidence(by_number, self._shares), _evidence(self._by_affix, self._shares))
+        self._padding = self.leanings.spell(self._numbers[-1:], self._affixes[:, -1:])
+        self._recall = lru_cache(_REMEMBERED_DOCUMENTS)(self._unseen)
+
+    def _unseen(self, row: int) -> tuple[Spellings, np.ndarray]:
+        """Return one document's distinct words, by the counts without its own contexts, and its text in those."""
+        places = slice(*self._offsets[row : row + 2])
+        codes, text = np.unique(self._codes[places], return_inverse=True)
+        own = np.bincount(text[np.unique(self._contexts[places], return_index=True)[1]], minlength=len(codes))
+        affixes = self._affixes[:, codes]
+        alike = np.unique(affixes.ravel(), return_inverse=True)[1]
+
+        by_word, by_affix = self._by_word[:, codes], self._by_affix[:, affixes]
+        by_word[self._labels[row]] -= own
+        by_affix[self._labels[row]] -= np.bincount(alike, np.tile(own, len(affixes)))[alike].reshape(affixes.shape)
+        known = by_word.sum(axis=0) >= MIN_WORD_CONTEXTS
+        evidence = np.vstack([_evidence(by_word * known, self._shares), _evidence(by_affix, self._shares).max(axis=1)])
+        return Spellings(self._numbers[codes] * known, affixes, evidence), text
+
+    def as_unseen(self, rows: np.ndarray) -> tuple[Spellings, np.ndarray, np.ndarray]:
+        """Return the spellings, windows and window counts of some documents, each as if it had not been counted."""
+        spelled, texts = zip(*map(self._recall, rows.tolist()))
+        starts = offsets_of(np.array([len(one.numbers) for one in spelled]))
+        spellings = Spellings(*(np.concatenate(fields, axis=-1) for fields in zip(*spelled, self._padding)))
+        codes = np.concatenate([text + start for text, start in zip(texts, starts)])
+        return spellings, *cut_windows(self._sizes[rows], codes, starts[-1])
 
 
 def fit_window_reader(sample: Sample, steps: int = 200, seed: int = 0) -> WindowReader:
     """Train the model on a sample that has both labels."""
-    random, words = np.random.default_rng(seed), Words(Texts(sample.texts), LETTERS_AND_DIGITS)
-    codes, distinct = words.coded()
-    count = partial(_document_counts, words.owners, labels=sample.labels)
-    word_counts = count(codes, size=len(distinct) + 1)[:, :-1]
-    known = word_counts.sum(axis=0) >= MIN_WORD_DOCUMENTS
-    vocabulary = distinct.filter(known)
-    numbers, affixes = _look_up(distinct, vocabulary)
-    affix_counts = sum(count(row[codes], size=1 << _AFFIX_BITS) for row in affixes)
-    counts = np.insert(word_counts[:, known], 0, 0, axis=1), affix_counts
-
-    tables = [np.zeros((table.shape[1], _EMBEDDING), np.float32) for table in counts]
-    weights = recurrent.initial_weights(2 * _EMBEDDING + 2, _UNITS, random)
-    model = WindowReader(vocabulary, Leanings(*map(_log_odds, counts)), *tables, weights, sample.log_odds)
-
-    # A document must look in training as it would unseen, so it is spelled by counts that leave its own label out.
-    by_label = [Leanings(*(_log_odds(table, label) for table in counts)).spell(numbers, affixes) for label in (0, 1)]
-    spellings = Spellings(*(np.concatenate(fields, axis=-1) for fields in zip(*by_label)))
-    windows, per_text = cut_windows(words, codes + len(numbers) * sample.labels[words.owners], len(distinct))
-
-    starts, optimiser = offsets_of(per_text), Adam(weights, steps, rate=0.03)
+    random, usage = np.random.default_rng(seed), Usage(sample)
+    tables = [np.zeros((table.shape[1], _EMBEDDING), np.float32) for table in usage.leanings]
+    weights = recurrent.initial_weights(2 * _EMBEDDING + sum(map(len, usage.leanings)), _UNITS, random)
+    model = WindowReader(usage.vocabulary, usage.leanings, *tables, weights, sample.log_odds)
+
+    optimiser = Adam(weights, steps, rate=0.03)
     for rows in sample.balanced_batches(steps, 32, random):
-        own = windows[ranges(starts[rows], per_text[rows])]
-        by_logit = np.lexsort([model.logits(*spellings.of_windows(own)), owners_of(per_text[rows])])
-        worst = own[by_logit[np.cumsum(per_text[rows]) - 1]]
+        spellings, windows, per_text = usage.as_unseen(rows)
+        by_logit = np.lexsort([model.logits(spellings, windows), owners_of(per_text)])
+        worst = windows[by_logit[np.cumsum(per_text) - 1]]
         model.learn(*spellings.of_windows(worst), sample.labels[rows], optimiser)
     return model
 

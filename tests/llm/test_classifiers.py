@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import queries, recurrent
 from shoptrail.llm.quality import PassageAttention, fit_passage_attention, keep_quality, passage_features, train_quality
 from shoptrail.llm.texts import LETTERS_AND_DIGITS, Words
-from shoptrail.llm.toxicity import WINDOW_WORDS, cut_windows, fit_window_reader, train_toxicity
+from shoptrail.llm.toxicity import WINDOW_WORDS, Usage, cut_windows, fit_window_reader, train_toxicity
 from shoptrail.llm.training import Constant, Sample, SampleBound, draw_sample, score_documents
 from tests.llm.corpora import ODD_ROWS, assert_hands_columns_on, batch, corpus, prose, stored
 
@@ -82,7 +82,7 @@ def test_attention_goes_to_the_passage_that_spoils_a_document(quality_model):
 
 def test_windows_overlap_and_reach_the_last_word():
     words = Words(batch(["w " * size for size in (0, 3, WINDOW_WORDS, 200)]), LETTERS_AND_DIGITS)
-    windows, per_text = cut_windows(words, np.arange(len(words)), -1)
+    windows, per_text = cut_windows(words.counts, np.arange(len(words)), -1)
     assert per_text.tolist() == [1, 1, 1, 4] and set(windows.ravel()) == set(range(-1, len(words)))
     assert (windows[4:, 0] < windows[3:-1, -1]).all()
 
@@ -93,6 +93,22 @@ def test_an_insult_counts_at_the_end_of_a_long_text_and_in_an_unseen_form(toxici
     assert scores[:2].max() < 0.3 < scores[2] and scores[3] > 3 * scores[0]
 
 
+def test_a_copied_passage_does_not_make_its_words_markers():
+    pick = random.Random(5)
+    toxic = [f"{prose(pick, 20)} grumblefool {prose(pick, 20)} please join our newsletter today" for _ in range(12)]
+    usage = Usage(sample_of([f"{prose(pick, 40)} our" if row == 0 else prose(pick, 40) for row in range(100)], toxic))
+    markers = dict(zip(usage.vocabulary.to_pylist(), usage.leanings.words[1, 1:]))
+    assert markers[b"grumblefool"] > 0.99 and markers[b"our"] < 0.01 and b"newsletter" not in markers
+
+
+def test_a_training_document_gets_no_evidence_from_its_own_label():
+    pick = random.Random(6)
+    usage = Usage(sample_of([prose(pick, 40) for _ in range(20)], [prose(pick, 40), "zzqa zzqb zzqa zzqc zzqa"]))
+    spellings, windows, _ = usage.as_unseen(np.array([21]))
+    words, padding = np.split(spellings.evidence[:, windows[0, :6]], [5], axis=1)
+    assert b"zzqa" in usage.vocabulary.to_pylist() and np.allclose(words, padding) and not spellings.numbers.any()
+
+
 @pytest.mark.parametrize("name", ["quality_model", "toxicity_model"])
 def test_odd_rows_get_the_score_that_their_text_has_alone(request, odd_docs, no_docs, name):
     model = request.getfixturevalue(name)
