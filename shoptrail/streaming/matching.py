@@ -64,8 +64,9 @@ class Matcher:
 
     def _changes(self, events: DataFrame, commit_id: str) -> DataFrame:
         new_seekers, new_offers = events.where("seeks"), events.where("NOT seeks").select(*self._place, "ts")
-        searched = self._reaching(new_seekers, self.ahead)
-        touched = self._reaching(new_offers, not self.ahead).union(new_seekers.select(*self._place, "ts"))
+        searched = self._reaching(new_seekers, self.ahead).select(*self._place)
+        offered_to = self._reaching(new_offers, not self.ahead).select(*self._place)
+        touched = offered_to.union(new_seekers.select(*self._place))
         offers = self._reaching(self._offers.read(among=searched).unionByName(new_offers), not self.ahead)
         moments = (
             self.seekers.read(among=touched, before=commit_id)
