@@ -7,18 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.times import day_of
-from shoptrail.session import shuffle_partitions
 from shoptrail.sources.folders import exists, publish
 from shoptrail.sources.tables import empty_table
 
-# With more partitions than this, a write is rebalanced so that a few rows do not make as many tiny files.
-MAX_UNBALANCED_FILES = 32
-
 
 def in_few_files(rows: DataFrame, day: Column) -> DataFrame:
-    """Prepare a batch of rows for being written by `day`."""
-    if shuffle_partitions(rows.sparkSession) <= MAX_UNBALANCED_FILES:
-        return rows
+    """Prepare rows for being written by `day`: a quiet day gets one file, and a busy one as many as its size needs."""
     return rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
 
 

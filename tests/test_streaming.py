@@ -263,8 +263,7 @@ def test_invalid_lines_are_kept_and_the_session_is_left_as_it_was(spark, odd_sho
     assert not set(STREAMING_SETTINGS) & set(spark.conf.getAll)
 
 
-def test_files_per_batch_and_right_sized_files_on_many_partitions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shoptrail.sinks.daily_files.MAX_UNBALANCED_FILES", 1)
+def test_files_per_batch_and_right_sized_files(spark, tmp_path):
     source = write_tables(tmp_path / "source", ads_log=clicks(*[line(JUNE_24, user) for user in range(50)]))
     add_file(source, "ads_log", clicks(*[line(JUNE_24, user) for user in range(25, 75)]))
     counts = jobs.user_ad_counts(spark, source, StreamOptions(output=str(tmp_path), files_per_batch=1))
