@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import own_time
 from shoptrail.functions.times import HOUR_S, interval_start, plus_seconds, slides_per_span
+from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
 from shoptrail.streaming.runtime import StreamOptions, StreamRun
@@ -68,11 +69,11 @@ def ad_click_trend(
         def advance(changed: DataFrame, _: str) -> None:
             known = arrivals.read().unionByName(changed)
             horizon = known.select(plus_seconds(F.max("arrival_start"), -span_s)).scalar()
-            recent = known.where(F.col("arrival_start") > horizon).groupBy("arrival_start", "bucket_start")
-            arrivals.overwrite(recent.agg(F.expr("max(click_count) AS click_count")))
-
-            buckets = arrivals.read().where("bucket_start IS NOT NULL").groupBy("bucket_start")
-            trend.overwrite(buckets.agg(F.expr("sum(click_count) AS click_count")))
+            in_span = known.where(F.col("arrival_start") > horizon).groupBy("arrival_start", "bucket_start")
+            recent = in_span.agg(F.expr("max(click_count) AS click_count"))
+            buckets = recent.where("bucket_start IS NOT NULL").groupBy("bucket_start")
+            snapshot = buckets.agg(F.expr("sum(click_count) AS click_count"))
+            side_by_side(spark, lambda: arrivals.overwrite(recent), lambda: trend.overwrite(snapshot))
             if options.follow or run.preview_rows:
                 print_trend(trend.read())
 
