@@ -4,6 +4,9 @@ Lines end at line feeds and are compared without their outer spaces, tabs and ca
 over, so they neither break a run nor count for it. Documents are ordered by id, null ids last. A run of lines is a
 *later copy* if the same run also starts at an earlier line, in another document or in its own. The first occurrence
 of every line therefore stays. Rows that share both id and text are one document, and are treated alike.
+
+A word or two, such as a one-word answer, can recur without anything having been copied. Such a run stays, unless it is
+long or holds a line that many documents share.
 """
 
 from pyspark.sql import DataFrame
@@ -13,23 +16,39 @@ from shoptrail.llm.suffix_array import BLOCK_SUFFIXES, longest_repeats
 from shoptrail.llm.tables import document_key, free_name
 from shoptrail.workspace import written
 
-# Shorter runs, such as a closing brace or a one-word answer, recur without anything having been copied.
-MIN_RUN_CHARS = 50
+# Any one of these rules out chance: a run's words, its characters, or the documents that share one of its lines.
+COPIED_WORDS = 3
+COPIED_CHARS = 50
+COMMON_LINE_DOCUMENTS = 20
 
 _MARGIN = r"' \t\r'"
+_WORD_GAP = r"'[ \t\r]+'"
+_MEASURES = ("chars", "words", "common")
+
+
+def _is_copy(total: str, min_chars: int) -> str:
+    """Return the condition on which a repeated run goes. `total` is its sum of a measure, with {0} for the name."""
+    chars, words, common = map(total.format, _MEASURES)
+    return f"{chars} >= {min_chars} AND ({words} >= {COPIED_WORDS} OR {chars} >= {COPIED_CHARS} OR {common} > 0)"
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """Return the lines that occur more than once, each with an id, `symbol`, that 128 bits of hash decide."""
+    """Return the lines that occur more than once, each with an id, `symbol`, that 128 bits of hash decide.
+
+    `words` are counted as far as they matter, and `common` is 1 for a line that many documents share, or else 0.
+    """
     described = f"""transform(transform(split(text, '\\n'), line -> btrim(line, {_MARGIN})), (line, number) -> struct(
-        number AS line, length(line) AS chars, xxhash64(line) AS hash, xxhash64(1, line) AS second_hash))"""
+        number AS line, length(line) AS chars, size(split(line, {_WORD_GAP}, {COPIED_WORDS})) AS words,
+        xxhash64(line) AS hash, xxhash64(1, line) AS second_hash))"""
     filled = F.expr(f"posexplode(filter({described}, line -> line.chars > 0)) AS (ordinal, about)")
     lines = written(docs.select(document_key().alias("document"), "text").select("document", filled))
     lines = lines.select("document.*", "ordinal", "about.*")
 
     hashes = ["hash", "second_hash"]
-    repeated = lines.groupBy(*hashes).count().where("count > 1").sortWithinPartitions(*hashes)
-    symbols = written(repeated.select(*hashes, F.monotonically_increasing_id().alias("symbol")))
+    common = F.expr(f"int(count(DISTINCT struct(doc_id, text_hash)) >= {COMMON_LINE_DOCUMENTS}) AS common")
+    counts = lines.groupBy(*hashes).agg(F.expr("count(*) AS count"), common)
+    repeated = counts.where("count > 1").sortWithinPartitions(*hashes)
+    symbols = written(repeated.select(*hashes, "common", F.monotonically_increasing_id().alias("symbol")))
     return lines.join(symbols, hashes).drop(*hashes).distinct()
 
 
@@ -45,31 +64,33 @@ def _sequences(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
         .selectExpr(
             "*",
             f"count(*) OVER ({whole}) AS size",
-            f"sum(chars) OVER ({whole}) AS all_chars",
+            *[f"sum({name}) OVER ({whole}) AS all_{name}" for name in _MEASURES],
             f"count(*) OVER ({whole} ORDER BY ordinal DESC) AS remaining",
-            f"sum(chars) OVER ({whole} ORDER BY ordinal DESC) AS remaining_chars",
+            *[f"sum({name}) OVER ({whole} ORDER BY ordinal DESC) AS remaining_{name}" for name in _MEASURES],
         )
     )
-    long_enough = measured.where(f"size >= {min_lines} AND all_chars >= {min_chars}")
-    numbered = long_enough.sortWithinPartitions(*in_order, "ordinal").withColumn("at", F.monotonically_increasing_id())
-    return written(numbered.drop("ordinal", "stretch", "all_chars"))
+    candidates = measured.where(f"size >= {min_lines}").where(_is_copy("all_{0}", min_chars))
+    numbered = candidates.sortWithinPartitions(*in_order, "ordinal").withColumn("at", F.monotonically_increasing_id())
+    return written(numbered.drop("ordinal", "stretch", *[f"all_{name}" for name in _MEASURES]))
 
 
 def later_copies(
-    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1, block_suffixes: int = BLOCK_SUFFIXES
+    docs: DataFrame, min_chars: int = 0, min_lines: int = 1, block_suffixes: int = BLOCK_SUFFIXES
 ) -> DataFrame:
     """Find the later copies that cannot be extended and have at least `min_lines` lines and `min_chars` characters.
 
-    Returns the `document` key, and `first_line` and `last_line`, counted from 0. Runs may overlap.
+    Returns the `document` key, and `first_line` and `last_line`, counted from 0. Runs may overlap. Those of a word or
+    two that may have recurred by chance are left out.
     """
     lines = _sequences(docs, min_chars, min_lines)
     repeats = longest_repeats(lines, block_suffixes).where(f"repeat >= {max(min_lines, 1)}")
     runs = repeats.groupBy(F.expr("at + repeat - 1 AS last")).agg(F.expr("min(at) AS at"))
-    ends = lines.selectExpr("at AS last", "line AS last_line", "remaining_chars - chars AS chars_after")
+    after = [f"remaining_{name} - {name} AS {name}_after" for name in _MEASURES]
+    ends = lines.selectExpr("at AS last", "line AS last_line", *after)
     return (
         runs.join(ends, "last")
         .join(lines, "at")
-        .where(f"remaining_chars - chars_after >= {min_chars}")
+        .where(_is_copy("remaining_{0} - {0}_after", min_chars))
         .selectExpr("struct(doc_id, text_hash) AS document", "line AS first_line", "last_line")
     )
 
@@ -91,7 +112,7 @@ def _without_copies(docs: DataFrame, min_chars: int, min_lines: int) -> tuple[Da
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1, keep_emptied: bool = True
+    docs: DataFrame, min_chars: int = 0, min_lines: int = 1, keep_emptied: bool = True
 ) -> DataFrame:
     """Delete the `later_copies` from `text`, together with the blank lines inside them.
 
@@ -104,7 +125,7 @@ def remove_repeated_lines(
     return rewritten.drop(runs)
 
 
-def report_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1) -> DataFrame:
+def report_repeated_lines(docs: DataFrame, min_chars: int = 0, min_lines: int = 1) -> DataFrame:
     """Return every row's `doc_id`, its `text` as `remove_repeated_lines` leaves it, and the deleted `runs`."""
     rewritten, runs = _without_copies(docs.select("doc_id", "text"), min_chars, min_lines)
     return rewritten.selectExpr("doc_id", "text", f"coalesce({runs}, array()) AS runs")

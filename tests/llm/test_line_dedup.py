@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -22,7 +23,9 @@ def shared(a, b):
 
 def brute_force(rows, min_chars, min_lines):
     """Compare the lines from each line on with those from every earlier line on."""
-    earlier, rewritten = [], {}
+    earlier, rewritten, documents = [], {}, Counter()
+    for _, text in set(rows):
+        documents.update({line.strip(" \t\r") for line in (text or "").split("\n")})
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines = (text or "").split("\n")
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
@@ -30,7 +33,10 @@ def brute_force(rows, min_chars, min_lines):
         for start in range(len(filled)):
             suffix = [line for _, line in filled[start:]]
             size = max((shared(suffix, other) for other in earlier), default=0)
-            if size >= min_lines and sum(map(len, suffix[:size])) >= min_chars:
+            run = suffix[:size]
+            chars, words = sum(map(len, run)), len(" ".join(run).split())
+            by_chance = words <= 2 and chars < 50 and all(documents[line] < 20 for line in run)
+            if size >= min_lines and chars >= min_chars and not by_chance:
                 deleted.update(range(filled[start][0], filled[start + size - 1][0] + 1))
             earlier.append(suffix)
         rewritten[doc_id, text] = text and "\n".join(line for number, line in enumerate(lines) if number not in deleted)
@@ -78,6 +84,42 @@ def test_odd_rows_keep_their_first_copies_and_short_lines(spark):
     assert counted(row[:2] for row in found) == counted(wanted)
 
 
+def between_unique_lines(doc_id, *lines):
+    return doc_id, "\n".join([f"Before {doc_id}.", *lines, f"After {doc_id}."])
+
+
+def test_a_short_line_that_hundreds_of_documents_share_stays_only_in_the_first(spark):
+    # The footer is made up for the test.
+    footer = "Sign up for our weekly offers."
+    assert len(footer) == 30
+    rows = [between_unique_lines(doc_id, footer) for doc_id in range(300)]
+    found = sorted(report_repeated_lines(corpus(spark, rows)).collect())
+    assert found == [(*rows[0], []), *((*between_unique_lines(doc_id), [(1, 1)]) for doc_id in range(1, 300))]
+
+
+def test_only_a_word_or_two_that_few_documents_share_are_spared(spark):
+    # Made up for the test: a run, the documents that hold it, and whether its later copies go.
+    cases = [
+        ("All rights reserved.", 2, True),
+        ("Home\n\nAbout\tus", 2, True),
+        ("Thank  you.", 2, False),
+        ("文" * 50, 2, True),
+        ("文" * 49, 2, False),
+        ("Advertisement", 20, True),
+        ("Read more", 19, False),
+    ]
+    rows, wanted = [], []
+    for run, documents, goes in cases:
+        for copy in range(documents):
+            rows.append(between_unique_lines(len(rows), run))
+            wanted.append(between_unique_lines(len(wanted)) if goes and copy else rows[-1])
+    # Neither repeats within a document nor equal rows are further documents, and chance repeats do not add up.
+    spared = [(100, "\n".join(f"Question {number}?\nYes." for number in range(25))), *[rows[-1]] * 2]
+    spared.append(between_unique_lines(101, "Thank  you.", "Yes."))
+    found = remove_repeated_lines(corpus(spark, rows + spared), keep_emptied=False)
+    assert counted(found) == counted(wanted + spared)
+
+
 def test_no_documents_have_no_runs(no_docs):
     assert report_repeated_lines(no_docs).collect() == []
 
@@ -93,4 +135,4 @@ def test_a_run_of_thousands_of_lines_and_a_line_repeated_as_often(spark):
 def test_the_report_on_the_smallest_sample_corpus(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     found = queries.line_dedup_report(spark, source).select("doc_id", "text")
-    assert counted(found) == counted(brute_force(stored(source, "documents", "doc_id", "text"), 50, 1))
+    assert counted(found) == counted(brute_force(stored(source, "documents", "doc_id", "text"), 0, 1))
