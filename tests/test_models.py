@@ -7,8 +7,9 @@ import pytest
 
 from shoptrail import jobs
 from shoptrail.models.classifier import fit_encoding
+from shoptrail.session import default_settings
 from tests.made_up import JUNE_24, action, odd_tables, write_tables
-from tests.support import job_name, query, rows, rows_of, stated_result
+from tests.support import final_plan, job_name, query, rows, rows_of, stated_result
 
 pytestmark = pytest.mark.filterwarnings("error:.*had not (converged|settled)")
 
@@ -174,6 +175,20 @@ def test_every_keyword_is_routed_by_its_clicks_its_words_or_popularity(spark, tm
     assert routes == {"green tea": [8, 7, 1], "mug": [9, 1, 2], "black tea": [8, 7, 1], "sofa": [1, 2, 8]}
 
 
+def test_long_keywords_are_routed_by_all_their_words_without_being_broadcast(spark, tmp_path):
+    pasted = [" ".join(f"w{text}x{word}" for word in range(1000)) + " tea" for text in range(5)]
+    actions = [
+        action("a", "2019-06-20 10:00:00", search_keyword="tea"),
+        action("a", "2019-06-20 10:00:01", click_category_id=7),
+        *[action("b", "2019-06-20 10:00:00", click_category_id=category) for category in (1, 1, 2, 2)],
+        *[action("c", "2019-06-25 10:00:00", search_keyword=keyword) for keyword in pasted],
+    ]
+    with default_settings(spark, {"spark.sql.maxBroadcastTableSize": "16m"}):
+        routes = jobs.search_category_model(spark, write_tables(tmp_path, user_visit_action=actions))
+        assert ranked_lists(routes) == dict.fromkeys(["tea", *pasted], [7, 1, 2])
+        assert "BroadcastExchange" not in final_plan(routes)
+
+
 def ranked_lists(result):
     lists = defaultdict(list)
     for owner, rank, product in rows(result):
