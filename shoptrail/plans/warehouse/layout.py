@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import INVALID_DAY, dated, decode_actions, in_sequence, with_day_folder
 from shoptrail.functions.times import parse_date, parse_time
+from shoptrail.operators.skew import count_copies
 from shoptrail.session import side_by_side
 from shoptrail.sinks.daily_files import replace_days
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
@@ -55,7 +56,7 @@ def compact_actions(spark: SparkSession, source: str, days: Sequence[str] = (),
         # Unlike the derived column, the stored one lets the scan skip the other days.
         rows = rows.where(F.col("date").isin(*days))
 
-    stored = replace_days(rows.distinct(), f"{folder}/{ACTIONS}.parquet", "day")
+    stored = replace_days(count_copies(rows).drop("copies"), f"{folder}/{ACTIONS}.parquet", "day")
     before = rows.groupBy("day").agg(F.expr("count(*) AS rows_in"))
     after = stored.groupBy("day").agg(F.expr("count(*) AS rows_out"))
     return before.join(after, "day").selectExpr("*", "rows_in - rows_out AS rows_removed")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import ID_LISTS
 from shoptrail.functions.lists import has_bad_id
 from shoptrail.functions.times import day_of, parse_date, parse_time
+from shoptrail.operators.skew import count_copies
 from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
 from shoptrail.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def _unknown_ids(ids: DataFrame, dimension: DataFrame, check: str) -> DataFrame:
 
 
 def _repeated_rows(raw: DataFrame) -> DataFrame:
-    return raw.groupBy(raw.columns).count().selectExpr("coalesce(sum(count - 1), 0) AS repeated_row")
+    return count_copies(raw).selectExpr("coalesce(sum(copies - 1), 0) AS repeated_row")
 
 
 def check_actions(raw: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:

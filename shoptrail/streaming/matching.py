@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import timed
 from shoptrail.functions.times import interval_start, plus_seconds
 from shoptrail.operators.joins import split_join
+from shoptrail.operators.skew import count_copies, in_bounded_tasks
 from shoptrail.session import side_by_side
 from shoptrail.sinks.keyed_table import TableSpec
 from shoptrail.sources.schemas import AD_CLICKS, AD_IMPRESSIONS
@@ -43,7 +44,7 @@ class Matcher:
         """Start matching a stream, and hand the rows of `seekers` that each batch changes to `on_changes`."""
 
         def match_batch(batch: DataFrame, commit_id: str) -> None:
-            distinct = batch.groupBy(*self._place, "ts", "seeks").agg(F.expr("count(*) AS added"))
+            distinct = count_copies(batch).withColumnRenamed("copies", "added")
             with cached(distinct), cached(self._changes(distinct, commit_id)) as changed:
                 side_by_side(
                     self.run.spark,
@@ -68,11 +69,14 @@ class Matcher:
         offered_to = self._reaching(new_offers, not self.ahead).select(*self._place)
         touched = offered_to.union(new_seekers.select(*self._place))
         offers = self._reaching(self._offers.read(among=searched).unionByName(new_offers), not self.ahead)
-        moments = (
+        nearby = (
             self.seekers.read(among=touched, before=commit_id)
             .unionByName(new_seekers, allowMissingColumns=True)
             .unionByName(offers.selectExpr("*", "ts AS offer"), allowMissingColumns=True)
-            .repartition(*self._place)
+        )
+        # An offer stands in two stretches, so the events make up to twice as many rows.
+        moments = (
+            in_bounded_tasks(nearby, self._place, 2 * events.count())
             .groupBy(*self._place, "ts")
             .agg(*[F.max(name).alias(name) for name in ("copies", "added", "match", "offer")])
         )

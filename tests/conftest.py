@@ -47,3 +47,10 @@ def hot_groups(monkeypatch):
     """Make the larger groups of small tables count as hot, so that they take the way meant for huge ones."""
     monkeypatch.setattr("shoptrail.operators.skew.PROBE_FRACTION", 1.0)
     monkeypatch.setattr("shoptrail.operators.skew.MIN_HOT_ROWS", 1)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Give a task about 100 rows to group, so that small tables need more tasks than the session has partitions."""
+    monkeypatch.setattr("shoptrail.operators.skew.PROBE_FRACTION", 1.0)
+    monkeypatch.setattr("shoptrail.operators.skew.ROWS_PER_TASK", 100)

@@ -1,5 +1,6 @@
 """Properties of the physical plans on which behaviour at scale rests."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -69,6 +70,14 @@ def test_the_pairs_of_many_ads_are_spread_over_all_tasks(spark, tmp_path):
     assert_spread_evenly(jobs.approx_ad_audience_overlap(spark, write_tables(tmp_path, ad_impression_log=log)), 124_750)
 
 
+def test_the_quality_report_groups_whole_rows_in_as_many_tasks_as_they_need(spark, tmp_path, small_tasks):
+    actions = [action(f"s{number % 1900}", "2019-06-05 10:00:00") for number in range(2000)]
+    report = jobs.action_quality_report(spark, write_tables(tmp_path, user_visit_action=actions))
+    shuffles = re.findall(r"hashpartitioning\(date#.*, (\d+)\), (\w+)", final_plan(report))
+    assert set(shuffles) == {("20", "REPARTITION_BY_NUM")}
+    assert ("repeated_row", 100, 2000) in report.collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptrail import jobs
 from shoptrail.plain_sql import has_plain_sql
@@ -206,6 +207,21 @@ def test_a_batch_writes_only_the_matches_that_it_adds_or_improves(spark, tmp_pat
     assert sorted(row.delay_ms for row in matches.collect()) == sorted([*range(4998), 0, 1, 2])
 
 
+def test_a_large_batch_is_matched_in_small_tasks(spark, tmp_path, small_tasks, monkeypatch):
+    def measure_and_upsert(table, changed, **options):
+        sizes.extend(size for _, size in changed.groupBy(F.spark_partition_id()).count().collect())
+        upsert(table, changed, **options)
+
+    sizes, upsert = [], KeyedTable.upsert
+    monkeypatch.setattr(KeyedTable, "upsert", measure_and_upsert)
+    matches = Feed(spark, tmp_path, jobs.ad_impression_match).run(
+        ads_log=clicks(*[line(JUNE_24 + user, user) for user in range(1000)]),
+        ad_impression_log=clicks(*[line(JUNE_24, user) for user in range(1000)]),
+    )
+    assert rows(matches.select("user_id", "delay_ms")) == [(user, user) for user in range(1000)]
+    assert sum(sizes) == 2000 and max(sizes) < 100
+
+
 def test_the_printed_trend_has_every_bucket_in_order(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path, jobs.ad_click_trend, preview_rows=10)
     feed.run(ads_log=records([(JUNE_24, line(JUNE_24 - bucket * 10_000)) for bucket in range(1200)]))

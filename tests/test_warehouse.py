@@ -4,10 +4,12 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail import jobs
 from shoptrail.plans.warehouse.layout import QUARANTINE
 from shoptrail.plans.warehouse.merges import DAILY_CATEGORIES, SESSIONS, IncrementalTable
+from shoptrail.sinks.daily_files import replace_days
 from shoptrail.sinks.keyed_table import KeyedTable
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
 from shoptrail.sources.tables import read_actions, read_table
@@ -68,6 +70,19 @@ def test_compacting_one_day_leaves_the_others_untouched(spark, odd_shop, tmp_pat
     assert len(again) == days and not any(removed for *_, removed in again)
 
 
+def test_a_busy_day_is_compacted_in_small_tasks_into_one_file(spark, tmp_path, small_tasks, monkeypatch):
+    def measure_and_replace(kept, *place):
+        sizes.extend(size for _, size in kept.groupBy(F.spark_partition_id()).count().collect())
+        return replace_days(kept, *place)
+
+    sizes = []
+    monkeypatch.setattr("shoptrail.plans.warehouse.layout.replace_days", measure_and_replace)
+    actions = [action(f"s{number % 1900}", "2019-06-05 10:00:00") for number in range(2000)]
+    source, output = write_tables(tmp_path / "source", user_visit_action=actions), tmp_path / "output"
+    assert rows(jobs.compact_actions(spark, source, output=str(output))) == [("2019-06-05", 2000, 1900, 100)]
+    assert max(sizes) < 150 and len(list(output.rglob("part-*.parquet"))) == 1
+
+
 def test_compaction_refuses_to_write_into_its_source(spark, odd_shop):
     with pytest.raises(ValueError, match="other than its source"):
         jobs.compact_actions(spark, odd_shop, output=f"{odd_shop}/")
