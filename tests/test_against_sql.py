@@ -20,6 +20,7 @@ ORDERING_GROUPS = [
     jobs.ad_area_hoppers,
     jobs.order_payment_reconciliation,
 ]
+COUNTING_COPIES = [jobs.action_quality_report]
 
 
 @pytest.mark.parametrize("job", STATED, ids=job_name)
@@ -35,6 +36,11 @@ def test_with_hot_groups(spark, odd_shop, hot_groups, monkeypatch, job):
     assert_matches_plain_sql(job(spark, odd_shop), job, odd_shop)
 
 
+@pytest.mark.parametrize("job", COUNTING_COPIES, ids=job_name)
+def test_with_rows_dealt_over_many_tasks(spark, odd_shop, hot_groups, small_tasks, job):
+    assert_matches_plain_sql(job(spark, odd_shop), job, odd_shop)
+
+
 @pytest.mark.parametrize("job", cases(STATED, usually=4), ids=job_name)
 def test_on_the_sample_shop(spark, shop, job):
     assert_matches_plain_sql(job(spark, shop), job, shop)
