@@ -20,7 +20,7 @@ ORDERING_GROUPS = [
     jobs.ad_area_hoppers,
     jobs.order_payment_reconciliation,
 ]
-COUNTING_COPIES = [jobs.action_quality_report, jobs.compact_actions]
+COUNTING_COPIES = [jobs.action_quality_report, jobs.compact_actions, jobs.ad_impression_match, jobs.unpaid_order_alerts]
 
 
 @pytest.mark.parametrize("job", STATED, ids=job_name)
