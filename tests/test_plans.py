@@ -1,13 +1,14 @@
 """Properties of the physical plans on which behaviour at scale rests."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import jobs
-from shoptrail.operators.joins import skewed_join
+from shoptrail.operators.joins import skewed_join, split_join
 from shoptrail.plans.categories.popularity import rank_categories, rank_category_sessions
 from shoptrail.session import default_settings
 from shoptrail.sources.tables import read_actions
@@ -42,6 +43,17 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
         assert "skew=true" in final_plan(joined.groupBy("key").max("value", "count"))
 
 
+@pytest.mark.parametrize("copies", [0, 400])
+def test_many_rows_are_joined_with_an_aggregate_in_small_tasks(spark, hot_groups, small_tasks, copies):
+    events = spark.range(-copies, 2000, numPartitions=24).selectExpr("nullif(greatest(id, 0), 1) AS key")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = split_join(events, events.groupBy("key").count(), ["key"], "left")
+        found = joined.select("*", F.spark_partition_id()).collect()
+    expected = [(0, copies + 1)] * (copies + 1) + [(None, None)] + [(key, 1) for key in range(2, 2000)]
+    assert Counter((key, count) for key, count, _ in found) == Counter(expected)
+    assert max(Counter(task for *_, task in found).values()) < 150
+
+
 @pytest.mark.parametrize("job", [jobs.filter_sessions, jobs.approx_ad_audience_overlap, jobs.products_ordered_together])
 def test_jobs_that_combine_everything_with_everything_use_no_cross_join(spark, odd_shop, job):
     plan = final_plan(job(spark, odd_shop))

@@ -222,6 +222,16 @@ def test_a_large_batch_is_matched_in_small_tasks(spark, tmp_path, small_tasks, m
     assert sum(sizes) == 2000 and max(sizes) < 100
 
 
+def test_many_clicks_are_joined_with_their_matches_in_small_tasks(spark, tmp_path, small_tasks):
+    matches = Feed(spark, tmp_path, jobs.ad_impression_match).run(
+        ads_log=clicks(*[line(JUNE_24 + user, user) for user in range(2000)]),
+        ad_impression_log=clicks(line(JUNE_24, 7)),
+    )
+    sizes = [size for _, size in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 150
+    assert rows(matches.select("user_id", "delay_ms").dropna()) == [(7, 7)]
+
+
 def test_the_printed_trend_has_every_bucket_in_order(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path, jobs.ad_click_trend, preview_rows=10)
     feed.run(ads_log=records([(JUNE_24, line(JUNE_24 - bucket * 10_000)) for bucket in range(1200)]))
