@@ -11,7 +11,7 @@ from shoptrail.functions.lists import has_bad_id
 from shoptrail.functions.times import day_of, parse_date, parse_time
 from shoptrail.operators.skew import count_copies
 from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import read_in_small_splits, read_table
 
 
 def _format_faults(raw: DataFrame) -> DataFrame:
@@ -58,4 +58,5 @@ def check_actions(raw: DataFrame, users: DataFrame, products: DataFrame, cities:
 
 def action_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Validate the raw clickstream against its formats and dimension tables before reports rely on it."""
-    return check_actions(*[read_table(spark, source, table) for table in (ACTIONS, USERS, PRODUCTS, CITIES)])
+    dimensions = [read_table(spark, source, table) for table in (USERS, PRODUCTS, CITIES)]
+    return check_actions(read_in_small_splits(spark, source, ACTIONS), *dimensions)

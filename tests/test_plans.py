@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shoptrail import jobs
 from shoptrail.operators.joins import skewed_join, split_join
+from shoptrail.operators.skew import count_copies
 from shoptrail.plans.categories.popularity import rank_categories, rank_category_sessions
 from shoptrail.session import default_settings
+from shoptrail.sources.schemas import ACTIONS
 from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import shared_folder
-from tests.made_up import JUNE_24, action, line, records, write_tables
+from tests.made_up import JUNE_24, action, add_file, line, records, write_tables
 from tests.support import final_plan
 
 
@@ -90,6 +92,38 @@ def test_the_quality_report_groups_whole_rows_in_as_many_tasks_as_they_need(spar
     assert ("repeated_row", 100, 2000) in report.collect()
 
 
+def test_the_quality_report_groups_long_rows_in_more_tasks_than_short_ones(spark, tmp_path, small_tasks, monkeypatch):
+    def tasks(keyword):
+        actions = [action(f"s{number % 900}", "2019-06-05 10:00:00", search_keyword=keyword) for number in range(1000)]
+        source = write_tables(tmp_path / str(len(keyword)), user_visit_action=actions)
+        report = jobs.action_quality_report(spark, source)
+        assert ("repeated_row", 100, 1000) in report.collect()
+        return set(re.findall(r"hashpartitioning\(date#.*, (\d+)\), REPARTITION_BY_NUM", final_plan(report)))
+
+    monkeypatch.setattr("shoptrail.operators.skew.BYTES_PER_TASK", 200_000, raising=False)
+    assert tasks("é") == {"10"}
+    assert tasks("é" * 2000) == {"21"}
+
+
+def test_the_quality_report_reads_in_small_tasks_and_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    def measure_and_count(raw):
+        sizes.extend(size for _, size in raw.groupBy(F.spark_partition_id()).count().collect())
+        return count_copies(raw)
+
+    sizes = []
+    monkeypatch.setattr("shoptrail.plans.warehouse.quality.count_copies", measure_and_count)
+    actions = [action("s", "2019-06-05 10:00:00")]
+    source = write_tables(tmp_path, user_visit_action=actions)
+    for _ in range(11):
+        add_file(source, ACTIONS, actions)
+    # Spark counts every file as 4 MB larger than it is.
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        settings = spark.conf.getAll
+        report = jobs.action_quality_report(spark, source)
+        assert report.sparkSession is spark and spark.conf.getAll == settings
+    assert sizes == [4, 4, 4] and ("repeated_row", 11, 12) in report.collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
