@@ -12,7 +12,7 @@ from shoptrail.session import side_by_side
 from shoptrail.sinks.daily_files import replace_days
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import read_in_small_splits, read_table
 from shoptrail.workspace import output_folder
 
 QUARANTINE = TableSpec("action_quarantine", f"{SCHEMAS[ACTIONS]}, reason string")
@@ -49,7 +49,7 @@ def compact_actions(spark: SparkSession, source: str, days: Sequence[str] = (),
     folder = output_folder(spark, output)
     if folder == source.rstrip("/"):
         raise ValueError("the compacted table needs a folder other than its source")
-    rows = with_day_folder(read_table(spark, source, ACTIONS))
+    rows = with_day_folder(read_in_small_splits(spark, source, ACTIONS))
     if days:
         rows = rows.where(F.col("day").isin(*days))
     if days and INVALID_DAY not in days:

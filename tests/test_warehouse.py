@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import jobs
+from shoptrail.operators.skew import count_copies
 from shoptrail.plans.warehouse.layout import QUARANTINE
 from shoptrail.plans.warehouse.merges import DAILY_CATEGORIES, SESSIONS, IncrementalTable
+from shoptrail.session import default_settings
 from shoptrail.sinks.daily_files import replace_days
 from shoptrail.sinks.keyed_table import KeyedTable
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
@@ -83,6 +85,23 @@ def test_a_busy_day_is_compacted_in_small_tasks_into_one_file(spark, tmp_path, s
     assert max(sizes) < 150 and len(list(output.rglob("part-*.parquet"))) == 1
 
 
+def test_compaction_reads_in_small_tasks(spark, tmp_path, monkeypatch):
+    def measure_and_count(raw):
+        sizes.extend(size for _, size in raw.groupBy(F.spark_partition_id()).count().collect())
+        return count_copies(raw)
+
+    sizes = []
+    monkeypatch.setattr("shoptrail.plans.warehouse.layout.count_copies", measure_and_count)
+    actions = [action("s", "2019-06-05 10:00:00")]
+    source = write_tables(tmp_path, user_visit_action=actions)
+    for _ in range(11):
+        add_file(source, ACTIONS, actions)
+    # Spark counts every file as 4 MB larger than it is.
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert rows(jobs.compact_actions(spark, source)) == [("2019-06-05", 12, 1, 11)]
+    assert sizes == [4, 4, 4]
+
+
 def test_compaction_refuses_to_write_into_its_source(spark, odd_shop):
     with pytest.raises(ValueError, match="other than its source"):
         jobs.compact_actions(spark, odd_shop, output=f"{odd_shop}/")
