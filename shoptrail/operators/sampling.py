task_session_report: stop regrouping sessions for every analysis

Symptom: task_session_report wrote 623 MB of shuffle and read 664 MB for 0.05 GB of input.
Evidence: Each analysis regrouped sessions that the selection had already grouped: 142 MB to repeat them per task, about 220 MB to count by session and category for the two rankings, 94 MB to number all of them for a 10 percent sample, and 60 MB to find their users again.
Fix: Only sessions that a date bound cuts or several users share are regrouped, both rankings share one checkpointed join that leaves hot sessions in place, and the sample numbers only the sessions that can win, by one row per task and hour that is broadcast after a size check.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 830 -> 759 s, shuffle 6.04 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 310 -> 225 MB; at 6 GB of input CPU 2701 -> 2455 s, shuffle 37.17 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 6.74 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 672 -> 706 MB; with hot keys, at 1 GB of input CPU 732 -> 786 s, shuffle 6.90 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 310 -> 252 MB.

@@ -3,23 +3,45 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import skewed_join
 from shoptrail.operators.ranking import number_rows
+from shoptrail.workspace import checkpointed
 
 # A stratum is numbered in 2 ** 10 shards, by the leading bits of each row's lot.
 SHARD_BITS = 10
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, percent: int, seed: int) -> DataFrame:
+def _shortlisted(lots: DataFrame, strata: Sequence[str], percent: int, quota: str) -> DataFrame:
+    """Add `stratum_size`, and leave out rows that cannot win.
+
+    Twice as many lots count as low as are to be drawn. Where these fill the quota, no higher lot is needed. Any other
+    stratum keeps all its rows.
+    """
+    low = F.col("_lot") <= -(2**63) + (2**64 - 1) * min(2 * percent, 100) // 100
+    counts = lots.groupBy(*strata).agg(F.expr("count(*) AS stratum_size"), F.count_if(low).alias("_low_lots"))
+    sizes = checkpointed(counts.selectExpr(*strata, "stratum_size", f"_low_lots < {quota} AS _unfilled"))
+    return skewed_join(lots, sizes, strata, lookup_rows=sizes.count()).where(low | F.col("_unfilled"))
+
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], key: str, percent: int, seed: int, shortlist: bool = False
+) -> DataFrame:
     """Draw `percent` of each stratum's rows, rounded up, adding `slot` (from 1) and `stratum_size`.
 
     Each row draws a lot by hashing its unique `key` with the seed, and the lowest lots win. So the sample does not
     depend on row order or partitioning, and a task that is run again draws the same rows.
+
+    A `shortlist` gives the same sample and spares most rows the shuffle, but reads `rows` once more.
     """
     if not 0 <= percent <= 100:
         raise ValueError(f"percent must lie between 0 and 100, got {percent}")
     lots = rows.selectExpr("*", f"xxhash64(bigint({seed}), {key}) AS _lot")
     lots = lots.selectExpr("*", f"shiftright(_lot, {64 - SHARD_BITS}) AS _shard")
-    numbered = number_rows(lots, strata, ["_shard"], ["_lot", key])
-    drawn = numbered.where(f"number <= (group_size * {percent} + 99) div 100")
-    return drawn.selectExpr(*rows.columns, "number AS slot", "group_size AS stratum_size")
+    size = "stratum_size" if shortlist else "group_size"
+    quota = f"({size} * {percent} + 99) div 100"
+    if shortlist:
+        lots = _shortlisted(lots, strata, percent, quota)
+    drawn = number_rows(lots, strata, ["_shard"], ["_lot", key]).where(f"number <= {quota}")
+    return drawn.selectExpr(*rows.columns, "number AS slot", f"{size} AS stratum_size")

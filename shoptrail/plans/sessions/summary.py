@@ -30,12 +30,14 @@ def summarize_sessions(actions: DataFrame) -> DataFrame:
     )
 
 
-def sample_by_hour(sessions: DataFrame, percent: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
+def sample_by_hour(
+    sessions: DataFrame, percent: int, seed: int, by: Sequence[str] = (), shortlist: bool = False
+) -> DataFrame:
     """Draw `percent`, rounded up, of the sessions whose `start_time` lies in each hour, within each `by` group."""
     starts = sessions.where("start_time IS NOT NULL").select(
         *by, interval_start("start_time", HOUR_S).alias("start_hour"), "session_id"
     )
-    sample = stratified_sample(starts, [*by, "start_hour"], "session_id", percent, seed)
+    sample = stratified_sample(starts, [*by, "start_hour"], "session_id", percent, seed, shortlist)
     return sample.selectExpr(*by, "start_hour", "slot", "stratum_size AS hour_sessions", "session_id")
 
 

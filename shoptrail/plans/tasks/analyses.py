@@ -1,6 +1,7 @@
 """The session, category and page analyses, restricted to the rows of each task.
 
-Each takes a task group with its `actions` and its `selection`, and returns rows for all of the group's tasks.
+Each takes a task group with its `actions` and its `selection`, or with the `counted_actions` of the two, and returns
+rows for all of the group's tasks.
 """
 
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.defaults import DURATION_EDGES, STEP_EDGES
 from shoptrail.functions.actions import category_clicks
 from shoptrail.operators.distributions import session_shares
-from shoptrail.operators.joins import skewed_join
+from shoptrail.operators.joins import skewed_join, split_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.categories.popularity import COUNTED_KINDS, by_popularity, count_categories
 from shoptrail.plans.pages.conversion import conversion_rates, on_flow
@@ -45,7 +46,9 @@ def summarize_tasks(group: TaskGroup, actions: DataFrame, selection: DataFrame)
             F.expr("avg(duration_s) AS avg_duration_s"),
         )
     )
-    visits = skewed_join(actions.select(*_PART, "user_id").distinct(), selection.select(*_PART, "tasks"), _PART)
+    shared = selection.where("NOT one_user").select(*_PART, "tasks")
+    sharing = skewed_join(actions.select(*_PART, "user_id").distinct(), shared, _PART).select("user_id", "tasks")
+    visits = selection.where("one_user").selectExpr("first_user AS user_id", "tasks").unionByName(sharing)
     users = group.per_task(visits.groupBy("user_id").agg(F.expr("bit_or(tasks) AS tasks")))
     user_counts = users.groupBy("task_id").agg(F.expr("count(*) AS users"))
     return figures.join(user_counts, "task_id", "left").fillna(0, ["users"])
@@ -65,25 +68,35 @@ def share_task_sessions(group: TaskGroup, selection: DataFrame) -> DataFrame:
     return measures.selectExpr("task_id", "measure", "inline(buckets)")
 
 
-def rank_task_categories(group: TaskGroup, actions: DataFrame, selection: DataFrame) -> DataFrame:
+def counted_actions(actions: DataFrame, selection: DataFrame) -> DataFrame:
+    """Return the selected sessions' clicks, orders and payments, with their categories and their mask `tasks`.
+
+    Counting by session and category first would shrink the rows too little to pay for its shuffle.
+    """
+    counted = actions.where(F.col("kind").isin(*COUNTED_KINDS.values()))
+    counted = counted.select(*_PART, "kind", "click_category_id", "order_category_ids", "pay_category_ids")
+    return split_join(counted, selection.select(*_PART, "tasks", "whole"), _PART)
+
+
+def rank_task_categories(group: TaskGroup, counted: DataFrame) -> DataFrame:
     """Rank the most popular categories among each task's rows, whether or not its conditions name them."""
     totals = [F.expr(f"sum({name}) AS {name}") for name in COUNTED_KINDS]
-    by_mask = count_categories(actions, _PART).join(selection, _PART).groupBy("tasks", "category_id").agg(*totals)
-    by_task = group.per_task(by_mask).groupBy("task_id", "category_id").agg(*totals)
+    by_task = group.per_task(count_categories(counted, ["tasks"])).groupBy("task_id", "category_id").agg(*totals)
     return top_per_group(by_task, ["task_id"], by_popularity(), TOP_CATEGORIES)
 
 
-def rank_task_sessions(group: TaskGroup, actions: DataFrame, selection: DataFrame, categories: DataFrame) -> DataFrame:
+def rank_task_sessions(group: TaskGroup, counted: DataFrame, categories: DataFrame) -> DataFrame:
     """Rank, for each of a task's top `categories`, the task's sessions by their clicks on it."""
     # At most TOP_CATEGORIES rows for each of the group's bounded number of tasks.
     top = F.broadcast(categories.select("task_id", "category_id"))
-    clicks = category_clicks(actions).join(top, "category_id", "left_semi").groupBy(*_PART, "category_id").count()
-    counts = (
-        group.per_task(clicks.join(selection, _PART))
-        .join(top, ["task_id", "category_id"], "left_semi")
-        .groupBy("task_id", "category_id", "session_id")
-        .agg(F.expr("sum(count) AS click_count"))
+    parts = (
+        category_clicks(counted)
+        .join(top, "category_id", "left_semi")
+        .groupBy(*_PART, "tasks", "whole", "category_id")
+        .agg(F.expr("count(*) AS click_count"))
     )
+    counts = group.per_task_session(parts, [F.expr("sum(click_count) AS click_count")], ["category_id"])
+    counts = counts.join(top, ["task_id", "category_id"], "left_semi")
     return top_per_group(counts, ["task_id", "category_id"], [F.desc("click_count"), "session_id"], TOP_SESSIONS)
 
 

@@ -82,7 +82,11 @@ def task_top_categories(
     spark: SparkSession, source: str, task_ids: Sequence[int] = (), destination: Destination = Destination()
 ) -> DataFrame:
     """Rank the most popular categories within the sessions that each task selects. A rerun replaces a task's rows."""
-    return _store_by_task(spark, source, task_ids, destination, TASK_TOP_CATEGORIES, analyses.rank_task_categories)
+
+    def rank(group: TaskGroup, actions: DataFrame, selection: DataFrame) -> DataFrame:
+        return analyses.rank_task_categories(group, analyses.counted_actions(actions, selection))
+
+    return _store_by_task(spark, source, task_ids, destination, TASK_TOP_CATEGORIES, rank)
 
 
 def task_page_conversion(
@@ -109,9 +113,9 @@ def task_top_sessions(
     """Find, among the sessions that each task selects, those that click most in each of its top categories."""
 
     def rank(group: TaskGroup, actions: DataFrame, selection: DataFrame) -> DataFrame:
-        selection = checkpointed(selection)
-        categories = checkpointed(analyses.rank_task_categories(group, actions, selection))
-        return analyses.rank_task_sessions(group, actions, selection, categories)
+        counted = checkpointed(analyses.counted_actions(actions, checkpointed(selection)))
+        categories = checkpointed(analyses.rank_task_categories(group, counted))
+        return analyses.rank_task_sessions(group, counted, categories)
 
     return _store_by_task(spark, source, task_ids, destination, TASK_TOP_SESSIONS, rank)
 
@@ -123,15 +127,20 @@ def _report_on_group(store: ResultStore, source: str, group: TaskGroup, percent:
     def save(spec: TableSpec, rows: DataFrame) -> DataFrame:
         return store.replace_tasks(spec, rows, group.ids)
 
+    def save_sample() -> DataFrame:
+        sample = sample_by_hour(group.sessions(selection), percent, seed, ["task_id"], shortlist=True)
+        return save(TASK_SESSION_SAMPLE, sample)
+
     def save_rankings() -> DataFrame:
-        categories = save(TASK_TOP_CATEGORIES, analyses.rank_task_categories(group, actions, selection))
-        return save(TASK_TOP_SESSIONS, analyses.rank_task_sessions(group, actions, selection, categories))
+        counted = checkpointed(analyses.counted_actions(actions, selection))
+        categories = save(TASK_TOP_CATEGORIES, analyses.rank_task_categories(group, counted))
+        return save(TASK_TOP_SESSIONS, analyses.rank_task_sessions(group, counted, categories))
 
     summary, *_ = side_by_side(
         store.spark,
         lambda: checkpointed(analyses.summarize_tasks(group, actions, selection)),
         lambda: save(TASK_SESSION_SHARES, analyses.share_task_sessions(group, selection)),
-        lambda: save(TASK_SESSION_SAMPLE, sample_by_hour(group.sessions(selection), percent, seed, ["task_id"])),
+        save_sample,
         save_rankings,
     )
     save(TASK_SUMMARY, summary)

@@ -97,7 +97,10 @@ class TaskGroup:
         return decode_actions(rows, self._mask(Task.date_condition).alias("period"))
 
     def select(self, actions: DataFrame, users: DataFrame) -> DataFrame:
-        """Return, per session and `period`, the mask `tasks` that these rows belong to, if any, and their extent."""
+        """Return, per session and `period`, the mask `tasks` that these rows belong to, if any, and their extent.
+
+        `whole` tells that the session has no other period, and `one_user` that all these rows name `first_user`.
+        """
         demands = {
             "city_ok": self._mask(lambda task: _one_of("city_id", task.city_ids)),
             "keyword_ok": self._mask(lambda task: _one_of("search_keyword", task.keywords)),
@@ -116,12 +119,24 @@ class TaskGroup:
             .groupBy("session_id", "period")
             .agg(
                 *_extent(),
+                F.expr("count(*) = 1 AS one_user"),
+                F.expr("min(user_id) AS first_user"),
                 F.expr(f"bit_or(coalesce(user_ok, {open_to_anyone}L)) AS user_ok"),
                 *[F.expr(f"bit_or({name}) AS {name}") for name in demands],
             )
         )
         met = " & ".join(f"bit_or({name} & period) OVER (PARTITION BY session_id)" for name in ("user_ok", *demands))
-        marked = parts.selectExpr("session_id", "period", f"period & {met} AS tasks", "steps", "start_time", "end_time")
+        marked = parts.selectExpr(
+            "session_id",
+            "period",
+            f"period & {met} AS tasks",
+            "steps",
+            "start_time",
+            "end_time",
+            "count(*) OVER (PARTITION BY session_id) = 1 AS whole",
+            "one_user",
+            "first_user",
+        )
         return marked.where("tasks != 0")
 
     def per_task(self, rows: DataFrame) -> DataFrame:
@@ -129,9 +144,19 @@ class TaskGroup:
         ids = ", ".join(f"if(getbit(tasks, {bit}) = 1, {_literal(id_)}, NULL)" for bit, id_ in enumerate(self.ids))
         return rows.selectExpr(f"explode(array({ids})) AS task_id", "*").where("task_id IS NOT NULL").drop("tasks")
 
+    def per_task_session(self, parts: DataFrame, totals: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+        """Turn one row per session, period and `by` into one per task, session and `by`.
+
+        `totals` fold a session's periods and keep their columns' names. A `whole` session has nothing to fold and is
+        not shuffled, unless tasks share an id.
+        """
+        settled = F.col("whole") & F.lit(len(set(self.ids)) == len(self.ids))
+        folded = self.per_task(parts.where(~settled)).groupBy("task_id", "session_id", *by).agg(*totals)
+        return self.per_task(parts.where(settled)).select(folded.columns).unionByName(folded)
+
     def sessions(self, selection: DataFrame) -> DataFrame:
         """Turn the output of `select` into one row per task and session, with `steps`, `start_time` and `end_time`."""
-        return self.per_task(selection).groupBy("task_id", "session_id").agg(*_extent())
+        return self.per_task_session(selection, _extent())
 
     def id_rows(self, spark: SparkSession) -> DataFrame:
         """Return one row per `task_id`, for reports that also list the tasks that select nothing."""

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -86,6 +87,11 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> float:
+    """Run a query and return the rows of all its shuffles, each to three digits."""
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", final_plan(result))))
+
+
 def job_name(job: Callable) -> str:
     return job.__name__
 

@@ -122,6 +122,14 @@ def test_a_sample_depends_on_the_seed_alone_and_favours_nobody(spark):
     assert 900 < sum(item < 10_000 for item in first) < 1100
 
 
+@pytest.mark.parametrize("percent", [0, 1, 10, 100])
+def test_a_shortlist_gives_the_same_sample_of_large_tiny_and_null_strata(spark, percent):
+    items = spark.range(6000).selectExpr("nullif(if(id < 3000, id % 700, -1), 5) AS stratum", "nullif(id, 9) AS id")
+    items = items.union(items.where("id % 50 = 0"))
+    shortlisted = stratified_sample(items, ["stratum"], "id", percent, 3, shortlist=True)
+    assert rows(shortlisted) == rows(stratified_sample(items, ["stratum"], "id", percent, 3))
+
+
 @pytest.mark.parametrize("source", cases(["odd_shop", "shop"], usually=1), indirect=True)
 @pytest.mark.parametrize("sliced", [False, True])
 def test_order_probabilities_solve_their_equations(spark, source, sliced, request):

@@ -3,8 +3,8 @@ import pytest
 from shoptrail import jobs
 from shoptrail.plans.tasks import reports
 from shoptrail.sinks.results import Destination, ResultStore
-from tests.made_up import odd_tables, write_tables
-from tests.support import assert_matches_plain_sql, query, rows, rows_of
+from tests.made_up import action, odd_tables, write_tables
+from tests.support import assert_matches_plain_sql, job_name, query, rows, rows_of, shuffled_rows
 
 
 def test_more_tasks_than_fit_one_pass(spark, tmp_path):
@@ -53,3 +53,54 @@ def test_a_stopped_report_finishes_only_the_open_tasks(spark, odd_shop, tmp_path
     """
     sample = store.read(reports.TASK_SESSION_SAMPLE)
     assert rows(sample.groupBy("task_id", "start_hour").count()) == rows_of(query(odd_shop, quotas))
+
+
+def test_a_report_does_not_shuffle_every_session_for_every_task(spark, tmp_path, monkeypatch):
+    def measure_and_replace(store, spec, result, task_ids):
+        shuffled[spec] = shuffled_rows(result)
+        return replace_tasks(store, spec, result, task_ids)
+
+    shuffled, replace_tasks = {}, ResultStore.replace_tasks
+    monkeypatch.setattr(ResultStore, "replace_tasks", measure_and_replace)
+    actions = [action(f"s{number}", "2019-06-05 10:00:00", click_category_id=1) for number in range(2000)]
+    tasks = [{"task_id": number} for number in range(5)]
+    jobs.task_session_report(spark, write_tables(tmp_path, user_visit_action=actions, task_conditions=tasks))
+    assert shuffled[reports.TASK_SESSION_SHARES] < 200 and shuffled[reports.TASK_TOP_CATEGORIES] < 200
+    assert 2000 <= shuffled[reports.TASK_TOP_SESSIONS] < 3000
+    assert shuffled[reports.TASK_SESSION_SAMPLE] < 5 * 2000
+
+
+def test_a_report_covers_cut_and_shared_sessions_null_ids_and_repeated_tasks(spark, tmp_path):
+    def click(session, time, user):
+        return action(session, time, user_id=user, click_category_id=7)
+
+    actions = [
+        click("cut", "2019-06-05 23:59:50", 1),
+        click("cut", "2019-06-06 00:00:10", 2),
+        *[click("shared", "2019-06-05 10:00:00", user) for user in (1, 3, 3)],
+        click("", "2019-06-06 10:00:00", None),
+        click(None, "2019-06-06 10:00:00", 4),
+        action("untimed", None, user_id=5),
+    ]
+    repeated = {"task_id": 3, "start_date": "2019-06-06"}
+    tasks = [{"task_id": 1}, {"task_id": 2, "end_date": "2019-06-05"}, repeated, repeated]
+    source = write_tables(tmp_path / "source", user_visit_action=actions, task_conditions=tasks)
+    destination = Destination(output=str(tmp_path / "output"))
+
+    summary = jobs.task_session_report(spark, source, destination=destination)
+    assert rows(summary) == [(1, 4, 7, 5, 1.75, 20 / 3), (2, 2, 4, 2, 2, 0), (3, 2, 4, 4, 2, 0)]
+    top_sessions = ResultStore(spark, destination).read(reports.TASK_TOP_SESSIONS)
+    assert rows(top_sessions.select("task_id", "rank", "session_id", "click_count")) == [
+        (1, 1, "shared", 3),
+        (1, 2, "cut", 2),
+        (1, 3, "", 1),
+        (2, 1, "shared", 3),
+        (2, 2, "cut", 1),
+        (3, 1, "", 2),
+        (3, 2, "cut", 2),
+    ]
+
+
+@pytest.mark.parametrize("job", [jobs.task_top_categories, jobs.task_top_sessions], ids=job_name)
+def test_hot_sessions_count_like_any_other(spark, odd_shop, hot_groups, small_tasks, job):
+    assert_matches_plain_sql(job(spark, odd_shop), job, odd_shop)
