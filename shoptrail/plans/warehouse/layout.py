@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import INVALID_DAY, dated, decode_actions, in_sequence, with_day_folder
 from shoptrail.functions.times import parse_date, parse_time
-from shoptrail.operators.skew import count_copies
+from shoptrail.operators.skew import Groups, count_copies
 from shoptrail.session import side_by_side
-from shoptrail.sinks.daily_files import replace_days
+from shoptrail.sinks.daily_files import is_worth_a_file, replace_days
 from shoptrail.sinks.keyed_table import KeyedTable, TableSpec
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
 from shoptrail.sources.tables import read_in_small_splits, read_table
@@ -56,7 +56,12 @@ def compact_actions(spark: SparkSession, source: str, days: Sequence[str] = (),
         # Unlike the derived column, the stored one lets the scan skip the other days.
         rows = rows.where(F.col("date").isin(*days))
 
-    stored = replace_days(count_copies(rows).drop("copies"), f"{folder}/{ACTIONS}.parquet", "day")
-    before = rows.groupBy("day").agg(F.expr("count(*) AS rows_in"))
+    by_day, path = Groups(rows, "day"), f"{folder}/{ACTIONS}.parquet"
+    # The tasks that drop the copies also write the files, unless they hold too little and have to be merged.
+    if is_worth_a_file(spark, by_day.full_task_bytes):
+        stored = replace_days(count_copies(rows, by_day).drop("copies"), path, "day", rebalance=False)
+    else:
+        stored = replace_days(count_copies(rows).drop("copies"), path, "day")
+    before = by_day.sizes.selectExpr("day", "row_count AS rows_in")
     after = stored.groupBy("day").agg(F.expr("count(*) AS rows_out"))
     return before.join(after, "day").selectExpr("*", "rows_in - rows_out AS rows_removed")

@@ -15,7 +15,7 @@ from shoptrail.operators.joins import flag_followed
 from shoptrail.operators.patterns import condense
 from shoptrail.operators.random_walks import page_rank, success_probability
 from shoptrail.operators.similarity import similar_sets
-from shoptrail.operators.skew import count_copies, hot_keys
+from shoptrail.operators.skew import Groups, count_copies, hot_keys
 from shoptrail.operators.timelines import SLICE_S, Timelines
 from tests.support import rows
 
@@ -36,6 +36,15 @@ def test_copies_of_hot_and_ordinary_rows_are_counted_exactly(spark, hot_groups,
     assert len(counted) == 504 and {(first, second): copies for first, second, copies in counted} == Counter(values)
 
 
+def test_copies_are_counted_exactly_in_small_tasks_of_one_group_each(spark, hot_groups, small_tasks):
+    values = [("a", None)] * 900 + [(None, "a"), ("a", ""), (None, None)] * 2 + [(str(n), "b") for n in range(500)]
+    pairs = frame(spark, "first second", values)
+    counted = count_copies(pairs, Groups(pairs, "second")).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(counted) == 504 and {(row.first, row.second): row.copies for row in counted} == Counter(values)
+    sizes = Counter(row.task for row in counted)
+    assert max(sizes.values()) < 150 and len(sizes) == len({(row.task, row.second) for row in counted})
+
+
 def test_hot_and_ordinary_groups_get_the_same_windows(spark, hot_groups):
     pick = random.Random(1)
     times = {group: sorted(pick.sample(range(-5 * SLICE_S, 40 * SLICE_S), 3 if group else 150)) for group in range(20)}

@@ -1,9 +1,11 @@
 import re
+from collections import Counter
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail import jobs
@@ -16,7 +18,7 @@ from shoptrail.sinks.keyed_table import KeyedTable
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
 from shoptrail.sources.tables import read_actions, read_table
 from tests.made_up import action, add_file, write_tables
-from tests.support import assert_matches_plain_sql, final_plan, rows
+from tests.support import assert_matches_plain_sql, final_plan, rows, shuffled_rows
 
 
 def test_a_load_replaces_the_tables_and_jobs_read_them_from_the_catalog(spark, odd_shop, empty_shop, capsys):
@@ -102,6 +104,43 @@ def test_compaction_reads_in_small_tasks(spark, tmp_path, monkeypatch):
     assert sizes == [4, 4, 4]
 
 
+@pytest.fixture
+def small_files(spark):
+    """Ask for files so small that the tasks of a small table fill them."""
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        yield
+
+
+def test_compaction_shuffles_each_row_once(spark, tmp_path, small_tasks, small_files, monkeypatch):
+    def measure_and_write(writer, *place, **options):
+        shuffled.append(shuffled_rows(writer._df))
+        write(writer, *place, **options)
+
+    shuffled, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    busy = [action(f"s{number % 250}", "2019-06-05 10:00:00") for number in range(300)]
+    quiet = [action(f"s{number}", "2019-06-06 10:00:00") for number in range(50)]
+    source, output = write_tables(tmp_path / "source", user_visit_action=busy + quiet), tmp_path / "output"
+    days = rows(jobs.compact_actions(spark, source, output=str(output)))
+    assert days == [("2019-06-05", 300, 250, 50), ("2019-06-06", 50, 50, 0)]
+    assert shuffled == [350]
+    files = Counter(file.parent.name for file in output.rglob("part-*.parquet"))
+    assert files == {"day=2019-06-05": 3, "day=2019-06-06": 1}
+
+
+def test_compaction_in_one_shuffle_keeps_odd_rows(spark, odd_shop, tmp_path, hot_groups, small_tasks, small_files):
+    odd = pq.read_table(f"{odd_shop}/{ACTIONS}.parquet").to_pylist()
+    source, output = write_tables(tmp_path / "source", user_visit_action=odd + [{}] * 300), str(tmp_path / "output")
+    assert_matches_plain_sql(jobs.compact_actions(spark, source, output=output), jobs.compact_actions, source)
+    assert jobs.compact_actions(spark, source, ["2019-06-24", "invalid"], output).count() == 2
+    assert rows(read_table(spark, output, ACTIONS).drop("day")) == rows(read_table(spark, source, ACTIONS).distinct())
+
+
+def test_compacting_no_rows_reports_no_days(spark, empty_shop, odd_shop, small_files):
+    assert jobs.compact_actions(spark, empty_shop).isEmpty()
+    assert jobs.compact_actions(spark, odd_shop, ["2001-01-01"]).isEmpty()
+
+
 def test_compaction_refuses_to_write_into_its_source(spark, odd_shop):
     with pytest.raises(ValueError, match="other than its source"):
         jobs.compact_actions(spark, odd_shop, output=f"{odd_shop}/")
