@@ -5,6 +5,8 @@ none. Here both kinds are stored as rows, by key and short stretch of time. A ba
 its own events, and writes only the events that are new or that found a nearer match.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,8 +46,13 @@ class Matcher:
         """Start matching a stream, and hand the rows of `seekers` that each batch changes to `on_changes`."""
 
         def match_batch(batch: DataFrame, commit_id: str) -> None:
-            distinct = count_copies(batch).withColumnRenamed("copies", "added")
-            with cached(distinct), cached(self._changes(distinct, commit_id)) as changed:
+            with ExitStack() as caches:
+                # Counting copies takes several passes. The parsed batch is kept for those, and freed before matching.
+                with cached(batch.drop("stretch")) as parsed:
+                    counted = caches.enter_context(cached(count_copies(parsed)))
+                    count = counted.count()
+                distinct = counted.select(self._stretch("ts"), "*").withColumnRenamed("copies", "added")
+                changed = caches.enter_context(cached(self._changes(distinct, count, commit_id)))
                 side_by_side(
                     self.run.spark,
                     lambda: self.seekers.upsert(changed, commit_id=commit_id),
@@ -63,7 +70,7 @@ class Matcher:
         further = self._stretch(plus_seconds("ts", self.reach_s if forward else -self.reach_s))
         return events.select(F.explode(F.array("stretch", further)).alias("stretch"), *self.key, "ts")
 
-    def _changes(self, events: DataFrame, commit_id: str) -> DataFrame:
+    def _changes(self, events: DataFrame, count: int, commit_id: str) -> DataFrame:
         new_seekers, new_offers = events.where("seeks"), events.where("NOT seeks").select(*self._place, "ts")
         searched = self._reaching(new_seekers, self.ahead).select(*self._place)
         offered_to = self._reaching(new_offers, not self.ahead).select(*self._place)
@@ -76,7 +83,7 @@ class Matcher:
         )
         # An offer stands in two stretches, so the events make up to twice as many rows.
         moments = (
-            in_bounded_tasks(nearby, self._place, 2 * events.count())
+            in_bounded_tasks(nearby, self._place, 2 * count)
             .groupBy(*self._place, "ts")
             .agg(*[F.max(name).alias(name) for name in ("copies", "added", "match", "offer")])
         )

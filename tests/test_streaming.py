@@ -18,7 +18,7 @@ from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sinks.daily_files import EventLog
 from shoptrail.sinks.keyed_table import KeyedTable
 from shoptrail.sinks.serving import ServingStore
-from shoptrail.streaming.runtime import STREAMING_SETTINGS, StreamOptions
+from shoptrail.streaming.runtime import STREAMING_SETTINGS, StreamOptions, StreamRun
 from shoptrail.streaming.tables import AREA_TOTALS, CITY_TOTALS
 from tests.made_up import BAD_LINES, HOUR, JUNE_24, MINUTE, action, add_file, line, odd_tables, records, write_tables
 from tests.support import assert_matches_plain_sql, assert_same_table, cases, job_name, query, rows
@@ -207,6 +207,25 @@ def test_a_batch_writes_only_the_matches_that_it_adds_or_improves(spark, tmp_pat
     assert sorted(row.delay_ms for row in matches.collect()) == sorted([*range(4998), 0, 1, 2])
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_matching_reads_a_batch_once_also_with_hot_and_invalid_lines(spark, tmp_path, hot_groups, monkeypatch, copies):
+    def finish_and_measure(run, *error):
+        finish(run, *error)
+        read.update({stream.name: stream.lastProgress.numInputRows for stream in run._queries})
+
+    read, finish = {}, StreamRun.__exit__
+    monkeypatch.setattr(StreamRun, "__exit__", finish_and_measure)
+    shown = [line(JUNE_24, user) for user in range(200)] + BAD_LINES
+    clicked = [line(JUNE_24 + 5, user) for user in [*range(100, 300), *[150] * copies]] + BAD_LINES
+    feed = Feed(spark, tmp_path, jobs.ad_impression_match)
+    matches = feed.run(
+        ads_log=records([(JUNE_24, text) for text in clicked]),
+        ad_impression_log=records([(JUNE_24, text) for text in shown]),
+    )
+    assert_matches_plain_sql(matches, jobs.ad_impression_match, feed.source)
+    assert read["ad_impression_match.matches"] == len(shown) + len(clicked)
+
+
 def test_a_large_batch_is_matched_in_small_tasks(spark, tmp_path, small_tasks, monkeypatch):
     def measure_and_upsert(table, changed, **options):
         sizes.extend(size for _, size in changed.groupBy(F.spark_partition_id()).count().collect())
