@@ -81,14 +81,16 @@ class Matcher:
             .unionByName(new_seekers, allowMissingColumns=True)
             .unionByName(offers.selectExpr("*", "ts AS offer"), allowMissingColumns=True)
         )
-        # An offer stands in two stretches, so the events make up to twice as many rows.
-        moments = (
+        nearest, nearer, order = (F.min, F.least, F.desc("ts")) if self.ahead else (F.max, F.greatest, F.asc("ts"))
+        # An offer stands in two stretches, so the events make up to twice as many rows. The window takes in all rows of
+        # the same time, so only seekers need grouping: the stored one of a moment with its new copies.
+        offered = (
             in_bounded_tasks(nearby, self._place, 2 * count)
+            .withColumn("offer", nearest("offer").over(Window.partitionBy(*self._place).orderBy(order)))
+            .where("added > 0 OR copies > 0")
             .groupBy(*self._place, "ts")
             .agg(*[F.max(name).alias(name) for name in ("copies", "added", "match", "offer")])
         )
-        nearest, nearer, order = (F.min, F.least, F.desc("ts")) if self.ahead else (F.max, F.greatest, F.asc("ts"))
-        offered = moments.withColumn("offer", nearest("offer").over(Window.partitionBy(*self._place).orderBy(order)))
         in_reach = F.expr(f"if(abs(unix_millis(ts) - unix_millis(offer)) <= {self.reach_s * 1000}, offer, NULL)")
         return (
             offered.withColumn("best", nearer("match", in_reach))

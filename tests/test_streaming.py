@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is batched, ordered or interrupted."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -21,7 +22,7 @@ from shoptrail.sinks.serving import ServingStore
 from shoptrail.streaming.runtime import STREAMING_SETTINGS, StreamOptions, StreamRun
 from shoptrail.streaming.tables import AREA_TOTALS, CITY_TOTALS
 from tests.made_up import BAD_LINES, HOUR, JUNE_24, MINUTE, action, add_file, line, odd_tables, records, write_tables
-from tests.support import assert_matches_plain_sql, assert_same_table, cases, job_name, query, rows
+from tests.support import assert_matches_plain_sql, assert_same_table, cases, final_plan, job_name, query, rows
 
 STREAMED_TABLES = ("ads_log", "ad_impression_log", "user_visit_action")
 NEED_ARRIVAL_ORDER = [jobs.gate_ad_clicks, jobs.ad_traffic_monitor, jobs.shared_blacklist_gate]
@@ -226,6 +227,20 @@ def test_matching_reads_a_batch_once_also_with_hot_and_invalid_lines(spark, tmp_
     assert read["ad_impression_match.matches"] == len(shown) + len(clicked)
 
 
+def test_only_clicks_are_grouped_again_and_an_impression_of_the_same_time_counts(spark, tmp_path, monkeypatch):
+    def explain_and_upsert(table, changed, **options):
+        plans[table.spec.name] = final_plan(changed.select("*"))
+        upsert(table, changed, **options)
+
+    plans, upsert = {}, KeyedTable.upsert
+    monkeypatch.setattr(KeyedTable, "upsert", explain_and_upsert)
+    feed = Feed(spark, tmp_path, jobs.ad_impression_match)
+    feed.run(ads_log=clicks(line(JUNE_24)), ad_impression_log=clicks(line(JUNE_24 - 1)))
+    assert re.findall("HashAggregate|Window", plans["seekers"])[:3] == ["HashAggregate", "HashAggregate", "Window"]
+    matches = feed.run(ads_log=clicks(line(JUNE_24)), ad_impression_log=clicks(*[line(JUNE_24)] * 2))
+    assert rows(matches.select("delay_ms")) == [(0,), (0,)]
+
+
 def test_a_large_batch_is_matched_in_small_tasks(spark, tmp_path, small_tasks, monkeypatch):
     def measure_and_upsert(table, changed, **options):
         sizes.extend(size for _, size in changed.groupBy(F.spark_partition_id()).count().collect())
