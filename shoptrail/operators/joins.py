task_session_report: join the rankings' wide rows in smaller tasks

Symptom: On 30 million actions the shared join of task_session_report took 84 MB in a task, above the 80 MB that the report needed without it.
Evidence: Its tasks got about 500,000 rows, a number meant for narrow rows, while these carry a session id and two lists.
Fix: split_join lets a wide row count as several, and the rankings count each as two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 830 -> 759 s, shuffle 6.04 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 310 -> 225 MB; at 6 GB of input CPU 2701 -> 2455 s, shuffle 37.17 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 6.74 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 672 -> 706 MB; with hot keys, at 1 GB of input CPU 732 -> 786 s, shuffle 6.90 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 310 -> 252 MB.

@@ -37,15 +37,16 @@ def skewed_join(
     return left.join(right, list(copies.values()), how).drop(*copies.values())
 
 
-def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", weight: int = 1) -> DataFrame:
     """Join rows, many of which may be copies, with a lookup of one row per key. Reads `rows` more than once.
 
     Copies compress so well that adaptive execution, which goes by bytes, overlooks them. So hot keys are found by a
     probe, and their rows stay where they are: only their few rows of the lookup, one per hot key, are broadcast.
-    The other rows are joined in as many tasks as their number needs.
+    The other rows are joined in as many tasks as their number needs. A wide row can count as `weight` rows.
     """
     fingerprint = F.xxhash64(*on)
     hot, count = probe(rows.select(fingerprint.alias("fingerprint")), "fingerprint")
+    count *= weight
 
     def dealt_out(part: DataFrame) -> DataFrame:
         # Both sides are dealt, or a lookup that is already partitioned would set the number of tasks.

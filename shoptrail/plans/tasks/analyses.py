@@ -75,7 +75,8 @@ def counted_actions(actions: DataFrame, selection: DataFrame) -> DataFrame:
     """
     counted = actions.where(F.col("kind").isin(*COUNTED_KINDS.values()))
     counted = counted.select(*_PART, "kind", "click_category_id", "order_category_ids", "pay_category_ids")
-    return split_join(counted, selection.select(*_PART, "tasks", "whole"), _PART)
+    # With its session id and its lists, a row takes about twice the memory of one that holds a few numbers.
+    return split_join(counted, selection.select(*_PART, "tasks", "whole"), _PART, weight=2)
 
 
 def rank_task_categories(group: TaskGroup, counted: DataFrame) -> DataFrame:

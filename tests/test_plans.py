@@ -56,6 +56,12 @@ def test_many_rows_are_joined_with_an_aggregate_in_small_tasks(spark, hot_groups
     assert max(Counter(task for *_, task in found).values()) < 150
 
 
+def test_wide_rows_are_joined_in_more_tasks(spark, small_tasks):
+    keys = spark.range(2000)
+    joined = split_join(keys, keys, ["id"], weight=2)
+    assert joined.count() == 2000 and joined.rdd.getNumPartitions() == 40
+
+
 @pytest.mark.parametrize("job", [jobs.filter_sessions, jobs.approx_ad_audience_overlap, jobs.products_ordered_together])
 def test_jobs_that_combine_everything_with_everything_use_no_cross_join(spark, odd_shop, job):
     plan = final_plan(job(spark, odd_shop))
